@@ -1,0 +1,137 @@
+"""Kinds of hosts, learned from how they behave."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from footfall.functions import measures, statuses
+from footfall.functions.times import hour_of_day
+from footfall.functions.urls import url_path
+from footfall.operators.ranking import first_per_group
+from footfall.storage.workspace import cached, materialize_and_measure
+
+# Every fifth verdict is held out to test the classifier.
+_TEST_EVERY = 5
+# Files that a browser fetches by itself to draw a page.
+_PAGE_ASSET = r"(?i)\.(?:css|js|ico|gif|jpe?g|png|svg|webp|woff2?)\z"
+
+
+@dataclass(frozen=True)
+class ClassifierQuality:
+    """How the classifier did on held-out hosts. A figure is None if they cannot give it."""
+
+    bots: int
+    people: int
+    accuracy: float | None
+    area_under_roc: float | None
+
+
+def bot_host_classifier(requests: DataFrame, host_labels: DataFrame) -> DataFrame:
+    """Every host with its `label`, its `split`, and a `bot_score` from 0 to 1.
+
+    A host's label is its latest decided verdict. A logistic regression learns from the hosts in the
+    `train` split only. If those are all of one kind, or there are none, there is nothing to learn,
+    and every host gets the smoothed share of robots among them.
+    """
+    features = requests.groupBy("ip").agg(F.array(*_bot_features()).alias("features"))
+    in_training, label = F.col("split") == "train", F.col("label")
+    hosts, (bots, people) = materialize_and_measure(
+        features.join(_verdicts(host_labels), "ip", "left").fillna({"split": "unlabelled"}),
+        "host-features",
+        F.array(F.count_if(in_training & label), F.count_if(in_training & ~label)),
+    )
+    if bots and people:
+        score = _fit_logistic_score(hosts.where(in_training))
+    else:
+        score = F.lit((bots + 1) / (bots + people + 2))
+    scored = hosts.withColumn("bot_score", score)
+    predicted = (F.col("bot_score") >= 0.5).alias("predicted_bot")
+    return scored.select("ip", "label", "split", "bot_score", predicted)
+
+
+def classifier_quality(scored: DataFrame) -> ClassifierQuality:
+    """Measure the result of `bot_host_classifier` on its `test` split."""
+    held_out = scored.where(F.col("split") == "test")
+    bots, people, accuracy = held_out.selectExpr(
+        "count_if(label)", "count_if(NOT label)", "avg(int(label = predicted_bot))"
+    ).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="bot_score")
+    numeric = held_out.withColumn("label", F.col("label").cast("double"))
+    area = evaluator.evaluate(numeric) if bots and people else None
+    return ClassifierQuality(bots, people, accuracy, area)
+
+
+def host_behaviour_clusters(
+    requests: DataFrame, k: int = 5, restarts: int = 3, seed: int = 0
+) -> DataFrame:
+    """Every host with its volume and its shares of errors, posts and direct requests, clustered.
+
+    The clusters are those of k-means on the three shares and the decimal logarithm of the volume.
+    A bad start can leave k-means stuck, so the tightest of `restarts` runs is kept.
+    """
+    shares = {
+        "error_share": statuses.is_error(),
+        "post_share": F.col("method") == "POST",
+        "direct_share": F.col("referrer").isin("-", ""),
+    }
+    behaviour = requests.groupBy("ip").agg(
+        measures.requests(), *(_share(test).alias(name) for name, test in shares.items())
+    )
+    hosts, size = materialize_and_measure(behaviour, "host-behaviour", F.count("*"))
+    if not size:
+        return hosts.withColumn("cluster", F.lit(0))
+
+    points = hosts.withColumn("features", array_to_vector(F.array(F.log10("requests"), *shares)))
+    k_means = KMeans(k=k, maxIter=50, tol=1e-3, predictionCol="cluster")
+    with cached(points.select("features")) as training:
+        models = [k_means.setSeed(seed + attempt).fit(training) for attempt in range(restarts)]
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("features")
+
+
+def _share(condition: Column) -> Column:
+    return F.count_if(condition) / F.count("*")
+
+
+def _verdicts(host_labels: DataFrame) -> DataFrame:
+    decided = host_labels.where(F.col("is_bot").isNotNull())
+    latest = first_per_group(decided, ["ip"], [F.desc("labelled_at"), F.desc("label_id")])
+    split = F.when(F.col("label_id") % _TEST_EVERY == 0, "test").otherwise("train")
+    return latest.select("ip", F.col("is_bot").alias("label"), split.alias("split"))
+
+
+def _fit_logistic_score(labelled: DataFrame) -> Column:
+    """Fit the model and return its probability as a plain expression on `features`."""
+    training = labelled.select(
+        array_to_vector("features").alias("features"), F.col("label").cast("double")
+    )
+    model = LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4).fit(training)
+    terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
+def _bot_features() -> list[Column]:
+    """Aggregates over a host's requests. All combine before the shuffle, whatever its size."""
+    method, agent = F.col("method"), F.col("user_agent")
+    habits = [
+        statuses.is_error(),
+        statuses.is_not_found(),
+        statuses.is_denied(),
+        F.col("status") == 304,
+        method == "POST",
+        ~method.isin("GET", "POST"),
+        F.col("referrer").isin("-", ""),
+        F.col("url").contains("?"),
+        url_path().rlike(_PAGE_ASSET),
+        url_path() == "/robots.txt",
+        hour_of_day("timestamp") < 5,
+        # Browsers name their platform in brackets; crawlers say where to read about them.
+        agent.contains("("),
+        agent.contains("http"),
+    ]
+    return [F.log(F.count("*")), *map(_share, habits)]
