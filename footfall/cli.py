@@ -1,0 +1,151 @@
+"""The command line: `python -m footfall --help`."""
+
+import argparse
+import inspect
+import logging
+from collections.abc import Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.catalog import all_queries
+from footfall.plans.ingest.loading import IncrementalLoader
+from footfall.plans.summary.analysis import analyze_log
+from footfall.plans.synthetic.timeline import DEFAULT_START, write_synthetic_log
+from footfall.session import build_session
+from footfall.streaming.ingest import LogIngest
+from footfall.streaming.logins import LoginAlerts
+from footfall.streaming.sources import arriving_lines, arriving_text
+from footfall.streaming.totals import HostCounts, NewNotFound, RunningReport
+from footfall.streaming.visits import Visits
+from footfall.streaming.windows import ErrorAlerts, HourlyTopUrls, WindowTraffic
+
+# These need only the text of a line.
+TEXT_JOBS = {
+    "report": RunningReport,
+    "host-counts": HostCounts,
+    "hourly-top-urls": HourlyTopUrls,
+    "visits": Visits,
+}
+# These also need its id, server or time of receipt.
+COLLECTOR_JOBS = {
+    "ingest": LogIngest,
+    "window-traffic": WindowTraffic,
+    "error-alerts": ErrorAlerts,
+    "login-alerts": LoginAlerts,
+    "new-not-found": NewNotFound,
+}
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("footfall").setLevel(logging.INFO)
+    options.command(options)
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _analyze(options: argparse.Namespace) -> None:
+    """Print the standard reports on log files."""
+    _save(analyze_log(_session(), options.path, further=True), options.output)
+
+
+def _generate(options: argparse.Namespace) -> None:
+    """Write a made-up log for load tests."""
+    write_synthetic_log(_session(), options.lines, options.output, options.start, options.seed)
+
+
+def _list(_: argparse.Namespace) -> None:
+    """List the queries on the input tables."""
+    for name, query in all_queries().items():
+        print(f"{name:27} {inspect.getdoc(query)}")
+
+
+def _query(options: argparse.Namespace) -> None:
+    """Run a query on the input tables, and show or save its result."""
+    result = all_queries()[options.name](_session(), options.data)
+    if not options.output:
+        result.show(options.rows, truncate=False)
+    _save(result, options.output)
+
+
+def _load(options: argparse.Namespace) -> None:
+    """Add the lines received since the last run to a stored request table."""
+    spark = _session()
+    IncrementalLoader(spark, options.folder).load(spark.read.parquet(options.lines), options.until)
+
+
+def _watch(options: argparse.Namespace) -> None:
+    """Run a streaming job on the files that arrive in a folder."""
+    if options.text and options.job not in TEXT_JOBS:
+        raise SystemExit(f"--text works with {', '.join(TEXT_JOBS)}")
+    if (options.job == "new-not-found") != bool(options.archive):
+        raise SystemExit("new-not-found, and no other job, needs --archive")
+    spark = _session()
+    archive = [spark.read.parquet(options.archive)] if options.archive else []
+    job = (TEXT_JOBS | COLLECTOR_JOBS)[options.job](spark, options.folder, *archive)
+    lines = (arriving_text if options.text else arriving_lines)(spark, options.inbox)
+    if options.every:
+        job.start(lines, processingTime=options.every)
+        spark.streams.awaitAnyTermination()
+    else:
+        job.catch_up(lines)
+        job.read().show(options.rows, truncate=False)
+
+
+def _save(result: DataFrame, path: str | None) -> None:
+    if path:
+        result.write.parquet(path)
+
+
+def _instant(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("footfall", description="Web access-log analytics on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(name: str, command) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    analyze = add("analyze", _analyze)
+    analyze.add_argument("path", help="a log file, a folder of them or a glob pattern")
+    analyze.add_argument("-o", "--output", help="a new folder in which to save the reports")
+
+    generate = add("generate", _generate)
+    generate.add_argument("-n", "--lines", type=int, default=1000, help="how many lines to write")
+    generate.add_argument("-o", "--output", required=True, help="the folder for the log files")
+    generate.add_argument("--start", type=_instant, default=DEFAULT_START, help="an ISO time")
+    generate.add_argument("--seed", type=int, default=0)
+
+    add("list", _list)
+
+    query = add("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="see the list command")
+    query.add_argument("--data", required=True, help="the folder with the input tables")
+    query.add_argument("-o", "--output", help="a new folder in which to save the result")
+    query.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
+
+    load = add("load", _load)
+    load.add_argument("lines", help="the Parquet table of delivered lines")
+    load.add_argument("--folder", required=True, help="where the job keeps its tables")
+    load.add_argument(
+        "--until", type=_instant, required=True, help="the ISO time up to which lines are complete"
+    )
+
+    watch = add("watch", _watch)
+    watch.add_argument("job", choices=TEXT_JOBS | COLLECTOR_JOBS)
+    watch.add_argument("--inbox", required=True, help="where finished files arrive")
+    watch.add_argument("--text", action="store_true", help="they are log files, not Parquet")
+    watch.add_argument("--folder", required=True, help="where the job keeps checkpoint and tables")
+    watch.add_argument("--archive", help="the Parquet table of earlier requests")
+    watch.add_argument("--every", help="keep running with a batch this often, such as '1 minute'")
+    watch.add_argument("--rows", type=int, default=100, help="how many rows to show otherwise")
+    return parser
