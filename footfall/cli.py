@@ -15,8 +15,9 @@ from footfall.plans.synthetic.timeline import DEFAULT_START, write_synthetic_log
 from footfall.session import build_session
 from footfall.streaming.ingest import LogIngest
 from footfall.streaming.logins import LoginAlerts
+from footfall.streaming.report import RunningReport
 from footfall.streaming.sources import arriving_lines, arriving_text
-from footfall.streaming.totals import HostCounts, NewNotFound, RunningReport
+from footfall.streaming.totals import HostCounts, NewNotFound
 from footfall.streaming.visits import Visits
 from footfall.streaming.windows import ErrorAlerts, HourlyTopUrls, WindowTraffic
 

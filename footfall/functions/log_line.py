@@ -8,15 +8,14 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import HOUR, MINUTE, slot_number, utc_day
 
-# The format as a Java regular expression, with one group for each of TEXT_FIELDS. Only the URL and
-# the protocol can give characters back, and never to each other, so a long broken line is refused
-# in linear time.
+# The format as a Java regular expression, with one group for each of TEXT_FIELDS. No field can pass
+# characters on to the next, so a long broken line is refused in linear time.
 LINE_PATTERN = (
-    r"\A(\S++) \S++ \S++"
-    r" \[([\w:/]++[ \t\x0B\f][+-]\d{4})\]"
-    r' "(\S++) (\S*)(?:[ \t\x0B\f]++(\S*))?"'
-    r" (\d{3}) (\S++)"
-    r' "([^"\r\n]*+)" "([^"\r\n]++)"'
+    r"\A(\S+) \S+ \S+"
+    r" \[([\w:/]+[ \t\x0B\f][+-]\d{4})\]"
+    r' "(\S+) (\S*)(?:[ \t\x0B\f]+(\S*))?"'
+    r" (\d{3}) (\S+)"
+    r' "([^"\r\n]*)" "([^"\r\n]+)"'
     r"[\x85\u2028\u2029]?\z"
 )
 TEXT_FIELDS = (
@@ -39,6 +38,16 @@ def is_valid_line(line: Column) -> Column:
     return line.isNotNull() & line.rlike(LINE_PATTERN)
 
 
+def may_have_status(line: Column, status: int) -> Column:
+    """True for every valid line with this status, and for few others. Far cheaper than parsing."""
+    return line.contains(f'" {status:03d} ')
+
+
+def may_request(line: Column, method: str, url_start: str) -> Column:
+    """Like `may_have_status`, for the method and the beginning of the URL."""
+    return line.contains(f'] "{method} {url_start}')
+
+
 def split_line(line: Column) -> Column:
     """The TEXT_FIELDS of `line` as an array; all are empty if the line is not valid.
 

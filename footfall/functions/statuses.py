@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MOVED_PERMANENTLY = 301
+NOT_FOUND = 404
+
 
 def status_class() -> Column:
     """The hundreds digit followed by `xx`, also for codes that HTTP does not define."""
@@ -27,7 +30,7 @@ def is_server_error() -> Column:
 
 
 def is_not_found() -> Column:
-    return F.col("status") == 404
+    return F.col("status") == NOT_FOUND
 
 
 def is_denied() -> Column:

@@ -30,35 +30,23 @@ def with_running_totals(
 ) -> DataFrame:
     """For each of `amounts`, add its sum up to the row as `<name>` and in all as `<name>_end`."""
     blocked = materialize(with_range_block(rows, [*group, *order], "_block"), "blocks")
-    return with_running_totals_by_block(blocked, "_block", order, amounts, group).drop("_block")
-
-
-def with_running_totals_by_block(
-    rows: DataFrame,
-    block: str,
-    order: Order,
-    amounts: Mapping[str, Column],
-    group: Sequence[str] = (),
-) -> DataFrame:
-    """`with_running_totals` for rows that already have a block column."""
-    so_far = (
-        Window.partitionBy(*group, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
+    in_block = Window.partitionBy(*group, "_block").orderBy(*order)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
     running = {
         name: F.col(f"{name}_before") + F.sum(amount).over(so_far)
         for name, amount in amounts.items()
     }
     return (
-        rows.join(_block_offsets(rows, block, amounts, group), [*group, block])
+        blocked.join(block_offsets(blocked, "_block", amounts, group), [*group, "_block"])
         .withColumns(running)
-        .drop(*(f"{name}_before" for name in amounts))
+        .drop("_block", *(f"{name}_before" for name in amounts))
     )
 
 
-def _block_offsets(
-    rows: DataFrame, block: str, amounts: Mapping[str, Column], group: Sequence[str]
+def block_offsets(
+    rows: DataFrame, block: str, amounts: Mapping[str, Column], group: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per block, with each amount's sum over the earlier blocks and over all of them."""
+    """Per block, each amount's sum over earlier blocks (`<name>_before`) and all (`<name>_end`)."""
     every_block = Window.partitionBy(*group)
     earlier = every_block.orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     subtotals = rows.groupBy(*group, block).agg(
@@ -81,7 +69,7 @@ def sort_and_number(rows: DataFrame, order: Order) -> tuple[DataFrame, DataFrame
     placed = checkpoint(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     blocked = placed.withColumn("_block", F.shiftright("_id", 33))
     # One row per partition of the sort.
-    offsets = F.broadcast(_block_offsets(blocked, "_block", {"rows": F.lit(1)}, group=()))
+    offsets = F.broadcast(block_offsets(blocked, "_block", {"rows": F.lit(1)}))
     position = F.col("rows_before") + F.col("_id") % (1 << 33) + 1
     numbered = blocked.join(offsets, "_block").select(position.alias("position"), *rows.columns)
     return placed.drop("_id"), numbered

@@ -55,6 +55,12 @@ def parse_logs(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parse_every_line(lines, keep).where("valid").drop("valid")
 
 
+def parse_with_status(lines: DataFrame, status: int, keep: Sequence[str] = ()) -> DataFrame:
+    """The requests of `parse_logs` that have `status`. Most other lines are never parsed."""
+    candidates = lines.where(log_line.may_have_status(F.col("raw_log"), status))
+    return parse_logs(candidates, keep).where(F.col("status") == status)
+
+
 def valid_lines(lines: DataFrame) -> DataFrame:
     """The rows that `parse_logs` accepts, unchanged."""
     return lines.where(log_line.is_valid_line(F.col("raw_log")))

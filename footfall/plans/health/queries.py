@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.health import incidents, pages
-from footfall.sources.tables import SITE_HOST, archived_requests, logged_requests
+from footfall.sources.tables import SITE_HOST, archived_requests, logged_not_found, logged_requests
 
 
 def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +13,7 @@ def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def broken_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages, on the site or elsewhere, whose links lead to 404s."""
-    return pages.broken_links(logged_requests(spark, data_dir), SITE_HOST)
+    return pages.broken_links(logged_not_found(spark, data_dir), SITE_HOST)
 
 
 def newly_broken_paths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from footfall.operators.parsing import REQUEST_SCHEMA, parse_every_line
 from footfall.operators.ranking import first_per_group
 from footfall.sources.uploads import finished_uploads, read_uploads
 from footfall.storage.store import KeyedTable, PartitionedTable, Store
-from footfall.storage.workspace import materialize, materialize_and_measure
+from footfall.storage.workspace import materialize_and_measure
 
 _VERSION = "file_name string, upload_id bigint, shard string"
 
@@ -30,13 +30,12 @@ class UploadedRequests:
             f"{_VERSION}, uploaded_at timestamp, lines bigint, requests bigint, bytes bigint",
             key=["file_name"],
         )
-        self._requests = PartitionedTable(
-            self._store, "requests", f"{_VERSION}, {REQUEST_SCHEMA}", partition_by="shard"
-        )
+        schema = f"{_VERSION}, valid boolean, {REQUEST_SCHEMA}"
+        self._lines = PartitionedTable(self._store, "lines", schema, partition_by="shard")
 
     def load(self, uploads: DataFrame) -> None:
         """Take in the uploads that are newer than the stored version of their file."""
-        self._requests.publish()
+        self._lines.publish()
         run = self._store.finished_batches()
         versions, shards = materialize_and_measure(
             self._newer_versions(uploads, run), "versions", F.collect_set("shard")
@@ -44,14 +43,15 @@ class UploadedRequests:
         if shards:
             chosen = uploads.join(versions, "upload_id", "semi")
             self._store.run_batch(run, lambda: self._replace(versions, chosen, shards))
-            self._requests.publish()
+            self._lines.publish()
 
     def files(self) -> DataFrame:
         """The record of what is loaded: each file's upload with its lines, requests and bytes."""
         return self._files.read().select("file_name", "upload_id", "lines", "requests", "bytes")
 
     def requests(self) -> DataFrame:
-        return self._requests.read().where(F.col("ip").isNotNull()).drop("shard")
+        """The requests of all current versions, after their `file_name` and `upload_id`."""
+        return self._lines.read().where("valid").drop("shard", "valid")
 
     def _newer_versions(self, uploads: DataFrame, run: int) -> DataFrame:
         offered = finished_uploads(uploads).select("file_name", "uploaded_at", "upload_id")
@@ -67,16 +67,18 @@ class UploadedRequests:
         )
 
     def _replace(self, versions: DataFrame, uploads: DataFrame, shards: list[str]) -> None:
-        lines = materialize(parse_every_line(read_uploads(uploads), keep=["upload_id"]), "lines")
-        counts = lines.groupBy("upload_id").agg(
-            F.count("*").alias("lines"), F.count_if("valid").alias("requests"), bytes_sent()
+        stored = self._lines.read().where(F.col("shard").isin(shards))
+        added = parse_every_line(read_uploads(uploads), keep=["upload_id"]).join(
+            versions.drop("uploaded_at"), "upload_id"
         )
-        self._files.upsert(versions.join(counts, "upload_id", "left").fillna(0))
-
-        stored = self._requests.read().where(F.col("shard").isin(shards))
-        kept = stored.join(versions, "file_name", "anti")
-        names = versions.drop("uploaded_at")
-        added = lines.where("valid").drop("valid").join(names, "upload_id")
-        # Spark leaves a partition alone if it gets no rows, so every version also has a row without
-        # a request. That replaces a shard even when all its files have become empty.
-        self._requests.stage(kept.unionByName(added).unionByName(names, allowMissingColumns=True))
+        # Spark leaves a partition alone if it gets no rows, so every version also has a row that is
+        # no line. That replaces a shard even when all its files have become empty.
+        staged = self._lines.stage(
+            stored.join(versions, "file_name", "anti")
+            .unionByName(added)
+            .unionByName(versions, allowMissingColumns=True)
+        )
+        counts = staged.groupBy("upload_id").agg(
+            F.count("valid").alias("lines"), F.count_if("valid").alias("requests"), bytes_sent()
+        )
+        self._files.upsert(versions.join(counts, "upload_id"))

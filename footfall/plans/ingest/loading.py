@@ -72,12 +72,11 @@ class IncrementalLoader:
         fresh = lines.where(F.col("received_at") <= until)
         if since:
             fresh = fresh.where(F.col("received_at") > since)
-
-        def write() -> dict[str, str]:
-            self._tables.append_unseen(fresh, identity=["line_id"], order=["received_at"])
-            return {"loaded_until": until.isoformat()}
-
-        self._store.run_batch(self._store.finished_batches(), write)
+        self._store.run_batch(
+            self._store.finished_batches(),
+            lambda: self._tables.append_unseen(fresh, identity=["line_id"], order=["received_at"]),
+            loaded_until=until.isoformat(),
+        )
 
     def requests(self) -> DataFrame:
         return self._tables.requests.read()

@@ -6,10 +6,7 @@ from pyspark.sql import functions as F
 from footfall.operators.deliveries import first_deliveries
 from footfall.operators.ordered import sort_and_number
 from footfall.operators.parsing import parse_every_line
-from footfall.sources.text import write_logs
-
-# Spark pads the number in a file's name to five digits; beyond that, names no longer sort in order.
-_MAX_FILES = 100_000
+from footfall.sources.text import MAX_ORDERED_FILES, write_logs
 
 
 def merge_server_logs(lines: DataFrame, path: str) -> DataFrame:
@@ -22,7 +19,7 @@ def merge_server_logs(lines: DataFrame, path: str) -> DataFrame:
     parsed = parse_every_line(lines, keep=["line_id", "received_at", "raw_log"])
     kept = first_deliveries(parsed).where("valid").select("timestamp", "line_id", "raw_log")
     in_order, numbered = sort_and_number(kept, [F.asc_nulls_last("timestamp"), "line_id"])
-    if in_order.rdd.getNumPartitions() > _MAX_FILES:
-        raise ValueError(f"Merging needs spark.sql.shuffle.partitions of at most {_MAX_FILES}")
+    if in_order.rdd.getNumPartitions() > MAX_ORDERED_FILES:
+        raise ValueError(f"Merging needs at most {MAX_ORDERED_FILES} shuffle partitions")
     write_logs(in_order, path)
     return numbered.drop("timestamp")

@@ -1,134 +1,138 @@
 """The site's route patterns, learned from the paths that are requested.
 
-Every segment starts out as a placeholder for its shape, such as `{number}` or `{name}.html`. From
-left to right, the paths that still share a pattern then decide whether the next segment really
-varies among them or is fixed text.
+Every segment starts out as a placeholder for its shape, such as `{number}` or `{name}.html`. The
+paths that share a pattern then show which of its placeholders do not really vary. Those turn back
+into text, which splits the group, and the smaller groups are looked at again until none changes.
+All segments are judged in the same pass, so deep paths cost no further passes.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import measures
+from footfall.functions.statuses import is_success
 from footfall.functions.urls import url_path
-from footfall.operators.ranking import top_per_group
-from footfall.storage.workspace import materialize, materialize_and_measure
+from footfall.storage.workspace import materialize_and_measure
+
+# A name at the top of the site is a section or page in its own right if this many requests below it
+# succeeded, and this share of all that did. The share allows for 2000 such names at most.
+_SECTION_REQUESTS = 5
+_SECTION_SHARE = 0.0005
 
-# A value is established in its place with this many requests and this share of them.
-_ESTABLISHED_REQUESTS = 10
-_ESTABLISHED_SHARE = 0.005
-# A place has a closed vocabulary if its established values take this share of its requests.
-_CLOSED_SHARE = 0.9
+_NAME = "{name}"
+# The other placeholders, each with the form that a segment has before its file extension.
+_SHAPES = {
+    "{date}": r"\d{4}-\d\d-\d\d",
+    "{key}": r"(?=\D*+\d)[\p{XDigit}-]{12,}+",
+    "{number}": r"\d++",
+}
+_EXTENSION = r"\.[A-Za-z][A-Za-z0-9]{0,4}\z"
+_YEAR_AND_MONTH = r"/(?:19|20)\d\d/(?:0[1-9]|1[0-2])(?![^/])"
 
-_SUFFIX = r"\.[A-Za-z][A-Za-z0-9]{0,4}\z"
 
+def url_template_mining(requests: DataFrame, min_names: int = 4) -> DataFrame:
+    """Each `template` with its distinct paths, their requests and the most requested of them.
 
-def url_template_mining(requests: DataFrame, min_values: int = 4) -> DataFrame:
-    """Each `template` with its distinct paths, their requests and the most requested of them."""
+    Two numbers are called `{year}/{month}` if they read as such in every path of the template.
+    """
+    dated = F.zip_with(
+        _segments("template"),
+        _segments(F.regexp_replace("path", _YEAR_AND_MONTH, "/{year}/{month}")),
+        lambda plain, guess: F.when(guess.isin("{year}", "{month}"), guess).otherwise(plain),
+    )
+    agreed = F.when(F.min("dated") == F.max("dated"), F.min("dated"))
+    varies = F.col("template").contains("/{number}/{number}")
     return (
-        path_templates(requests, min_values)
-        .groupBy("template")
+        path_templates(requests, min_names)
+        .withColumn("dated", F.when(varies, F.array_join(dated, "/")))
+        .groupBy(F.col("template").alias("plain"))
         .agg(
+            agreed.alias("dated"),
             F.count("*").alias("paths"),
             *measures.totals("requests"),
             measures.leader("path", by="requests").alias("example_path"),
         )
+        .selectExpr("coalesce(dated, plain) AS template", "paths", "requests", "example_path")
     )
 
 
-def path_templates(requests: DataFrame, min_values: int = 4) -> DataFrame:
+def path_templates(requests: DataFrame, min_names: int = 4) -> DataFrame:
     """Every non-empty `path` with its `requests` and the one `template` that it falls under.
 
-    A segment needs at least `min_values` different values to count as variable.
+    A number, key or date varies if it takes two values, and a name if it takes `min_names`.
     """
-    pending = materialize(
+    paths, successes = materialize_and_measure(
         requests.groupBy(url_path().alias("path"))
-        .agg(measures.requests())
+        .agg(measures.requests(), F.count_if(is_success()).alias("successes"))
         .where(F.col("path") != "")
-        .withColumn("segments", F.split("path", "/"))
-        .withColumn("pattern", F.transform("segments", _shape)),
+        .withColumn("template", F.array_join(F.transform(_segments("path"), _shape), "/")),
         "paths",
+        measures.sum_or_zero("successes"),
     )
-    settled, remaining = [], True
-    while remaining:
-        decided, remaining = materialize_and_measure(
-            _decide_segment(pending, len(settled), min_values), "paths", F.count_if("open")
-        )
-        settled.append(decided.where("NOT open"))
-        pending = decided.where("open")
-    return reduce(DataFrame.union, settled).select(
-        "path", "requests", F.array_join("pattern", "/").alias("template")
-    )
+    paths, changed = _with_sections_spelled_out(paths, successes), True
+    while changed:
+        refined = _refined(paths, min_names)
+        paths, changed = materialize_and_measure(refined, "paths", F.bool_or("changed"))
+    return paths.drop("changed")
+
+
+def _segments(path: Column | str) -> Column:
+    return F.split(path, "/")
 
 
 def _shape(segment: Column) -> Column:
-    stem = F.regexp_replace(segment, _SUFFIX, "")
-    kind = (
-        F.when(stem == "", "")
-        .when(stem.rlike(r"\A(?=[^0-9]*+[0-9])[0-9A-Fa-f-]{12,}+\z"), "{key}")
-        .when(stem.rlike(r"\A[0-9][0-9-]*+\z"), "{number}")
-        .otherwise("{name}")
+    stem = F.regexp_replace(segment, _EXTENSION, "")
+    kind = F.when(stem == "", "")
+    for placeholder, form in _SHAPES.items():
+        kind = kind.when(stem.rlike(rf"\A{form}\z"), placeholder)
+    return F.concat(kind.otherwise(_NAME), F.regexp_extract(segment, _EXTENSION, 0))
+
+
+def _with_sections_spelled_out(paths: DataFrame, successes: int) -> DataFrame:
+    """`/login`, `/cart` and `/search` look like values of one variable, but are separate routes."""
+    section = F.substring_index("path", "/", 2)
+    established = (
+        paths.where(F.col("template").startswith(f"/{_NAME}"))
+        .groupBy(section.alias("section"))
+        .agg(F.sum("successes").alias("served"))
+        .where(F.col("served") >= max(_SECTION_REQUESTS, successes * _SECTION_SHARE))
     )
-    return F.concat(kind, F.regexp_extract(segment, _SUFFIX, 0))
-
-
-def _decide_segment(paths: DataFrame, place: int, min_values: int) -> DataFrame:
-    """Settle one segment of every pattern. `open` tells whether a path has more to settle."""
-    paths = paths.withColumn("value", F.col("segments")[place])
-    verdicts = materialize(_verdicts(paths, place, min_values), "segments")
-    is_fixed = ~F.col("varies") | F.array_contains("exceptions", F.col("value"))
-    # Too few paths can show no variation, however many segments they have left.
-    too_few = F.col("paths") < min_values
-    pattern = F.transform(
-        "pattern", lambda shape, at: F.when((at == place) & is_fixed, F.col("value")).otherwise(shape)
+    spelled_out = F.concat("section", F.regexp_replace("template", r"\A/[^/]*", ""))
+    return paths.join(F.broadcast(established), section == F.col("section"), "left").select(
+        "path", "requests", F.coalesce(spelled_out, "template").alias("template")
     )
-    return paths.join(verdicts, "pattern").select(
-        "path",
-        "requests",
-        "segments",
-        F.when(too_few, _with_rest_fixed(place)).otherwise(pattern).alias("pattern"),
-        (~too_few & (F.size("segments") > place + 1)).alias("open"),
-    )
-
 
-def _with_rest_fixed(place: int) -> Column:
-    return F.concat(F.slice("pattern", 1, place), F.slice("segments", place + 1, F.size("segments")))
 
+def _refined(paths: DataFrame, min_names: int) -> DataFrame:
+    """Spell out the segments that do not vary within their template."""
 
-def _verdicts(paths: DataFrame, place: int, min_values: int) -> DataFrame:
-    """Per pattern: its `paths`, whether the segment `varies`, and the `exceptions` that stay text.
+    def judged(value: Column, place: Column) -> Column:
+        return F.when(place.is_fixed | (value == place.majority), value).otherwise(place.shown)
 
-    Enough numbers or keys always vary. So do names, with one reservation: where a few established
-    names take nearly all requests, they are pages or sections in their own right, and only the
-    stray names beside them are folded. Many established directories with the same layout below
-    them are categories, and vary after all.
-    """
-    values = paths.groupBy("pattern", "value").agg(
-        F.count("*").alias("paths"), *measures.totals("requests")
-    )
-    sizes = values.groupBy("pattern").agg(
-        F.count("*").alias("values"), *measures.totals("paths", "requests")
-    )
-    leaders = (
-        top_per_group(values, ["pattern"], [F.desc("requests"), "value"], int(1 / _ESTABLISHED_SHARE))
-        .groupBy("pattern")
-        .agg(F.collect_list(F.struct("value", "requests", "paths")).alias("leaders"))
-    )
-    needed = F.greatest(F.col("requests") * _ESTABLISHED_SHARE, F.lit(_ESTABLISHED_REQUESTS))
-    places = sizes.join(leaders, "pattern").withColumn(
-        "established", F.filter("leaders", lambda value: value.requests >= needed)
+    template = F.array_join(F.zip_with(_segments("path"), "places", judged), "/")
+    return (
+        paths.join(_places(paths, min_names), "template")
+        .withColumns({"template": template, "before": F.col("template")})
+        .selectExpr("path", "requests", "template", "template <> before AS changed")
     )
 
-    established = F.col("established")
-    their_requests = F.aggregate(established.requests, F.lit(0).cast("bigint"), lambda a, b: a + b)
-    is_closed = their_requests >= F.col("requests") * _CLOSED_SHARE
-    are_categories = (F.size("pattern") > place + 1) & (F.size(established) >= min_values)
-    are_names = F.col("pattern")[place].startswith("{name}")
-    exceptions = F.when(are_names & is_closed & ~are_categories, established.value)
-    return places.withColumn("exceptions", F.coalesce(exceptions, F.array())).select(
-        "pattern",
-        "paths",
-        "exceptions",
-        (F.col("values") - F.size("exceptions") >= min_values).alias("varies"),
+
+def _places(paths: DataFrame, min_names: int) -> DataFrame:
+    """Per template, an array with the verdict on each of its segments.
+
+    A name that most paths of a template share is its `majority`. It is spelled out even where a few
+    stray names stand beside it.
+    """
+    is_name = F.col("shown").startswith(_NAME)
+    is_fixed = F.count("*") < F.when(is_name, min_names).otherwise(2)
+    majority = F.when(is_name & (F.max("count") * 2 > F.sum("count")), F.max_by("value", "count"))
+    return (
+        paths.select("template", F.posexplode(_segments("path")).alias("place", "value"))
+        .groupBy("template", "place", "value")
+        .count()
+        .groupBy("template", "place", F.get(_segments("template"), "place").alias("shown"))
+        .agg(is_fixed.alias("is_fixed"), majority.alias("majority"))
+        .groupBy("template")
+        .agg(F.collect_list(F.struct("place", "shown", "is_fixed", "majority")).alias("places"))
+        .withColumn("places", F.sort_array("places"))
     )

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.parsing import valid_lines
 from footfall.plans.summary import reports, view
 from footfall.plans.summary.analysis import analyze_log
-from footfall.sources.tables import access_log, logged_requests
+from footfall.sources.tables import access_log, logged_not_found, logged_requests
 from footfall.sources.text import single_lines, write_logs
 from footfall.storage.workspace import work_folder
 
@@ -35,12 +36,12 @@ def error_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_found_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that were answered with 404."""
-    return reports.not_found_requests(logged_requests(spark, data_dir))
+    return reports.not_found_requests(logged_not_found(spark, data_dir))
 
 
 def total_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of requests."""
-    return reports.total_requests(logged_requests(spark, data_dir))
+    return reports.total_requests(valid_lines(access_log(spark, data_dir)))
 
 
 def unique_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def url_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def not_found_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """404 responses per URL."""
-    return reports.not_found_counts(logged_requests(spark, data_dir))
+    return reports.not_found_counts(logged_not_found(spark, data_dir))
 
 
 def host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def top_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten URLs with the most 404s."""
-    return reports.top_not_found(logged_requests(spark, data_dir))
+    return reports.top_not_found(logged_not_found(spark, data_dir))
 
 
 def top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:

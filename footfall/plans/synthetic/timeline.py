@@ -1,23 +1,23 @@
 """A running clock with random gaps, and the synthetic log that follows it."""
 
+import math
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.draws import Draws
 from footfall.functions.log_line import format_time
-from footfall.operators.ordered import with_running_totals, with_running_totals_by_block
+from footfall.operators.ordered import block_offsets, with_running_totals
 from footfall.operators.parsing import format_logs
 from footfall.plans.synthetic.requests import with_random_request
-from footfall.sources.text import write_logs
-from footfall.storage.workspace import checkpoint
+from footfall.sources.text import MAX_ORDERED_FILES, write_logs
 
 DEFAULT_START = datetime(2026, 1, 1, tzinfo=UTC)
 # The shortest and longest pause before a request, in milliseconds.
 GAP_MS = (10, 1500)
 
-_MAX_BLOCK_ROWS = 4_000_000
+_LINES_PER_FILE = 2_000_000
 
 
 def assign_event_times(
@@ -34,14 +34,19 @@ def assign_event_times(
 def synthetic_log(
     spark: SparkSession, n: int = 1000, start: datetime = DEFAULT_START, seed: int = 0
 ) -> DataFrame:
-    """`n` log lines as `id` and `raw_log`, in time order within and across partitions."""
-    # Consecutive ids divide into even blocks, so no sample is needed to find their bounds.
-    block_rows = min(n // spark.sparkContext.defaultParallelism + 1, _MAX_BLOCK_ROWS)
-    gaps = _with_gap(spark.range(n), "id", seed).withColumn("block", F.expr(f"id div {block_rows}"))
-    elapsed = with_running_totals_by_block(gaps, "block", ["id"], {"elapsed": F.col("gap_ms")})
-    # Only ids and clock readings are shuffled. The text is drawn afterwards.
-    in_order = checkpoint(elapsed.select("id", "elapsed").orderBy("id"))
-    return format_logs(with_random_request(_with_time(in_order, start), "id", seed), keep=["id"])
+    """`n` log lines as `id` and `raw_log`, in time order within and across partitions.
+
+    Each task makes one block of consecutive ids. All it needs from the others is the clock reading
+    at which its block begins, so no line is shuffled.
+    """
+    gaps = _with_gap(_ids_in_blocks(spark, n), "id", seed)
+    # One row per block, of which there are at most MAX_ORDERED_FILES.
+    starts = F.broadcast(block_offsets(gaps, "block", {"elapsed": F.col("gap_ms")}))
+    so_far = Window.partitionBy("block").orderBy("id").rowsBetween(Window.unboundedPreceding, 0)
+    clocked = gaps.join(starts, "block").withColumn(
+        "elapsed", F.col("elapsed_before") + F.sum("gap_ms").over(so_far)
+    )
+    return format_logs(with_random_request(_with_time(clocked, start), "id", seed), keep=["id"])
 
 
 def write_synthetic_log(
@@ -53,6 +58,16 @@ def write_synthetic_log(
     return lines
 
 
+def _ids_in_blocks(spark: SparkSession, n: int) -> DataFrame:
+    """The numbers below `n` as `id`, each `block` of them in a partition of its own."""
+    wanted = max(math.ceil(n / _LINES_PER_FILE), spark.sparkContext.defaultParallelism)
+    size = max(math.ceil(n / min(wanted, MAX_ORDERED_FILES)), 1)
+    count = math.ceil(n / size)
+    blocks = spark.range(0, count, numPartitions=max(count, 1)).toDF("block")
+    first = F.col("block") * size
+    return blocks.withColumn("id", F.explode(F.sequence(first, F.least(first + size, F.lit(n)) - 1)))
+
+
 def _with_gap(rows: DataFrame, key: str, seed: int) -> DataFrame:
     return rows.withColumn("gap_ms", Draws(key, seed).integer("gap", *GAP_MS).cast("int"))
 

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from footfall.storage.files import Location
 
+# Spark pads the number in a file's name to five digits; beyond that, names no longer sort in order.
+MAX_ORDERED_FILES = 100_000
+
 # What Spark leaves in a folder to which it writes text.
 _OUTPUT_NAMES = "{part-*.txt*,.part-*.txt*.crc,_SUCCESS,._SUCCESS.crc,_temporary}"
 

@@ -19,11 +19,6 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def last_match(self) -> str | None:
-        """Taking the path as a glob pattern, the name of the match that sorts last."""
-        matches = self._system.globStatus(self._path)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
-
     def count_matches(self) -> int:
         """Taking the path as a glob pattern, the number of its matches."""
         return len(self._system.globStatus(self._path) or ())

@@ -9,10 +9,10 @@ has one writer at a time.
 import json
 from collections.abc import Callable, Sequence
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.storage.files import Location
 
@@ -23,25 +23,29 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._finished = Location(spark, f"{folder}/batches/[0-9]*").count_matches()
 
     def finished_batches(self) -> int:
         """How many batches are finished, which is also the number of the next one."""
-        last = Location(self.spark, f"{self.folder}/batches/[0-9]*").last_match()
-        return int(last) + 1 if last else 0
+        finished = self._finished
+        while self._record(finished).exists():
+            finished += 1
+        self._finished = finished
+        return finished
 
-    def last_notes(self) -> dict[str, Any]:
+    def last_notes(self) -> dict[str, str]:
         """What the last finished batch noted about itself."""
         finished = self.finished_batches()
         return json.loads(self._record(finished - 1).read_text()) if finished else {}
 
-    def run_batch(self, number: int, write: Callable[[], dict[str, Any] | None]) -> None:
-        """Call `write` and record the notes that it returns, unless the batch is finished."""
+    def run_batch(self, number: int, write: Callable[[], object], **notes: str) -> None:
+        """Call `write` and record the batch with its `notes`, unless it is already finished."""
         due = self.finished_batches()
         if number > due:
             raise ValueError(f"Batch {number} was offered to {self.folder} before batch {due}")
         if number == due:
-            notes = write()
-            self._record(number).create_with_text(json.dumps(notes or {}))
+            write()
+            self._record(number).create_with_text(json.dumps(notes))
 
     def _record(self, number: int) -> Location:
         return Location(self.spark, f"{self.folder}/batches/{number:012d}")
@@ -51,8 +55,12 @@ class _Table:
     def __init__(self, store: Store, name: str, schema: str):
         self._store = store
         self._schema = schema
+        self._columns = StructType.fromDDL(schema).names
         self.path = f"{store.folder}/{name}"
 
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
+
     def _empty(self) -> DataFrame:
         return self._store.spark.read.schema(self._schema).parquet()
 
@@ -69,29 +77,29 @@ class AppendTable(_Table):
 
     def append(self, rows: DataFrame) -> None:
         """Write the rows of the running batch."""
-        sized = rows.select(*self._empty().columns).hint("rebalance", *self._partition_by)
+        sized = rows.select(*self._columns).hint("rebalance", *self._partition_by)
         writer = sized.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        folder = f"{self.path}/batch={self._store.finished_batches()}"
+        folder = self._folder(self._store.finished_batches())
         writer.partitionBy(*self._partition_by).parquet(folder)
 
     def read(self) -> DataFrame:
-        finished, empty = self._store.finished_batches(), self._empty()
+        finished = self._store.finished_batches()
         if not finished:
-            return empty
+            return self._empty()
         rows = self._scan(self.path, "batch bigint")
-        return rows.where(F.col("batch") < finished).select(*empty.columns)
+        return rows.where(F.col("batch") < finished).select(*self._columns)
 
 
 class KeyedTable(_Table):
     """A table with one row per key, for changes that are scattered over all keys.
 
-    A batch writes only the rows that it changes, and readers take the newest row of each key.
-    Every CYCLE batches the whole table is written instead, so a read never merges more than CYCLE
-    folders. Folders are reused after two cycles, which bounds the space and leaves a reader one
-    whole cycle to finish.
+    A batch writes only the rows that it changes, and readers take the newest row of each key. To
+    keep reads short, every 8th batch folds the 7 before it into its own folder, every 64th the 63
+    before it, and so on. The folders in a read and the times a row is rewritten therefore both
+    grow with the logarithm of the number of batches. A finished folder is never touched again.
     """
 
-    CYCLE = 16
+    FAN_IN = 8
 
     def __init__(self, store: Store, name: str, schema: str, key: Sequence[str]):
         super().__init__(store, name, schema)
@@ -101,37 +109,53 @@ class KeyedTable(_Table):
         """Write the changes of the running batch, at most one row per key."""
         batch = self._store.finished_batches()
         deleted = F.lit(False) if delete_if is None else delete_if
-        changes = rows.select(*self._empty().columns, deleted.alias("deleted"))
-        if batch and batch % self.CYCLE == 0:
-            changes = self._newest([*self._versions(), changes])
-        changes.write.mode("overwrite").parquet(self._folder(batch))
+        changes = rows.select(*self._columns, deleted.alias("deleted"))
+        first = self._first_folded_into(batch)
+        folded = self._newest([*map(self._changes_in, self._covering(first, batch)), changes])
+        # A deletion must be remembered only while an older folder may hold the row.
+        kept = folded if first else folded.where("NOT deleted")
+        kept.write.mode("overwrite").parquet(self._folder(batch))
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the Parquet files."""
-        versions = self._versions()
-        if not versions:
+        batches = self._covering(0, self._store.finished_batches())
+        if not batches:
             return self._empty()
-        return self._newest(versions).select(*versions[0].columns).drop("deleted")
+        newest = self._newest([self._changes_in(batch) for batch in batches])
+        return newest.where("NOT deleted").select(*self._columns)
 
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/changes-{batch % (2 * self.CYCLE):02d}"
-
-    def _versions(self) -> list[DataFrame]:
+    def superseded_folders(self) -> list[str]:
+        """The folders that were folded into a later one. Housekeeping may delete them."""
         finished = self._store.finished_batches()
-        last_whole = max(finished - 1, 0) // self.CYCLE * self.CYCLE
-        batches = range(last_whole, finished)
-        return [self._scan(self._folder(batch), "deleted boolean") for batch in batches]
+        in_use = self._covering(0, finished)
+        return [self._folder(batch) for batch in range(finished) if batch not in in_use]
+
+    def _first_folded_into(self, batch: int) -> int:
+        span = 1
+        while (batch + 1) % (span * self.FAN_IN) == 0:
+            span *= self.FAN_IN
+        return batch + 1 - span
+
+    def _covering(self, first: int, stop: int) -> list[int]:
+        """The batches whose folders hold all changes from `first` up to `stop`, oldest first."""
+        batches = []
+        while stop > first:
+            batches.insert(0, stop - 1)
+            stop = self._first_folded_into(stop - 1)
+        return batches
+
+    def _changes_in(self, batch: int) -> DataFrame:
+        return self._scan(self._folder(batch), "deleted boolean")
 
     def _newest(self, versions: list[DataFrame]) -> DataFrame:
         if len(versions) == 1:
-            return versions[0].where("NOT deleted")
+            return versions[0]
         numbered = (rows.withColumn("version", F.lit(age)) for age, rows in enumerate(versions))
         values = [name for name in versions[0].columns if name not in self._key]
         return (
             reduce(DataFrame.unionByName, numbered)
             .groupBy(*self._key)
             .agg(*(F.max_by(name, "version").alias(name) for name in values))
-            .where("NOT deleted")
         )
 
 
@@ -148,10 +172,11 @@ class PartitionedTable(_Table):
         self._partition_by = partition_by
         self._staged = f"{self.path}-staged"
 
-    def stage(self, rows: DataFrame) -> None:
-        """Write the whole new content of the partitions that the running batch changes."""
-        sized = rows.select(*self._empty().columns).hint("rebalance", self._partition_by)
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Write the whole new content of the partitions that the batch changes, and return it."""
+        sized = rows.select(*self._columns).hint("rebalance", self._partition_by)
         sized.write.mode("overwrite").parquet(self._staged)
+        return self._scan(self._staged)
 
     def publish(self) -> None:
         """Copy in what the last finished batch staged, unless that is done.
@@ -167,7 +192,6 @@ class PartitionedTable(_Table):
         receipt.create_with_text("")
 
     def read(self) -> DataFrame:
-        empty = self._empty()
         if not Location(self._store.spark, self.path).exists():
-            return empty
-        return self._scan(self.path).select(*empty.columns)
+            return self._empty()
+        return self._scan(self.path).select(*self._columns)

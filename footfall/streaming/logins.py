@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.log_line import may_request
 from footfall.functions.times import HOUR, MINUTE, plus_seconds, slot_number
 from footfall.operators.parsing import parse_logs
 from footfall.operators.sessions import sessions
-from footfall.plans.security.logins import login_attempts
+from footfall.plans.security.logins import LOGIN_PATH, login_attempts
 from footfall.storage.store import AppendTable, KeyedTable
 from footfall.storage.workspace import cached
 from footfall.streaming.job import StreamJob
@@ -34,7 +35,8 @@ class LoginAlerts(StreamJob):
         self._alerts = KeyedTable(self.store, "alerts", schema, key=["ip", "login_at"])
 
     def changes(self, lines: DataFrame) -> DataFrame:
-        attempts = login_attempts(parse_logs(lines, keep=["line_id"]))
+        candidates = lines.where(may_request(F.col("raw_log"), "POST", LOGIN_PATH))
+        attempts = login_attempts(parse_logs(candidates, keep=["line_id"]))
         return attempts.select("ip", "timestamp", "line_id", "failed")
 
     def apply(self, changes: DataFrame) -> None:

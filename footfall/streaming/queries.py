@@ -6,8 +6,9 @@ from footfall.sources.tables import access_log, archived_requests
 from footfall.storage.workspace import work_folder
 from footfall.streaming.ingest import LogIngest
 from footfall.streaming.logins import LoginAlerts
+from footfall.streaming.report import RunningReport
 from footfall.streaming.sources import replay, replay_as_text
-from footfall.streaming.totals import HostCounts, NewNotFound, RunningReport
+from footfall.streaming.totals import HostCounts, NewNotFound
 from footfall.streaming.visits import Visits
 from footfall.streaming.windows import ErrorAlerts, HourlyTopUrls, WindowTraffic
 

@@ -1,6 +1,6 @@
 """All-time figures. Every request counts however late it is, so state is never dropped.
 
-State grows with the number of distinct hosts, URLs or paths. Use the RocksDB state store for it, as
+State grows with the number of distinct hosts or paths. Use the RocksDB state store for it, as
 `footfall.session` does. The work of a batch depends only on the keys that it changes.
 """
 
@@ -8,76 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import measures
-from footfall.functions.statuses import is_error, is_not_found, is_success
+from footfall.functions.statuses import NOT_FOUND, is_not_found, is_success
 from footfall.functions.urls import url_path
-from footfall.operators.parsing import parse_logs
-from footfall.operators.ranking import top_per_group
-from footfall.plans.summary.reports import TOP_STATUSES, TOP_URLS
+from footfall.operators.parsing import parse_logs, parse_with_status
 from footfall.storage.store import AppendTable, KeyedTable
 from footfall.storage.workspace import cached, materialize
 from footfall.streaming.job import StreamJob, aggregate_marking_new
 
-_SINGLE_NUMBERS = ("total_requests", "unique_hosts", "error_count")
-_TOP_LISTS = {"top_statuses": TOP_STATUSES, "top_urls": TOP_URLS, "top_not_found": TOP_URLS}
-_POSSIBLE_STATUSES = 1000
-
-
-class RunningReport(StreamJob):
-    """The main reports of `analyze_log` as `report`, `key` and `value`, kept current.
-
-    Counts only grow, so a key can enter a top list only in a batch that changes it. The new lists
-    therefore follow from the old ones and the changed counts, without reading the whole state.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        schema = "report string, rank int, key string, value bigint"
-        self._table = KeyedTable(self.store, "reports", schema, key=["report", "rank"])
-
-    def changes(self, lines: DataFrame) -> DataFrame:
-        status, url = F.col("status").cast("string"), F.col("url")
-        keys = {
-            "total_requests": F.lit(""),
-            "unique_hosts": F.col("ip"),
-            "error_count": F.when(is_error(), ""),
-            "status_counts": status,
-            "top_statuses": status,
-            "top_urls": F.when(url != "", url),
-            "top_not_found": F.when(is_not_found(), url),
-        }
-        tallies = (
-            F.struct(F.lit(name).alias("report"), key.alias("key")) for name, key in keys.items()
-        )
-        counted = parse_logs(lines).select(F.inline(F.array(*tallies))).where("key IS NOT NULL")
-        return aggregate_marking_new(counted, ["report", "key"], F.count("*").alias("value"))
-
-    def apply(self, changes: DataFrame) -> None:
-        # A changed count replaces the stored one, while a new host adds to it.
-        updates = changes.withColumn("host", F.col("report") == "unique_hosts").selectExpr(
-            "report",
-            "if(host, '', key) AS key",
-            "if(host, 0, value) AS value",
-            "int(host AND is_new) AS added",
-        )
-        current = (
-            updates.unionByName(self.read().withColumn("added", F.lit(0)))
-            .groupBy("report", "key")
-            .agg((F.max("value") + F.sum("added")).alias("value"))
-        )
-        report, rank = F.col("report"), F.col("rank")
-        status = F.when(report == "top_statuses", F.col("key").try_cast("int"))
-        order = [F.desc("value"), status, "key"]
-        ranked = top_per_group(current, ["report"], order, _POSSIBLE_STATUSES)
-        for name, length in _TOP_LISTS.items():
-            ranked = ranked.where((report != name) | (rank <= length))
-        self._table.upsert(ranked)
-
-    def read(self) -> DataFrame:
-        if self.store.finished_batches():
-            return self._table.read().drop("rank")
-        names = self.store.spark.range(1).select(F.explode(F.lit(list(_SINGLE_NUMBERS))))
-        return names.selectExpr("col AS report", "'' AS key", "0L AS value")
-
 
 class HostCounts(StreamJob):
     """Per host: the `count` of its requests, their `bytes` and when it was `last_seen`."""
@@ -118,7 +55,7 @@ class NewNotFound(StreamJob):
         self._history = materialize(history, "path-history")
 
     def changes(self, lines: DataFrame) -> DataFrame:
-        missing = parse_logs(lines, keep=["received_at"]).where(is_not_found())
+        missing = parse_with_status(lines, NOT_FOUND, keep=["received_at"])
         return aggregate_marking_new(
             missing.withColumn("path", url_path()),
             ["path"],
