@@ -1,9 +1,9 @@
 """The queries on the input tables, by name."""
 
-import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +14,8 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every `queries` module, each taking `(spark, data_dir)`."""
-    packages = [f"plans.{package.name}" for package in pkgutil.iter_modules(plans.__path__)]
-    modules = [importlib.import_module(f"footfall.{name}.queries") for name in (*packages, "streaming")]
+    packages = [f"plans.{found.name}" for found in pkgutil.iter_modules(plans.__path__)]
+    modules = [import_module(f"footfall.{name}.queries") for name in (*packages, "streaming")]
     return {
         name: query
         for module in modules

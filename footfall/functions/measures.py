@@ -27,6 +27,11 @@ def sum_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def share(condition: Column) -> Column:
+    """The fraction of the rows for which `condition` holds."""
+    return F.count_if(condition) / F.count("*")
+
+
 def totals(*names: str) -> list[Column]:
     """The sums of columns that hold subtotals, under the same names."""
     return [F.sum(name).alias(name) for name in names]

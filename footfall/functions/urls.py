@@ -28,6 +28,11 @@ def fold_ids(path: Column | str) -> Column:
     return F.regexp_replace(path, _ID_SEGMENT, "{id}")
 
 
+def is_direct(referrer: str = "referrer") -> Column:
+    """Whether the request names no page that led to it."""
+    return F.col(referrer).isin("-", "")
+
+
 def referrer_host(referrer: Column | str = "referrer") -> Column:
     """The lower-cased host of an absolute URL, or the empty string."""
     return ascii_lower(F.regexp_extract(referrer, r"\A[A-Za-z]+://([^/?#:]*)", 1))

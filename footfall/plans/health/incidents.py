@@ -27,14 +27,15 @@ def outage_episodes(
         .agg(measures.requests(), F.count_if(is_server_error()).alias("server_errors"))
         .where((errors >= min_errors) & (errors >= F.col("requests") * min_share))
     )
+    # The bad slots are ordered in one task. Their number is bound by the calendar, not the traffic.
     episodes = sessions(bad_slots, [], slot, measures.totals("requests", "server_errors"))
-    covered = F.sequence(*(times.slot_number(end, slot) for end in ("session_start", "session_end")))
+    first, last = (times.slot_number(end, slot) for end in ("session_start", "session_end"))
     episode_slots = episodes.select(
         F.col("session_start").alias("episode_start"),
         times.plus_seconds("session_end", slot).alias("episode_end"),
         "requests",
         "server_errors",
-        F.explode(covered).alias("slot"),
+        F.explode(F.sequence(first, last)).alias("slot"),
     )
     return (
         timed.where(is_server_error())

@@ -17,7 +17,7 @@ def endpoint_health(requests: DataFrame) -> DataFrame:
             measures.requests(),
             F.count_if(statuses.is_client_error()).alias("client_errors"),
             F.count_if(statuses.is_server_error()).alias("server_errors"),
-            (F.count_if(statuses.is_error()) / F.count("*")).alias("error_rate"),
+            measures.share(statuses.is_error()).alias("error_rate"),
             measures.bytes_sent(),
         )
     )

@@ -1,9 +1,8 @@
-"""Kinds of hosts, learned from how they behave."""
+"""Telling robots from people by their requests, learned from hosts that were judged by hand."""
 
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,9 +10,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions import measures, statuses
 from footfall.functions.times import hour_of_day
-from footfall.functions.urls import url_path
+from footfall.functions.urls import is_direct, url_path
 from footfall.operators.ranking import first_per_group
-from footfall.storage.workspace import cached, materialize_and_measure
+from footfall.storage.workspace import materialize_and_measure
 
 # Every fifth verdict is held out to test the classifier.
 _TEST_EVERY = 5
@@ -66,38 +65,6 @@ def classifier_quality(scored: DataFrame) -> ClassifierQuality:
     return ClassifierQuality(bots, people, accuracy, area)
 
 
-def host_behaviour_clusters(
-    requests: DataFrame, k: int = 5, restarts: int = 3, seed: int = 0
-) -> DataFrame:
-    """Every host with its volume and its shares of errors, posts and direct requests, clustered.
-
-    The clusters are those of k-means on the three shares and the decimal logarithm of the volume.
-    A bad start can leave k-means stuck, so the tightest of `restarts` runs is kept.
-    """
-    shares = {
-        "error_share": statuses.is_error(),
-        "post_share": F.col("method") == "POST",
-        "direct_share": F.col("referrer").isin("-", ""),
-    }
-    behaviour = requests.groupBy("ip").agg(
-        measures.requests(), *(_share(test).alias(name) for name, test in shares.items())
-    )
-    hosts, size = materialize_and_measure(behaviour, "host-behaviour", F.count("*"))
-    if not size:
-        return hosts.withColumn("cluster", F.lit(0))
-
-    points = hosts.withColumn("features", array_to_vector(F.array(F.log10("requests"), *shares)))
-    k_means = KMeans(k=k, maxIter=50, tol=1e-3, predictionCol="cluster")
-    with cached(points.select("features")) as training:
-        models = [k_means.setSeed(seed + attempt).fit(training) for attempt in range(restarts)]
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).drop("features")
-
-
-def _share(condition: Column) -> Column:
-    return F.count_if(condition) / F.count("*")
-
-
 def _verdicts(host_labels: DataFrame) -> DataFrame:
     decided = host_labels.where(F.col("is_bot").isNotNull())
     latest = first_per_group(decided, ["ip"], [F.desc("labelled_at"), F.desc("label_id")])
@@ -111,8 +78,10 @@ def _fit_logistic_score(labelled: DataFrame) -> Column:
         array_to_vector("features").alias("features"), F.col("label").cast("double")
     )
     model = LogisticRegression(regParam=0.02, maxIter=25, tol=1e-4).fit(training)
-    terms = (F.col("features")[at] * float(weight) for at, weight in enumerate(model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    # The last digits depend on the order in which tasks finish. Rounding makes scores repeatable.
+    intercept, *weights = (round(float(term), 5) for term in (model.intercept, *model.coefficients))
+    terms = (F.col("features")[place] * weight for place, weight in enumerate(weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(intercept))))
 
 
 def _bot_features() -> list[Column]:
@@ -125,7 +94,7 @@ def _bot_features() -> list[Column]:
         F.col("status") == 304,
         method == "POST",
         ~method.isin("GET", "POST"),
-        F.col("referrer").isin("-", ""),
+        is_direct(),
         F.col("url").contains("?"),
         url_path().rlike(_PAGE_ASSET),
         url_path() == "/robots.txt",
@@ -134,4 +103,4 @@ def _bot_features() -> list[Column]:
         agent.contains("("),
         agent.contains("http"),
     ]
-    return [F.log(F.count("*")), *map(_share, habits)]
+    return [F.log(F.count("*")), *map(measures.share, habits)]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import measures, statuses
 from footfall.functions.times import MINUTE, seconds_between
+from footfall.functions.urls import is_direct
 from footfall.operators.ranking import top
 from footfall.plans.visits.sessions import VISIT, visits_with
 from footfall.storage.workspace import materialize
@@ -47,7 +48,7 @@ def _visit_traits(requests: DataFrame) -> DataFrame:
         "denied": statuses.is_denied(),
         "server_errors": statuses.is_server_error(),
         "writes": ~F.col("method").isin("GET", "HEAD"),
-        "direct_requests": F.col("referrer").isin("-", ""),
+        "direct_requests": is_direct(),
     }
     visits = visits_with(
         requests,

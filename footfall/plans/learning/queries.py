@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans.learning import forecast, hosts, next_page, outliers, routes
+from footfall.plans.learning import bots, clusters, forecast, next_page, outliers, routes
 from footfall.plans.visits.navigation import page_moves
 from footfall.sources.tables import archived_requests, logged_requests, read_table, site_pages
 from footfall.storage.workspace import materialize
@@ -19,14 +19,14 @@ _log = logging.getLogger(__name__)
 def bot_host_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every host with the likelihood that it is a robot, learned from labelled hosts."""
     labels = read_table(spark, data_dir, "host_labels")
-    scored = hosts.bot_host_classifier(archived_requests(spark, data_dir), labels)
-    _log.info("On held-out hosts: %s", hosts.classifier_quality(scored))
+    scored = bots.bot_host_classifier(archived_requests(spark, data_dir), labels)
+    _log.info("On held-out hosts: %s", bots.classifier_quality(scored))
     return scored
 
 
 def host_behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hosts in five groups that behave alike."""
-    return hosts.host_behaviour_clusters(archived_requests(spark, data_dir))
+    return clusters.host_behaviour_clusters(archived_requests(spark, data_dir))
 
 
 def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import leader
-from footfall.functions.times import seconds_between
+from footfall.functions.statuses import MOVED_PERMANENTLY
+from footfall.functions.times import plus_seconds, seconds_between
 from footfall.functions.urls import url_path
 from footfall.operators.deliveries import first_deliveries
 from footfall.operators.graphs import follow_chains
 from footfall.operators.ordered import with_neighbours, with_range_block
-from footfall.operators.parsing import parse_every_line
+from footfall.operators.parsing import parse_every_line, parse_with_status
 from footfall.plans.visits.sessions import VISITOR
 
 
@@ -19,9 +20,16 @@ def infer_redirects(lines: DataFrame, within: int = 2) -> DataFrame:
     A 301 votes for the path of the visitor's next request, if that comes `within` seconds and is
     for another path. The path with the most votes is the target. Resent lines count once.
     """
+    # Only the seconds just after a 301 can hold a vote, so only their requests are put in order.
+    soon_after = F.array(*(plus_seconds("timestamp", wait) for wait in range(within + 1)))
+    watched = (
+        parse_with_status(lines, MOVED_PERMANENTLY)
+        .select(*VISITOR, F.explode(soon_after).alias("timestamp"))
+        .distinct()
+    )
     requests = (
         first_deliveries(parse_every_line(lines, keep=["line_id", "received_at"]))
-        .where(F.col("timestamp").isNotNull())
+        .join(watched, watched.columns, "semi")
         .select(*VISITOR, "timestamp", "line_id", "status", url_path().alias("source"))
     )
     # Blocks of equal size, not of equal time: a flood can put any number of lines in one second.
@@ -34,7 +42,8 @@ def infer_redirects(lines: DataFrame, within: int = 2) -> DataFrame:
         {"target": ("source", 1), "followed_at": ("timestamp", 1)},
     )
     return (
-        followed.where("status = 301 AND target <> source")
+        followed.where(F.col("status") == MOVED_PERMANENTLY)
+        .where(F.col("target") != F.col("source"))
         .where(seconds_between("timestamp", "followed_at") <= within)
         .groupBy("source", "target")
         .count()

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions import measures
 from footfall.functions.times import utc_day
 from footfall.functions.urls import url_path
+from footfall.plans.sketches.lanes import merge_lane
 
 # A sketch has at most 2^precision bytes and a standard error of about 1 / 2^(precision / 2).
 # There are few days and their sketches are combined, so they get more than the many paths.
@@ -20,8 +21,10 @@ def daily_host_sketches(requests: DataFrame) -> DataFrame:
     """
     return (
         requests.where(F.col("timestamp").isNotNull())
-        .groupBy(utc_day("timestamp").alias("day"))
+        .groupBy(utc_day("timestamp").alias("day"), merge_lane())
         .agg(measures.requests(), F.hll_sketch_agg("ip", DAY_PRECISION).alias("hosts"))
+        .groupBy("day")
+        .agg(*measures.totals("requests"), F.hll_union_agg("hosts").alias("hosts"))
     )
 
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from footfall.functions import measures
 from footfall.functions.statuses import status_class
 from footfall.functions.times import utc_day
+from footfall.plans.sketches.lanes import merge_lane
 
+_DIMENSIONS = ["url", "ip"]
 _QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
@@ -24,17 +26,20 @@ def approx_heavy_hitters(
     # in the middle that neither misses a heavy item nor admits a light one.
     counters = math.ceil(3.5 / (error / 2))
     most_items = math.ceil(1 / (share - error))
-
-    def frequent(column: str) -> str:
-        return f"approx_top_k({column}, {most_items}, {counters}) FILTER (WHERE {column} <> '')"
-
+    sketches = [
+        F.expr(f"approx_top_k_accumulate({column}, {counters}) AS {column}")
+        for column in _DIMENSIONS
+    ]
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_items})"
     return (
-        requests.selectExpr(
-            "count(*) AS requests", f"map('url', {frequent('url')}, 'ip', {frequent('ip')}) AS found"
-        )
-        .selectExpr("requests", "explode(found) AS (dimension, items)")
+        requests.groupBy(merge_lane())
+        .agg(measures.requests(), *sketches)
+        .unpivot("requests", _DIMENSIONS, "dimension", "sketch")
+        .groupBy("dimension")
+        .agg(*measures.totals("requests"), F.expr(frequent).alias("items"))
         .selectExpr("requests", "dimension", "inline(items) AS (item, requests_estimate)")
         .where(F.col("requests_estimate") >= F.col("requests") * (share - error / 2))
+        .where(F.col("item") != "")
         .drop("requests")
     )
 

@@ -43,14 +43,17 @@ def user_agent_families(requests: DataFrame, rules: DataFrame) -> DataFrame:
 
 def site_map_coverage(requests: DataFrame, site_pages: DataFrame, rules: DataFrame) -> DataFrame:
     """Every listed page with its requests from robots and from others, and its last crawl."""
-    is_bot = F.col("is_bot")
+    usage = requests.groupBy("user_agent", url_path().alias("path")).agg(
+        measures.requests(), F.max("timestamp").alias("last_seen")
+    )
+    is_bot, count = F.col("is_bot"), F.col("requests")
     traffic = (
-        with_agent_family(requests, rules)
-        .groupBy(url_path().alias("path"))
+        with_agent_family(materialize(usage, "agent-usage"), rules)
+        .groupBy("path")
         .agg(
-            F.count_if(is_bot).alias("bot_requests"),
-            F.count_if(~is_bot).alias("other_requests"),
-            F.max(F.when(is_bot, F.col("timestamp"))).alias("last_crawled"),
+            measures.sum_or_zero(F.when(is_bot, count)).alias("bot_requests"),
+            measures.sum_or_zero(F.when(~is_bot, count)).alias("other_requests"),
+            F.max(F.when(is_bot, F.col("last_seen"))).alias("last_crawled"),
         )
     )
     pages = site_pages.groupBy("path").agg(F.min("site_section").alias("site_section"))

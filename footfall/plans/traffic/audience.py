@@ -7,7 +7,7 @@ from footfall.functions import measures
 from footfall.functions.addresses import ADDRESS_BITS, address_number
 from footfall.functions.draws import Draws
 from footfall.functions.times import utc_week
-from footfall.functions.urls import referrer_host
+from footfall.functions.urls import is_direct, referrer_host
 from footfall.operators.lookups import with_narrowest_range
 from footfall.operators.ordered import with_running_totals
 
@@ -44,7 +44,7 @@ def referrer_sources(requests: DataFrame, site_host: str) -> DataFrame:
     """Traffic per referring host, classed as direct, internal, external or unknown."""
     host = F.col("referrer_host")
     source = (
-        F.when(F.col("referrer").isin("-", ""), "direct")
+        F.when(is_direct(), "direct")
         .when(host == "", "unknown")
         .when(host == site_host, "internal")
         .otherwise("external")

@@ -4,24 +4,42 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 # Applied only where the cluster or `spark-submit` has not chosen a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+CLUSTER_DEFAULTS = {
     # State per host or URL outgrows the heap, so keep it on disk and upload only its changes.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+SINGLE_MACHINE_DEFAULTS = {
+    "spark.sql.shuffle.partitions": "8",
+    # On a local disk the usual manager starts several processes for every file that it renames.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with `settings`, and with defaults that suit log analysis for the rest."""
-    spark = SparkSession.builder.appName("footfall").config(map=dict(settings or {})).getOrCreate()
+    """Start a session with `settings`, and with defaults that suit log analysis for the rest.
+
+    Spark's web page stays off unless `settings` turn it on.
+    """
+    options = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName("footfall").config(map=options).getOrCreate()
     chosen = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
+    for_size = SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else CLUSTER_DEFAULTS
+    for key, value in (SQL_DEFAULTS | for_size).items():
         if not chosen.contains(key):
             spark.conf.set(key, value)
     return spark
+
+
+def is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

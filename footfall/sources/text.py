@@ -1,5 +1,7 @@
 """Logs as UTF-8 text files, one request per line."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from footfall.storage.files import Location
 # Spark pads the number in a file's name to five digits; beyond that, names no longer sort in order.
 MAX_ORDERED_FILES = 100_000
 
-# What Spark leaves in a folder to which it writes text.
-_OUTPUT_NAMES = "{part-*.txt*,.part-*.txt*.crc,_SUCCESS,._SUCCESS.crc,_temporary}"
+# What Spark leaves in a folder to which it writes text: parts, a marker, their checksums, and the
+# work folder of a write that was stopped.
+_OUTPUT_NAME = re.compile(r"\.?(part-[\w-]+\.txt(\.\w+)?|_SUCCESS)(\.crc)?|_temporary/")
 
 
 def read_logs(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
@@ -44,7 +47,5 @@ def write_logs(
 
 
 def _holds_other_data(spark: SparkSession, path: str) -> bool:
-    if Location(spark, path).is_file():
-        return True
-    entries = Location(spark, f"{path}/*").count_matches()
-    return entries > Location(spark, f"{path}/{_OUTPUT_NAMES}").count_matches()
+    target = Location(spark, path)
+    return target.is_file() or not all(map(_OUTPUT_NAME.fullmatch, target.entries()))

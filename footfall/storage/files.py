@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -19,9 +21,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def count_matches(self) -> int:
-        """Taking the path as a glob pattern, the number of its matches."""
-        return len(self._system.globStatus(self._path) or ())
+    def entries(self) -> Iterator[str]:
+        """The names in the folder, if it exists. Those of folders end in a slash."""
+        for entry in self._system.listStatus(self._path) if self.exists() else ():
+            yield entry.getPath().getName() + ("/" if entry.isDirectory() else "")
 
     def is_file(self) -> bool:
         return self._system.isFile(self._path)

@@ -23,13 +23,17 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._finished = Location(spark, f"{folder}/batches/[0-9]*").count_matches()
+        self._finished = 0
 
     def finished_batches(self) -> int:
         """How many batches are finished, which is also the number of the next one."""
-        finished = self._finished
-        while self._record(finished).exists():
-            finished += 1
+        # Records have no gaps, so growing strides find the last without listing a huge folder.
+        finished, stride = self._finished, 1
+        while stride:
+            if self._record(finished + stride - 1).exists():
+                finished, stride = finished + stride, stride * 2
+            else:
+                stride //= 2
         self._finished = finished
         return finished
 
@@ -55,14 +59,16 @@ class _Table:
     def __init__(self, store: Store, name: str, schema: str):
         self._store = store
         self._schema = schema
-        self._columns = StructType.fromDDL(schema).names
+        self._fields = StructType.fromDDL(schema)
+        self._columns = self._fields.names
         self.path = f"{store.folder}/{name}"
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
 
     def _empty(self) -> DataFrame:
-        return self._store.spark.read.schema(self._schema).parquet()
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields]
+        return self._store.spark.range(0).select(*nulls).limit(0)
 
     def _scan(self, path: str, *more_columns: str) -> DataFrame:
         return self._store.spark.read.schema(", ".join([self._schema, *more_columns])).parquet(path)

@@ -8,6 +8,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from footfall.session import is_single_machine
 from footfall.storage.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_single_machine(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
     return context.getCheckpointDir()
@@ -48,7 +49,9 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, Any]:
+def materialize_and_measure(
+    rows: DataFrame, purpose: str, measure: Column
+) -> tuple[DataFrame, Any]:
     """Like `materialize`, and also return an aggregate of the rows, taken as they are written."""
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")), purpose)

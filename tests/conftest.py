@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from footfall.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables, write_tables
+from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -14,10 +14,16 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Thousands of tiny jobs gain nothing from the optimising compiler.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+            ),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # An awkward zone, with a half-hour offset and summer time: no result may depend on it.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -28,7 +34,40 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Plans as on a cluster: nothing is broadcast, and small partitions are not merged into one."""
+    values = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "3",
+    }
+    with settings(spark, values):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables in three sizes."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(data_root) -> str:
+    """Enough rows to judge estimates and models."""
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -1,16 +1,26 @@
 """Builders for small inputs, and comparison of results."""
 
-from collections.abc import Iterable, Iterator
+import gzip
+from codecs import BOM_UTF8
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from math import isclose
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from footfall.definitions import sql_definition
 from footfall.operators.parsing import REQUEST_SCHEMA
 from footfall.sources.tables import SCHEMAS
+from footfall.storage.files import Location
 
 # A Monday.
 START = datetime(2026, 3, 2, tzinfo=UTC)
@@ -51,17 +61,26 @@ def line(second: int | None = 0, url: str = "/", status: int = 200, **fields) ->
     return line_of(request(second, url, status, **fields))
 
 
+def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(schema, rows))
+
+
 def requests_table(spark: SparkSession, rows: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(list(rows), REQUEST_SCHEMA)
+    return frame(spark, REQUEST_SCHEMA, (tuple(row.values()) for row in rows))
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[tuple]) -> DataFrame:
     """Rows with the schema of the input table `name`."""
-    return spark.createDataFrame(list(rows), SCHEMAS[name])
+    return frame(spark, SCHEMAS[name], rows)
 
 
 def text_table(spark: SparkSession, lines: Iterable[str | None]) -> DataFrame:
-    return spark.createDataFrame([(text,) for text in lines], "raw_log string")
+    return frame(spark, "raw_log string", ((text,) for text in lines))
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -73,6 +92,16 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     )
 
 
+def evaluate(
+    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+) -> list:
+    """What a column function gives for each of `values`."""
+    inputs = frame(spark, f"place int, value {kind}", enumerate(values))
+    # The shuffle keeps Spark from folding the rows into constants, so generated code is what runs.
+    results = inputs.repartition(1).select("place", function(F.col("value")))
+    return [result for _, result in rows_of(results)]
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows, nulls first."""
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
@@ -93,18 +122,51 @@ def _is_close(got, wanted) -> bool:
     return got == wanted
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir) -> None:
-    """Compare a query's columns and rows with its SQL definition, run by DuckDB."""
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> list[tuple]:
+    """Compare a query's columns and rows with its SQL definition, and return the rows."""
+    defined = run_sql(sql_definition(name), data_dir)
+    assert result.columns == list(defined.columns)
+    rows = rows_of(result)
+    assert_same_rows(rows, fetch(defined))
+    return rows
+
+
+def run_sql(statement: str, data_dir: str) -> duckdb.DuckDBPyRelation:
+    """Have DuckDB run a statement on the input tables."""
     database = duckdb.connect()
     for source in SCHEMAS:
         database.execute(f"CREATE VIEW {source} AS FROM '{data_dir}/{source}.parquet'")
-    defined = database.sql(sql_definition(name))
-    expected = [
+    return database.sql(statement)
+
+
+def fetch(relation: duckdb.DuckDBPyRelation) -> list[tuple]:
+    return [
         tuple(value.replace(tzinfo=UTC) if isinstance(value, datetime) else value for value in row)
-        for row in defined.fetchall()
+        for row in relation.fetchall()
     ]
-    assert result.columns == list(defined.columns)
-    assert_same_rows(rows_of(result), expected)
+
+
+def written_lines(folder: Path | str) -> list[str]:
+    """The lines of the text files in a folder, in the order of the files' names."""
+    files = sorted(Path(folder).glob("part-*"))
+    return [text.decode() for file in files for text in file.read_bytes().splitlines()]
+
+
+def finished_uploads_of(data_dir: str) -> list[dict]:
+    uploads = pq.read_table(f"{data_dir}/log_files.parquet").to_pylist()
+    complete = (upload for upload in uploads if upload["content"] is not None)
+    return [upload for upload in complete if not upload["file_name"].startswith(("_", "."))]
+
+
+def lines_in(content: bytes) -> list[str]:
+    """The lines of a plain or compressed log file."""
+    plain = gzip.decompress(content) if content.startswith(b"\x1f\x8b") else content
+    return [text.decode(errors="replace") for text in plain.removeprefix(BOM_UTF8).splitlines()]
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The Parquet files below a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
 
 
 def plan_of(result: DataFrame) -> str:
@@ -125,3 +187,14 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_before_commit() -> Iterator[None]:
+    """Stop any batch after it has written its files, but before it is recorded as finished."""
+    with patch.object(Location, "create_with_text", side_effect=Stop):
+        yield
