@@ -1,7 +1,6 @@
 """Repeatable random values."""
 
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,18 +22,21 @@ class Draws:
 
     def integer(self, name: str, low: int, high: int) -> Column:
         """A whole number from `low` to `high`, all equally likely."""
-        return F.pmod(F.xxhash64(F.lit(f"{self._seed}:{name}"), self._key), high - low + 1) + low
+        return self._below(name, high - low + 1) + low
 
     def chance(self, name: str, probability: float) -> Column:
         """True with the given probability."""
-        return self.integer(name, 1, _CHANCE_STEPS) <= int(probability * _CHANCE_STEPS)
+        return self._below(name, _CHANCE_STEPS) < int(probability * _CHANCE_STEPS)
 
     def one_of(self, name: str, values: Sequence[str]) -> Column:
-        """One of `values`, all equally likely."""
-        return F.element_at(F.lit(list(values)), self.integer(name, 1, len(values)).cast("int"))
+        """One of `values`, all equally likely. None of them may hold a line feed."""
+        choices = F.split(F.lit("\n".join(values)), "\n")
+        return F.get(choices, self._below(name, len(values)).cast("int"))
 
     def weighted(self, name: str, weights: Mapping[str, int] | Mapping[int, int]) -> Column:
         """One of the keys of `weights`, each as likely as its share of their sum."""
-        ticket = self.integer(name, 1, sum(weights.values()))
-        bounds = zip(weights, accumulate(weights.values()))
-        return F.coalesce(*(F.when(ticket <= bound, value) for value, bound in bounds))
+        tickets = (F.array_repeat(F.lit(value), weight) for value, weight in weights.items())
+        return F.get(F.concat(*tickets), self._below(name, sum(weights.values())).cast("int"))
+
+    def _below(self, name: str, limit: int) -> Column:
+        return F.pmod(F.xxhash64(F.lit(f"{self._seed}:{name}"), self._key), limit)

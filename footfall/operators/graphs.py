@@ -1,7 +1,7 @@
 """Iterative algorithms on a table of edges with the columns `source` and `target`.
 
 Every step is written to the shared folder. Plans stay short, a lost executor costs at most one
-step, and Spark chooses each join from measured sizes. Only a count or a sum is read back per step.
+step, and Spark chooses each join from measured sizes. The edges of a hub are spread over tasks.
 """
 
 from functools import reduce
@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.skew import HotKeys, salted_join
 from footfall.storage.workspace import materialize, materialize_and_measure
 
 # The search for shortest paths rewrites what it has reached once it has this many pieces.
@@ -32,12 +33,13 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     if not size:
         return nodes.select("node", "weight_in", F.lit(0.0).alias("score"))
 
+    hubs = HotKeys.of(edges, ["source"])
     scores, stranded = nodes.withColumn("score", F.lit(1 / size)), dead_ends / size
     nothing_received = nodes.withColumn("received", F.lit(0.0))
     stranded_score = F.sum(F.when(is_dead_end, F.col("score")).otherwise(0.0))
     for _ in range(iterations):
         senders = scores.selectExpr("node AS source", "try_divide(score, weight_out) AS per_weight")
-        passed = edges.join(senders, "source").selectExpr(
+        passed = hubs.join(edges, senders).selectExpr(
             "target AS node", "weight * per_weight AS received"
         )
         base = (1 - damping + damping * stranded) / size
@@ -57,6 +59,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     until a level is empty.
     """
     edges = materialize(edges.select("source", "target"), "edges")
+    hubs = HotKeys.of(edges, ["source"])
     no_node = F.lit(None).cast(edges.schema["source"].dataType)
     level = origins.select("node", no_node.alias("via"), F.lit(0).alias("depth")).distinct()
     level, size = materialize_and_measure(level, "level", F.count("*"))
@@ -68,7 +71,7 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
             reached = materialize(reached.hint("rebalance"), "reached")
             pieces = [reached]
         found = (
-            edges.join(level.selectExpr("node AS source"), "source", "semi")
+            hubs.join(edges, level.selectExpr("node AS source"), "semi")
             .groupBy(F.col("target").alias("node"))
             .agg(F.min("source").alias("via"), F.lit(depth).alias("depth"))
             .join(reached, "node", "anti")
@@ -91,7 +94,7 @@ def follow_chains(edges: DataFrame) -> DataFrame:
     while open_now and open_now != open_before:
         open_before = open_now
         ahead = walks.selectExpr("source AS end", "end AS further", "hops AS more", "ended AS done")
-        jumped = walks.join(ahead, "end", "left").selectExpr(
+        jumped = salted_join(walks, ahead, ["end"], "left").selectExpr(
             "source",
             "target",
             "coalesce(further, end) AS end",
@@ -119,7 +122,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         parents, unsettled = _parents(links)
         if not unsettled:
             return parents.selectExpr("node", "parent AS component")
-        lifted = links.join(parents.selectExpr("node AS low", "parent"), "low")
+        lifted = salted_join(links, parents.selectExpr("node AS low", "parent"), ["low"])
         lifted = materialize(lifted.selectExpr("high", "parent AS low").distinct(), "links")
         links = materialize(_small_star(lifted), "links")
 
@@ -137,5 +140,5 @@ def _parents(links: DataFrame) -> tuple[DataFrame, int]:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
-    joined = links.join(least, "high")
+    joined = salted_join(links, least, ["high"])
     return joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct()

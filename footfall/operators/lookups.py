@@ -1,14 +1,12 @@
 """Lookups by containment, turned into joins on equal keys.
 
-Spark would answer `BETWEEN` or `contains` as a join condition by trying every pair of rows. Neither
-lookup here forces a broadcast: Spark broadcasts the rule side while its measured size allows, and
-beyond that shuffles both sides and splits hot keys.
+Spark would answer `BETWEEN` or `contains` as a join condition by trying every pair of rows.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.storage.workspace import materialize
+from footfall.operators.skew import join_lookup
 
 _LEVEL_BITS = 4
 _ANCHOR_LENGTH = 4
@@ -27,14 +25,14 @@ def with_narrowest_range(
     handful of candidates however deeply the ranges nest.
     """
     shifts = F.explode(F.sequence(F.lit(0), F.lit(bits), F.lit(_LEVEL_BITS)))
-    cells = materialize(_best_range_per_cell(ranges, bits, shifts), "range-cells")
+    cells = _best_range_per_cell(ranges, bits, shifts)
     probes = (
         rows.withColumn("_number", number)
         .withColumn("_shift", shifts)
         .withColumn("_cell", F.expr("shiftright(_number, _shift)"))
     )
     return (
-        probes.join(cells, ["_shift", "_cell"], "left")
+        join_lookup(probes, cells, ["_shift", "_cell"], "left")
         .groupBy(*rows.columns)
         .agg(F.min("_range")["value"].alias(into))
     )
@@ -81,4 +79,4 @@ def join_contained_tokens(texts: DataFrame, text: str, tokens: DataFrame, token:
         F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{length}}})).?"), 1) for length in lengths
     )
     probes = texts.withColumn("_anchor", F.explode(F.array_distinct(F.concat(*runs))))
-    return probes.join(filed, "_anchor").where(F.contains(text, token)).drop("_anchor")
+    return join_lookup(probes, filed, ["_anchor"]).where(F.contains(text, token)).drop("_anchor")

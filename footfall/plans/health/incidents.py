@@ -7,9 +7,9 @@ from footfall.functions import measures, times
 from footfall.functions.statuses import is_server_error, is_success
 from footfall.functions.times import MINUTE
 from footfall.operators.sessions import sessions
+from footfall.operators.skew import join_lookup
 from footfall.operators.sliding import with_time_range
 from footfall.plans.traffic.load import hourly_requests, hours_of_active_days
-from footfall.storage.workspace import materialize
 
 
 def outage_episodes(
@@ -37,10 +37,9 @@ def outage_episodes(
         "server_errors",
         F.explode(F.sequence(first, last)).alias("slot"),
     )
+    hit = timed.where(is_server_error()).withColumn("slot", times.slot_number("timestamp", slot))
     return (
-        timed.where(is_server_error())
-        .select(times.slot_number("timestamp", slot).alias("slot"), "ip")
-        .join(materialize(episode_slots, "episodes"), "slot")
+        join_lookup(hit.select("slot", "ip").distinct(), episode_slots, ["slot"])
         .groupBy("episode_start", "episode_end", "requests", "server_errors")
         .agg(F.count_distinct("ip").alias("hosts_hit"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.measures import bytes_sent
 from footfall.operators.parsing import REQUEST_SCHEMA, parse_every_line
 from footfall.operators.ranking import first_per_group
+from footfall.operators.skew import join_lookup
 from footfall.sources.uploads import finished_uploads, read_uploads
 from footfall.storage.store import KeyedTable, PartitionedTable, Store
 from footfall.storage.workspace import materialize_and_measure
@@ -68,15 +69,14 @@ class UploadedRequests:
 
     def _replace(self, versions: DataFrame, uploads: DataFrame, shards: list[str]) -> None:
         stored = self._lines.read().where(F.col("shard").isin(shards))
-        added = parse_every_line(read_uploads(uploads), keep=["upload_id"]).join(
-            versions.drop("uploaded_at"), "upload_id"
-        )
+        names = versions.drop("uploaded_at")
+        lines = join_lookup(read_uploads(uploads), names, ["upload_id"])
         # Spark leaves a partition alone if it gets no rows, so every version also has a row that is
         # no line. That replaces a shard even when all its files have become empty.
         staged = self._lines.stage(
             stored.join(versions, "file_name", "anti")
-            .unionByName(added)
-            .unionByName(versions, allowMissingColumns=True)
+            .unionByName(parse_every_line(lines, keep=names.columns))
+            .unionByName(names, allowMissingColumns=True)
         )
         counts = staged.groupBy("upload_id").agg(
             F.count("valid").alias("lines"), F.count_if("valid").alias("requests"), bytes_sent()

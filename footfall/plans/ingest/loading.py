@@ -4,48 +4,59 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.times import utc_day
-from footfall.operators.parsing import REQUEST_SCHEMA, parse_every_line, rejection_reason
+from footfall.operators.parsing import (
+    REQUEST_COLUMNS,
+    REQUEST_SCHEMA,
+    parse_every_line,
+    rejection_reason,
+)
 from footfall.operators.ranking import first_per_group
 from footfall.storage.store import AppendTable, Store
-from footfall.storage.workspace import cached
 
 
 class RequestTables:
     """A request table split by UTC day, and a quarantine for the lines that are not valid.
 
-    `delivery` is the schema of the columns that both tables keep about a line, `line_id` first.
+    They are the folders `kind=requests` and `kind=quarantine` of each batch, so that one pass
+    writes both. `delivery` is the schema of the columns that both keep about a line.
     """
 
     def __init__(self, store: Store, delivery: str):
         self._store = store
-        self.requests = AppendTable(
-            store, "requests", f"{delivery}, day date, {REQUEST_SCHEMA}", partition_by=["day"]
-        )
-        self.quarantine = AppendTable(
-            store, "quarantine", f"{delivery}, server string, raw_log string, reason string"
-        )
+        self._delivery = StructType.fromDDL(delivery).names
+        rejection = "server string, raw_log string, reason string"
+        schema = f"{delivery}, kind string, day date, {REQUEST_SCHEMA}, {rejection}"
+        self._lines = AppendTable(store, "lines", schema, partition_by=["kind", "day"])
 
     def append_unseen(self, lines: DataFrame, identity: list[str], order: list[str]) -> None:
         """In the running batch, add the first row in `order` of each `identity` not yet stored."""
         unseen = first_per_group(lines, identity, order)
         if self._store.finished_batches():
-            unseen = unseen.join(self._stored_near(lines, identity), identity, "anti")
-        parsed = parse_every_line(unseen, keep=unseen.columns).withColumns(
-            {"day": utc_day("timestamp"), "raw_log": F.when(~F.col("valid"), F.col("raw_log"))}
-        )
-        with cached(parsed):
-            self.requests.append(parsed.where("valid"))
-            invalid = parsed.where("NOT valid")
-            self.quarantine.append(invalid.withColumn("reason", rejection_reason()))
+            unseen = unseen.join(self._stored_near(lines), identity, "anti")
+        rejected = ~F.col("valid")
+        sorted_out = {
+            "kind": F.when(rejected, "quarantine").otherwise("requests"),
+            "day": utc_day("timestamp"),
+            "raw_log": F.when(rejected, F.col("raw_log")),
+            "reason": F.when(rejected, rejection_reason()),
+        }
+        self._lines.append(parse_every_line(unseen, keep=unseen.columns).withColumns(sorted_out))
+
+    def requests(self) -> DataFrame:
+        valid = self._lines.read().where("kind = 'requests'")
+        return valid.select(*self._delivery, "day", *REQUEST_COLUMNS)
+
+    def quarantine(self) -> DataFrame:
+        rejected = self._lines.read().where("kind = 'quarantine'")
+        return rejected.select(*self._delivery, "server", "raw_log", "reason")
 
-    def _stored_near(self, lines: DataFrame, identity: list[str]) -> DataFrame:
+    def _stored_near(self, lines: DataFrame) -> DataFrame:
         # Ids tend to grow with time, so their range lets Parquet skip most of what is stored.
         least, greatest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-        valid, invalid = self.requests.read(), self.quarantine.read()
-        stored = valid.select(*identity).union(invalid.select(*identity))
-        return stored.where(F.col("line_id").between(least, greatest))
+        return self._lines.read().where(F.col("line_id").between(least, greatest))
 
 
 class IncrementalLoader:
@@ -79,7 +90,7 @@ class IncrementalLoader:
         )
 
     def requests(self) -> DataFrame:
-        return self._tables.requests.read()
+        return self._tables.requests()
 
     def quarantine(self) -> DataFrame:
-        return self._tables.quarantine.read()
+        return self._tables.quarantine()

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from footfall.functions import measures
 from footfall.functions.statuses import is_success
 from footfall.functions.urls import url_path
+from footfall.operators.skew import salted_join
 from footfall.storage.workspace import materialize_and_measure
 
 # A name at the top of the site is a section or page in its own right if this many requests below it
@@ -111,7 +112,7 @@ def _refined(paths: DataFrame, min_names: int) -> DataFrame:
 
     template = F.array_join(F.zip_with(_segments("path"), "places", judged), "/")
     return (
-        paths.join(_places(paths, min_names), "template")
+        salted_join(paths, _places(paths, min_names), ["template"])
         .withColumns({"template": template, "before": F.col("template")})
         .selectExpr("path", "requests", "template", "template <> before AS changed")
     )

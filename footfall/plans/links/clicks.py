@@ -6,19 +6,23 @@ from pyspark.sql import functions as F
 from footfall.functions.statuses import is_delivered
 from footfall.functions.urls import referrer_host, referrer_path, url_path
 from footfall.operators import graphs
+from footfall.operators.skew import HotKeys
+from footfall.storage.workspace import materialize
 
 
 def click_graph(requests: DataFrame, site_pages: DataFrame, site_host: str) -> DataFrame:
     """`source`, `target` and, as `weight`, the views of the target that the source referred."""
-    clicks = (
+    clicks = materialize(
         requests.where((F.col("method") == "GET") & is_delivered() & (referrer_host() == site_host))
         .groupBy(referrer_path().alias("source"), url_path().alias("target"))
         .agg(F.count("*").alias("weight"))
-        .where("source <> target")
+        .where("source <> target"),
+        "clicks",
     )
+    pages, listed = site_pages.select("path").distinct(), clicks
     for end in ("source", "target"):
-        clicks = clicks.join(site_pages.select(F.col("path").alias(end)), end, "semi")
-    return clicks.select("source", "target", "weight")
+        listed = HotKeys.of(clicks, [end]).join(listed, pages.toDF(end), "semi")
+    return listed.select("source", "target", "weight")
 
 
 def page_rank(clicks: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

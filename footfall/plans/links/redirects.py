@@ -11,6 +11,7 @@ from footfall.operators.deliveries import first_deliveries
 from footfall.operators.graphs import follow_chains
 from footfall.operators.ordered import with_neighbours, with_range_block
 from footfall.operators.parsing import parse_every_line, parse_with_status
+from footfall.operators.skew import join_lookup
 from footfall.plans.visits.sessions import VISITOR
 
 
@@ -27,11 +28,11 @@ def infer_redirects(lines: DataFrame, within: int = 2) -> DataFrame:
         .select(*VISITOR, F.explode(soon_after).alias("timestamp"))
         .distinct()
     )
-    requests = (
-        first_deliveries(parse_every_line(lines, keep=["line_id", "received_at"]))
-        .join(watched, watched.columns, "semi")
-        .select(*VISITOR, "timestamp", "line_id", "status", url_path().alias("source"))
+    parsed = parse_every_line(lines, keep=["line_id", "received_at"])
+    unique = first_deliveries(parsed).select(
+        *VISITOR, "timestamp", "line_id", "status", url_path().alias("source")
     )
+    requests = join_lookup(unique, watched, watched.columns, "semi")
     # Blocks of equal size, not of equal time: a flood can put any number of lines in one second.
     order = ["timestamp", "line_id"]
     followed = with_neighbours(

@@ -9,6 +9,7 @@ from footfall.functions.times import utc_day
 from footfall.functions.urls import url_path
 from footfall.operators.graphs import connected_components
 from footfall.operators.ranking import top_per_group
+from footfall.operators.skew import salted_join
 from footfall.storage.workspace import materialize
 
 
@@ -56,7 +57,7 @@ def scanner_groups(requests: DataFrame, max_hosts: int = 20) -> DataFrame:
     sizes = members.groupBy("group_ip").agg(F.count("*").alias("group_size"))
     path_counts = rare_probes.groupBy(F.col("source").alias("ip")).count()
     return (
-        members.join(materialize(sizes, "group-sizes"), "group_ip")
+        salted_join(members, sizes, ["group_ip"])
         .join(path_counts, "ip")
         .select("ip", "group_ip", "group_size", F.col("count").alias("rare_paths"))
     )

@@ -1,5 +1,7 @@
 """Random requests with the mix of methods, pages and outcomes of a small shop."""
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,14 @@ _BROWSERS = (
     "AppleWebKit/537.36 (KHTML, like Gecko) Edg",
     "AppleWebKit/605.1.15 (KHTML, like Gecko) Safari",
 )
+# Drawing whole values takes fewer draws than drawing their pieces. That keeps the code that Spark
+# generates for a line short enough for the JVM to compile, which makes it several times faster.
+_PATH_STARTS = [f"/{section}/{word}-" for section in _SECTIONS for word in _WORDS]
+_DOMAINS = [f"{word}.{ending}" for word in _WORDS for ending in _DOMAIN_ENDINGS]
+_AGENTS = [
+    f"Mozilla/5.0 ({platform}) {browser}/{version}.0"
+    for platform, browser, version in product(_PLATFORMS, _BROWSERS, range(110, 130))
+]
 
 
 def synthesize_requests(spark: SparkSession, n: int = 1000, seed: int = 0) -> DataFrame:
@@ -65,19 +75,14 @@ def with_random_request(rows: DataFrame, key: str, seed: int = 0) -> DataFrame:
         _url(draw, F.col("_page")).alias("url"),
         draw.weighted("protocol", PROTOCOLS).alias("protocol"),
         _referrer(draw, F.col("_previous_page")).alias("referrer"),
-        _user_agent(draw).alias("user_agent"),
+        draw.one_of("agent", _AGENTS).alias("user_agent"),
         "status",
         _size(draw).alias("size"),
     )
 
 
-def _text(*parts: Column | str) -> Column:
-    return F.concat_ws("", *map(F.lit, parts))
-
-
 def _other_path(draw: Draws, name: str) -> Column:
-    section, word = draw.one_of(f"{name} section", _SECTIONS), draw.one_of(f"{name} word", _WORDS)
-    return _text("/", section, "/", word, "-", draw.one_of(f"{name} second word", _WORDS))
+    return F.concat(draw.one_of(f"{name} start", _PATH_STARTS), draw.one_of(f"{name} end", _WORDS))
 
 
 def _url(draw: Draws, page: Column) -> Column:
@@ -90,22 +95,16 @@ def _url(draw: Draws, page: Column) -> Column:
 
 
 def _referrer(draw: Draws, page: Column) -> Column:
-    kind = draw.weighted("referrer", {"none": 50, "common page": 25, "other page": 25})
-    domain = _text(draw.one_of("domain", _WORDS), ".", draw.one_of("ending", _DOMAIN_ENDINGS))
-    named_page = F.when(page == "/", "/index.html").otherwise(page)
+    domain = draw.one_of("domain", _DOMAINS)
+    common = F.concat(F.lit("http://"), domain, F.when(page == "/", "/index.html").otherwise(page))
+    other = F.concat(F.lit("https://www."), domain, _other_path(draw, "referrer"))
     return (
-        F.when(kind == "none", "-")
-        .when(kind == "common page", _text("http://", domain, named_page))
-        .otherwise(_text("https://www.", domain, _other_path(draw, "referrer")))
+        F.when(draw.chance("no referrer", 0.5), "-")
+        .when(draw.chance("common referrer", 0.5), common)
+        .otherwise(other)
     )
 
 
-def _user_agent(draw: Draws) -> Column:
-    platform, browser = draw.one_of("platform", _PLATFORMS), draw.one_of("browser", _BROWSERS)
-    version = draw.integer("version", 90, 130)
-    return _text("Mozilla/5.0 (", platform, ") ", browser, "/", version, ".0")
-
-
 def _size(draw: Draws) -> Column:
     """Error pages and redirects are short, and a 304 or a successful HEAD has no body."""
     status = F.col("status")

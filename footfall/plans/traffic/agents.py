@@ -8,6 +8,7 @@ from footfall.functions.text import ascii_lower
 from footfall.functions.urls import url_path
 from footfall.operators.lookups import join_contained_tokens
 from footfall.operators.ranking import first_per_group
+from footfall.operators.skew import join_lookup
 from footfall.storage.workspace import materialize
 
 
@@ -22,8 +23,9 @@ def with_agent_family(rows: DataFrame, rules: DataFrame) -> DataFrame:
     tokens = rules.withColumn("token", ascii_lower("token"))
     matches = join_contained_tokens(agents, "text", tokens, "token")
     winners = first_per_group(matches, ["user_agent"], ["priority", "rule_id"])
-    families = materialize(winners.select("user_agent", "family", "is_bot"), "agent-families")
-    return rows.join(families, "user_agent", "left").fillna({"family": "Unknown", "is_bot": False})
+    families = winners.select("user_agent", "family", "is_bot")
+    named = join_lookup(rows, families, ["user_agent"], "left")
+    return named.fillna({"family": "Unknown", "is_bot": False})
 
 
 def user_agent_families(requests: DataFrame, rules: DataFrame) -> DataFrame:

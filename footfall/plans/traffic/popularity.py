@@ -7,6 +7,7 @@ from footfall.functions import measures
 from footfall.functions.times import utc_day, utc_week
 from footfall.functions.urls import url_path
 from footfall.operators.ranking import top_per_group
+from footfall.operators.skew import join_lookup
 from footfall.storage.workspace import materialize, materialize_and_measure
 
 
@@ -22,11 +23,11 @@ def daily_top_urls(requests: DataFrame, k: int = 10) -> DataFrame:
     leaders = top_per_group(counts, ["day"], [F.desc("requests"), "url"], k)
     leaders = materialize(leaders.join(day_before, ["day", "url"], "left"), "leaders")
 
-    # A rank is the number of URLs that did at least as well. Counting those for the few leaders
+    # A rank is the number of URLs that did at least as well. Counting those for the `k` leaders
     # takes one pass over the counts, where ranking every URL would sort them all.
     rivals = day_before.selectExpr("day", "url AS rival", "before AS rival_before")
     previous_ranks = (
-        rivals.join(leaders, "day")
+        join_lookup(rivals, leaders, ["day"])
         .where("rival_before > before OR (rival_before = before AND rival <= url)")
         .groupBy("day", "rank")
         .agg(F.count("*").alias("previous_rank"))

@@ -16,14 +16,22 @@ from footfall.functions.times import seconds_between
 from footfall.functions.urls import url_path
 from footfall.operators.ordered import with_neighbours
 from footfall.operators.ranking import top, top_per_group
+from footfall.operators.skew import join_lookup, salted_join
 from footfall.plans.visits.sessions import VISIT, VISITOR, visit_slot, visit_slots
 from footfall.storage.workspace import materialize
 
 
 def page_views(requests: DataFrame, site_pages: DataFrame) -> DataFrame:
-    """The GET requests that delivered a page of the site map, with its `path`."""
-    delivered = requests.where((F.col("method") == "GET") & is_delivered())
-    return delivered.withColumn("path", url_path()).join(site_pages, "path", "semi")
+    """How many `views` each visitor had of each page of the site map in each second.
+
+    A view is a GET request that delivered the page.
+    """
+    delivered = (
+        requests.where((F.col("method") == "GET") & is_delivered() & F.col("timestamp").isNotNull())
+        .groupBy(*VISITOR, "timestamp", url_path().alias("path"))
+        .agg(F.count("*").alias("views"))
+    )
+    return join_lookup(delivered, site_pages.select("path").distinct(), ["path"], "semi")
 
 
 def page_moves(requests: DataFrame, site_pages: DataFrame) -> DataFrame:
@@ -57,10 +65,10 @@ def page_transitions(requests: DataFrame, site_pages: DataFrame) -> DataFrame:
     """The moves from each page to each other, and their `share` of all moves from it."""
     moves = page_moves(requests, site_pages).groupBy("from_path", "to_path")
     counts = materialize(moves.agg(F.count("*").alias("moves")), "transitions")
-    # The home page leads almost everywhere. Unlike a window, a join lets Spark split such a key.
-    leaving = materialize(counts.groupBy("from_path").agg(F.sum("moves").alias("all")), "leaving")
-    share = F.col("moves") / F.col("all")
-    return counts.join(leaving, "from_path").select(*counts.columns, share.alias("share"))
+    # The home page leads almost everywhere. Unlike a window, a join can split such a key.
+    leaving = counts.groupBy("from_path").agg(F.sum("moves").alias("leaving"))
+    share = (F.col("moves") / F.col("leaving")).alias("share")
+    return salted_join(counts, leaving, ["from_path"]).select(*counts.columns, share)
 
 
 def top_navigation_paths(requests: DataFrame, site_pages: DataFrame, k: int = 100) -> DataFrame:
@@ -111,11 +119,7 @@ def pages_viewed_together(
 
 def _views_in_visits(requests: DataFrame, site_pages: DataFrame) -> DataFrame:
     """One row per visit, second and page, with its `slot` and the number of its `views`."""
-    views = (
-        page_views(requests, site_pages)
-        .groupBy(*VISITOR, visit_slot(), "timestamp", "path")
-        .agg(F.count("*").alias("views"))
-    )
+    views = page_views(requests, site_pages).select("*", visit_slot())
     return views.join(visit_slots(requests).select(*VISIT, "slot"), [*VISITOR, "slot"])
 
 

@@ -29,7 +29,7 @@ class LogIngest(StreamJob):
         self._tables.append_unseen(changes, _IDENTITY, order=["server"])
 
     def read(self) -> DataFrame:
-        return self._tables.requests.read().drop("line_digest")
+        return self._tables.requests().drop("line_digest")
 
     def quarantine(self) -> DataFrame:
-        return self._tables.quarantine.read().drop("line_digest")
+        return self._tables.quarantine().drop("line_digest")

@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from footfall.operators import skew
 from footfall.session import build_session
 from tests.awkward import awkward_tables, write_tables
 from tests.support import settings
@@ -35,8 +36,12 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def many_partitions(spark):
-    """Plans as on a cluster: nothing is broadcast, and small partitions are not merged into one."""
+def as_if_large(spark, monkeypatch):
+    """Plans as for a large log: no lookup is broadcast, keys are hot, partitions stay apart."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_ROWS", 3)
+    monkeypatch.setattr(skew, "MOST_HOT_KEYS", 5)
+    monkeypatch.setattr(skew, "LANES", 4)
     values = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -7,6 +7,8 @@ import pytest
 from footfall.operators import graphs
 from tests.support import frame, rows_of
 
+pytestmark = pytest.mark.usefixtures("as_if_large")
+
 
 def edge_table(spark, edges):
     return frame(spark, "source int, target int", edges)

@@ -137,7 +137,7 @@ def test_a_late_line_never_replaces_the_newer_agent_of_a_profile(spark, tmp_path
     ]
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("as_if_large")
 def test_merged_files_in_name_order_give_the_lines_in_position_order(spark, awkward_dir, tmp_path):
     merged = merge_server_logs(access_log(spark, awkward_dir), str(tmp_path))
     assert len(list(tmp_path.glob("part-*"))) > 1

@@ -90,7 +90,7 @@ def test_hosts_are_addresses_that_hardly_repeat(drawn):
     assert len({IPv4Address(row.ip) for row in drawn}) > 0.999 * len(drawn)
 
 
-@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.usefixtures("as_if_large")
 def test_event_times_are_the_running_sum_of_the_gaps(spark, awkward_dir):
     line_ids, gaps, instants, texts = zip(*rows_of(queries.assign_event_times(spark, awkward_dir)))
     distinct_ids = fetch(run_sql("SELECT DISTINCT line_id FROM access_log ORDER BY 1", awkward_dir))

@@ -36,5 +36,5 @@ class Feed:
 
 
 @pytest.fixture
-def feed(spark, tmp_path, many_partitions) -> Feed:
+def feed(spark, tmp_path, as_if_large) -> Feed:
     return Feed(spark, tmp_path)

@@ -6,7 +6,7 @@ import pytest
 
 from footfall.catalog import all_queries
 from footfall.plans.synthetic.timeline import synthetic_log
-from tests.support import plan_of
+from tests.support import plan_of, settings
 
 QUERIES = all_queries()
 
@@ -51,3 +51,9 @@ def test_a_synthetic_log_shuffles_only_the_totals_of_its_blocks(spark):
     assert re.findall(r"- Exchange (\w+)", plan_of(synthetic_log(spark, 10**12))) == [
         "SinglePartition"
     ]
+
+
+def test_the_code_for_a_synthetic_line_is_short_enough_for_the_jvm_to_compile(spark, capsys):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        synthetic_log(spark).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
