@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.statuses import is_error
+from footfall.functions.statuses import is_error, is_server_error
 
 
 def requests() -> Column:
@@ -19,6 +19,10 @@ def errors() -> Column:
     return F.count_if(is_error()).alias("errors")
 
 
+def server_errors() -> Column:
+    return F.count_if(is_server_error()).alias("server_errors")
+
+
 def bytes_sent() -> Column:
     return sum_or_zero("size").alias("bytes")
 

@@ -46,7 +46,7 @@ def is_weekend(instant: Column | str) -> Column:
 
 
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
-    """The difference between two instants that are whole seconds."""
+    """The difference between two instants, each cut down to the second."""
     return F.unix_seconds(later) - F.unix_seconds(earlier)
 
 

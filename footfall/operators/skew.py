@@ -25,14 +25,22 @@ LANES = 512
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    hot_in: DataFrame | None = None,
 ) -> DataFrame:
-    """Compute and measure `lookup`. Broadcast it if it is small, else use `salted_join`."""
+    """Compute and measure `lookup`. Broadcast it if it is small, else spread the hot keys out.
+
+    They are counted in `hot_in` if that is given: a table with the same frequent keys as `rows`
+    that is cheaper to read.
+    """
     size = sum_or_zero(F.octet_length(F.to_json(F.struct("*"))))
     lookup, measured = materialize_and_measure(lookup, "lookup", size)
     if measured <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return HotKeys.of(rows if hot_in is None else hot_in, keys).join(rows, lookup, how)
 
 
 def salted_join(

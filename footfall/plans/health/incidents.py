@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import measures, times
 from footfall.functions.statuses import is_server_error, is_success
-from footfall.functions.times import MINUTE
+from footfall.functions.times import DAY, MINUTE
 from footfall.operators.sessions import sessions
 from footfall.operators.skew import join_lookup
 from footfall.operators.sliding import with_time_range
@@ -24,7 +24,7 @@ def outage_episodes(
     errors = F.col("server_errors")
     bad_slots = (
         timed.groupBy(times.slot_start("timestamp", slot).alias("timestamp"))
-        .agg(measures.requests(), F.count_if(is_server_error()).alias("server_errors"))
+        .agg(measures.requests(), measures.server_errors())
         .where((errors >= min_errors) & (errors >= F.col("requests") * min_share))
     )
     # The bad slots are ordered in one task. Their number is bound by the calendar, not the traffic.
@@ -45,6 +45,27 @@ def outage_episodes(
     )
 
 
+def error_budget(requests: DataFrame, allowed: float = 0.01, days: int = 28) -> DataFrame:
+    """Each UTC day's `availability`: the share of its requests that met no server error.
+
+    The site may fail the share `allowed` of its requests in any `days` calendar days. `budget_used`
+    is how much of that it did in those ending with the day, so above 1 it has missed its target.
+    """
+    daily = (
+        requests.where(F.col("timestamp").isNotNull())
+        .groupBy(times.slot_start("timestamp", DAY).alias("timestamp"))
+        .agg(measures.requests(), measures.server_errors())
+    )
+    recent = {"recent_requests": F.sum("requests"), "recent_errors": F.sum("server_errors")}
+    return with_time_range(daily, [], (1 - days) * DAY, 0, recent).select(
+        times.utc_day("timestamp").alias("day"),
+        "requests",
+        "server_errors",
+        (1 - F.col("server_errors") / F.col("requests")).alias("availability"),
+        (F.col("recent_errors") / F.col("recent_requests") / allowed).alias("budget_used"),
+    )
+
+
 def traffic_anomalies(requests: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Every hour of the days with requests, scored by how far it lies from its usual traffic.
 

@@ -16,7 +16,7 @@ def endpoint_health(requests: DataFrame) -> DataFrame:
         .agg(
             measures.requests(),
             F.count_if(statuses.is_client_error()).alias("client_errors"),
-            F.count_if(statuses.is_server_error()).alias("server_errors"),
+            measures.server_errors(),
             measures.share(statuses.is_error()).alias("error_rate"),
             measures.bytes_sent(),
         )

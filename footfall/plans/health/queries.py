@@ -26,6 +26,11 @@ def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return incidents.outage_episodes(archived_requests(spark, data_dir))
 
 
+def error_budget(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily availability, and how much is used of an allowance of 1% errors in four weeks."""
+    return incidents.error_budget(archived_requests(spark, data_dir))
+
+
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour, flagged if its traffic is far from usual for that time of day."""
     return incidents.traffic_anomalies(archived_requests(spark, data_dir))

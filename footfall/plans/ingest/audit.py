@@ -7,6 +7,7 @@ from footfall.functions.measures import totals
 from footfall.functions.times import DAY, HOUR, MINUTE, plus_seconds, seconds_between, utc_day
 from footfall.operators.deliveries import first_deliveries
 from footfall.operators.parsing import parse_every_line, parse_logs
+from footfall.operators.percentiles import exact_percentiles
 from footfall.operators.sessions import sessions
 
 
@@ -38,6 +39,19 @@ def log_quality_by_server(lines: DataFrame, late_after: int = HOUR) -> DataFrame
     )
 
 
+def delivery_delays(lines: DataFrame) -> DataFrame:
+    """Per server, percentiles of the whole seconds from a request to the arrival of its line.
+
+    They show how long a streaming job should wait for late lines, so resent ones count too. A
+    server whose lines mostly arrive before they were written has its `clock_ahead`.
+    """
+    delayed = parse_logs(lines, keep=["server", "received_at"]).withColumn(
+        "delay", seconds_between("timestamp", "received_at")
+    )
+    summary = exact_percentiles(delayed, ["server"], "delay", (50, 95, 99))
+    return summary.withColumnRenamed("rows", "lines").withColumn("clock_ahead", F.col("p50") < 0)
+
+
 def logging_gaps(
     lines: DataFrame, longer_than: int = 30 * MINUTE, trusted_within: int = 7 * DAY
 ) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.measures import bytes_sent
 from footfall.operators.parsing import REQUEST_SCHEMA, parse_every_line
 from footfall.operators.ranking import first_per_group
-from footfall.operators.skew import join_lookup
-from footfall.sources.uploads import finished_uploads, read_uploads
+from footfall.sources.uploads import finished_uploads, unpack_uploads
 from footfall.storage.store import KeyedTable, PartitionedTable, Store
 from footfall.storage.workspace import materialize_and_measure
 
@@ -42,8 +41,7 @@ class UploadedRequests:
             self._newer_versions(uploads, run), "versions", F.collect_set("shard")
         )
         if shards:
-            chosen = uploads.join(versions, "upload_id", "semi")
-            self._store.run_batch(run, lambda: self._replace(versions, chosen, shards))
+            self._store.run_batch(run, lambda: self._replace(versions, uploads, shards))
             self._lines.publish()
 
     def files(self) -> DataFrame:
@@ -70,7 +68,7 @@ class UploadedRequests:
     def _replace(self, versions: DataFrame, uploads: DataFrame, shards: list[str]) -> None:
         stored = self._lines.read().where(F.col("shard").isin(shards))
         names = versions.drop("uploaded_at")
-        lines = join_lookup(read_uploads(uploads), names, ["upload_id"])
+        lines = unpack_uploads(uploads.join(names, ["file_name", "upload_id"]), keep=names.columns)
         # Spark leaves a partition alone if it gets no rows, so every version also has a row that is
         # no line. That replaces a shard even when all its files have become empty.
         staged = self._lines.stage(

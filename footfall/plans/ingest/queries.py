@@ -73,6 +73,11 @@ def log_quality_by_server(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.log_quality_by_server(access_log(spark, data_dir))
 
 
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each server's lines take to arrive, and whether its clock runs ahead."""
+    return audit.delivery_delays(access_log(spark, data_dir))
+
+
 def logging_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of over half an hour in which a server logged nothing."""
     return audit.logging_gaps(access_log(spark, data_dir))

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from footfall.functions import log_line
 from footfall.operators import parsing
 from footfall.sources import tables, text
-from footfall.sources.uploads import read_uploads
+from footfall.sources.uploads import read_uploads_as_files
 from footfall.storage.workspace import materialize, work_folder
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the uploaded log files, plain or compressed."""
-    return read_uploads(tables.read_table(spark, data_dir, "log_files"))
+    """Every line of the uploaded log files, read from a folder of plain and compressed ones."""
+    uploads = tables.read_table(spark, data_dir, "log_files")
+    return read_uploads_as_files(uploads, work_folder(spark, "uploads"))
 
 
 def valid_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ from footfall.functions.urls import url_path
 from footfall.operators.deliveries import first_deliveries
 from footfall.operators.graphs import follow_chains
 from footfall.operators.ordered import with_neighbours, with_range_block
-from footfall.operators.parsing import parse_every_line, parse_with_status
+from footfall.operators.parsing import parse_every_line
 from footfall.operators.skew import join_lookup
 from footfall.plans.visits.sessions import VISITOR
+from footfall.storage.workspace import materialize
 
 
 def infer_redirects(lines: DataFrame, within: int = 2) -> DataFrame:
@@ -21,30 +22,29 @@ def infer_redirects(lines: DataFrame, within: int = 2) -> DataFrame:
     A 301 votes for the path of the visitor's next request, if that comes `within` seconds and is
     for another path. The path with the most votes is the target. Resent lines count once.
     """
+    unique = first_deliveries(parse_every_line(lines, keep=["line_id", "received_at"]))
+    requests = materialize(
+        unique.select(*VISITOR, "timestamp", "line_id", "status", url_path().alias("source")),
+        "requests",
+    )
+    is_redirect = F.col("status") == MOVED_PERMANENTLY
+
     # Only the seconds just after a 301 can hold a vote, so only their requests are put in order.
     soon_after = F.array(*(plus_seconds("timestamp", wait) for wait in range(within + 1)))
-    watched = (
-        parse_with_status(lines, MOVED_PERMANENTLY)
-        .select(*VISITOR, F.explode(soon_after).alias("timestamp"))
-        .distinct()
-    )
-    parsed = parse_every_line(lines, keep=["line_id", "received_at"])
-    unique = first_deliveries(parsed).select(
-        *VISITOR, "timestamp", "line_id", "status", url_path().alias("source")
-    )
-    requests = join_lookup(unique, watched, watched.columns, "semi")
+    watched = requests.where(is_redirect).select(*VISITOR, F.explode(soon_after).alias("timestamp"))
+    nearby = join_lookup(requests, watched.distinct(), watched.columns, "semi")
+
     # Blocks of equal size, not of equal time: a flood can put any number of lines in one second.
     order = ["timestamp", "line_id"]
     followed = with_neighbours(
-        with_range_block(requests, [*VISITOR, *order], "block"),
+        with_range_block(nearby, [*VISITOR, *order], "block"),
         VISITOR,
         "block",
         order,
         {"target": ("source", 1), "followed_at": ("timestamp", 1)},
     )
     return (
-        followed.where(F.col("status") == MOVED_PERMANENTLY)
-        .where(F.col("target") != F.col("source"))
+        followed.where(is_redirect & (F.col("target") != F.col("source")))
         .where(seconds_between("timestamp", "followed_at") <= within)
         .groupBy("source", "target")
         .count()

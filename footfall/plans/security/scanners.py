@@ -14,7 +14,7 @@ from footfall.storage.workspace import materialize
 
 
 def scanner_hosts(requests: DataFrame, min_paths: int = 10, min_share: float = 0.5) -> DataFrame:
-    """The hosts and days with 404s on `min_paths` paths that make up `min_share` of the requests."""
+    """Hosts and days with 404s on `min_paths` paths that make up `min_share` of the requests."""
     probed_at = F.when(is_not_found(), F.col("timestamp"))
     return (
         requests.where(F.col("timestamp").isNotNull())

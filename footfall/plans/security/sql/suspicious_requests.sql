@@ -10,7 +10,8 @@ WITH RECURSIVE requests AS MATERIALIZED (${logged_requests}), decoded AS (
         passes + 1
     FROM decoded WHERE passes < 2
 ), plain AS (
-    SELECT url, translate(text, '+ABCDEFGHIJKLMNOPQRSTUVWXYZ', ' abcdefghijklmnopqrstuvwxyz') AS text
+    SELECT url,
+        translate(text, '+ABCDEFGHIJKLMNOPQRSTUVWXYZ', ' abcdefghijklmnopqrstuvwxyz') AS text
     FROM decoded WHERE passes = 2
 ), signatures(signature, sign) AS (
     VALUES ('traversal', '../'), ('script', '<script'), ('sql', 'union select'),

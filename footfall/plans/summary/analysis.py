@@ -62,10 +62,13 @@ def stack_reports(results: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def print_reports(stacked: DataFrame, names: list[str]) -> None:
-    """Print stacked reports, largest values first. The longest has one row per status code."""
-    rows = sorted(stacked.collect(), key=lambda row: (-row.value, row.key or ""))
+    """Print top lists by value and other reports by key. The longest has a row per status code."""
+    rows = stacked.fillna("unknown").collect()
+    rows.sort(key=lambda row: row.key.zfill(3) if row.key.isdigit() else row.key)
     for name in names:
+        lines = [row for row in rows if row.report == name]
+        if name.startswith("top_"):
+            lines.sort(key=lambda row: -row.value)
         print(f"\n{name}")
-        for row in rows:
-            if row.report == name:
-                print(f"{row.value:>18,}  {'unknown' if row.key is None else row.key}".rstrip())
+        for row in lines:
+            print(f"{row.value:>18,}  {row.key}".rstrip())

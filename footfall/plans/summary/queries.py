@@ -8,14 +8,14 @@ from footfall.plans.summary import reports, view
 from footfall.plans.summary.analysis import analyze_log
 from footfall.sources.tables import access_log, logged_not_found, logged_requests
 from footfall.sources.text import single_lines, write_logs
-from footfall.storage.workspace import work_folder
+from footfall.storage.workspace import scratch_folder
 
 
 def full_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main reports in one table, from a whole analysis of the log as text files."""
-    path = work_folder(spark, "log-text")
-    write_logs(single_lines(access_log(spark, data_dir)), path)
-    return analyze_log(spark, path)
+    with scratch_folder(spark, "log-text") as path:
+        write_logs(single_lines(access_log(spark, data_dir)), path)
+        return analyze_log(spark, path)
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,21 @@ FROM (
     GROUP BY url ORDER BY count DESC, url LIMIT :k
 )
 """
+# Grouping sets give both lists from one pass, so a view on raw lines parses them only once. The
+# constant bound on the rank lets Spark cut each task's counts short before the shuffle.
+_BOTH_TOP_LISTS = """
+WITH counts AS (
+    SELECT if(grouping(url) = 0, 'top_urls', 'top_statuses') AS report, status, url,
+        count(*) AS count
+    FROM IDENTIFIER(:view) GROUP BY GROUPING SETS (status, url)
+), ranked AS (
+    SELECT report, coalesce(url, string(status)) AS key, count,
+        row_number() OVER (PARTITION BY report ORDER BY count DESC, status, url) AS rank
+    FROM counts WHERE report = 'top_statuses' OR url <> ''
+)
+SELECT * FROM ranked
+WHERE rank <= greatest(:statuses, :urls) AND rank <= if(report = 'top_urls', :urls, :statuses)
+"""
 
 
 def register_view(requests: DataFrame, view: str = VIEW) -> None:
@@ -37,10 +52,5 @@ def top_urls_sql(spark: SparkSession, view: str = VIEW, k: int = TOP_URLS) -> Da
 
 def sql_view_reports(spark: SparkSession, view: str = VIEW) -> DataFrame:
     """Both top lists in one table of `report`, `key`, `count` and `rank`."""
-    statuses = top_statuses_sql(spark, view).selectExpr(
-        "'top_statuses' AS report", "string(status) AS key", "count", "rank"
-    )
-    urls = top_urls_sql(spark, view).selectExpr(
-        "'top_urls' AS report", "url AS key", "count", "rank"
-    )
-    return statuses.unionByName(urls)
+    lengths = {"statuses": TOP_STATUSES, "urls": TOP_URLS}
+    return spark.sql(_BOTH_TOP_LISTS, args={"view": view, **lengths})

@@ -65,7 +65,8 @@ def _ids_in_blocks(spark: SparkSession, n: int) -> DataFrame:
     count = math.ceil(n / size)
     blocks = spark.range(0, count, numPartitions=max(count, 1)).toDF("block")
     first = F.col("block") * size
-    return blocks.withColumn("id", F.explode(F.sequence(first, F.least(first + size, F.lit(n)) - 1)))
+    last = F.least(first + size, F.lit(n)) - 1
+    return blocks.withColumn("id", F.explode(F.sequence(first, last)))
 
 
 def _with_gap(rows: DataFrame, key: str, seed: int) -> DataFrame:

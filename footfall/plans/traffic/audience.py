@@ -10,6 +10,7 @@ from footfall.functions.times import utc_week
 from footfall.functions.urls import is_direct, referrer_host
 from footfall.operators.lookups import with_narrowest_range
 from footfall.operators.ordered import with_running_totals
+from footfall.storage.workspace import materialize
 
 
 def host_bandwidth_ranking(requests: DataFrame) -> DataFrame:
@@ -61,9 +62,8 @@ def network_traffic(requests: DataFrame, ip_ranges: DataFrame) -> DataFrame:
 
     Hosts that are no such address or lie in no range have a null provider.
     """
-    hosts = requests.groupBy("ip").agg(
-        measures.requests(), measures.errors(), measures.bytes_sent()
-    )
+    traffic = measures.requests(), measures.errors(), measures.bytes_sent()
+    hosts = materialize(requests.groupBy("ip").agg(*traffic), "host-traffic")
     ranges = ip_ranges.selectExpr(
         "range_id AS id", "first_address AS first", "last_address AS last", "provider AS value"
     )

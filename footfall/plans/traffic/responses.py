@@ -9,31 +9,27 @@ from footfall.functions import measures
 from footfall.functions.statuses import is_delivered
 from footfall.functions.times import DAY, slot_number
 from footfall.functions.urls import extension, url_path
-from footfall.operators.ordered import with_running_totals
+from footfall.operators.percentiles import exact_percentiles
 
 
 def response_size_percentiles(
     requests: DataFrame, percents: Sequence[int] = (50, 95, 99)
 ) -> DataFrame:
-    """The exact distribution of known sizes per status. A percentile is always a size that occurs.
-
-    Spark's own exact percentile holds all values of a group in one task. Here sizes are counted,
-    and a running total of the counts, spread over the cluster, shows where each percentile falls.
-    """
-    counts = requests.where(F.col("size").isNotNull()).groupBy("status", "size").count()
-    placed = with_running_totals(counts, ["size"], {"place": F.col("count")}, group=["status"])
-    percentiles = (
-        F.expr(f"min(size) FILTER (WHERE place * 100 >= place_end * {percent}) AS p{percent}")
-        for percent in percents
-    )
+    """The exact distribution of known sizes per status. A percentile is a size that occurs."""
     total = F.sum(F.col("size").cast("decimal(19)") * F.col("count")).cast("double")
-    return placed.groupBy("status").agg(
-        F.sum("count").alias("requests"),
+    summary = exact_percentiles(
+        requests,
+        ["status"],
+        "size",
+        percents,
         F.min("size").alias("min_size"),
-        *percentiles,
         F.max("size").alias("max_size"),
         (total / F.sum("count")).alias("mean_size"),
     )
+    places = (f"p{percent}" for percent in percents)
+    return summary.selectExpr(
+        "status", "rows AS requests", "min_size", *places, "max_size", "mean_size"
+    )
 
 
 def cache_savings(requests: DataFrame) -> DataFrame:

@@ -26,12 +26,11 @@ def page_views(requests: DataFrame, site_pages: DataFrame) -> DataFrame:
 
     A view is a GET request that delivered the page.
     """
-    delivered = (
-        requests.where((F.col("method") == "GET") & is_delivered() & F.col("timestamp").isNotNull())
-        .groupBy(*VISITOR, "timestamp", url_path().alias("path"))
-        .agg(F.count("*").alias("views"))
-    )
-    return join_lookup(delivered, site_pages.select("path").distinct(), ["path"], "semi")
+    gets = requests.where("method = 'GET' AND timestamp IS NOT NULL")
+    delivered = gets.where(is_delivered()).withColumn("path", url_path())
+    views = delivered.groupBy(*VISITOR, "timestamp", "path").agg(F.count("*").alias("views"))
+    pages = site_pages.select("path").distinct()
+    return join_lookup(views, pages, ["path"], "semi", hot_in=delivered)
 
 
 def page_moves(requests: DataFrame, site_pages: DataFrame) -> DataFrame:

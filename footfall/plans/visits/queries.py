@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans.visits import navigation, sessions
-from footfall.sources.tables import archived_requests, site_pages
+from footfall.plans.visits import attribution, navigation, sessions
+from footfall.sources.tables import SITE_HOST, archived_requests, site_pages
 
 
 def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,6 +16,11 @@ def visit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.visit_funnel(archived_requests(spark, data_dir))
 
 
+def checkout_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside sites that last referred visitors in the week before they checked out."""
+    return attribution.checkout_attribution(archived_requests(spark, data_dir), SITE_HOST)
+
+
 def entry_exit_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where visits begin, end and bounce, and the time spent on each page."""
     requests = archived_requests(spark, data_dir)

@@ -1,16 +1,20 @@
 """Log files that were uploaded into a table, one row with the bytes of each file."""
 
-from collections.abc import Iterator
+import gzip
+import io
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sources.text import read_logs
-from footfall.storage.workspace import work_folder
 
 _GZIP_SIGNATURE = b"\x1f\x8b"
+# Whole lines of about so many characters are handed back to Spark at a time.
+_PIECE_LENGTH = 1 << 20
 
 
 def finished_uploads(uploads: DataFrame) -> DataFrame:
@@ -18,13 +22,32 @@ def finished_uploads(uploads: DataFrame) -> DataFrame:
     return uploads.where(F.col("content").isNotNull() & ~F.col("file_name").rlike(r"\A[_.]"))
 
 
-def read_uploads(uploads: DataFrame) -> DataFrame:
-    """The lines of all finished uploads as `upload_id` and `raw_log`.
+def unpack_uploads(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:
+    """The lines of all finished uploads in `raw_log`, after the `keep` columns of their upload.
 
-    The uploads are laid out as files and read back as text. Spark then unpacks a file as a stream,
-    never whole in memory, and spreads a large plain file over several tasks.
+    Lines are cut as `read_logs` cuts them. A file is unpacked piece by piece in the task that reads
+    its row, so neither a large file nor a great number of small ones is a burden.
     """
-    folder = work_folder(uploads.sparkSession, "uploads")
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for place, content in enumerate(batch["content"]):
+                file = io.BytesIO(content.as_py())
+                if file.getvalue().startswith(_GZIP_SIGNATURE):
+                    file = gzip.open(file)
+                with io.TextIOWrapper(file, "utf-8-sig", errors="replace") as text:
+                    while piece := "".join(text.readlines(_PIECE_LENGTH)):
+                        lines = pa.array([piece.removesuffix("\n")])
+                        yield batch.select(keep).slice(place, 1).append_column("piece", lines)
+
+    finished = finished_uploads(uploads)
+    schema = finished.select(*keep).schema.add("piece", "string")
+    pieces = finished.select(*keep, "content").mapInArrow(unpack, schema)
+    return pieces.select(*keep, F.explode(F.split("piece", "\n")).alias("raw_log"))
+
+
+def read_uploads_as_files(uploads: DataFrame, folder: str) -> DataFrame:
+    """Lay the finished uploads out in `folder`, and read them back as `upload_id` and `raw_log`."""
     lay_out_files(finished_uploads(uploads), folder)
     lines = read_logs(uploads.sparkSession, folder, file_name="name")
     upload_id = F.substring_index("name", ".", 1).cast("bigint")
@@ -39,8 +62,6 @@ def lay_out_files(uploads: DataFrame, folder: str) -> None:
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyarrow import fs
-
         if folder.startswith("file:"):
             system, root = fs.LocalFileSystem(), folder.removeprefix("file:")
         else:

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -47,9 +48,19 @@ class Location:
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(f"{self.uri} was created by another writer")
 
-    def create_temporary_folder(self) -> None:
-        """Create a folder that does not exist yet, to be removed when the application ends."""
+
+class TemporaryFolder(Location):
+    """A new folder with a unique name, which is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         if self.exists():
             raise FileExistsError(self.uri)
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def __enter__(self) -> str:
+        return self.uri
+
+    def __exit__(self, *_: object) -> None:
+        self._system.delete(self._path, True)

@@ -96,6 +96,17 @@ class AppendTable(_Table):
         return rows.where(F.col("batch") < finished).select(*self._columns)
 
 
+class SnapshotTable(_Table):
+    """A small table that every batch writes anew."""
+
+    def replace(self, rows: DataFrame) -> None:
+        rows.write.mode("overwrite").parquet(self._folder(self._store.finished_batches()))
+
+    def read(self) -> DataFrame:
+        finished = self._store.finished_batches()
+        return self._scan(self._folder(finished - 1)) if finished else self._empty()
+
+
 class KeyedTable(_Table):
     """A table with one row per key, for changes that are scattered over all keys.
 
@@ -120,10 +131,10 @@ class KeyedTable(_Table):
         folded = self._newest([*map(self._changes_in, self._covering(first, batch)), changes])
         # A deletion must be remembered only while an older folder may hold the row.
         kept = folded if first else folded.where("NOT deleted")
-        kept.write.mode("overwrite").parquet(self._folder(batch))
+        kept.sortWithinPartitions(*self._key).write.mode("overwrite").parquet(self._folder(batch))
 
     def read(self) -> DataFrame:
-        """The current rows. Filters on key columns reach the Parquet files."""
+        """The current rows. Filters on key columns reach the files, which are sorted by key."""
         batches = self._covering(0, self._store.finished_batches())
         if not batches:
             return self._empty()

@@ -1,7 +1,6 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -9,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from footfall.session import is_single_machine
-from footfall.storage.files import Location
+from footfall.storage.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,9 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder in the shared one. It lasts as long as the application."""
-    folder = Location(spark, f"{shared_folder(spark)}/footfall-{purpose}-{uuid.uuid4().hex}")
-    folder.create_temporary_folder()
-    return folder.uri
+    return scratch_folder(spark, purpose).uri
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    """Like `work_folder`, for a `with` block at whose end the folder is removed."""
+    return TemporaryFolder(spark, shared_folder(spark), f"footfall-{purpose}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -17,6 +17,8 @@ class StreamJob(ABC):
     carries on where the last one stopped.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str):
         self.store = Store(spark, folder)
 
@@ -53,7 +55,7 @@ class StreamJob(ABC):
 
     def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries, by the name of their checkpoint."""
-        writer = self.changes(lines).writeStream.outputMode("update")
+        writer = self.changes(lines).writeStream.outputMode(self.output_mode)
         return {"main": writer.foreachBatch(self._take_batch)}
 
     def _take_batch(self, changes: DataFrame, number: int) -> None:

@@ -39,7 +39,7 @@ class Periods:
         return cls(tuple((run[0][0], max(last for _, last in run)) for run in runs))
 
     def touch(self, start: str, end: str, before: int = 0, after: int = 0) -> Column:
-        """Whether a row meets one of the ranges, widened by so many seconds. Parquet can test it."""
+        """Whether a row meets any range, widened by so many seconds. Parquet can test it."""
         tests = (
             f"{end} >= timestamp_seconds({first - before})"
             f" AND {start} <= timestamp_seconds({last + after})"

@@ -1,4 +1,4 @@
-"""The streaming jobs, each backfilled from the current log in a new work folder."""
+"""The streaming jobs, each run over the current log in a new work folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,15 +1,17 @@
-"""The main reports on a log, kept current while its files arrive."""
+"""The standard reports on a log, kept current while its files arrive."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import sum_or_zero
 from footfall.functions.statuses import is_error, is_not_found
-from footfall.operators.parsing import parse_logs
+from footfall.operators.parsing import REQUEST_SCHEMA, parse_logs
 from footfall.operators.ranking import top, top_per_group
 from footfall.plans.summary.analysis import stack_reports
 from footfall.plans.summary.reports import TOP_STATUSES, TOP_URLS
-from footfall.storage.store import KeyedTable
+from footfall.storage.store import KeyedTable, SnapshotTable
 from footfall.streaming.job import StreamJob, aggregate_marking_new
 
 # As many as there are status codes, so that none of those is ever cut off.
@@ -37,7 +39,7 @@ class RunningReport(StreamJob):
             "url": F.when(url != "", url),
             "not_found": F.when(is_not_found(), url),
         }
-        marks = [F.struct(F.lit(name).alias("tally"), key.alias("key")) for name, key in keys.items()]
+        marks = (F.struct(F.lit(name).alias("tally"), keys[name].alias("key")) for name in keys)
         marked = parse_logs(lines).select(F.inline(F.array(*marks))).where("key IS NOT NULL")
         return aggregate_marking_new(marked, ["tally", "key"], F.count("*").alias("count"))
 
@@ -54,7 +56,8 @@ class RunningReport(StreamJob):
             .groupBy("tally", "key")
             .agg((F.max("count") + sum_or_zero("added")).alias("count"))
         )
-        self._leaders.upsert(top_per_group(candidates, ["tally"], [F.desc("count"), "key"], _LEADERS))
+        order = [F.desc("count"), "key"]
+        self._leaders.upsert(top_per_group(candidates, ["tally"], order, _LEADERS))
 
     def read(self) -> DataFrame:
         leaders = self._leaders.read()
@@ -76,3 +79,28 @@ class RunningReport(StreamJob):
                 "top_not_found": first("not_found", TOP_URLS),
             }
         )
+
+
+class RunningAggregate(StreamJob):
+    """One report of your choice over all lines so far, such as `reports.requests_by_hour`.
+
+    `report` turns requests into an aggregate without ranks or distinct counts. Every batch writes
+    the whole result, which suits reports with few groups. Those per host or URL grow without limit.
+    """
+
+    output_mode = "complete"
+
+    def __init__(self, spark: SparkSession, folder: str, report: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, folder)
+        self._report = report
+        schema = report(spark.createDataFrame([], REQUEST_SCHEMA)).schema
+        self._table = SnapshotTable(self.store, "report", schema.toNullable().toDDL())
+
+    def changes(self, lines: DataFrame) -> DataFrame:
+        return self._report(parse_logs(lines))
+
+    def apply(self, changes: DataFrame) -> None:
+        self._table.replace(changes)
+
+    def read(self) -> DataFrame:
+        return self._table.read()

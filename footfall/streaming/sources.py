@@ -4,6 +4,7 @@ Spark takes each file in once and does not follow one that grows, so move files
 finished.
 """
 
+import sys
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.operators.deliveries import arrival_cutoffs
 from footfall.sources.tables import SCHEMAS
 from footfall.sources.text import single_lines, write_logs
-from footfall.storage.workspace import work_folder
+from footfall.storage.workspace import scratch_folder
 from footfall.streaming.job import StreamJob
 
 # A backlog is worked off in batches of about this size.
@@ -32,24 +33,26 @@ def arriving_lines(spark: SparkSession, inbox: str, batch_bytes: int = BATCH_BYT
 
 
 def replay(job: StreamJob, lines: DataFrame, parts: int = 2) -> DataFrame:
-    """Backfill a job from stored lines and return its result.
+    """Run a new job over stored lines and return its result.
 
     The lines are delivered in `parts` periods of arrival, and the job is started anew for each.
     """
-    inbox = work_folder(lines.sparkSession, "inbox")
-    for delivery in deliveries(lines, parts):
-        delivery.write.mode("append").parquet(inbox)
+    with scratch_folder(lines.sparkSession, "inbox") as inbox:
         # The files of one delivery are in no order, so they must not be split between batches.
-        job.catch_up(arriving_lines(lines.sparkSession, inbox, batch_bytes=(1 << 63) - 1))
+        stream = arriving_lines(lines.sparkSession, inbox, batch_bytes=sys.maxsize)
+        for delivery in deliveries(lines, parts):
+            delivery.write.mode("append").parquet(inbox)
+            job.catch_up(stream)
     return job.read()
 
 
 def replay_as_text(job: StreamJob, lines: DataFrame, parts: int = 2) -> DataFrame:
     """`replay` through plain log files, for a job that needs nothing but the text of the lines."""
-    inbox = work_folder(lines.sparkSession, "inbox")
-    for delivery in deliveries(lines, parts):
-        write_logs(single_lines(delivery), inbox, mode="append")
-        job.catch_up(arriving_text(lines.sparkSession, inbox))
+    with scratch_folder(lines.sparkSession, "inbox") as inbox:
+        stream = arriving_text(lines.sparkSession, inbox)
+        for delivery in deliveries(lines, parts):
+            write_logs(single_lines(delivery), inbox, mode="append")
+            job.catch_up(stream)
     return job.read()
 
 

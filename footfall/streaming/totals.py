@@ -1,9 +1,11 @@
 """All-time figures. Every request counts however late it is, so state is never dropped.
 
 State grows with the number of distinct hosts or paths. Use the RocksDB state store for it, as
-`footfall.session` does. The work of a batch depends only on the keys that it changes.
+`footfall.session` does on a cluster. A batch works only on the keys that it changes.
 """
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,11 +50,7 @@ class NewNotFound(StreamJob):
         schema = "path string, not_found bigint, first_received timestamp, worked_before boolean"
         self._table = KeyedTable(self.store, "paths", schema, key=["path"])
         self._announcements = AppendTable(self.store, "announcements", schema)
-        history = archive.groupBy(url_path().alias("path")).agg(
-            F.bool_or(is_not_found()).alias("failed_before"),
-            F.bool_or(is_success()).alias("worked_before"),
-        )
-        self._history = materialize(history, "path-history")
+        self._archive = archive
 
     def changes(self, lines: DataFrame) -> DataFrame:
         missing = parse_with_status(lines, NOT_FOUND, keep=["received_at"])
@@ -74,3 +72,12 @@ class NewNotFound(StreamJob):
 
     def announcements(self) -> DataFrame:
         return self._announcements.read()
+
+    @cached_property
+    def _history(self) -> DataFrame:
+        """What the archive knows of each path, worked out once for all batches of a run."""
+        paths = self._archive.groupBy(url_path().alias("path")).agg(
+            F.bool_or(is_not_found()).alias("failed_before"),
+            F.bool_or(is_success()).alias("worked_before"),
+        )
+        return materialize(paths, "path-history")

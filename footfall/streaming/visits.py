@@ -12,7 +12,8 @@ from footfall.streaming.job import StreamJob
 from footfall.streaming.periods import Periods
 
 # With both ends in the key, a filter on time selects all versions of a row and reaches the files.
-_KEY = [*VISIT, "visit_end"]
+# With the end first, it skips the old visits in them.
+_KEY = ["visit_end", *VISIT]
 
 
 class Visits(StreamJob):

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions import measures
-from footfall.functions.statuses import is_server_error
 from footfall.functions.times import HOUR, MINUTE, plus_seconds, slot_start
 from footfall.operators.parsing import parse_logs
 from footfall.operators.ranking import top_per_group
@@ -86,7 +85,7 @@ class ErrorAlerts(StreamJob):
         return (
             parse_logs(lines, keep=["server"])
             .groupBy("server", F.window("timestamp", "15 minutes", "5 minutes"))
-            .agg(measures.requests(), F.count_if(is_server_error()).alias("server_errors"))
+            .agg(measures.requests(), measures.server_errors())
             .selectExpr(
                 "*", "window.start AS window_start", "server_errors / requests AS error_rate"
             )

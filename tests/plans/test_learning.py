@@ -90,7 +90,8 @@ def test_the_forecast_beats_the_mean_of_the_weeks_before(spark, large_sample_dir
 
 
 def test_neither_a_past_rush_nor_the_future_shapes_the_forecast(spark):
-    usual = [request(day * DAY + 9 * HOUR) for day in range(-14, 0) for _ in range(4 - day % 7 // 5)]
+    volumes = enumerate([4, 4, 4, 4, 4, 3, 3] * 2, start=-14)
+    usual = [request(day * DAY + 9 * HOUR) for day, volume in volumes for _ in range(volume)]
     rows = usual + [request(-3 * DAY)] * 50 + [request(HOUR)] * 30 + [request(None)]
     week = forecast.hourly_traffic_forecast(requests_table(spark, rows), date(2026, 3, 2))
     assert rows_of(week.where("forecast > 0 OR actual > 0")) == [

@@ -7,7 +7,7 @@ from tests.support import at, request, requests_table, rows_of
 def test_a_burst_succeeds_up_to_five_minutes_after_its_last_failure(spark):
     def attempts(ip: str, failures: int, success: int) -> list[dict]:
         tried = [(300 * number, 401) for number in range(failures)] + [(success, 302)]
-        return [request(second, "/login?x", status, ip=ip, method="POST") for second, status in tried]
+        return [request(time, "/login?x", status, ip=ip, method="POST") for time, status in tried]
 
     rows = attempts("in", 10, 3000) + attempts("out", 10, 3001) + attempts("few", 9, 0)
     assert rows_of(logins.login_brute_force(requests_table(spark, rows))) == [

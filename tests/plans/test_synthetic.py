@@ -58,7 +58,7 @@ def test_urls_are_common_pages_with_their_ids_or_other_paths(drawn):
         "/api/users": 1.2,
     }
     kinds = [re.sub(r"\d+$", "N", row.url) for row in drawn]
-    assert_percentages((kind if kind in pages else "other" for kind in kinds), pages | {"other": 40})
+    assert_percentages((kind if kind in pages else None for kind in kinds), pages | {None: 40})
 
     for prefix, last in (("/products/", 1000), ("/api/users/", 500)):
         ids = [int(row.url.removeprefix(prefix)) for row in drawn if row.url.startswith(prefix)]

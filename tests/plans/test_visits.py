@@ -2,7 +2,9 @@ from datetime import date
 
 import pytest
 
+from footfall.functions.times import DAY
 from footfall.plans.visits import navigation, sessions
+from footfall.plans.visits.attribution import checkout_attribution
 from tests.support import request, requests_table, rows_of, table
 
 
@@ -48,3 +50,16 @@ def test_each_step_of_the_funnel_must_come_later_than_the_one_before(spark):
     rows = [request(second, url, ip=ip) for ip in walks for second, url in walks[ip]]
     funnel = sessions.visit_funnel(requests_table(spark, rows))
     assert rows_of(funnel) == [(date(2026, 3, 2), 4, 3, 2, 1)]
+
+
+def test_a_checkout_is_credited_to_the_last_other_site_of_the_week_before(spark):
+    referrals = {
+        "same day": [(-DAY, "older"), (5, "newer"), (6, "own"), (11, "afterwards")],
+        "a week ago": [(10 - 7 * DAY, "older")],
+        "too long ago": [(9 - 7 * DAY, "older")],
+    }
+    rows = [request(second, "/checkout", ip=ip) for ip in referrals for second in (10, 20)]
+    for ip, arrivals in referrals.items():
+        rows += [request(second, ip=ip, referrer=f"http://{host}/") for second, host in arrivals]
+    credited = checkout_attribution(requests_table(spark, rows), site_host="own")
+    assert rows_of(credited) == [(None, 1, 1), ("newer", 1, 1), ("older", 1, 1)]

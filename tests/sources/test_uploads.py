@@ -3,28 +3,44 @@ import gzip
 import pytest
 
 from footfall.plans.lines.queries import read_logs
-from footfall.sources.uploads import read_uploads
+from footfall.sources.tables import read_table
+from footfall.sources.uploads import read_uploads_as_files, unpack_uploads
 from tests.support import at, finished_uploads_of, lines_in, rows_of, table
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_uploads_give_the_lines_that_python_finds_in_them(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    expected = [
+    expected = sorted(
         (upload["upload_id"], text)
         for upload in finished_uploads_of(data_dir)
         for text in lines_in(upload["content"])
-    ]
-    assert expected and rows_of(read_logs(spark, data_dir)) == sorted(expected)
-
-
-def test_the_content_and_not_the_name_tells_what_a_file_is(spark):
-    uploads = [
-        (1, "a/../../outside.log", at(0), gzip.compress(b"packed")),
-        (2, "plain.log.gz", at(0), b"plain"),
-        (3, "plain.log.gz", at(0), b"plain"),
-        (4, "only a mark", at(0), "\ufeff".encode()),
-        (5, "packed and empty", at(0), gzip.compress(b"")),
-    ]
-    lines = read_uploads(table(spark, "log_files", uploads))
-    assert rows_of(lines) == [(1, "packed"), (2, "plain"), (3, "plain")]
+    )
+    assert expected and rows_of(read_logs(spark, data_dir)) == expected
+    assert rows_of(unpack_uploads(read_table(spark, data_dir, "log_files"))) == expected
+
+
+def test_the_content_and_not_the_name_tells_what_a_file_is(spark, tmp_path):
+    uploads = table(
+        spark,
+        "log_files",
+        [
+            (1, "a/../../outside.log", at(0), gzip.compress(b"packed")),
+            (2, "plain.log.gz", at(0), b"plain\xff"),
+            (3, "plain.log.gz", at(0), b"\r\n\r"),
+            (4, "only a mark", at(0), "\ufeff".encode()),
+            (5, "packed and empty", at(0), gzip.compress(b"")),
+        ],
+    )
+    expected = [(1, "packed"), (2, "plain\ufffd"), (3, ""), (3, "")]
+    assert rows_of(unpack_uploads(uploads)) == expected
+    assert rows_of(read_uploads_as_files(uploads, f"file:{tmp_path}")) == expected
+    names = sorted(file.name for file in tmp_path.iterdir())
+    assert names == ["1.log.gz", "2.log", "3.log", "4.log", "5.log.gz"]
+
+
+def test_a_file_of_many_pieces_keeps_every_line_whole(spark):
+    lines = ["é" * 3_000_000, "", *(f"line {number} " * 20 for number in range(20_000))]
+    upload = (1, "large.log.gz", at(0), gzip.compress("\r\n".join(lines).encode()))
+    unpacked = unpack_uploads(table(spark, "log_files", [upload]))
+    assert [row.raw_log for row in unpacked.collect()] == lines

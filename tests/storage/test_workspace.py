@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.storage import workspace
+from footfall.storage.files import Location
 from tests.support import rows_of
 
 
@@ -14,6 +15,13 @@ def test_results_are_kept_in_the_folder_that_the_session_names(spark):
     assert all(file.startswith(f"file://{shared}/") for file in stored.inputFiles())
 
 
+def test_a_scratch_folder_removes_itself_and_nothing_else(spark):
+    kept = workspace.work_folder(spark, "test")
+    with workspace.scratch_folder(spark, "test") as scratch:
+        Location(spark, f"{scratch}/file").create_with_text("text")
+    assert Location(spark, kept).exists() and not Location(spark, scratch).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     session = Mock(**{"conf.get.return_value": None, "sparkContext.master": master})

@@ -1,14 +1,20 @@
 """What each job shows between batches. The login attempts are made up for the tests."""
 
+from itertools import chain
+
+import pytest
+
 from footfall.functions.times import DAY, HOUR
+from footfall.operators.parsing import parse_logs
+from footfall.plans.summary import reports
 from footfall.streaming.ingest import LogIngest
 from footfall.streaming.logins import LoginAlerts
 from footfall.streaming.periods import Periods
-from footfall.streaming.report import RunningReport
+from footfall.streaming.report import RunningAggregate, RunningReport
 from footfall.streaming.totals import NewNotFound
 from footfall.streaming.visits import Visits
 from footfall.streaming.windows import ErrorAlerts, HourlyTopUrls, WindowTraffic
-from tests.support import at, frame, line, request, requests_table, rows_of
+from tests.support import at, frame, line, request, requests_table, rows_of, text_table
 
 
 def test_the_report_is_current_after_every_batch(spark, feed):
@@ -24,6 +30,15 @@ def test_the_report_is_current_after_every_batch(spark, feed):
     assert totals() == [1, 4, 3]
 
 
+@pytest.mark.parametrize("report", [reports.requests_by_hour, reports.total_bytes])
+def test_any_aggregate_report_can_be_kept_current(spark, feed, report):
+    batches = [line(0), line(HOUR), "not a log line"], [line(None), line(DAY, size="unreadable")]
+    for batch in batches:
+        job = RunningAggregate(spark, feed.folder, report)
+        feed.run(job, batch)
+    assert rows_of(job.read()) == rows_of(report(parse_logs(text_table(spark, chain(*batches)))))
+
+
 def test_a_resent_line_is_stored_or_quarantined_once(spark, feed):
     job = LogIngest(spark, feed.folder)
     first = [(1, line(0, "/a")), (2, line(0, "/a")), (3, None), (4, "")]

@@ -93,7 +93,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
 
 
 def evaluate(
-    spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string"
+    spark: SparkSession,
+    function: Callable[[Column], Column],
+    values: Iterable,
+    kind: str = "string",
 ) -> list:
     """What a column function gives for each of `values`."""
     inputs = frame(spark, f"place int, value {kind}", enumerate(values))

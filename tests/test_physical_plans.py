@@ -16,7 +16,7 @@ def plan(spark, sample_dir):
     return lambda name: plan_of(QUERIES[name](spark, sample_dir))
 
 
-@pytest.mark.parametrize("name", ["parse_logs", "error_requests", "url_counts", "scanner_hosts"])
+@pytest.mark.parametrize("name", ["parse_logs", "error_requests", "sql_view_reports"])
 def test_a_line_is_matched_against_the_format_once(plan, name):
     assert plan(name).count(r"\A(\S+) ") == 1
 
@@ -42,7 +42,7 @@ def test_a_top_list_sorts_no_more_than_its_own_rows(plan, name):
     assert "TakeOrderedAndProject" in plan(name) and "rangepartitioning" not in plan(name)
 
 
-@pytest.mark.parametrize("name", ["log_quality_by_server", "trending_paths", "pages_viewed_together"])
+@pytest.mark.parametrize("name", ["log_quality_by_server", "trending_paths", "sql_view_reports"])
 def test_groups_are_cut_to_their_first_rows_before_the_shuffle(plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", plan(name))
 
