@@ -33,22 +33,22 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     if not size:
         return nodes.select("node", "weight_in", F.lit(0.0).alias("score"))
 
-    hubs = HotKeys.of(edges, ["source"])
     scores, stranded = nodes.withColumn("score", F.lit(1 / size)), dead_ends / size
     nothing_received = nodes.withColumn("received", F.lit(0.0))
     stranded_score = F.sum(F.when(is_dead_end, F.col("score")).otherwise(0.0))
-    for _ in range(iterations):
-        senders = scores.selectExpr("node AS source", "try_divide(score, weight_out) AS per_weight")
-        passed = hubs.join(edges, senders).selectExpr(
-            "target AS node", "weight * per_weight AS received"
-        )
-        base = (1 - damping + damping * stranded) / size
-        updated = (
-            nothing_received.unionByName(passed, allowMissingColumns=True)
-            .groupBy("node")
-            .agg(*weights, (F.sum("received") * damping + base).alias("score"))
-        )
-        scores, stranded = materialize_and_measure(updated, "scores", stranded_score)
+    with HotKeys.of(edges, ["source"]).joining(edges) as join_edges:
+        for _ in range(iterations):
+            senders = scores.selectExpr("node AS source", "try_divide(score, weight_out) AS part")
+            passed = join_edges(senders, "inner").selectExpr(
+                "target AS node", "weight * part AS received"
+            )
+            base = (1 - damping + damping * stranded) / size
+            updated = (
+                nothing_received.unionByName(passed, allowMissingColumns=True)
+                .groupBy("node")
+                .agg(*weights, (F.sum("received") * damping + base).alias("score"))
+            )
+            scores, stranded = materialize_and_measure(updated, "scores", stranded_score)
     return scores.drop("weight_out")
 
 
@@ -59,25 +59,25 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     until a level is empty.
     """
     edges = materialize(edges.select("source", "target"), "edges")
-    hubs = HotKeys.of(edges, ["source"])
     no_node = F.lit(None).cast(edges.schema["source"].dataType)
     level = origins.select("node", no_node.alias("via"), F.lit(0).alias("depth")).distinct()
     level, size = materialize_and_measure(level, "level", F.count("*"))
     pieces, depth = [level], 0
-    while size:
-        depth += 1
-        reached = reduce(DataFrame.unionByName, pieces)
-        if len(pieces) >= _MAX_PIECES:
-            reached = materialize(reached.hint("rebalance"), "reached")
-            pieces = [reached]
-        found = (
-            hubs.join(edges, level.selectExpr("node AS source"), "semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.min("source").alias("via"), F.lit(depth).alias("depth"))
-            .join(reached, "node", "anti")
-        )
-        level, size = materialize_and_measure(found, "level", F.count("*"))
-        pieces.append(level)
+    with HotKeys.of(edges, ["source"]).joining(edges) as join_edges:
+        while size:
+            depth += 1
+            reached = reduce(DataFrame.unionByName, pieces)
+            if len(pieces) >= _MAX_PIECES:
+                reached = materialize(reached.hint("rebalance"), "reached")
+                pieces = [reached]
+            found = (
+                join_edges(level.selectExpr("node AS source"), "semi")
+                .groupBy(F.col("target").alias("node"))
+                .agg(F.min("source").alias("via"), F.lit(depth).alias("depth"))
+                .join(reached, "node", "anti")
+            )
+            level, size = materialize_and_measure(found, "level", F.count("*"))
+            pieces.append(level)
     return reduce(DataFrame.unionByName, pieces)
 
 

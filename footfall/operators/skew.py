@@ -4,15 +4,18 @@
 or anti. Equal rows always go to the same task, so aggregate `rows` first if it has many copies.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from footfall.functions.measures import sum_or_zero
-from footfall.storage.workspace import materialize_and_measure
+from footfall.storage.workspace import cached, materialize_and_measure
 
 # A lookup is sent to every executor only if it takes no more than this, written out as JSON.
 BROADCAST_BYTES = 32 << 20
@@ -52,26 +55,46 @@ def salted_join(
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The most frequent values of some columns, for a table that is joined again and again.
+    """The most frequent values of the columns on which a table is joined.
 
     They are known by their hashes. A rare key that shares one is spread too, which does no harm.
     """
 
-    columns: tuple[str, ...]
-    hashes: tuple[int, ...]
+    types: dict[str, DataType]
+    hashes: list[int]
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         counts = rows.groupBy(F.xxhash64(*columns).alias("hash")).count()
         hot = counts.where(F.col("count") >= HOT_ROWS).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
-        return cls(tuple(columns), tuple(row.hash for row in hot.collect()))
+        types = {name: rows.schema[name].dataType for name in columns}
+        return cls(types, [row.hash for row in hot.collect()])
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Deal the rows of each hot key into lanes, and give every lane the key's lookup rows."""
-        if not self.hashes:
-            return rows.join(lookup, list(self.columns), how)
-        lanes = F.when(F.xxhash64(*self.columns).isin(*self.hashes), LANES).otherwise(1)
+        return self._join_dealt(self._dealt(rows), lookup, how)
+
+    @contextmanager
+    def joining(self, rows: DataFrame) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+        """Shuffle and cache `rows` once, and give a function that joins them to any lookup."""
+        keys = self._join_keys
+        with cached(self._dealt(rows).repartition(*keys).sortWithinPartitions(*keys)) as placed:
+            yield partial(self._join_dealt, placed)
+
+    @property
+    def _join_keys(self) -> list[str]:
+        return [*self.types, "_lane"] if self.hashes else list(self.types)
+
+    def _lanes(self) -> Column:
+        # Equal numbers of different types would have different hashes.
+        key = (F.col(name).try_cast(kind) for name, kind in self.types.items())
+        return F.when(F.xxhash64(*key).isin(self.hashes), LANES).otherwise(1)
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
         # A hash of the row, unlike a random number, is the same when a lost task is run again.
-        dealt = rows.withColumn("_lane", F.pmod(F.hash("*"), lanes))
-        copied = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
-        return dealt.join(copied, [*self.columns, "_lane"], how).drop("_lane")
+        return rows.withColumn("_lane", F.pmod(F.hash("*"), self._lanes())) if self.hashes else rows
+
+    def _join_dealt(self, dealt: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
+        if self.hashes:
+            lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes() - 1)))
+        return dealt.join(lookup, self._join_keys, how).drop("_lane")

@@ -12,7 +12,7 @@ UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinTh
 def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
     keys = [*[0] * 50, *[1] * 20, *[None] * 10, *range(2, 12), *range(2, 12), *range(2, 20)]
     rows = frame(spark, "key int, n int", ((key, n // 2) for n, key in enumerate(keys)))
-    lookup = frame(spark, "key int, value string", zip([0, 0, 2, 11, 19, 99, None], "abcdefg"))
+    lookup = frame(spark, "key bigint, value string", zip([0, 0, 2, 11, 19, 99, None], "abcdefg"))
     expected = rows_of(rows.join(lookup, "key", how))
     assert rows_of(skew.salted_join(rows, lookup, ["key"], how)) == expected
 
@@ -25,6 +25,16 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
     assert sum(sizes) == 90_000 and max(sizes) < 1.2 * 90_000 / 8
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_that_are_joined_many_times_are_shuffled_once(spark):
+    rows = spark.range(100).withColumn("key", F.col("id") % 7)
+    lookup = spark.range(50).selectExpr("id + 1 AS key")
+    with skew.HotKeys.of(rows, ["key"]).joining(rows) as join_rows:
+        assert join_rows(lookup, "semi").count() == 85
+        above_the_cache = plan_of(join_rows(lookup, "inner")).partition("InMemoryTableScan")[0]
+    assert "SortMergeJoin" in above_the_cache and "Exchange" not in above_the_cache
+
+
 def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, monkeypatch):
     def is_broadcast(length: int) -> bool:
         lookup = frame(spark, "id bigint, text string", [(1, "x" * length)])

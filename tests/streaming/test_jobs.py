@@ -1,20 +1,22 @@
 """What each job shows between batches. The login attempts are made up for the tests."""
 
 from itertools import chain
+from pathlib import Path
 
 import pytest
 
 from footfall.functions.times import DAY, HOUR
 from footfall.operators.parsing import parse_logs
 from footfall.plans.summary import reports
+from footfall.session import CLUSTER_DEFAULTS
 from footfall.streaming.ingest import LogIngest
 from footfall.streaming.logins import LoginAlerts
 from footfall.streaming.periods import Periods
 from footfall.streaming.report import RunningAggregate, RunningReport
-from footfall.streaming.totals import NewNotFound
+from footfall.streaming.totals import HostCounts, NewNotFound
 from footfall.streaming.visits import Visits
 from footfall.streaming.windows import ErrorAlerts, HourlyTopUrls, WindowTraffic
-from tests.support import at, frame, line, request, requests_table, rows_of, text_table
+from tests.support import at, frame, line, request, requests_table, rows_of, settings, text_table
 
 
 def test_the_report_is_current_after_every_batch(spark, feed):
@@ -39,6 +41,14 @@ def test_any_aggregate_report_can_be_kept_current(spark, feed, report):
     assert rows_of(job.read()) == rows_of(report(parse_logs(text_table(spark, chain(*batches)))))
 
 
+def test_state_survives_a_restart_in_the_store_that_a_cluster_uses(spark, feed):
+    with settings(spark, CLUSTER_DEFAULTS):
+        for second in (50, 5):
+            feed.run(HostCounts(spark, feed.folder), [line(second)])
+    assert rows_of(HostCounts(spark, feed.folder).read()) == [("192.0.2.1", 2, 20, at(50))]
+    assert list(Path(feed.folder).rglob("*.changelog"))
+
+
 def test_a_resent_line_is_stored_or_quarantined_once(spark, feed):
     job = LogIngest(spark, feed.folder)
     first = [(1, line(0, "/a")), (2, line(0, "/a")), (3, None), (4, "")]
