@@ -28,9 +28,7 @@ REQUEST_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _REQUEST_TYPES.ite
 
 def extract_fields(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every line as the `keep` columns and nine text fields, all empty for an invalid line."""
-    # A filter on a projected column is rewritten into a filter on its expression, which would
-    # match the line once more for every condition. Filters stay above a generator.
-    fields = F.explode(F.array(log_line.split_line(F.col("raw_log"))))
+    fields = _computed_once(log_line.split_line(F.col("raw_log")))
     return lines.select(*keep, fields.alias("fields")).selectExpr(
         *keep, *(f"fields[{place}] AS {name}" for place, name in enumerate(log_line.TEXT_FIELDS))
     )
@@ -55,6 +53,12 @@ def parse_logs(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parse_every_line(lines, keep).where("valid").drop("valid")
 
 
+def parse_timed(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The requests of `parse_logs` that have a time. It is read once, however it is filtered."""
+    requests = parse_logs(lines, keep).withColumn("timestamp", _computed_once(F.col("timestamp")))
+    return requests.where(F.col("timestamp").isNotNull())
+
+
 def parse_with_status(lines: DataFrame, status: int, keep: Sequence[str] = ()) -> DataFrame:
     """The requests of `parse_logs` that have `status`. Most other lines are never parsed."""
     candidates = lines.where(log_line.may_have_status(F.col("raw_log"), status))
@@ -89,3 +93,12 @@ def rejection_reason() -> Column:
 def format_logs(requests: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Requests as the `keep` columns and a line in `raw_log`."""
     return requests.select(*keep, log_line.format_line().alias("raw_log"))
+
+
+def _computed_once(value: Column) -> Column:
+    """`value` as a generator of one row.
+
+    Spark rewrites a filter on a projected column into a filter on its expression, and so computes
+    that again for every condition. Filters stay above a generator.
+    """
+    return F.explode(F.array(value))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.measures import totals
 from footfall.functions.times import DAY, HOUR, MINUTE, plus_seconds, seconds_between, utc_day
 from footfall.operators.deliveries import first_deliveries
-from footfall.operators.parsing import parse_every_line, parse_logs
+from footfall.operators.parsing import parse_every_line, parse_timed
 from footfall.operators.percentiles import exact_percentiles
 from footfall.operators.sessions import sessions
 
@@ -45,7 +45,7 @@ def delivery_delays(lines: DataFrame) -> DataFrame:
     They show how long a streaming job should wait for late lines, so resent ones count too. A
     server whose lines mostly arrive before they were written has its `clock_ahead`.
     """
-    delayed = parse_logs(lines, keep=["server", "received_at"]).withColumn(
+    delayed = parse_timed(lines, keep=["server", "received_at"]).withColumn(
         "delay", seconds_between("timestamp", "received_at")
     )
     summary = exact_percentiles(delayed, ["server"], "delay", (50, 95, 99))
@@ -64,7 +64,7 @@ def logging_gaps(
         plus_seconds("timestamp", -trusted_within), plus_seconds("timestamp", trusted_within)
     )
     from_servers = lines.where(F.col("server").isNotNull())
-    requests = parse_logs(from_servers, keep=["server", "received_at"]).where(trusted)
+    requests = parse_timed(from_servers, keep=["server", "received_at"]).where(trusted)
     resumed = F.lead("session_start").over(Window.partitionBy("server").orderBy("session_start"))
     return (
         sessions(requests, ["server"], longer_than)

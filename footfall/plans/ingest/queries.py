@@ -11,7 +11,13 @@ from footfall.plans.ingest import audit, merging, retention
 from footfall.plans.ingest.file_reload import UploadedRequests
 from footfall.plans.ingest.loading import IncrementalLoader
 from footfall.plans.ingest.rollups import DailyUrlRollup, HostProfiles
-from footfall.sources.tables import access_log, archived_requests, logged_requests, read_table
+from footfall.sources.tables import (
+    access_log,
+    archived_requests,
+    logged_requests,
+    logged_with_time,
+    read_table,
+)
 from footfall.storage.workspace import work_folder
 
 # The retention rule for the archive.
@@ -41,7 +47,7 @@ def daily_url_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures per URL, stored from the archive and then updated from the current log."""
     rollup = DailyUrlRollup(spark, work_folder(spark, "rollup"))
     rollup.merge(archived_requests(spark, data_dir), batch=0)
-    rollup.merge(logged_requests(spark, data_dir), batch=1)
+    rollup.merge(logged_with_time(spark, data_dir), batch=1)
     return rollup.read()
 
 

@@ -78,36 +78,31 @@ class HostProfiles:
         return _without_history(self._table.read().withColumn("host_state", state))
 
     def _changed(self, requests: DataFrame, batch: int) -> DataFrame:
-        fresh = requests.groupBy("ip").agg(
+        # Picking an agent takes a sort, so the requests first shrink to one row per host and agent.
+        per_agent = requests.groupBy("ip", F.col("user_agent").alias("last_user_agent")).agg(
             measures.requests(),
             measures.bytes_sent(),
             F.min("timestamp").alias("first_seen"),
             F.max("timestamp").alias("last_seen"),
-            _latest_agent("timestamp", "user_agent"),
             *_history(batch),
         )
         if batch == 0:
-            return fresh
-        fresh = materialize(fresh, "profiles")
-        return (
-            self._table.read()
-            .join(fresh, "ip", "semi")
-            .unionByName(fresh)
-            .groupBy("ip")
-            .agg(
-                *measures.totals("requests", "bytes"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-                _latest_agent("last_seen", "last_user_agent"),
-                *_merged_history(),
-            )
-        )
-
-
-def _latest_agent(time: str, agent: str) -> Column:
-    """The agent that goes with the greatest time, whatever the order of arrival."""
-    sighting = F.when(F.col(time).isNotNull(), F.struct(time, agent))
-    return F.max(sighting)[agent].alias("last_user_agent")
+            return _one_profile_per_host(per_agent)
+        fresh = materialize(per_agent, "profiles")
+        stored = self._table.read().join(fresh.select("ip").distinct(), "ip", "semi")
+        return _one_profile_per_host(stored.unionByName(fresh))
+
+
+def _one_profile_per_host(parts: DataFrame) -> DataFrame:
+    """Merge partial profiles. The agent is that of the latest time, not of the last to arrive."""
+    sighting = F.when(F.col("last_seen").isNotNull(), F.struct("last_seen", "last_user_agent"))
+    return parts.groupBy("ip").agg(
+        *measures.totals("requests", "bytes"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.max(sighting)["last_user_agent"].alias("last_user_agent"),
+        *_merged_history(),
+    )
 
 
 def _history(batch: int) -> list[Column]:

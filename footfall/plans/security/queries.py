@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.security import abuse, logins, scanners
-from footfall.sources.tables import SITE_HOST, archived_requests, logged_requests
+from footfall.sources.tables import SITE_HOST, archived_requests, logged_requests, logged_with_time
 
 
 def scanner_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts that probe for many missing paths in one day."""
-    return scanners.scanner_hosts(logged_requests(spark, data_dir))
+    return scanners.scanner_hosts(logged_with_time(spark, data_dir))
 
 
 def scanner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def login_brute_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_rate_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's highest request rate in a sliding minute."""
-    return abuse.host_rate_peaks(logged_requests(spark, data_dir))
+    return abuse.host_rate_peaks(logged_with_time(spark, data_dir))
 
 
 def suspicious_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.traffic import agents, audience, load, popularity, query_strings, responses
-from footfall.sources.tables import SITE_HOST, archived_requests, logged_requests, read_table
+from footfall.sources.tables import (
+    SITE_HOST,
+    archived_requests,
+    logged_requests,
+    logged_with_time,
+    read_table,
+)
 
 SITE_ZONE = "Europe/Paris"
 
@@ -20,7 +26,7 @@ def traffic_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def local_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load by weekday and hour on the site's own clock."""
-    return load.local_week_profile(logged_requests(spark, data_dir), SITE_ZONE)
+    return load.local_week_profile(logged_with_time(spark, data_dir), SITE_ZONE)
 
 
 def peak_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.statuses import NOT_FOUND
-from footfall.operators.parsing import REQUEST_SCHEMA, parse_logs, parse_with_status
+from footfall.operators.parsing import REQUEST_SCHEMA, parse_logs, parse_timed, parse_with_status
 
 # The site whose logs the tables hold. Reports that tell inside from outside take it as an argument.
 SITE_HOST = "www.shop.example"
@@ -40,6 +40,11 @@ def logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_logs(access_log(spark, data_dir))
 
 
+def logged_with_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests of the current log that have a readable time."""
+    return parse_timed(access_log(spark, data_dir))
+
+
 def logged_not_found(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 404s of the current log, for reports that need nothing else."""
     return parse_with_status(access_log(spark, data_dir), NOT_FOUND)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import measures
-from footfall.operators.parsing import parse_logs
+from footfall.operators.parsing import parse_timed
 from footfall.plans.visits.sessions import VISIT, VISIT_GAP, VISITOR, visits_with
 from footfall.storage.store import KeyedTable
 from footfall.storage.workspace import cached
@@ -33,7 +33,7 @@ class Visits(StreamJob):
         self._table = KeyedTable(self.store, "visits", schema, key=_KEY)
 
     def changes(self, lines: DataFrame) -> DataFrame:
-        return parse_logs(lines).select(*VISITOR, "timestamp", "size")
+        return parse_timed(lines).select(*VISITOR, "timestamp", "size")
 
     def apply(self, changes: DataFrame) -> None:
         fresh = visits_with(changes, [measures.requests(), measures.bytes_sent()])

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions import measures
 from footfall.functions.times import HOUR, MINUTE, plus_seconds, slot_start
-from footfall.operators.parsing import parse_logs
+from footfall.operators.parsing import parse_logs, parse_timed
 from footfall.operators.ranking import top_per_group
 from footfall.storage.store import KeyedTable
 from footfall.storage.workspace import cached
@@ -37,7 +37,7 @@ class WindowTraffic(StreamJob):
         # The newest time seen may lead the arrivals, and a later request may trail them.
         spread = self._max_lead + self._max_delay
         return (
-            parse_logs(lines, keep=["received_at"])
+            parse_timed(lines, keep=["received_at"])
             .where(self._is_on_time())
             .withWatermark("timestamp", f"{spread + 1} seconds")
             .groupBy(F.window("timestamp", "5 minutes"))
@@ -83,7 +83,7 @@ class ErrorAlerts(StreamJob):
 
     def changes(self, lines: DataFrame) -> DataFrame:
         return (
-            parse_logs(lines, keep=["server"])
+            parse_timed(lines, keep=["server"])
             .groupBy("server", F.window("timestamp", "15 minutes", "5 minutes"))
             .agg(measures.requests(), measures.server_errors())
             .selectExpr(
@@ -115,8 +115,8 @@ class HourlyTopUrls(StreamJob):
 
     def changes(self, lines: DataFrame) -> DataFrame:
         return (
-            parse_logs(lines)
-            .where("timestamp IS NOT NULL AND url <> ''")
+            parse_timed(lines)
+            .where(F.col("url") != "")
             .groupBy(slot_start("timestamp", HOUR).alias("hour_start"), "url")
             .agg(measures.requests())
         )

@@ -21,6 +21,15 @@ def test_a_line_is_matched_against_the_format_once(plan, name):
     assert plan(name).count(r"\A(\S+) ") == 1
 
 
+@pytest.mark.parametrize("name", ["scanner_hosts", "logging_gaps", "local_week_profile"])
+def test_a_time_that_is_filtered_on_is_still_read_once(plan, name):
+    assert plan(name).count("gettimestamp(") == 1
+
+
+def test_a_time_that_is_not_used_is_not_read(plan):
+    assert "gettimestamp(" not in plan("top_urls")
+
+
 def test_the_status_is_looked_for_in_the_scan_before_lines_are_parsed(plan):
     assert 'StringContains(raw_log," 404 )' in plan("top_not_found")
 
