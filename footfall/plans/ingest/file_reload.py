@@ -1,9 +1,10 @@
 """A request table that follows uploaded log files, where a new upload replaces an older one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import bytes_sent
+from footfall.functions.times import utc_day
 from footfall.operators.parsing import REQUEST_SCHEMA, parse_every_line
 from footfall.operators.ranking import first_per_group
 from footfall.sources.uploads import finished_uploads, unpack_uploads
@@ -16,32 +17,36 @@ _VERSION = "file_name string, upload_id bigint, shard string"
 class UploadedRequests:
     """The requests in the current version of every uploaded file, stored in `folder`.
 
-    The table is partitioned into shards. A run spreads the files that it sees for the first time
-    over `shards_per_run` new shards, and a file then stays in its shard. So a run rewrites only the
-    shards in which it replaces a file, and its cost does not grow with the table.
+    The table is partitioned into shards. A run puts the files that it sees for the first time into
+    new shards, each with up to about `files_per_shard` files of one day of upload. A file then
+    stays in its shard, so a run rewrites only the shards in which it replaces a file.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, shards_per_run: int = 8):
-        self._store = Store(spark, folder)
-        self._shards_per_run = shards_per_run
+    def __init__(self, spark: SparkSession, folder: str, files_per_shard: int = 100_000):
+        self.store = Store(spark, folder)
+        self._files_per_shard = files_per_shard
         self._files = KeyedTable(
-            self._store,
+            self.store,
             "files",
             f"{_VERSION}, uploaded_at timestamp, lines bigint, requests bigint, bytes bigint",
             key=["file_name"],
         )
         schema = f"{_VERSION}, valid boolean, {REQUEST_SCHEMA}"
-        self._lines = PartitionedTable(self._store, "lines", schema, partition_by="shard")
+        self._lines = PartitionedTable(self.store, "lines", schema, partition_by="shard")
 
     def load(self, uploads: DataFrame) -> None:
         """Take in the uploads that are newer than the stored version of their file."""
         self._lines.publish()
-        run = self._store.finished_batches()
-        versions, shards = materialize_and_measure(
-            self._newer_versions(uploads, run), "versions", F.collect_set("shard")
+        # Files that are not loaded yet have no shard.
+        summary = F.struct(F.count_if(F.col("shard").isNull()), F.collect_set("shard"))
+        newer, (new_files, old_shards) = materialize_and_measure(
+            self._newer_versions(uploads), "versions", summary
         )
-        if shards:
-            self._store.run_batch(run, lambda: self._replace(versions, uploads, shards))
+        if new_files or old_shards:
+            run = self.store.finished_batches()
+            shard = F.coalesce("shard", self._new_shard(run, new_files))
+            versions = newer.withColumn("shard", shard)
+            self.store.run_batch(run, lambda: self._replace(versions, uploads, old_shards))
             self._lines.publish()
 
     def files(self) -> DataFrame:
@@ -52,19 +57,22 @@ class UploadedRequests:
         """The requests of all current versions, after their `file_name` and `upload_id`."""
         return self._lines.read().where("valid").drop("shard", "valid")
 
-    def _newer_versions(self, uploads: DataFrame, run: int) -> DataFrame:
+    def _newer_versions(self, uploads: DataFrame) -> DataFrame:
         offered = finished_uploads(uploads).select("file_name", "uploaded_at", "upload_id")
         newest_first = [F.desc("uploaded_at"), F.desc("upload_id")]
         version = F.struct("uploaded_at", "upload_id")
         loaded = self._files.read().select("file_name", "shard", version.alias("loaded"))
-        new_shard = F.expr(f"concat('run{run}-', pmod(hash(file_name), {self._shards_per_run}))")
         return (
             first_per_group(offered, ["file_name"], newest_first)
             .join(loaded, "file_name", "left")
             .where(F.col("loaded").isNull() | (version > F.col("loaded")))
-            .select(*offered.columns, F.coalesce("shard", new_shard).alias("shard"))
+            .drop("loaded")
         )
 
+    def _new_shard(self, run: int, new_files: int) -> Column:
+        part = F.pmod(F.hash("file_name"), new_files // self._files_per_shard + 1)
+        return F.concat_ws("-", utc_day("uploaded_at"), F.lit(f"run{run}"), part)
+
     def _replace(self, versions: DataFrame, uploads: DataFrame, shards: list[str]) -> None:
         stored = self._lines.read().where(F.col("shard").isin(shards))
         names = versions.drop("uploaded_at")

@@ -67,12 +67,12 @@ class IncrementalLoader:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = Store(spark, folder)
-        self._tables = RequestTables(self._store, "line_id bigint, received_at timestamp")
+        self.store = Store(spark, folder)
+        self._tables = RequestTables(self.store, "line_id bigint, received_at timestamp")
 
     def loaded_until(self) -> datetime | None:
         """The time of receipt up to which lines are loaded."""
-        mark = self._store.last_notes().get("loaded_until")
+        mark = self.store.last_notes().get("loaded_until")
         return datetime.fromisoformat(mark) if mark else None
 
     def load(self, lines: DataFrame, until: datetime) -> None:
@@ -83,8 +83,8 @@ class IncrementalLoader:
         fresh = lines.where(F.col("received_at") <= until)
         if since:
             fresh = fresh.where(F.col("received_at") > since)
-        self._store.run_batch(
-            self._store.finished_batches(),
+        self.store.run_batch(
+            self.store.finished_batches(),
             lambda: self._tables.append_unseen(fresh, identity=["line_id"], order=["received_at"]),
             loaded_until=until.isoformat(),
         )

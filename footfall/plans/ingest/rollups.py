@@ -22,18 +22,18 @@ class DailyUrlRollup:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = Store(spark, folder)
+        self.store = Store(spark, folder)
         schema = f"day date, url string, requests bigint, errors bigint, bytes bigint, {_HISTORY}"
-        self._table = PartitionedTable(self._store, "daily_urls", schema, partition_by="day")
+        self._table = PartitionedTable(self.store, "daily_urls", schema, partition_by="day")
 
     def merge(self, requests: DataFrame, batch: int) -> None:
         self._table.publish()
-        self._store.run_batch(batch, lambda: self._table.stage(self._new_days(requests, batch)))
+        self.store.run_batch(batch, lambda: self._table.stage(self._new_days(requests, batch)))
         self._table.publish()
 
     def read(self) -> DataFrame:
         """The rollup, with the `merge_action` of the last batch: inserted, updated or kept."""
-        action = _effect_of_last_batch(self._store, "inserted", "updated", "kept")
+        action = _effect_of_last_batch(self.store, "inserted", "updated", "kept")
         return _without_history(self._table.read().withColumn("merge_action", action))
 
     def _new_days(self, requests: DataFrame, batch: int) -> DataFrame:
@@ -62,19 +62,19 @@ class HostProfiles:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = Store(spark, folder)
+        self.store = Store(spark, folder)
         schema = (
             "ip string, requests bigint, bytes bigint, first_seen timestamp, last_seen timestamp, "
             f"last_user_agent string, {_HISTORY}"
         )
-        self._table = KeyedTable(self._store, "host_profiles", schema, key=["ip"])
+        self._table = KeyedTable(self.store, "host_profiles", schema, key=["ip"])
 
     def merge(self, requests: DataFrame, batch: int) -> None:
-        self._store.run_batch(batch, lambda: self._table.upsert(self._changed(requests, batch)))
+        self.store.run_batch(batch, lambda: self._table.upsert(self._changed(requests, batch)))
 
     def read(self) -> DataFrame:
         """The profiles, with each `host_state` in the last batch: new, returning or absent."""
-        state = _effect_of_last_batch(self._store, "new", "returning", "absent")
+        state = _effect_of_last_batch(self.store, "new", "returning", "absent")
         return _without_history(self._table.read().withColumn("host_state", state))
 
     def _changed(self, requests: DataFrame, batch: int) -> DataFrame:

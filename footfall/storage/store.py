@@ -23,6 +23,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.tables: list[_Table] = []
         self._finished = 0
 
     def finished_batches(self) -> int:
@@ -51,17 +52,27 @@ class Store:
             write()
             self._record(number).create_with_text(json.dumps(notes))
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new read of a table needs. Housekeeping may delete them."""
+        return [folder for table in self.tables for folder in table.superseded_folders()]
+
     def _record(self, number: int) -> Location:
         return Location(self.spark, f"{self.folder}/batches/{number:012d}")
 
 
 class _Table:
+    """A folder in a store, with the schema of its rows."""
+
     def __init__(self, store: Store, name: str, schema: str):
         self._store = store
         self._schema = schema
         self._fields = StructType.fromDDL(schema)
         self._columns = self._fields.names
         self.path = f"{store.folder}/{name}"
+        store.tables.append(self)
+
+    def superseded_folders(self) -> list[str]:
+        return []
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/batch={batch}"
@@ -106,6 +117,9 @@ class SnapshotTable(_Table):
         finished = self._store.finished_batches()
         return self._scan(self._folder(finished - 1)) if finished else self._empty()
 
+    def superseded_folders(self) -> list[str]:
+        return [self._folder(batch) for batch in range(self._store.finished_batches() - 1)]
+
 
 class KeyedTable(_Table):
     """A table with one row per key, for changes that are scattered over all keys.
@@ -142,7 +156,6 @@ class KeyedTable(_Table):
         return newest.where("NOT deleted").select(*self._columns)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that were folded into a later one. Housekeeping may delete them."""
         finished = self._store.finished_batches()
         in_use = self._covering(0, finished)
         return [self._folder(batch) for batch in range(finished) if batch not in in_use]

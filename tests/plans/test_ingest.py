@@ -65,7 +65,7 @@ def test_a_new_upload_replaces_every_row_of_its_file(spark, tmp_path):
         return "\n".join([*(line(0, url) for url in urls), "not a log line"]).encode()
 
     def load(*uploads: tuple) -> UploadedRequests:
-        stored = UploadedRequests(spark, str(tmp_path), shards_per_run=1)
+        stored = UploadedRequests(spark, str(tmp_path))
         stored.load(table(spark, "log_files", uploads))
         return stored
 
@@ -89,6 +89,18 @@ def test_a_new_upload_replaces_every_row_of_its_file(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
+def test_replacing_a_file_rewrites_its_own_shard_only(spark, tmp_path):
+    uploads = [(n, f"{n}.log", at(n % 2 * DAY), line(n).encode()) for n in range(30)]
+    stored = UploadedRequests(spark, str(tmp_path), files_per_shard=12)
+    stored.load(table(spark, "log_files", uploads))
+    before = data_files(tmp_path / "lines")
+    stored.load(table(spark, "log_files", [(30, "0.log", at(9 * DAY), b"")]))
+
+    assert len({file.parent for file in before}) == 2 * 3
+    assert len({file.parent for file in before ^ data_files(tmp_path / "lines")}) == 1
+    assert stored.requests().count() == 29
+
+
 def test_the_record_of_loaded_files_equals_a_count_in_python(spark, awkward_dir):
     uploads = finished_uploads_of(awkward_dir)
     uploads.sort(key=lambda upload: (upload["uploaded_at"], upload["upload_id"]))

@@ -68,7 +68,7 @@ def test_a_keyed_table_acts_like_a_dictionary_while_batches_are_folded(spark, st
         assert earlier_files <= data_files(table.path)
 
     folders_read = {Path(file).parent.name for file in table.read().inputFiles()}
-    superseded = {Path(folder).name for folder in table.superseded_folders()}
+    superseded = {Path(folder).name for folder in store.superseded_folders()}
     assert folders_read == {"batch=7", "batch=11", "batch=13"}
     assert superseded == {f"batch={batch}" for batch in range(14)} - folders_read
 
