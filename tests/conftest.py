@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 
 from footfall.operators import skew
-from footfall.session import build_session
+from footfall.session import build_session, settings
 from tests.awkward import awkward_tables, write_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

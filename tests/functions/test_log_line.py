@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions import log_line
 from footfall.operators import parsing
-from tests.support import evaluate, frame, rows_of, settings, text_table
+from footfall.session import settings
+from tests.support import evaluate, frame, rows_of, text_table
 
 BASE = '10.0.0.1 - - [05/Jan/2024:00:30:00 +0100] "GET /a HTTP/1.1" 200 10 "-" "curl/8"'
 BASE_FIELDS = {

@@ -2,7 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.operators import skew
-from tests.support import frame, plan_of, rows_of, settings
+from footfall.session import settings
+from tests.support import frame, plan_of, rows_of
 
 UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 

@@ -9,6 +9,7 @@ from footfall.functions.times import DAY, HOUR
 from footfall.operators.parsing import parse_logs
 from footfall.plans.summary import reports
 from footfall.session import CLUSTER_DEFAULTS
+from footfall.session import settings
 from footfall.streaming.ingest import LogIngest
 from footfall.streaming.logins import LoginAlerts
 from footfall.streaming.periods import Periods
@@ -16,7 +17,7 @@ from footfall.streaming.report import RunningAggregate, RunningReport
 from footfall.streaming.totals import HostCounts, NewNotFound
 from footfall.streaming.visits import Visits
 from footfall.streaming.windows import ErrorAlerts, HourlyTopUrls, WindowTraffic
-from tests.support import at, frame, line, request, requests_table, rows_of, settings, text_table
+from tests.support import at, frame, line, request, requests_table, rows_of, text_table
 
 
 def test_the_report_is_current_after_every_batch(spark, feed):

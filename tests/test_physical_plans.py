@@ -6,7 +6,8 @@ import pytest
 
 from footfall.catalog import all_queries
 from footfall.plans.synthetic.timeline import synthetic_log
-from tests.support import plan_of, settings
+from footfall.session import settings
+from tests.support import plan_of
 
 QUERIES = all_queries()
 
