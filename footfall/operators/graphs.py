@@ -1,7 +1,8 @@
 """Iterative algorithms on a table of edges with the columns `source` and `target`.
 
-Every step is written to the shared folder. Plans stay short, a lost executor costs at most one
-step, and Spark chooses each join from measured sizes. The edges of a hub are spread over tasks.
+Every step is written to the shared folder, and removed once the next is. Plans stay short, a lost
+executor costs at most one step, and Spark chooses each join from measured sizes. The edges of a hub
+are spread over tasks.
 """
 
 from functools import reduce
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.skew import HotKeys, salted_join
-from footfall.storage.workspace import materialize, materialize_and_measure
+from footfall.storage.workspace import Steps
 
 # The search for shortest paths rewrites what it has reached once it has this many pieces.
 _MAX_PIECES = 8
@@ -21,35 +22,37 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
 
     A node without edges out passes its score to all nodes evenly.
     """
-    edges = materialize(edges, "edges")
-    ends = edges.selectExpr(
-        "stack(2, source, weight, 0L, target, 0L, weight) AS (node, weight_out, weight_in)"
-    )
     weights = [F.sum(name).alias(name) for name in ("weight_out", "weight_in")]
     is_dead_end = F.col("weight_out") == 0
-    nodes, (size, dead_ends) = materialize_and_measure(
-        ends.groupBy("node").agg(*weights), "nodes", F.array(F.count("*"), F.count_if(is_dead_end))
-    )
-    if not size:
-        return nodes.select("node", "weight_in", F.lit(0.0).alias("score"))
-
-    scores, stranded = nodes.withColumn("score", F.lit(1 / size)), dead_ends / size
-    nothing_received = nodes.withColumn("received", F.lit(0.0))
     stranded_score = F.sum(F.when(is_dead_end, F.col("score")).otherwise(0.0))
-    with HotKeys.of(edges, ["source"]).joining(edges) as join_edges:
-        for _ in range(iterations):
-            senders = scores.selectExpr("node AS source", "try_divide(score, weight_out) AS part")
-            passed = join_edges(senders, "inner").selectExpr(
-                "target AS node", "weight * part AS received"
-            )
-            base = (1 - damping + damping * stranded) / size
-            updated = (
-                nothing_received.unionByName(passed, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(*weights, (F.sum("received") * damping + base).alias("score"))
-            )
-            scores, stranded = materialize_and_measure(updated, "scores", stranded_score)
-    return scores.drop("weight_out")
+    with Steps() as steps:
+        edges = steps.store(edges, "edges")
+        ends = edges.selectExpr(
+            "stack(2, source, weight, 0L, target, 0L, weight) AS (node, weight_out, weight_in)"
+        )
+        counts = F.array(F.count("*"), F.count_if(is_dead_end))
+        nodes = ends.groupBy("node").agg(*weights)
+        nodes, (size, dead_ends) = steps.store_and_measure(nodes, "nodes", counts)
+        if not size:
+            return steps.keep(nodes).select("node", "weight_in", F.lit(0.0).alias("score"))
+
+        scores, stranded = nodes.withColumn("score", F.lit(1 / size)), dead_ends / size
+        nothing_received = nodes.withColumn("received", F.lit(0.0))
+        with HotKeys.of(edges, ["source"]).joining(edges) as join_edges:
+            for _ in range(iterations):
+                senders = scores.selectExpr("node AS source", "try_divide(score, weight_out) part")
+                passed = join_edges(senders, "inner").selectExpr(
+                    "target AS node", "weight * part AS received"
+                )
+                base = (1 - damping + damping * stranded) / size
+                updated = (
+                    nothing_received.unionByName(passed, allowMissingColumns=True)
+                    .groupBy("node")
+                    .agg(*weights, (F.sum("received") * damping + base).alias("score"))
+                )
+                scores, stranded = steps.advance(updated, "scores", stranded_score)
+        steps.keep(scores if iterations else nodes)
+        return scores.drop("weight_out")
 
 
 def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
@@ -58,27 +61,28 @@ def shortest_paths(edges: DataFrame, origins: DataFrame) -> DataFrame:
     `via` is the least of the nodes one step nearer that lead to it. The search goes level by level
     until a level is empty.
     """
-    edges = materialize(edges.select("source", "target"), "edges")
     no_node = F.lit(None).cast(edges.schema["source"].dataType)
     level = origins.select("node", no_node.alias("via"), F.lit(0).alias("depth")).distinct()
-    level, size = materialize_and_measure(level, "level", F.count("*"))
-    pieces, depth = [level], 0
-    with HotKeys.of(edges, ["source"]).joining(edges) as join_edges:
-        while size:
-            depth += 1
-            reached = reduce(DataFrame.unionByName, pieces)
-            if len(pieces) >= _MAX_PIECES:
-                reached = materialize(reached.hint("rebalance"), "reached")
-                pieces = [reached]
-            found = (
-                join_edges(level.selectExpr("node AS source"), "semi")
-                .groupBy(F.col("target").alias("node"))
-                .agg(F.min("source").alias("via"), F.lit(depth).alias("depth"))
-                .join(reached, "node", "anti")
-            )
-            level, size = materialize_and_measure(found, "level", F.count("*"))
-            pieces.append(level)
-    return reduce(DataFrame.unionByName, pieces)
+    with Steps() as steps:
+        edges = steps.store(edges.select("source", "target"), "edges")
+        level, size = steps.store_and_measure(level, "level", F.count("*"))
+        pieces, depth = [level], 0
+        with HotKeys.of(edges, ["source"]).joining(edges) as join_edges:
+            while size:
+                depth += 1
+                if len(earlier := pieces[:-1]) >= _MAX_PIECES:
+                    joined = reduce(DataFrame.unionByName, earlier).hint("rebalance")
+                    pieces = [steps.store(joined, "reached"), level]
+                    steps.release(*earlier)
+                found = (
+                    join_edges(level.selectExpr("node AS source"), "semi")
+                    .groupBy(F.col("target").alias("node"))
+                    .agg(F.min("source").alias("via"), F.lit(depth).alias("depth"))
+                    .join(reduce(DataFrame.unionByName, pieces), "node", "anti")
+                )
+                level, size = steps.store_and_measure(found, "level", F.count("*"))
+                pieces.append(level)
+        return reduce(DataFrame.unionByName, map(steps.keep, pieces))
 
 
 def follow_chains(edges: DataFrame) -> DataFrame:
@@ -89,22 +93,25 @@ def follow_chains(edges: DataFrame) -> DataFrame:
     """
     walks = edges.selectExpr("source", "target", "target AS end", "1L AS hops", "false AS ended")
     still_open = F.count_if(~F.col("ended"))
-    walks, open_now = materialize_and_measure(walks, "walks", still_open)
-    open_before = None
-    while open_now and open_now != open_before:
-        open_before = open_now
-        ahead = walks.selectExpr("source AS end", "end AS further", "hops AS more", "ended AS done")
-        jumped = salted_join(walks, ahead, ["end"], "left").selectExpr(
-            "source",
-            "target",
-            "coalesce(further, end) AS end",
-            "hops + coalesce(more, 0) AS hops",
-            "coalesce(done, true) AS ended",
+    with Steps() as steps:
+        walks, open_now = steps.advance(walks, "walks", still_open)
+        open_before = None
+        while open_now and open_now != open_before:
+            open_before = open_now
+            ahead = walks.selectExpr(
+                "source AS end", "end AS further", "hops AS more", "ended AS done"
+            )
+            jumped = salted_join(walks, ahead, ["end"], "left").selectExpr(
+                "source",
+                "target",
+                "coalesce(further, end) AS end",
+                "hops + coalesce(more, 0) AS hops",
+                "coalesce(done, true) AS ended",
+            )
+            walks, open_now = steps.advance(jumped, "walks", still_open)
+        return steps.keep(walks).selectExpr(
+            "source", "target", "if(ended, end, NULL) AS end", "if(ended, hops, NULL) AS hops"
         )
-        walks, open_now = materialize_and_measure(jumped, "walks", still_open)
-    return walks.selectExpr(
-        "source", "target", "if(ended, end, NULL) AS end", "if(ended, hops, NULL) AS hops"
-    )
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -117,24 +124,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("source <> target").selectExpr(
         "greatest(source, target) AS high", "least(source, target) AS low"
     )
-    links = materialize(links.distinct(), "links")
-    while True:
-        parents, unsettled = _parents(links)
-        if not unsettled:
-            return parents.selectExpr("node", "parent AS component")
-        lifted = salted_join(links, parents.selectExpr("node AS low", "parent"), ["low"])
-        lifted = materialize(lifted.selectExpr("high", "parent AS low").distinct(), "links")
-        links = materialize(_small_star(lifted), "links")
-
-
-def _parents(links: DataFrame) -> tuple[DataFrame, int]:
-    """The least of each node and its neighbours, and how many nodes are not yet part of a star."""
+    with Steps() as steps:
+        links, _ = steps.advance(links.distinct(), "links")
+        while True:
+            parents, unsettled = steps.advance(_parents(links), "parents", F.count_if("unsettled"))
+            if not unsettled:
+                return steps.keep(parents).selectExpr("node", "parent AS component")
+            lifted = salted_join(links, parents.selectExpr("node AS low", "parent"), ["low"])
+            lifted, _ = steps.advance(lifted.selectExpr("high", "parent low").distinct(), "links")
+            links, _ = steps.advance(_small_star(lifted), "links")
+
+
+def _parents(links: DataFrame) -> DataFrame:
+    """The least of each node and its neighbours, and whether it is not yet part of a star."""
     ends = links.selectExpr("stack(2, high, low, low, low) AS (node, parent)")
-    parents = ends.groupBy("node").agg(
+    return ends.groupBy("node").agg(
         F.min("parent").alias("parent"),
         F.expr("count(*) > 1 AND min(parent) < node").alias("unsettled"),
     )
-    return materialize_and_measure(parents, "parents", F.count_if("unsettled"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

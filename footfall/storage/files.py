@@ -63,4 +63,8 @@ class TemporaryFolder(Location):
         return self.uri
 
     def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
         self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)

@@ -1,16 +1,19 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import Any
+from functools import partial
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from footfall.session import is_single_machine
+from footfall.session import is_single_machine, settings
 from footfall.storage.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,22 +44,87 @@ def scratch_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` now and return them as a Parquet table in a work folder.
 
-    Use it for a result that is read several times and between the steps of an iteration. Unlike a
-    checkpoint, the table can be read column by column and has a measured size, so Spark
-    broadcasts it in a join exactly when it is under the broadcast threshold.
+    Use it for a result that is read several times. Unlike a checkpoint, the table can be read
+    column by column and has a measured size, so Spark broadcasts it in a join exactly when it is
+    under the broadcast threshold.
     """
-    spark = rows.sparkSession
-    path = f"{work_folder(spark, purpose)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, work_folder(rows.sparkSession, purpose))
 
 
 def materialize_and_measure(
     rows: DataFrame, purpose: str, measure: Column
 ) -> tuple[DataFrame, Any]:
     """Like `materialize`, and also return an aggregate of the rows, taken as they are written."""
+    return _measured(rows, measure, partial(materialize, purpose=purpose))
+
+
+class Steps:
+    """The intermediate tables of one computation, removed at the end of its `with` block.
+
+    A result that is read after the block must rest only on tables that were materialized or kept.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+        self._latest: dict[str, DataFrame] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Like `materialize`."""
+        folder = scratch_folder(rows.sparkSession, purpose)
+        stored = _written(rows, folder.uri)
+        self._folders[stored] = folder
+        return stored
+
+    def store_and_measure(
+        self, rows: DataFrame, purpose: str, measure: Column
+    ) -> tuple[DataFrame, Any]:
+        """Like `materialize_and_measure`."""
+        return _measured(rows, measure, partial(self.store, purpose=purpose))
+
+    def advance(
+        self, rows: DataFrame, purpose: str, measure: Column | None = None
+    ) -> tuple[DataFrame, Any]:
+        """Store the next step of an iteration, and release the last one with the same purpose.
+
+        Without a `measure`, the rows are counted.
+        """
+        measure = F.count("*") if measure is None else measure
+        stored, measured = self.store_and_measure(rows, purpose, measure)
+        if purpose in self._latest:
+            self.release(self._latest[purpose])
+        self._latest[purpose] = stored
+        return stored, measured
+
+    def keep(self, table: DataFrame) -> DataFrame:
+        """Let a table that was stored here last as long as the application."""
+        del self._folders[table]
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that were stored here and that no later step reads."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    # Once the table is written, the shuffle files that led to it only take up the executors' disks.
+    with settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        rows.write.parquet(f"{folder}/rows")
+    return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+
+def _measured(
+    rows: DataFrame, measure: Column, store: Callable[[DataFrame], DataFrame]
+) -> tuple[DataFrame, Any]:
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")), purpose)
+    stored = store(rows.observe(observation, measure.alias("value")))
     return stored, observation.get["value"]
 
 
