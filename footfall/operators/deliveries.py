@@ -1,5 +1,6 @@
 """Lines as a collector delivers them: a resent line comes again under the same `line_id`."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -25,3 +26,11 @@ def arrival_cutoffs(rows: DataFrame, arrived: str, parts: int) -> list[datetime]
         return []
     ends = (first + (last - first) * part // parts for part in range(1, parts + 1))
     return [_EPOCH + timedelta(microseconds=end) for end in ends]
+
+
+def arrival_periods(rows: DataFrame, arrived: str, parts: int) -> Iterator[DataFrame]:
+    """The rows that arrived in each period of `arrival_cutoffs`, oldest first."""
+    waiting = rows
+    for cutoff in arrival_cutoffs(rows, arrived, parts):
+        yield waiting.where(F.col(arrived) <= cutoff)
+        waiting = rows.where(F.col(arrived) > cutoff)

@@ -1,53 +1,56 @@
 """A request table that follows uploaded log files, where a new upload replaces an older one."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.measures import bytes_sent
-from footfall.functions.times import utc_day
 from footfall.operators.parsing import REQUEST_SCHEMA, parse_every_line
-from footfall.operators.ranking import first_per_group
-from footfall.sources.uploads import finished_uploads, unpack_uploads
-from footfall.storage.store import KeyedTable, PartitionedTable, Store
-from footfall.storage.workspace import materialize_and_measure
+from footfall.operators.skew import join_lookup
+from footfall.sources.uploads import is_temporary_copy, unpack_uploads
+from footfall.storage.store import AppendTable, KeyedTable, Store
+from footfall.storage.workspace import Steps
 
-_VERSION = "file_name string, upload_id bigint, shard string"
+_UPLOAD = "file_name string, upload_id bigint"
+_REPLACED = "replaced"
 
 
 class UploadedRequests:
     """The requests in the current version of every uploaded file, stored in `folder`.
 
-    The table is partitioned into shards. A run puts the files that it sees for the first time into
-    new shards, each with up to about `files_per_shard` files of one day of upload. A file then
-    stays in its shard, so a run rewrites only the shards in which it replaces a file.
+    A run writes the lines of its own uploads, and lists the uploads that they replace as retired.
+    Those leave the table at once, and leave its files when batches are next folded. An upload that
+    has no content or cannot be unpacked replaces nothing, and goes to the `quarantine`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, files_per_shard: int = 100_000):
+    def __init__(self, spark: SparkSession, folder: str):
         self.store = Store(spark, folder)
-        self._files_per_shard = files_per_shard
-        self._files = KeyedTable(
-            self.store,
-            "files",
-            f"{_VERSION}, uploaded_at timestamp, lines bigint, requests bigint, bytes bigint",
-            key=["file_name"],
-        )
-        schema = f"{_VERSION}, valid boolean, {REQUEST_SCHEMA}"
-        self._lines = PartitionedTable(self.store, "lines", schema, partition_by="shard")
+        schema = f"{_UPLOAD}, uploaded_at timestamp, lines bigint, requests bigint, bytes bigint"
+        self._files = KeyedTable(self.store, "files", schema, key=["file_name"])
+        schema = f"{_UPLOAD}, fault string, valid boolean, {REQUEST_SCHEMA}"
+        self._lines = AppendTable(self.store, "lines", schema)
+        self._retired = AppendTable(self.store, "retired", f"{_UPLOAD}, reason string")
 
     def load(self, uploads: DataFrame) -> None:
-        """Take in the uploads that are newer than the stored version of their file."""
-        self._lines.publish()
-        # Files that are not loaded yet have no shard.
-        summary = F.struct(F.count_if(F.col("shard").isNull()), F.collect_set("shard"))
-        newer, (new_files, old_shards) = materialize_and_measure(
-            self._newer_versions(uploads), "versions", summary
-        )
-        if new_files or old_shards:
+        """Take in the uploads that are newer than the stored version of their file.
+
+        Content is read only from the period in which those were uploaded.
+        """
+        uploads = uploads.where(~is_temporary_copy())
+        moment = F.unix_micros("uploaded_at")
+        summary = F.struct(F.count("*"), F.min(moment), F.max(moment))
+        with Steps() as steps:
+            fresh, (count, *period) = steps.store_and_measure(self._new(uploads), "fresh", summary)
+            if not count:
+                return
+            first, last = (F.timestamp_micros(F.lit(end)) for end in period)
+            recent = uploads.where(F.col("uploaded_at").between(first, last))
+            # Look up the shorter list, wanted or unwanted, so that content need not be shuffled.
+            listed, how = fresh.select("upload_id"), "semi"
+            if 2 * count > recent.count():
+                listed, how = recent.select("upload_id").join(listed, "upload_id", "anti"), "anti"
+            chosen = join_lookup(recent, listed, ["upload_id"], how)
             run = self.store.finished_batches()
-            shard = F.coalesce("shard", self._new_shard(run, new_files))
-            versions = newer.withColumn("shard", shard)
-            self.store.run_batch(run, lambda: self._replace(versions, uploads, old_shards))
-            self._lines.publish()
+            self.store.run_batch(run, lambda: self._take_in(chosen, fresh, steps))
 
     def files(self) -> DataFrame:
         """The record of what is loaded: each file's upload with its lines, requests and bytes."""
@@ -55,36 +58,47 @@ class UploadedRequests:
 
     def requests(self) -> DataFrame:
         """The requests of all current versions, after their `file_name` and `upload_id`."""
-        return self._lines.read().where("valid").drop("shard", "valid")
+        return self._current(self._lines.read()).where("valid").drop("fault", "valid")
+
+    def quarantine(self) -> DataFrame:
+        """The uploads that could not be read, each with the `reason`."""
+        return self._retired.read().where(F.col("reason") != _REPLACED)
 
-    def _newer_versions(self, uploads: DataFrame) -> DataFrame:
-        offered = finished_uploads(uploads).select("file_name", "uploaded_at", "upload_id")
-        newest_first = [F.desc("uploaded_at"), F.desc("upload_id")]
+    def _new(self, uploads: DataFrame) -> DataFrame:
         version = F.struct("uploaded_at", "upload_id")
-        loaded = self._files.read().select("file_name", "shard", version.alias("loaded"))
+        loaded = self._files.read().select("file_name", version.alias("loaded"))
         return (
-            first_per_group(offered, ["file_name"], newest_first)
+            uploads.select("file_name", "uploaded_at", "upload_id")
             .join(loaded, "file_name", "left")
             .where(F.col("loaded").isNull() | (version > F.col("loaded")))
             .drop("loaded")
+            .join(self._retired.read(), "upload_id", "anti")
         )
 
-    def _new_shard(self, run: int, new_files: int) -> Column:
-        part = F.pmod(F.hash("file_name"), new_files // self._files_per_shard + 1)
-        return F.concat_ws("-", utc_day("uploaded_at"), F.lit(f"run{run}"), part)
+    def _current(self, lines: DataFrame) -> DataFrame:
+        retired = self._retired.read().select("upload_id")
+        return join_lookup(lines, retired, ["upload_id"], "anti").select(*lines.columns)
 
-    def _replace(self, versions: DataFrame, uploads: DataFrame, shards: list[str]) -> None:
-        stored = self._lines.read().where(F.col("shard").isin(shards))
-        names = versions.drop("uploaded_at")
-        lines = unpack_uploads(uploads.join(names, ["file_name", "upload_id"]), keep=names.columns)
-        # Spark leaves a partition alone if it gets no rows, so every version also has a row that is
-        # no line. That replaces a shard even when all its files have become empty.
-        staged = self._lines.stage(
-            stored.join(versions, "file_name", "anti")
-            .unionByName(parse_every_line(lines, keep=names.columns))
-            .unionByName(names, allowMissingColumns=True)
+    def _take_in(self, uploads: DataFrame, fresh: DataFrame, steps: Steps) -> None:
+        lines = unpack_uploads(uploads, keep=["file_name", "upload_id"], fault="fault")
+        parsed = parse_every_line(lines, keep=["file_name", "upload_id", "fault"])
+        written = self._lines.append(parsed, still_needed=self._current)
+        counts = written.groupBy("upload_id").agg(
+            F.count("*").alias("lines"),
+            F.count_if("valid").alias("requests"),
+            bytes_sent(),
+            F.max("fault").alias("fault"),
         )
-        counts = staged.groupBy("upload_id").agg(
-            F.count("valid").alias("lines"), F.count_if("valid").alias("requests"), bytes_sent()
+        failed = uploads.where("content IS NULL").selectExpr("upload_id", "'no content' AS fault")
+        outcomes = counts.unionByName(failed, allowMissingColumns=True)
+        versions = (
+            fresh.join(outcomes, "upload_id", "left")
+            .fillna(0)
+            .unionByName(self._files.read().join(fresh, "file_name", "semi"), True)
         )
-        self._files.upsert(versions.join(counts, "upload_id"))
+        readable = F.when(F.col("fault").isNull(), F.struct("uploaded_at", "upload_id"))
+        is_older = readable < F.max(readable).over(Window.partitionBy("file_name"))
+        reason = F.coalesce("fault", F.when(is_older, _REPLACED))
+        versions = steps.store(versions.withColumn("reason", reason), "versions")
+        self._files.upsert(versions.where("reason IS NULL"))
+        self._retired.append(versions.where("reason IS NOT NULL"))

@@ -13,6 +13,7 @@ from footfall.operators.parsing import (
     parse_every_line,
     rejection_reason,
 )
+from footfall.operators.ranges import is_near_values_of
 from footfall.operators.ranking import first_per_group
 from footfall.storage.store import AppendTable, Store
 
@@ -21,21 +22,24 @@ class RequestTables:
     """A request table split by UTC day, and a quarantine for the lines that are not valid.
 
     They are the folders `kind=requests` and `kind=quarantine` of each batch, so that one pass
-    writes both. `delivery` is the schema of the columns that both keep about a line.
+    writes both. `delivery` is the schema of the columns that both keep about a line, and
+    `identity` names those of them, from `line_id` on, by which a line is known when it comes again.
     """
 
-    def __init__(self, store: Store, delivery: str):
-        self._store = store
+    def __init__(self, store: Store, delivery: str, identity: list[str]):
+        self._store, self._identity = store, identity
         self._delivery = StructType.fromDDL(delivery).names
         rejection = "server string, raw_log string, reason string"
         schema = f"{delivery}, kind string, day date, {REQUEST_SCHEMA}, {rejection}"
-        self._lines = AppendTable(store, "lines", schema, partition_by=["kind", "day"])
+        self._lines = AppendTable(store, "lines", schema, ["kind", "day"], index=identity)
 
-    def append_unseen(self, lines: DataFrame, identity: list[str], order: list[str]) -> None:
-        """In the running batch, add the first row in `order` of each `identity` not yet stored."""
-        unseen = first_per_group(lines, identity, order)
+    def append_unseen(self, lines: DataFrame, order: list[str]) -> None:
+        """In the running batch, add the first row in `order` of each line not yet stored."""
+        unseen = first_per_group(lines, self._identity, order)
         if self._store.finished_batches():
-            unseen = unseen.join(self._stored_near(lines), identity, "anti")
+            # Ids tend to grow with time, so a batch touches little of the index.
+            nearby = self._lines.read_index().where(is_near_values_of(lines, "line_id"))
+            unseen = unseen.join(nearby, self._identity, "anti")
         rejected = ~F.col("valid")
         sorted_out = {
             "kind": F.when(rejected, "quarantine").otherwise("requests"),
@@ -53,11 +57,6 @@ class RequestTables:
         rejected = self._lines.read().where("kind = 'quarantine'")
         return rejected.select(*self._delivery, "server", "raw_log", "reason")
 
-    def _stored_near(self, lines: DataFrame) -> DataFrame:
-        # Ids tend to grow with time, so their range lets Parquet skip most of what is stored.
-        least, greatest = lines.agg(F.min("line_id"), F.max("line_id")).first()
-        return self._lines.read().where(F.col("line_id").between(least, greatest))
-
 
 class IncrementalLoader:
     """Loads a growing table of delivered lines, run by run, into the tables in `folder`.
@@ -68,7 +67,8 @@ class IncrementalLoader:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store = Store(spark, folder)
-        self._tables = RequestTables(self.store, "line_id bigint, received_at timestamp")
+        delivery = "line_id bigint, received_at timestamp"
+        self._tables = RequestTables(self.store, delivery, identity=["line_id"])
 
     def loaded_until(self) -> datetime | None:
         """The time of receipt up to which lines are loaded."""
@@ -85,7 +85,7 @@ class IncrementalLoader:
             fresh = fresh.where(F.col("received_at") > since)
         self.store.run_batch(
             self.store.finished_batches(),
-            lambda: self._tables.append_unseen(fresh, identity=["line_id"], order=["received_at"]),
+            lambda: self._tables.append_unseen(fresh, order=["received_at"]),
             loaded_until=until.isoformat(),
         )
 

@@ -13,13 +13,18 @@ def merge_server_logs(lines: DataFrame, path: str) -> DataFrame:
     """Write the valid lines, without resends, to files at `path` whose name order is time order.
 
     Lines are ordered by instant, whatever offset their server wrote, then by `line_id`; those
-    without a readable time come last. Returns `position`, `line_id` and `raw_log`.
+    without a readable time come last. More files than Spark can name in order are put into numbered
+    subfolders. Returns `position`, `line_id` and `raw_log`.
     """
     # Parsing before the first shuffle keeps it out of the stage that the sort reads twice.
     parsed = parse_every_line(lines, keep=["line_id", "received_at", "raw_log"])
     kept = first_deliveries(parsed).where("valid").select("timestamp", "line_id", "raw_log")
-    in_order, numbered = sort_and_number(kept, [F.asc_nulls_last("timestamp"), "line_id"])
-    if in_order.rdd.getNumPartitions() > MAX_ORDERED_FILES:
-        raise ValueError(f"Merging needs at most {MAX_ORDERED_FILES} shuffle partitions")
-    write_logs(in_order, path)
+    order = [F.asc_nulls_last("timestamp"), "line_id"]
+    in_order, numbered = sort_and_number(kept, order)
+    if in_order.rdd.getNumPartitions() <= MAX_ORDERED_FILES:
+        write_logs(in_order, path)
+    else:
+        series = F.format_string("%05d", F.floor(F.spark_partition_id() / MAX_ORDERED_FILES))
+        in_series = in_order.withColumn("series", series).sortWithinPartitions("series", *order)
+        write_logs(in_series, path, split_by=["series"])
     return numbered.drop("timestamp")

@@ -1,5 +1,6 @@
 """Retention for a catalog table of requests that is partitioned by `day`."""
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.addresses import mask_host
 from footfall.functions.times import utc_day
+from footfall.storage.store import PartitionedTable, Store
 
 
 def save_by_day(requests: DataFrame, table: str) -> None:
@@ -18,13 +20,37 @@ def save_by_day(requests: DataFrame, table: str) -> None:
 def apply_retention(spark: SparkSession, table: str, keep_from: date, unmasked_from: date) -> None:
     """Drop the days before `keep_from`, and mask hosts before `unmasked_from` or of unknown date.
 
-    Newer days are neither read nor written. Both steps look at what is still to be done, so a run
-    that was stopped is completed by the next. The catalog deletes the files of a dropped day if it
-    manages the table; an external table's files are left to their owner.
+    Newer days are neither read nor written. A run that was stopped at any point is completed by the
+    next, provided that nothing else writes to the old days in between. The catalog deletes the
+    files of a dropped day if it manages the table; an external table's are left to their owner.
     """
+    masked_days = _MaskedDays(spark, table)
+    masked_days.publish()
     _drop_days(spark, table, keep_from)
-    _mask_days(spark, table, unmasked_from)
-    spark.catalog.refreshTable(table)
+    _mask_days(spark.table(table), masked_days, unmasked_from)
+
+
+class _MaskedDays(PartitionedTable):
+    """Days on their way into a catalog table, staged in a folder of it that readers skip."""
+
+    def __init__(self, spark: SparkSession, table: str):
+        details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:table) AS JSON", args={"table": table})
+        store = Store(spark, f"{json.loads(details.first()[0])['location']}/_retention")
+        super().__init__(store, "masked", spark.table(table).schema.toDDL(), partition_by="day")
+        self._table = table
+
+    def replace(self, days: DataFrame) -> None:
+        self._store.run_batch(self._store.finished_batches(), lambda: self.stage(days))
+        self.publish()
+
+    def _swap_in(self, staged: DataFrame) -> None:
+        # A session of its own keeps this setting away from the caller's other writes.
+        session = self._store.spark.newSession()
+        session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        session.catalog.setCurrentDatabase(self._store.spark.catalog.currentDatabase())
+        days = session.read.schema(staged.schema).parquet(self._staged)
+        days.write.insertInto(self._table, overwrite=True)
+        self._store.spark.catalog.refreshTable(self._table)
 
 
 def _drop_days(spark: SparkSession, table: str, keep_from: date) -> None:
@@ -36,15 +62,12 @@ def _drop_days(spark: SparkSession, table: str, keep_from: date) -> None:
         spark.sql(f"ALTER TABLE IDENTIFIER(:table) DROP IF EXISTS {specs}", args={"table": table})
 
 
-def _mask_days(spark: SparkSession, table: str, unmasked_from: date) -> None:
-    # A session of its own keeps this setting away from the caller's other writes.
-    session = spark.newSession()
-    session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+def _mask_days(requests: DataFrame, masked_days: _MaskedDays, unmasked_from: date) -> None:
     day, masked = F.col("day"), mask_host(F.col("ip"))
     day_name = F.coalesce(day.cast("string"), F.lit("unknown"))
-
-    due = session.table(table).where(day.isNull() | (day < unmasked_from))
+    due = requests.where(day.isNull() | (day < unmasked_from))
     unmasked_days = due.where(F.col("ip") != masked).agg(F.collect_set(day_name)).first()[0]
     if unmasked_days:
-        rewritten = due.where(day_name.isin(unmasked_days)).withColumn("ip", masked)
-        rewritten.hint("rebalance", "day").write.insertInto(table, overwrite=True)
+        masked_days.replace(due.where(day_name.isin(unmasked_days)).withColumn("ip", masked))
+    # The staged copy must not outlive the days that it holds.
+    masked_days.stage(requests.limit(0))

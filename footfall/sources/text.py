@@ -1,6 +1,7 @@
 """Logs as UTF-8 text files, one request per line."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ MAX_ORDERED_FILES = 100_000
 
 # What Spark leaves in a folder to which it writes text: parts, a marker, their checksums, and the
 # work folder of a write that was stopped.
-_OUTPUT_NAME = re.compile(r"\.?(part-[\w-]+\.txt(\.\w+)?|_SUCCESS)(\.crc)?|_temporary/")
+_OUTPUT_NAME = re.compile(r"\.?(part-[\w.-]+\.txt(\.\w+)?|_SUCCESS)(\.crc)?|_temporary/")
 
 
 def read_logs(spark: SparkSession, path: str, file_name: str | None = None) -> DataFrame:
@@ -33,19 +34,31 @@ def single_lines(lines: DataFrame) -> DataFrame:
 
 
 def write_logs(
-    lines: DataFrame, path: str, mode: str = "overwrite", compression: str = "none"
+    lines: DataFrame,
+    path: str,
+    mode: str = "overwrite",
+    compression: str = "none",
+    split_by: Sequence[str] = (),
 ) -> None:
     """Write `raw_log` to a folder, one file per partition, named in the order of the partitions.
 
-    Missing parent folders are created. `mode` is one of Spark's save modes; `overwrite` replaces
-    earlier output, but refuses a path that holds anything else.
+    Each value of a `split_by` column gets a subfolder, and missing parent folders are created.
+    `mode` is one of Spark's save modes; `overwrite` replaces earlier output, but refuses a path
+    that holds anything else.
     """
-    if mode.lower() == "overwrite" and _holds_other_data(lines.sparkSession, path):
+    if mode.lower() == "overwrite" and not _is_earlier_output(lines.sparkSession, path, split_by):
         raise FileExistsError(f"{path} holds something other than earlier output")
-    writer = lines.select("raw_log").write.mode(mode).option("maxRecordsPerFile", 0)
-    writer.text(path, compression=compression)
+    writer = lines.select(*split_by, "raw_log").write.mode(mode).partitionBy(*split_by)
+    writer.options(maxRecordsPerFile=0, partitionOverwriteMode="static").text(path, compression)
 
 
-def _holds_other_data(spark: SparkSession, path: str) -> bool:
+def _is_earlier_output(spark: SparkSession, path: str, split_by: Sequence[str]) -> bool:
+    """Whether there is nothing at `path` but what `write_logs` leaves."""
+
+    def belongs(name: str) -> bool:
+        if split_by and name.startswith(f"{split_by[0]}="):
+            return _is_earlier_output(spark, f"{path}/{name}", split_by[1:])
+        return bool(_OUTPUT_NAME.fullmatch(name))
+
     target = Location(spark, path)
-    return target.is_file() or not all(map(_OUTPUT_NAME.fullmatch, target.entries()))
+    return not target.is_file() and all(map(belongs, target.entries()))

@@ -2,12 +2,13 @@
 
 import gzip
 import io
+import zlib
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.sources.text import read_logs
@@ -17,33 +18,53 @@ _GZIP_SIGNATURE = b"\x1f\x8b"
 _PIECE_LENGTH = 1 << 20
 
 
+def is_temporary_copy() -> Column:
+    return F.col("file_name").rlike(r"\A[_.]")
+
+
 def finished_uploads(uploads: DataFrame) -> DataFrame:
     """Leave out failed uploads, and temporary copies, whose names start with `_` or `.`."""
-    return uploads.where(F.col("content").isNotNull() & ~F.col("file_name").rlike(r"\A[_.]"))
+    return uploads.where(F.col("content").isNotNull() & ~is_temporary_copy())
 
 
-def unpack_uploads(uploads: DataFrame, keep: Sequence[str] = ("upload_id",)) -> DataFrame:
+def unpack_uploads(
+    uploads: DataFrame, keep: Sequence[str] = ("upload_id",), fault: str | None = None
+) -> DataFrame:
     """The lines of all finished uploads in `raw_log`, after the `keep` columns of their upload.
 
     Lines are cut as `read_logs` cuts them. A file is unpacked piece by piece in the task that reads
     its row, so neither a large file nor a great number of small ones is a burden.
+
+    A damaged gzip stream fails the job, unless `fault` names a further column. Then the lines that
+    could be read are followed by a row without a line, which has the error in that column.
     """
 
+    def pieces_of(content: bytes) -> Iterator[tuple[str | None, str | None]]:
+        file = io.BytesIO(content)
+        if content.startswith(_GZIP_SIGNATURE):
+            file = gzip.open(file)
+        try:
+            with io.TextIOWrapper(file, "utf-8-sig", errors="replace") as text:
+                while piece := "".join(text.readlines(_PIECE_LENGTH)):
+                    yield piece.removesuffix("\n"), None
+        except (EOFError, gzip.BadGzipFile, zlib.error) as error:
+            if not fault:
+                raise
+            yield None, f"damaged gzip: {error}"
+
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for place, content in enumerate(batch["content"]):
-                file = io.BytesIO(content.as_py())
-                if file.getvalue().startswith(_GZIP_SIGNATURE):
-                    file = gzip.open(file)
-                with io.TextIOWrapper(file, "utf-8-sig", errors="replace") as text:
-                    while piece := "".join(text.readlines(_PIECE_LENGTH)):
-                        lines = pa.array([piece.removesuffix("\n")])
-                        yield batch.select(keep).slice(place, 1).append_column("piece", lines)
+                upload = batch.select(keep).slice(place, 1).columns
+                for texts in pieces_of(content.as_py()):
+                    columns = [pa.array([text], pa.string()) for text in texts]
+                    yield pa.record_batch(upload + columns, [*keep, "piece", "error"])
 
     finished = finished_uploads(uploads)
-    schema = finished.select(*keep).schema.add("piece", "string")
+    schema = finished.select(*keep).schema.add("piece", "string").add("error", "string")
     pieces = finished.select(*keep, "content").mapInArrow(unpack, schema)
-    return pieces.select(*keep, F.explode(F.split("piece", "\n")).alias("raw_log"))
+    faults = [F.col("error").alias(fault)] if fault else []
+    return pieces.select(*keep, F.explode_outer(F.split("piece", "\n")).alias("raw_log"), *faults)
 
 
 def read_uploads_as_files(uploads: DataFrame, folder: str) -> DataFrame:

@@ -85,33 +85,93 @@ class _Table:
         return self._store.spark.read.schema(", ".join([self._schema, *more_columns])).parquet(path)
 
 
-class AppendTable(_Table):
-    """A table that only grows. Each batch has a folder, split by the `partition_by` columns."""
+class _FoldedTable(_Table):
+    """A table to which every batch adds a folder, without reads getting ever longer.
 
-    def __init__(self, store: Store, name: str, schema: str, partition_by: Sequence[str] = ()):
+    Every 8th batch folds the 7 before it into its own folder, every 64th the 63 before it, and so
+    on. The folders in a read and the times a row is rewritten therefore both grow with the
+    logarithm of the number of batches. A finished folder is never touched again.
+    """
+
+    FAN_IN = 8
+
+    def superseded_folders(self) -> list[str]:
+        in_use, finished = self._in_use(), self._store.finished_batches()
+        return [self._folder(batch) for batch in range(finished) if batch not in in_use]
+
+    def _in_use(self) -> list[int]:
+        return self._covering(0, self._store.finished_batches())
+
+    def _first_folded_into(self, batch: int) -> int:
+        span = 1
+        while (batch + 1) % (span * self.FAN_IN) == 0:
+            span *= self.FAN_IN
+        return batch + 1 - span
+
+    def _covering(self, first: int, stop: int) -> list[int]:
+        """The batches whose folders hold all changes from `first` up to `stop`, oldest first."""
+        batches = []
+        while stop > first:
+            batches.insert(0, stop - 1)
+            stop = self._first_folded_into(stop - 1)
+        return batches
+
+
+class AppendTable(_FoldedTable):
+    """A table that only grows. Its folders are split by the `partition_by` columns.
+
+    The `index` columns are also kept by themselves and in order, for cheap lookups by range.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        index: Sequence[str] = (),
+    ):
         super().__init__(store, name, schema)
-        self._partition_by = partition_by
+        self._partition_by, self._index = partition_by, index
+
+    def append(
+        self, rows: DataFrame, still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Write the rows of the running batch, and return the folder that they are now in.
 
-    def append(self, rows: DataFrame) -> None:
-        """Write the rows of the running batch."""
-        sized = rows.select(*self._columns).hint("rebalance", *self._partition_by)
+        Of earlier rows that are folded into that folder, only those `still_needed` stay.
+        """
+        batch, rows = self._store.finished_batches(), rows.select(*self._columns)
+        if folded := self._covering(self._first_folded_into(batch), batch):
+            rows = rows.unionByName(still_needed(self._read(folded, "rows")))
+        sized = rows.hint("rebalance", *self._partition_by)
         writer = sized.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        folder = self._folder(self._store.finished_batches())
-        writer.partitionBy(*self._partition_by).parquet(folder)
+        writer.partitionBy(*self._partition_by).parquet(f"{self._folder(batch)}/rows")
+        written = self._read([batch], "rows")
+        if self._index:
+            index = written.select(*self._index).orderBy(*self._index)
+            index.write.mode("overwrite").parquet(f"{self._folder(batch)}/index")
+        return written
 
     def read(self) -> DataFrame:
-        finished = self._store.finished_batches()
-        if not finished:
-            return self._empty()
-        rows = self._scan(self.path, "batch bigint")
-        return rows.where(F.col("batch") < finished).select(*self._columns)
+        return self._read(self._in_use(), "rows")
+
+    def read_index(self) -> DataFrame:
+        return self._read(self._in_use(), "index").select(*self._index)
+
+    def _read(self, batches: list[int], part: str) -> DataFrame:
+        scans = [self._scan(f"{self._folder(batch)}/{part}") for batch in batches]
+        return reduce(DataFrame.unionByName, scans or [self._empty()]).select(*self._columns)
 
 
 class SnapshotTable(_Table):
     """A small table that every batch writes anew."""
 
-    def replace(self, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self._folder(self._store.finished_batches()))
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Write the content for the running batch, and return it."""
+        folder = self._folder(self._store.finished_batches())
+        rows.write.mode("overwrite").parquet(folder)
+        return self._scan(folder)
 
     def read(self) -> DataFrame:
         finished = self._store.finished_batches()
@@ -121,17 +181,12 @@ class SnapshotTable(_Table):
         return [self._folder(batch) for batch in range(self._store.finished_batches() - 1)]
 
 
-class KeyedTable(_Table):
+class KeyedTable(_FoldedTable):
     """A table with one row per key, for changes that are scattered over all keys.
 
-    A batch writes only the rows that it changes, and readers take the newest row of each key. To
-    keep reads short, every 8th batch folds the 7 before it into its own folder, every 64th the 63
-    before it, and so on. The folders in a read and the times a row is rewritten therefore both
-    grow with the logarithm of the number of batches. A finished folder is never touched again.
+    A batch writes only the rows that it changes, and readers take the newest row of each key.
     """
 
-    FAN_IN = 8
-
     def __init__(self, store: Store, name: str, schema: str, key: Sequence[str]):
         super().__init__(store, name, schema)
         self._key = key
@@ -149,31 +204,12 @@ class KeyedTable(_Table):
 
     def read(self) -> DataFrame:
         """The current rows. Filters on key columns reach the files, which are sorted by key."""
-        batches = self._covering(0, self._store.finished_batches())
+        batches = self._in_use()
         if not batches:
             return self._empty()
         newest = self._newest([self._changes_in(batch) for batch in batches])
         return newest.where("NOT deleted").select(*self._columns)
 
-    def superseded_folders(self) -> list[str]:
-        finished = self._store.finished_batches()
-        in_use = self._covering(0, finished)
-        return [self._folder(batch) for batch in range(finished) if batch not in in_use]
-
-    def _first_folded_into(self, batch: int) -> int:
-        span = 1
-        while (batch + 1) % (span * self.FAN_IN) == 0:
-            span *= self.FAN_IN
-        return batch + 1 - span
-
-    def _covering(self, first: int, stop: int) -> list[int]:
-        """The batches whose folders hold all changes from `first` up to `stop`, oldest first."""
-        batches = []
-        while stop > first:
-            batches.insert(0, stop - 1)
-            stop = self._first_folded_into(stop - 1)
-        return batches
-
     def _changes_in(self, batch: int) -> DataFrame:
         return self._scan(self._folder(batch), "deleted boolean")
 
@@ -217,11 +253,14 @@ class PartitionedTable(_Table):
         receipt = Location(self._store.spark, f"{self.path}/_published/{finished - 1}")
         if not finished or receipt.exists():
             return
-        writer = self._scan(self._staged).write.partitionBy(self._partition_by)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        self._swap_in(self._scan(self._staged))
         receipt.create_with_text("")
 
     def read(self) -> DataFrame:
         if not Location(self._store.spark, self.path).exists():
             return self._empty()
         return self._scan(self.path).select(*self._columns)
+
+    def _swap_in(self, staged: DataFrame) -> None:
+        writer = staged.write.partitionBy(self._partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)

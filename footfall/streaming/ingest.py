@@ -19,14 +19,14 @@ class LogIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._tables = RequestTables(self.store, "line_id bigint, line_digest binary")
+        self._tables = RequestTables(self.store, "line_id bigint, line_digest binary", _IDENTITY)
 
     def changes(self, lines: DataFrame) -> DataFrame:
         digest = F.unhex(F.coalesce(F.sha2("raw_log", 256), F.lit("")))
         return lines.select("line_id", digest.alias("line_digest"), "server", "raw_log")
 
     def apply(self, changes: DataFrame) -> None:
-        self._tables.append_unseen(changes, _IDENTITY, order=["server"])
+        self._tables.append_unseen(changes, order=["server"])
 
     def read(self) -> DataFrame:
         return self._tables.requests().drop("line_digest")

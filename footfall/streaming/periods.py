@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
 from operator import or_
 from typing import Self
 
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY, slot_number
+from footfall.operators.ranges import covering_ranges
 
 _MOST_PERIODS = 16
 
@@ -30,13 +30,8 @@ class Periods:
         per_day = rows.groupBy(slot_number(start, DAY)).agg(
             F.unix_seconds(F.min(start)), F.unix_seconds(F.max(end))
         )
-        days = sorted((first, last) for _, first, last in per_day.collect())
-        if not days:
-            return cls(())
-        by_hole = sorted(range(1, len(days)), key=lambda at: days[at - 1][1] - days[at][0])
-        cuts = sorted([0, *by_hole[: _MOST_PERIODS - 1], len(days)])
-        runs = (days[begin:stop] for begin, stop in pairwise(cuts))
-        return cls(tuple((run[0][0], max(last for _, last in run)) for run in runs))
+        days = ((first, last) for _, first, last in per_day.collect())
+        return cls(covering_ranges(days, _MOST_PERIODS))
 
     def touch(self, start: str, end: str, before: int = 0, after: int = 0) -> Column:
         """Whether a row meets any range, widened by so many seconds. Parquet can test it."""

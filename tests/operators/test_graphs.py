@@ -1,4 +1,5 @@
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -67,3 +68,13 @@ def test_components_equal_those_of_merging_sets(spark):
             members |= dict.fromkeys(merged, merged)
     expected = sorted((node, min(group)) for node, group in members.items())
     assert rows_of(graphs.connected_components(edge_table(spark, edges))) == expected
+
+
+def test_only_the_last_step_of_an_iteration_stays_on_disk(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    edges = edge_table(spark, pairwise(range(4)))
+    before = set(shared.iterdir())
+    graphs.page_rank(edges.selectExpr("*", "1L AS weight"), 3, 0.85)
+    graphs.connected_components(edges)
+    graphs.follow_chains(edges)
+    assert len(set(shared.iterdir()) - before) == 3

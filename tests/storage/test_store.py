@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -85,3 +86,21 @@ def test_a_partitioned_table_replaces_only_the_staged_partitions(spark, store):
     reopened.publish()
     assert rows_of(reopened.read()) == [(1, "a"), (2, "d")]
     assert data_files(f"{table.path}/key=1") == untouched
+
+
+def test_an_appended_table_and_its_index_are_folded_into_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr(AppendTable, "FAN_IN", 3)
+    table = AppendTable(store, "table", SCHEMA, partition_by=["value"], index=["key"])
+    rows = [(batch, "ab"[batch % 2]) for batch in range(10)]
+    for batch, row in enumerate(rows):
+        store.run_batch(batch, partial(table.append, frame(spark, SCHEMA, [row])))
+    assert rows_of(table.read()) == rows and rows_of(table.read_index()) == list(zip(range(10)))
+    folders_read = {Path(file).parents[2].name for file in table.read().inputFiles()}
+    assert folders_read == {"batch=8", "batch=9"}
+
+
+def test_a_hundred_batches_leave_nine_folders_to_read(store):
+    table = AppendTable(store, "table", SCHEMA)
+    for batch in range(100):
+        store.run_batch(batch, lambda: None)
+    assert len(table.superseded_folders()) == 100 - 9

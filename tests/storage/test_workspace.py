@@ -36,3 +36,16 @@ def test_a_cache_is_released_even_if_the_work_fails(spark):
         assert ids.is_cached
         raise KeyError
     assert not ids.is_cached
+
+
+def test_steps_are_removed_as_soon_as_they_are_passed_unless_they_are_kept(spark):
+    def exists(table) -> bool:
+        return Location(spark, table.inputFiles()[0]).exists()
+
+    with workspace.Steps() as steps:
+        other = steps.store(spark.range(1), "other")
+        first, _ = steps.advance(spark.range(3), "ids")
+        second, count = steps.advance(first.where("id > 0"), "ids")
+        assert (count, exists(first), exists(other)) == (2, False, True)
+        steps.keep(second)
+    assert not exists(other) and rows_of(second) == [(1,), (2,)]
