@@ -13,11 +13,6 @@ SQL_DEFAULTS = {
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
-CLUSTER_DEFAULTS = {
-    # State per host or URL outgrows the heap, so keep it on disk and upload only its changes.
-    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 SINGLE_MACHINE_DEFAULTS = {
     "spark.sql.shuffle.partitions": "8",
     # On a local disk the usual manager starts several processes for every file that it renames.
@@ -25,6 +20,11 @@ SINGLE_MACHINE_DEFAULTS = {
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+# Streaming state per host or URL outgrows the heap, so keep it on disk and upload only its changes.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -35,7 +35,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     options = {"spark.ui.enabled": "false", **(settings or {})}
     spark = SparkSession.builder.appName("footfall").config(map=options).getOrCreate()
     chosen = spark.sparkContext.getConf()
-    for_size = SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else CLUSTER_DEFAULTS
+    for_size = SINGLE_MACHINE_DEFAULTS if is_single_machine(spark) else {}
     for key, value in (SQL_DEFAULTS | for_size).items():
         if not chosen.contains(key):
             spark.conf.set(key, value)

@@ -5,8 +5,9 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
+from footfall.session import STATE_STORE_DEFAULTS, settings
 from footfall.storage.store import Store
 
 
@@ -34,29 +35,30 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, lines: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        """Start work on a stream of lines, with a trigger such as `processingTime="1 minute"`."""
-        return [
-            writer.option("checkpointLocation", f"{self.store.folder}/checkpoints/{name}")
-            .trigger(**trigger)
-            .start()
-            for name, writer in self.writers(lines).items()
-        ]
+    def start(self, lines: DataFrame, **trigger: Any) -> StreamingQuery:
+        """Start work on a stream of lines, with a trigger such as `processingTime="1 minute"`.
+
+        State is kept in RocksDB, unless the session has chosen a state store.
+        """
+        spark = lines.sparkSession
+        chosen = {key: spark.conf.get(key, value) for key, value in STATE_STORE_DEFAULTS.items()}
+        with settings(spark, chosen):
+            return (
+                self.changes(lines)
+                .writeStream.outputMode(self.output_mode)
+                .foreachBatch(self._take_batch)
+                .option("checkpointLocation", f"{self.store.folder}/checkpoints/main")
+                .trigger(**trigger)
+                .start()
+            )
 
     def catch_up(self, lines: DataFrame) -> None:
         """Work through the lines that have arrived so far, and stop."""
-        queries = self.start(lines, availableNow=True)
+        query = self.start(lines, availableNow=True)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-
-    def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
-        """The job's queries, by the name of their checkpoint."""
-        writer = self.changes(lines).writeStream.outputMode(self.output_mode)
-        return {"main": writer.foreachBatch(self._take_batch)}
+            query.stop()
 
     def _take_batch(self, changes: DataFrame, number: int) -> None:
         if number < self.store.finished_batches():

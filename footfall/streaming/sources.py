@@ -4,13 +4,10 @@ Spark takes each file in once and does not follow one that grows, so move files
 finished.
 """
 
-import sys
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.deliveries import arrival_cutoffs
+from footfall.operators.deliveries import arrival_periods
 from footfall.sources.tables import SCHEMAS
 from footfall.sources.text import single_lines, write_logs
 from footfall.storage.workspace import scratch_folder
@@ -32,15 +29,16 @@ def arriving_lines(spark: SparkSession, inbox: str, batch_bytes: int = BATCH_BYT
     return reader.option("maxBytesPerTrigger", batch_bytes).parquet(inbox)
 
 
-def replay(job: StreamJob, lines: DataFrame, parts: int = 2) -> DataFrame:
+def replay(
+    job: StreamJob, lines: DataFrame, parts: int = 2, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Run a new job over stored lines and return its result.
 
     The lines are delivered in `parts` periods of arrival, and the job is started anew for each.
     """
     with scratch_folder(lines.sparkSession, "inbox") as inbox:
-        # The files of one delivery are in no order, so they must not be split between batches.
-        stream = arriving_lines(lines.sparkSession, inbox, batch_bytes=sys.maxsize)
-        for delivery in deliveries(lines, parts):
+        stream = arriving_lines(lines.sparkSession, inbox, batch_bytes)
+        for delivery in arrival_periods(lines, "received_at", parts):
             delivery.write.mode("append").parquet(inbox)
             job.catch_up(stream)
     return job.read()
@@ -50,15 +48,7 @@ def replay_as_text(job: StreamJob, lines: DataFrame, parts: int = 2) -> DataFram
     """`replay` through plain log files, for a job that needs nothing but the text of the lines."""
     with scratch_folder(lines.sparkSession, "inbox") as inbox:
         stream = arriving_text(lines.sparkSession, inbox)
-        for delivery in deliveries(lines, parts):
+        for delivery in arrival_periods(lines, "received_at", parts):
             write_logs(single_lines(delivery), inbox, mode="append")
             job.catch_up(stream)
     return job.read()
-
-
-def deliveries(lines: DataFrame, parts: int) -> Iterator[DataFrame]:
-    """The lines received in each of `parts` equally long periods, oldest first."""
-    waiting = lines
-    for cutoff in arrival_cutoffs(lines, "received_at", parts):
-        yield waiting.where(F.col("received_at") <= cutoff)
-        waiting = lines.where(F.col("received_at") > cutoff)

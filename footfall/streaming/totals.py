@@ -1,7 +1,7 @@
 """All-time figures. Every request counts however late it is, so state is never dropped.
 
-State grows with the number of distinct hosts or paths. Use the RocksDB state store for it, as
-`footfall.session` does on a cluster. A batch works only on the keys that it changes.
+State grows with the number of distinct hosts or paths, and is kept on disk. A batch works only on
+the keys that it changes.
 """
 
 from functools import cached_property

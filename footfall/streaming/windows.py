@@ -2,26 +2,26 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from footfall.functions import measures
 from footfall.functions.times import HOUR, MINUTE, plus_seconds, slot_start
-from footfall.operators.parsing import parse_logs, parse_timed
+from footfall.operators.parsing import REQUEST_SCHEMA, parse_logs, parse_timed
 from footfall.operators.ranking import top_per_group
-from footfall.storage.store import KeyedTable
+from footfall.storage.store import AppendTable, KeyedTable
 from footfall.storage.workspace import cached
+from footfall.streaming.clock import ArrivalClock
 from footfall.streaming.job import StreamJob
+from footfall.streaming.periods import Periods
+
+_WINDOW = 5 * MINUTE
 
 
 class WindowTraffic(StreamJob):
     """Requests, errors and bytes per five minutes, from the requests that arrive on time.
 
     A request is on time if it is dated at most `max_delay` seconds before and `max_lead` after its
-    own arrival. The others go to the folder `set_aside_path`. Judging each by its own arrival keeps
-    a fast clock from moving the watermark, and makes the result independent of the batches.
-
-    Lines must come in order of arrival. A window then leaves the state as soon as no request can be
-    on time for it. Its figures are stored as they change, so open windows are in the table too.
+    own arrival. The others are `set_aside`. Each is judged by its own arrival, and each batch adds
+    its counts to the stored windows, so neither the size nor the order of the files matters.
     """
 
     def __init__(
@@ -31,31 +31,42 @@ class WindowTraffic(StreamJob):
         self._max_delay, self._max_lead = max_delay, max_lead
         schema = "window_start timestamp, requests bigint, errors bigint, bytes bigint"
         self._table = KeyedTable(self.store, "windows", schema, key=["window_start"])
-        self.set_aside_path = f"{folder}/set_aside"
+        schema = f"line_id bigint, server string, received_at timestamp, {REQUEST_SCHEMA}"
+        self._set_aside = AppendTable(self.store, "set_aside", schema)
+        self._clock = ArrivalClock(self.store)
 
     def changes(self, lines: DataFrame) -> DataFrame:
-        # The newest time seen may lead the arrivals, and a later request may trail them.
-        spread = self._max_lead + self._max_delay
-        return (
-            parse_timed(lines, keep=["received_at"])
+        return lines
+
+    def apply(self, changes: DataFrame) -> None:
+        self._clock.advance(changes)
+        requests = parse_logs(changes, keep=["line_id", "server", "received_at"])
+        self._set_aside.append(requests.where(~self._is_on_time()))
+        counts = (
+            parse_timed(changes, keep=["received_at"])
             .where(self._is_on_time())
-            .withWatermark("timestamp", f"{spread + 1} seconds")
-            .groupBy(F.window("timestamp", "5 minutes"))
+            .groupBy(slot_start("timestamp", _WINDOW).alias("window_start"))
             .agg(measures.requests(), measures.errors(), measures.bytes_sent())
-            .withColumn("window_start", F.col("window.start"))
         )
-
-    def writers(self, lines: DataFrame) -> dict[str, DataStreamWriter]:
-        requests = parse_logs(lines, keep=["line_id", "server", "received_at"])
-        set_aside = requests.where(~self._is_on_time()).writeStream.format("parquet")
-        return super().writers(lines) | {"set_aside": set_aside.option("path", self.set_aside_path)}
-
-    def apply(self, changes: DataFrame) -> None:
-        self._table.upsert(changes)
+        with cached(counts):
+            instant = ("window_start", "window_start")
+            stored = self.read().where(Periods.of(counts, *instant).touch(*instant))
+            windows = stored.unionByName(counts).groupBy("window_start")
+            self._table.upsert(windows.agg(*measures.totals("requests", "errors", "bytes")))
 
     def read(self) -> DataFrame:
+        """All windows, those still open included."""
         return self._table.read()
 
+    def closed(self) -> DataFrame:
+        """The windows that are final, as no line that is yet to arrive can be on time for them."""
+        closes_at = F.unix_seconds("window_start") + _WINDOW + self._max_delay
+        return self.read().where(closes_at <= F.lit(self._clock.reading()))
+
+    def set_aside(self) -> DataFrame:
+        """The requests that were not on time, with their delivery."""
+        return self._set_aside.read()
+
     def _is_on_time(self) -> Column:
         return F.col("timestamp").isNotNull() & F.col("received_at").between(
             plus_seconds("timestamp", -self._max_lead), plus_seconds("timestamp", self._max_delay)
