@@ -1,7 +1,6 @@
 """The command line: `python -m footfall --help`."""
 
 import argparse
-import logging
 from collections.abc import Sequence
 
 from footfall.cli import logs, queries, streams, tables
@@ -22,7 +21,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     for module in (logs, queries, tables, streams):
         module.add_commands(commands)
     options = parser.parse_args(arguments)
-
-    logging.basicConfig(format="%(message)s")
-    logging.getLogger("footfall").setLevel(logging.INFO)
     options.run(options)

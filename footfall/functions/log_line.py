@@ -6,7 +6,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.times import HOUR, MINUTE, slot_number, utc_day
+from footfall.functions.times import HOUR, MINUTE, seconds_between, slot_number, utc_day
 
 # The format as a Java regular expression, with one group for each of TEXT_FIELDS. No field can pass
 # characters on to the next, so a long broken line is refused in linear time.
@@ -75,19 +75,31 @@ def request_time(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(TIME_FORMAT))
 
 
-def format_time(instant: Column | str) -> Column:
-    """The time field for `instant`, in UTC. `date_format` could write only the session's zone."""
-    day = utc_day(instant)
+def format_time(instant: Column | str, zone: str = "UTC") -> Column:
+    """The time field for `instant` on the clock of `zone`, with the offset then in force.
+
+    It is null if the field cannot say it exactly: for a year of over four digits, or an offset with
+    seconds, as zones had before standard time. `date_format` could write only the session's zone.
+    """
 
     def digits(number: Column, width: int = 2) -> Column:
         return F.lpad(number.cast("string"), width, "0")
 
+    local, is_exact, offset = instant, F.lit(True), F.lit(" +0000")
+    if zone != "UTC":
+        local = F.from_utc_timestamp(instant, zone)
+        ahead = seconds_between(instant, local)
+        hhmm = F.floor(F.abs(ahead) / HOUR) * 100 + F.floor(F.abs(ahead) % HOUR / MINUTE)
+        is_exact = ahead % MINUTE == 0
+        offset = F.concat(F.when(ahead < 0, " -").otherwise(" +"), digits(hhmm, 4))
+    day = utc_day(local)
     date = F.concat_ws("/", digits(F.dayofmonth(day)), F.monthname(day), digits(F.year(day), 4))
     clock = [
-        digits(F.pmod(slot_number(instant, seconds), per_turn))
+        digits(F.pmod(slot_number(local, seconds), per_turn))
         for seconds, per_turn in ((HOUR, 24), (MINUTE, 60), (1, 60))
     ]
-    return F.when(F.isnotnull(instant), F.concat(F.concat_ws(":", date, *clock), F.lit(" +0000")))
+    written = F.concat(F.concat_ws(":", date, *clock), offset)
+    return F.when(is_exact & F.year(day).between(0, 9999), written)
 
 
 def format_line() -> Column:

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions.statuses import is_error, is_server_error
 
+_HALF = 1 << 32
+
 
 def requests() -> Column:
     return F.count("*").alias("requests")
@@ -24,7 +26,21 @@ def server_errors() -> Column:
 
 
 def bytes_sent() -> Column:
-    return sum_or_zero("size").alias("bytes")
+    return sum_of_sizes("size").alias("bytes")
+
+
+def sum_of_sizes(size: str) -> Column:
+    """A sum that one absurd size cannot make fail. It is 0 without sizes; see `as_bigint`.
+
+    The high and low halves of the sizes are added apart, which is far faster than adding decimals.
+    """
+    high, low = F.expr(f"{size} div {_HALF}"), F.col(size) % _HALF
+    return as_bigint(sum_or_zero(high).cast("decimal(20)") * _HALF + sum_or_zero(low))
+
+
+def as_bigint(number: Column) -> Column:
+    """A whole number exactly if it fits 64 bits, and otherwise the nearest that does."""
+    return F.greatest(F.least(number, F.lit(2**63 - 1)), F.lit(-(2**63))).cast("bigint")
 
 
 def sum_or_zero(amount: Column | str) -> Column:
@@ -38,7 +54,7 @@ def share(condition: Column) -> Column:
 
 def totals(*names: str) -> list[Column]:
     """The sums of columns that hold subtotals, under the same names."""
-    return [F.sum(name).alias(name) for name in names]
+    return [(sum_of_sizes if name == "bytes" else F.sum)(name).alias(name) for name in names]
 
 
 def leader(value: Column | str, by: str) -> Column:

@@ -3,7 +3,7 @@
 A window sorts a whole group in a single task. These operators cut the order into blocks, work
 inside each block in parallel and mend the seams from a few rows per block. A block column must
 never decrease along the order within a group. A time slot will do; `with_range_block` makes one for
-any order. The order must have no ties, and the group columns no nulls.
+any order. The order must have no ties.
 """
 
 from collections.abc import Mapping, Sequence
@@ -30,16 +30,19 @@ def with_running_totals(
 ) -> DataFrame:
     """For each of `amounts`, add its sum up to the row as `<name>` and in all as `<name>_end`."""
     blocked = materialize(with_range_block(rows, [*group, *order], "_block"), "blocks")
-    in_block = Window.partitionBy(*group, "_block").orderBy(*order)
+    # Within a struct, nulls join each other.
+    keys = ["_group"] if group else []
+    blocked = blocked.withColumns({key: F.struct(*group) for key in keys})
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
     so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
     running = {
         name: F.col(f"{name}_before") + F.sum(amount).over(so_far)
         for name, amount in amounts.items()
     }
     return (
-        blocked.join(block_offsets(blocked, "_block", amounts, group), [*group, "_block"])
+        blocked.join(block_offsets(blocked, "_block", amounts, keys), [*keys, "_block"])
         .withColumns(running)
-        .drop("_block", *(f"{name}_before" for name in amounts))
+        .drop("_block", *keys, *(f"{name}_before" for name in amounts))
     )
 
 
@@ -86,7 +89,7 @@ def with_neighbours(
 
     `neighbours` maps each new column to a source column and a distance, negative for an earlier
     row. Most neighbours lie in the row's own block. The others are found in a second pass, which
-    brings together only the first and last few rows of a group's blocks.
+    shuffles only the first and last few rows of a group's blocks.
     """
     reach = max(abs(distance) for _, distance in neighbours.values())
     in_block = Window.partitionBy(*group, block)
@@ -100,13 +103,14 @@ def with_neighbours(
         }
     )
 
-    inner_block = F.when((place > reach) & (place <= size - reach), F.col(block))
-    across = Window.partitionBy(*group, "_inner_block").orderBy(*order)
+    first_pass = materialize(first_pass, "neighbours")
+    is_inner = (place > reach) & (place <= size - reach)
+    across = Window.partitionBy(*group).orderBy(*order)
     mended = {
         name: F.when((place + distance).between(1, size), F.col(name)).otherwise(
             F.lead(column, distance).over(across)
         )
         for name, (column, distance) in neighbours.items()
     }
-    second_pass = first_pass.withColumn("_inner_block", inner_block).withColumns(mended)
-    return second_pass.drop("_place", "_size", "_inner_block")
+    at_seams = first_pass.where(~is_inner).withColumns(mended)
+    return first_pass.where(is_inner).unionByName(at_seams).drop("_place", "_size")

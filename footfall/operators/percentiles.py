@@ -14,12 +14,13 @@ def exact_percentiles(
     """Per group, the number of `rows` with a value, and a column such as `p50` for each percent.
 
     A percentile is the least value that this percentage of the rows does not exceed. `more` are
-    further aggregates over the distinct values, each of which comes with its `count`.
+    further aggregates over the distinct values, each of which comes with its `count`. Null is a
+    group like any other.
 
     Spark's own exact percentile holds all values of a group in one task. Here values are counted,
     and a running total of the counts, spread over the cluster, shows where each percentile falls.
     """
-    counts = rows.dropna(subset=[*group, value]).groupBy(*group, value).count()
+    counts = rows.dropna(subset=[value]).groupBy(*group, value).count()
     placed = with_running_totals(counts, [value], {"place": F.col("count")}, group)
 
     def percentile(percent: int) -> Column:

@@ -21,9 +21,9 @@ from footfall.storage.workspace import cached, materialize_and_measure
 BROADCAST_BYTES = 32 << 20
 
 # Keys with HOT_ROWS rows are spread over LANES tasks, starting with the most frequent. Any key
-# beyond the first MOST_HOT_KEYS has under a thousandth of the rows, and is joined like the rest.
+# beyond the first MOST_HOT_KEYS has under 0.01% of the rows, and is joined like the rest.
 HOT_ROWS = 10_000
-MOST_HOT_KEYS = 1000
+MOST_HOT_KEYS = 10_000
 LANES = 512
 
 

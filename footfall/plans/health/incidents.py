@@ -1,6 +1,6 @@
 """When the site failed or was unusually busy, and how its clients fared."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import measures, times
@@ -10,6 +10,7 @@ from footfall.operators.sessions import sessions
 from footfall.operators.skew import join_lookup
 from footfall.operators.sliding import with_time_range
 from footfall.plans.traffic.load import hourly_requests, hours_of_active_days
+from footfall.storage.workspace import materialize
 
 
 def outage_episodes(
@@ -91,13 +92,25 @@ def failed_request_recovery(requests: DataFrame, within: int = 10 * MINUTE) -> D
     Only a success from 1 to `within` seconds later counts. Errors in one second share a row.
     """
     same_request = ["ip", "method", "url"]
+    timed = requests.where(F.col("timestamp").isNotNull())
+    failures = timed.where(is_server_error()).groupBy(*same_request, "timestamp")
+    failures = materialize(failures.agg(F.count("*").alias("failures")), "failures")
+
+    # Successes are many. Only those in the slot of a like failure, or the next, are shuffled.
+    def occasion(slots_later: int) -> Column:
+        slot = times.slot_number("timestamp", max(within, 1)) + slots_later
+        return F.xxhash64(*same_request, slot)
+
+    occasions = failures.select(F.explode(F.array(occasion(0), occasion(1))).alias("occasion"))
+    successes = timed.where(is_success()).select(
+        *same_request, "timestamp", occasion(0).alias("occasion")
+    )
     seconds = (
-        requests.where(F.col("timestamp").isNotNull() & (is_server_error() | is_success()))
+        join_lookup(successes, occasions.distinct(), ["occasion"], "semi")
+        .selectExpr(*same_request, "timestamp", "0L AS failures", "timestamp AS success")
+        .unionByName(failures, allowMissingColumns=True)
         .groupBy(*same_request, "timestamp")
-        .agg(
-            F.count_if(is_server_error()).alias("failures"),
-            F.max(F.when(is_success(), F.col("timestamp"))).alias("success"),
-        )
+        .agg(*measures.totals("failures"), F.max("success").alias("success"))
     )
     return (
         with_time_range(seconds, same_request, 1, within, {"recovered_at": F.min("success")})

@@ -43,7 +43,8 @@ def delivery_delays(lines: DataFrame) -> DataFrame:
     """Per server, percentiles of the whole seconds from a request to the arrival of its line.
 
     They show how long a streaming job should wait for late lines, so resent ones count too. A
-    server whose lines mostly arrive before they were written has its `clock_ahead`.
+    server whose lines mostly arrive before they were written has its `clock_ahead`. Lines that name
+    no server have a row of their own.
     """
     delayed = parse_timed(lines, keep=["server", "received_at"]).withColumn(
         "delay", seconds_between("timestamp", "received_at")

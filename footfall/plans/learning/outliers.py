@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from footfall.functions import measures, statuses
 from footfall.functions.times import MINUTE, seconds_between
 from footfall.functions.urls import is_direct
+from footfall.operators.ordered import with_running_totals
 from footfall.operators.ranking import top
 from footfall.plans.visits.sessions import VISIT, visits_with
 from footfall.storage.workspace import materialize
@@ -20,10 +21,14 @@ from footfall.storage.workspace import materialize
 _BINS_PER_DOUBLING = 4
 
 
-def unusual_visits(requests: DataFrame, k: int = 100) -> DataFrame:
-    """The `k` most unusual visits of `score_visits`, with their `rank`."""
-    scored = score_visits(requests)
-    return top(scored, [F.desc("score"), *VISIT], k).select("rank", *scored.columns)
+def unusual_visits(requests: DataFrame, k: int | None = None) -> DataFrame:
+    """The visits of `score_visits` with their `rank`, most unusual first: all, or the first `k`."""
+    scored, order = score_visits(requests), [F.desc("score"), *VISIT]
+    if k is None:
+        ranked = with_running_totals(scored, order, {"rank": F.lit(1)})
+    else:
+        ranked = top(scored, order, k)
+    return ranked.select(F.col("rank").cast("bigint"), *scored.columns)
 
 
 def score_visits(requests: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
-"""Models trained on the input tables. Their quality on held-out data is logged."""
+"""Models trained on the input tables. Their quality on held-out data is printed."""
 
-import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,14 +12,12 @@ from footfall.storage.workspace import materialize
 # The archive's last week is held out from the models that predict the future.
 HELD_OUT_FROM = datetime(2026, 3, 16, tzinfo=UTC)
 
-_log = logging.getLogger(__name__)
-
 
 def bot_host_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every host with the likelihood that it is a robot, learned from labelled hosts."""
     labels = read_table(spark, data_dir, "host_labels")
     scored = bots.bot_host_classifier(archived_requests(spark, data_dir), labels)
-    _log.info("On held-out hosts: %s", bots.classifier_quality(scored))
+    print(f"On held-out hosts: {bots.classifier_quality(scored)}")
     return scored
 
 
@@ -33,7 +30,7 @@ def hourly_traffic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week of hourly load, forecast from the weeks before, beside what happened."""
     requests = archived_requests(spark, data_dir)
     week = materialize(forecast.hourly_traffic_forecast(requests, HELD_OUT_FROM.date()), "forecast")
-    _log.info("Mean absolute error on the held-out week: %.2f", forecast.mean_absolute_error(week))
+    print(f"Mean absolute error on the held-out week: {forecast.mean_absolute_error(week):.2f}")
     return week
 
 
@@ -44,7 +41,7 @@ def next_page_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unusual_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred visits that are least like the others, each with its oddest trait."""
+    """All visits, ranked by how unlike the others they are, each with its oddest trait."""
     return outliers.unusual_visits(archived_requests(spark, data_dir))
 
 

@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 from footfall.functions import measures
 from footfall.functions.statuses import is_success
 from footfall.functions.urls import url_path
-from footfall.operators.skew import salted_join
-from footfall.storage.workspace import materialize_and_measure
+from footfall.operators.skew import join_lookup, salted_join
+from footfall.storage.workspace import Steps
 
 # A name at the top of the site is a section or page in its own right if this many requests below it
-# succeeded, and this share of all that did. The share allows for 2000 such names at most.
+# succeeded, however busy the rest of the site is.
 _SECTION_REQUESTS = 5
-_SECTION_SHARE = 0.0005
 
 _NAME = "{name}"
 # The other placeholders, each with the form that a segment has before its file extension.
@@ -62,19 +61,17 @@ def path_templates(requests: DataFrame, min_names: int = 4) -> DataFrame:
 
     A number, key or date varies if it takes two values, and a name if it takes `min_names`.
     """
-    paths, successes = materialize_and_measure(
+    shaped = (
         requests.groupBy(url_path().alias("path"))
         .agg(measures.requests(), F.count_if(is_success()).alias("successes"))
         .where(F.col("path") != "")
-        .withColumn("template", F.array_join(F.transform(_segments("path"), _shape), "/")),
-        "paths",
-        measures.sum_or_zero("successes"),
+        .withColumn("template", F.array_join(F.transform(_segments("path"), _shape), "/"))
     )
-    paths, changed = _with_sections_spelled_out(paths, successes), True
-    while changed:
-        refined = _refined(paths, min_names)
-        paths, changed = materialize_and_measure(refined, "paths", F.bool_or("changed"))
-    return paths.drop("changed")
+    with Steps() as steps:
+        paths, changed = _with_sections_spelled_out(steps.store(shaped, "shapes")), True
+        while changed:
+            paths, changed = steps.advance(_refined(paths, min_names), "paths", F.some("changed"))
+        return steps.keep(paths).drop("changed")
 
 
 def _segments(path: Column | str) -> Column:
@@ -89,17 +86,18 @@ def _shape(segment: Column) -> Column:
     return F.concat(kind.otherwise(_NAME), F.regexp_extract(segment, _EXTENSION, 0))
 
 
-def _with_sections_spelled_out(paths: DataFrame, successes: int) -> DataFrame:
+def _with_sections_spelled_out(paths: DataFrame) -> DataFrame:
     """`/login`, `/cart` and `/search` look like values of one variable, but are separate routes."""
     section = F.substring_index("path", "/", 2)
     established = (
         paths.where(F.col("template").startswith(f"/{_NAME}"))
         .groupBy(section.alias("section"))
         .agg(F.sum("successes").alias("served"))
-        .where(F.col("served") >= max(_SECTION_REQUESTS, successes * _SECTION_SHARE))
+        .where(F.col("served") >= _SECTION_REQUESTS)
     )
     spelled_out = F.concat("section", F.regexp_replace("template", r"\A/[^/]*", ""))
-    return paths.join(F.broadcast(established), section == F.col("section"), "left").select(
+    in_sections = paths.withColumn("section", section)
+    return join_lookup(in_sections, established, ["section"], "left").select(
         "path", "requests", F.coalesce(spelled_out, "template").alias("template")
     )
 

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from footfall.functions import measures
 from footfall.functions.times import utc_day
 from footfall.functions.urls import url_path
+from footfall.operators.ordered import with_running_totals
+from footfall.operators.skew import join_lookup
 from footfall.plans.sketches.lanes import merge_lane
 
 # A sketch has at most 2^precision bytes and a standard error of about 1 / 2^(precision / 2).
@@ -47,23 +49,22 @@ def approx_unique_hosts(sketches: DataFrame) -> DataFrame:
 def approx_audience_overlap(sketches: DataFrame) -> DataFrame:
     """For every two days, the estimated hosts on either and on both, from daily sketches.
 
-    The size of the result follows the calendar, not the traffic.
+    The size of the result follows the calendar, not the traffic. The pairs are listed by number and
+    spread over the cluster before any sketch is attached to them.
     """
-    days = sketches.selectExpr("unix_date(day) AS number", "day", "hosts")
-    numbers = F.lit(days.agg(F.collect_set("number")).first()[0]).cast("array<int>")
-    later_days = F.filter(numbers, lambda other: other > F.col("number"))
-    first = days.select(
-        F.col("day").alias("first_day"),
-        F.col("hosts").alias("first_hosts"),
-        F.explode(later_days).alias("number"),
-    )
+    days = with_running_totals(sketches.select("day", "hosts"), ["day"], {"number": F.lit(1)})
+    earlier = F.explode(F.sequence(F.lit(1), F.col("number") - 1)).alias("first_number")
+    pairs = days.where("number > 1").select("number", earlier)
+    spread = pairs.repartition(days.sparkSession.sparkContext.defaultParallelism, *pairs.columns)
+    first_days = days.selectExpr("number first_number", "day first_day", "hosts first_hosts")
+    first = join_lookup(spread, first_days, ["first_number"])
 
     def size(sketch: Column | str) -> Column:
         return F.hll_sketch_estimate(sketch)
 
     either = size(F.hll_union("first_hosts", "hosts"))
     both = size("first_hosts") + size("hosts") - either
-    return first.join(days, "number").select(
+    return join_lookup(first, days, ["number"], hot_in=pairs).select(
         "first_day",
         F.col("day").alias("second_day"),
         either.alias("either_estimate"),

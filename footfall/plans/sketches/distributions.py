@@ -47,11 +47,16 @@ def approx_heavy_hitters(
 def approx_size_quantiles(requests: DataFrame, rank_error: float = 0.0005) -> DataFrame:
     """The estimated median and tail of the known sizes, per UTC day and status class."""
     quantiles = F.percentile_approx("size", list(_QUANTILES.values()), math.ceil(1 / rank_error))
+
+    def within_sizes(estimate: Column) -> Column:
+        # The summary holds sizes as floating-point numbers, which rounds those beyond 2^53.
+        return F.least(F.greatest(estimate, F.min("size")), F.max("size"))
+
     return (
         requests.where("timestamp IS NOT NULL AND size IS NOT NULL")
         .groupBy(utc_day("timestamp").alias("day"), status_class().alias("status_class"))
         .agg(
             measures.requests(),
-            *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES)),
+            *(within_sizes(quantiles[place]).alias(name) for place, name in enumerate(_QUANTILES)),
         )
     )

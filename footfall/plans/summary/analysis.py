@@ -6,41 +6,28 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.measures import sum_or_zero
+from footfall.functions.statuses import is_error
 from footfall.operators.parsing import parse_logs
 from footfall.plans.summary import reports, view
 from footfall.sources.text import read_logs
 from footfall.storage.workspace import materialize
 
-MAIN_REPORTS = (
-    reports.total_requests,
-    reports.unique_hosts,
-    reports.status_counts,
-    reports.top_statuses,
-    reports.top_urls,
-    reports.error_count,
-    reports.top_not_found,
-)
-FURTHER_REPORTS = (
-    reports.status_class_counts,
-    reports.top_hosts,
-    reports.total_bytes,
-    reports.requests_by_hour,
-)
-
-
-def analyze_log(spark: SparkSession, path: str, further: bool = False) -> DataFrame:
+
+def analyze_log(
+    spark: SparkSession, path: str, further: bool = False, zone: str = "UTC"
+) -> DataFrame:
     """Print the reports on the log files at `path` and return them as `report`, `key`, `value`.
 
     The lines are parsed once, into a Parquet table of which each report reads only its own columns.
-    That table stays open to SQL as `logs_view`. `further` adds the FURTHER_REPORTS.
+    That table stays open to SQL as `logs_view`. `further` adds the `further_reports`.
     """
     requests = materialize(parse_logs(read_logs(spark, path)), "requests")
     view.register_view(requests)
     requests.printSchema()
     reports.preview(requests).show(truncate=False)
 
-    wanted = MAIN_REPORTS + FURTHER_REPORTS if further else MAIN_REPORTS
-    results = {report.__name__: report(requests) for report in wanted}
+    results = main_reports(requests) | (further_reports(requests, zone) if further else {})
     through_sql = {
         "top_statuses (SQL)": view.top_statuses_sql(spark),
         "top_urls (SQL)": view.top_urls_sql(spark),
@@ -50,6 +37,31 @@ def analyze_log(spark: SparkSession, path: str, further: bool = False) -> DataFr
     return everything.where(F.col("report").isin(*results))
 
 
+def main_reports(requests: DataFrame) -> dict[str, DataFrame]:
+    """Totals, statuses, URLs and 404s. Those that follow from the status counts share one scan."""
+    statuses = reports.status_counts(requests)
+    errors = sum_or_zero(F.when(is_error(), F.col("count")))
+    return {
+        "total_requests": statuses.agg(sum_or_zero("count").alias("total_requests")),
+        "unique_hosts": reports.unique_hosts(requests),
+        "status_counts": statuses,
+        "top_statuses": reports.top_statuses(requests),
+        "top_urls": reports.top_urls(requests),
+        "error_count": statuses.agg(errors.alias("error_count")),
+        "top_not_found": reports.top_not_found(requests),
+    }
+
+
+def further_reports(requests: DataFrame, zone: str = "UTC") -> dict[str, DataFrame]:
+    """Status classes, hosts, bytes, and the requests per hour on the clock of `zone`."""
+    return {
+        "status_class_counts": reports.status_class_counts(requests),
+        "top_hosts": reports.top_hosts(requests),
+        "total_bytes": reports.total_bytes(requests),
+        "requests_by_hour": reports.requests_by_hour(requests, zone),
+    }
+
+
 def stack_reports(results: Mapping[str, DataFrame]) -> DataFrame:
     """Named reports as one table of `report`, `key` and `value`. A single number has no key."""
 

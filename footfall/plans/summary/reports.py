@@ -7,7 +7,7 @@ the same in every run. A report that is a single number is one row, holding 0 fo
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.measures import sum_or_zero
+from footfall.functions.measures import sum_of_sizes
 from footfall.functions.statuses import is_error, is_not_found, status_class
 from footfall.functions.times import hour_of_day
 from footfall.operators.ranking import top
@@ -50,7 +50,7 @@ def error_count(requests: DataFrame) -> DataFrame:
 def total_bytes(requests: DataFrame) -> DataFrame:
     """The bytes sent, and the number of requests whose size is unknown and so adds nothing."""
     return requests.agg(
-        sum_or_zero("size").alias("total_bytes"),
+        sum_of_sizes("size").alias("total_bytes"),
         F.count_if(F.col("size").isNull()).alias("unknown_sizes"),
     )
 

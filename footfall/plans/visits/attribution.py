@@ -7,6 +7,7 @@ from footfall.functions.statuses import is_success
 from footfall.functions.times import DAY, seconds_between, utc_day
 from footfall.functions.urls import referrer_host, url_path
 from footfall.plans.visits.sessions import VISITOR
+from footfall.storage.workspace import materialize
 
 
 def checkout_attribution(
@@ -14,36 +15,34 @@ def checkout_attribution(
 ) -> DataFrame:
     """Per outside `referrer_host`, the `checkouts` credited to it and their distinct `visitors`.
 
-    A visitor checks out at most once a day: at the first successful request for the checkout page.
-    The credit goes to the last other site that referred the visitor in the `lookback` seconds up to
+    A checkout is a second in which a visitor has a successful request for the checkout page. The
+    credit goes to the last other site that referred the visitor in the `lookback` seconds up to
     then, also in an earlier visit. Checkouts without such a site have a null host.
     """
     host = referrer_host().alias("host")
     referral = F.when(~host.isin("", site_host), F.struct("timestamp", host))
-    checked_out = F.when(is_success() & (url_path() == checkout), F.col("timestamp"))
-    events = requests.where(F.col("timestamp").isNotNull()).select(
-        *VISITOR,
-        utc_day("timestamp").alias("day"),
-        referral.alias("referral"),
-        checked_out.alias("checkout_at"),
+    checked_out = is_success() & (url_path() == checkout)
+    seconds = materialize(
+        requests.where(F.col("timestamp").isNotNull() & (referral.isNotNull() | checked_out))
+        .groupBy(*VISITOR, utc_day("timestamp").alias("day"), "timestamp")
+        .agg(F.max(referral).alias("referral"), F.bool_or(checked_out).alias("checked_out")),
+        "referrals",
     )
 
-    # Earlier days pass on only their last referral, so a visitor brings one row a day to a task.
+    # Earlier days pass on only their last referral, so no task sorts over a day of one visitor.
+    in_day = Window.partitionBy(*VISITOR, "day").orderBy("timestamp")
     earlier = Window.partitionBy(*VISITOR).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    checkouts = (
-        events.dropna(how="all", subset=["referral", "checkout_at"])
-        .groupBy(*VISITOR, "day")
-        .agg(F.min("checkout_at").alias("checkout_at"), F.max("referral").alias("carried"))
+    days_with_checkouts = (
+        seconds.groupBy(*VISITOR, "day")
+        .agg(F.max("referral").alias("carried"), F.bool_or("checked_out").alias("has_checkout"))
         .withColumn("carried", F.max("carried").over(earlier))
-        .where(F.col("checkout_at").isNotNull())
+        .where("has_checkout")
     )
-    referrals = events.where(F.col("referral").isNotNull()).drop("checkout_at").distinct()
-    same_day = F.when(F.col("referral.timestamp") <= F.col("checkout_at"), F.col("referral"))
-    is_recent = seconds_between("last.timestamp", "checkout_at") <= lookback
+    is_recent = seconds_between("last.timestamp", "timestamp") <= lookback
     return (
-        checkouts.join(referrals, [*VISITOR, "day"], "left")
-        .groupBy(*VISITOR, "day", "checkout_at")
-        .agg(F.max(F.greatest(same_day, "carried")).alias("last"))
+        seconds.join(days_with_checkouts, [*VISITOR, "day"])
+        .withColumn("last", F.greatest(F.max("referral").over(in_day), "carried"))
+        .where("checked_out")
         .groupBy(F.when(is_recent, F.col("last.host")).alias("referrer_host"))
         .agg(F.count("*").alias("checkouts"), F.count_distinct(*VISITOR).alias("visitors"))
     )

@@ -1,41 +1,20 @@
-"""The order in which pages are viewed within visits.
-
-Visits are cut on all requests, so images and API calls keep one alive between two pages. Views in
-the same second are ordered by path. A robot's visit can last for months, so no report here gathers
-a visit in one place: each view only learns about its nearest neighbours.
-"""
-
-from collections.abc import Mapping
+"""Reports on the order in which pages are viewed within visits."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import measures
-from footfall.functions.statuses import is_delivered
 from footfall.functions.times import seconds_between
-from footfall.functions.urls import url_path
-from footfall.operators.ordered import with_neighbours
 from footfall.operators.ranking import top, top_per_group
-from footfall.operators.skew import join_lookup, salted_join
-from footfall.plans.visits.sessions import VISIT, VISITOR, visit_slot, visit_slots
+from footfall.operators.skew import salted_join
+from footfall.plans.visits.sessions import VISIT
+from footfall.plans.visits.walks import walks
 from footfall.storage.workspace import materialize
 
 
-def page_views(requests: DataFrame, site_pages: DataFrame) -> DataFrame:
-    """How many `views` each visitor had of each page of the site map in each second.
-
-    A view is a GET request that delivered the page.
-    """
-    gets = requests.where("method = 'GET' AND timestamp IS NOT NULL")
-    delivered = gets.where(is_delivered()).withColumn("path", url_path())
-    views = delivered.groupBy(*VISITOR, "timestamp", "path").agg(F.count("*").alias("views"))
-    pages = site_pages.select("path").distinct()
-    return join_lookup(views, pages, ["path"], "semi", hot_in=delivered)
-
-
 def page_moves(requests: DataFrame, site_pages: DataFrame) -> DataFrame:
     """One row per move to a different page: `from_path`, `to_path` and the time of arrival."""
-    views = _with_nearby(_views_in_visits(requests, site_pages), {"from_path": ("path", -1)})
+    views = walks(requests, site_pages, {"from_path": ("path", -1)})
     moves = views.where("from_path <> path")
     return moves.selectExpr("from_path", "path AS to_path", "timestamp")
 
@@ -45,10 +24,8 @@ def entry_exit_pages(requests: DataFrame, site_pages: DataFrame) -> DataFrame:
 
     A bounce is a visit with a single page view. The last view of a visit has no duration.
     """
-    views = _with_nearby(
-        _views_in_visits(requests, site_pages),
-        {"previous_time": ("timestamp", -1), "next_time": ("timestamp", 1)},
-    )
+    around = {"previous_time": ("timestamp", -1), "next_time": ("timestamp", 1)}
+    views = walks(requests, site_pages, around)
     is_entry, is_exit = F.col("previous_time").isNull(), F.col("next_time").isNull()
     seconds = measures.sum_or_zero(seconds_between("timestamp", "next_time"))
     return views.groupBy("path").agg(
@@ -73,9 +50,8 @@ def page_transitions(requests: DataFrame, site_pages: DataFrame) -> DataFrame:
 def top_navigation_paths(requests: DataFrame, site_pages: DataFrame, k: int = 100) -> DataFrame:
     """The `k` runs of three consecutive pages that occur in the most visits. Reloads are merged."""
     run = ["first_path", "second_path", "third_path"]
-    steps = _with_nearby(
-        _steps(requests, site_pages), {"second_path": ("path", 1), "third_path": ("path", 2)}
-    )
+    ahead = {"second_path": ("path", 1), "third_path": ("path", 2)}
+    steps = walks(requests, site_pages, ahead, merge_reloads=True)
     counts = (
         steps.withColumnRenamed("path", "first_path")
         .where(F.col("third_path").isNotNull())
@@ -93,7 +69,7 @@ def pages_viewed_together(
     `together` counts those visits, and `share` is their part of all visits to the page.
     """
     ahead = {f"ahead_{distance}": ("path", distance) for distance in range(1, reach + 1)}
-    steps = _with_nearby(_steps(requests, site_pages), ahead)
+    steps = walks(requests, site_pages, ahead, merge_reloads=True)
     # A page is also paired with itself, which counts all its visits in the same pass.
     pairs = (
         steps.withColumn("near", F.explode(F.array("path", *ahead)))
@@ -114,19 +90,3 @@ def pages_viewed_together(
         .where(F.col("rank") > 0)
         .select("path", "rank", "other_path", "together", "share")
     )
-
-
-def _views_in_visits(requests: DataFrame, site_pages: DataFrame) -> DataFrame:
-    """One row per visit, second and page, with its `slot` and the number of its `views`."""
-    views = page_views(requests, site_pages).select("*", visit_slot())
-    return views.join(visit_slots(requests).select(*VISIT, "slot"), [*VISITOR, "slot"])
-
-
-def _steps(requests: DataFrame, site_pages: DataFrame) -> DataFrame:
-    """The views that open a visit or follow a view of another page."""
-    views = _with_nearby(_views_in_visits(requests, site_pages), {"previous": ("path", -1)})
-    return views.where("previous IS DISTINCT FROM path")
-
-
-def _with_nearby(views: DataFrame, neighbours: Mapping[str, tuple[str, int]]) -> DataFrame:
-    return with_neighbours(views, VISIT, "slot", ["timestamp", "path"], neighbours)

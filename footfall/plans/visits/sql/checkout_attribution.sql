@@ -1,9 +1,8 @@
 WITH requests AS (
     SELECT *, ${referrer_host} AS host FROM (${archived_requests}) WHERE "timestamp" IS NOT NULL
 ), checkouts AS (
-    SELECT ip, user_agent, min("timestamp") AS checkout_at FROM requests
+    SELECT DISTINCT ip, user_agent, "timestamp" AS checkout_at FROM requests
     WHERE path = '/checkout' AND status BETWEEN 200 AND 399
-    GROUP BY ip, user_agent, "timestamp"::DATE
 ), credited AS (
     SELECT *, (
         SELECT host FROM requests r

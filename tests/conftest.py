@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from footfall.operators import skew
+from footfall.plans.visits import walks
 from footfall.session import build_session, settings
 from tests.awkward import awkward_tables, write_tables
 
@@ -42,6 +43,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 3)
     monkeypatch.setattr(skew, "MOST_HOT_KEYS", 5)
     monkeypatch.setattr(skew, "LANES", 4)
+    monkeypatch.setattr(walks, "REQUESTS_PER_TASK", 40)
     values = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",

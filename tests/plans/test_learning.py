@@ -192,3 +192,26 @@ def test_every_path_of_the_log_falls_under_one_template(spark, sample_dir):
     assert [(sum(paths), sum(requests))] == fetch(run_sql(totals, sample_dir))
     assert len(set(templates)) == len(templates) < sum(paths) / 10
     assert {"/login", "/products/{number}"} <= set(templates)
+
+
+def test_fixed_pages_stay_routes_however_busy_the_rest_is(spark):
+    pages = ["/about", "/help", "/privacy", "/terms"]
+    quiet = frame(spark, "url string, status int", [(page, 200) for page in pages] * 100)
+    busy = spark.range(300_000).selectExpr("concat('/products/', id % 500) AS url", "200 AS status")
+    templates = rows_of(routes.url_template_mining(quiet.union(busy)), "template")
+    assert templates == sorted(zip([*pages, "/products/{number}"]))
+
+
+def test_all_visits_are_ranked_so_that_no_incident_is_cut_off(spark):
+    rows = [request(30 * step, ip=f"usual {host}") for host in range(2000) for step in range(3)]
+    rows += [request(n, f"/{n}", 404, ip=f"scan {host}") for host in range(150) for n in range(20)]
+    ranked = rows_of(outliers.unusual_visits(requests_table(spark, rows)), "rank", "ip")
+    assert [rank for rank, _ in ranked] == list(range(1, 2151))
+    assert all(ip.startswith("scan") for _, ip in ranked[:150])
+
+
+def test_the_quality_on_held_out_data_is_printed(spark, awkward_dir, capsys):
+    queries.bot_host_classifier(spark, awkward_dir)
+    queries.hourly_traffic_forecast(spark, awkward_dir)
+    printed = capsys.readouterr().out
+    assert "area_under_roc=" in printed and "Mean absolute error on the held-out week: " in printed

@@ -9,7 +9,7 @@ import pytest
 
 from footfall.definitions import sql_definition
 from footfall.plans.sketches import audiences, distributions, queries
-from tests.support import fetch, rows_of, run_sql
+from tests.support import fetch, request, requests_table, rows_of, run_sql
 
 
 @pytest.fixture(params=["large_sample_dir", "awkward_dir"])
@@ -101,3 +101,15 @@ def test_size_quantiles(spark, data_dir):
         for share, estimate in zip((0.5, 0.95, 0.99), estimates):
             lowest, highest = max(floor((share - 0.005) * n), 1), min(ceil((share + 0.005) * n), n)
             assert sizes[lowest - 1] <= estimate <= sizes[highest - 1]
+
+
+def test_a_quantile_stays_within_sizes_that_floating_point_would_round(spark):
+    requests = requests_table(spark, [request(size=2**53 + 1)])
+    quantiles = distributions.approx_size_quantiles(requests)
+    assert rows_of(quantiles, "p50", "p99") == [(2**53 + 1, 2**53 + 1)]
+
+
+def test_pairs_of_days_are_merged_in_several_tasks(spark, sample_dir):
+    pairs = queries.approx_audience_overlap(spark, sample_dir)
+    tasks = Counter(row[-1] for row in pairs.selectExpr("*", "spark_partition_id()").collect())
+    assert len(tasks) >= min(spark.sparkContext.defaultParallelism, 4)

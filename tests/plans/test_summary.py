@@ -1,8 +1,9 @@
 import pytest
 
 from footfall.plans.summary import reports, view
-from footfall.plans.summary.analysis import analyze_log
-from tests.support import line, request, requests_table, rows_of
+from footfall.plans.summary.analysis import analyze_log, main_reports, stack_reports
+from footfall.sources.tables import archived_requests
+from tests.support import line, plan_of, request, requests_table, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -71,3 +72,25 @@ def test_an_analysis_prints_every_report_and_needs_the_log_no_more(spark, tmp_pa
     printed = capsys.readouterr().out
     for text in ("size: long", "HTTP/1.1", "top_urls (SQL)", *(row[0] for row in rows_of(result))):
         assert text in printed
+
+
+def test_the_main_reports_scan_the_requests_four_times(spark, sample_dir):
+    requests = archived_requests(spark, sample_dir)
+    view.register_view(requests)
+    through_sql = {"statuses": view.top_statuses_sql(spark), "urls": view.top_urls_sql(spark)}
+    stacked = stack_reports(main_reports(requests) | through_sql)
+    stacked.collect()
+    assert plan_of(stacked).split("Initial Plan")[0].count("FileScan") == 4
+
+
+@pytest.mark.parametrize(
+    ("sizes", "total"),
+    [
+        ([2**63 - 1, 10, -20], 2**63 - 11),
+        ([-(2**63), -1, 2], 1 - 2**63),
+        ([2**63 - 1, 1], 2**63 - 1),
+    ],
+)
+def test_absurd_sizes_do_not_make_the_sum_fail(spark, sizes, total):
+    requests = requests_table(spark, [request(size=size) for size in sizes]).coalesce(1)
+    assert rows_of(reports.total_bytes(requests)) == [(total, 0)]

@@ -1,11 +1,13 @@
+import re
 from datetime import date
 
 import pytest
 
 from footfall.functions.times import DAY
-from footfall.plans.visits import navigation, sessions
+from footfall.plans.visits import navigation, sessions, walks
 from footfall.plans.visits.attribution import checkout_attribution
-from tests.support import request, requests_table, rows_of, table
+from footfall.session import settings
+from tests.support import plan_of, request, requests_table, rows_of, table
 
 
 @pytest.fixture(scope="module")
@@ -58,8 +60,39 @@ def test_a_checkout_is_credited_to_the_last_other_site_of_the_week_before(spark)
         "a week ago": [(10 - 7 * DAY, "older")],
         "too long ago": [(9 - 7 * DAY, "older")],
     }
-    rows = [request(second, "/checkout", ip=ip) for ip in referrals for second in (10, 20)]
+    rows = [request(10, "/checkout", ip=ip) for ip in referrals] * 2
     for ip, arrivals in referrals.items():
         rows += [request(second, ip=ip, referrer=f"http://{host}/") for second, host in arrivals]
     credited = checkout_attribution(requests_table(spark, rows), site_host="own")
     assert rows_of(credited) == [(None, 1, 1), ("newer", 1, 1), ("older", 1, 1)]
+
+
+def test_every_checkout_of_a_day_gets_its_own_credit(spark):
+    rows = [request(0, referrer="http://a/"), request(60, "/checkout")]
+    rows += [request(50_400, referrer="http://b/"), request(50_460, "/checkout")]
+    credited = checkout_attribution(requests_table(spark, rows), site_host="own")
+    assert rows_of(credited) == [("a", 1, 1), ("b", 1, 1)]
+
+
+def test_a_flood_within_one_half_hour_is_spread_over_tasks(spark, monkeypatch):
+    pages = table(spark, "site_pages", [(f"/{n}", None) for n in range(300)])
+    rows = [request(n % 2, f"/{n}", ip="flood") for n in range(300)]
+    rows += [request(n, f"/{n % 7}", ip=f"host {n % 50}") for n in range(600)]
+    requests, sizes, look = requests_table(spark, rows), [], walks.with_neighbours
+    expected = rows_of(navigation.top_navigation_paths(requests, pages, k=1000))
+
+    def watched(views, *arguments):
+        sizes.extend(count for _, count in views.groupBy("block").count().collect())
+        return look(views, *arguments)
+
+    monkeypatch.setattr(walks, "REQUESTS_PER_TASK", 100)
+    monkeypatch.setattr(walks, "with_neighbours", watched)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(navigation.top_navigation_paths(requests, pages, k=1000)) == expected
+    assert sizes and max(sizes) < 60
+
+
+def test_usual_visitors_are_put_in_order_with_one_shuffle(spark, site_pages):
+    requests = requests_table(spark, [request(0, "/a")])
+    steps = walks.walks(requests, site_pages, {"next": ("path", 1)}, merge_reloads=True)
+    assert len(re.findall(r"- Exchange ", plan_of(steps))) == 1
