@@ -1,23 +1,28 @@
 """Commands that read or write log files."""
 
 from argparse import Namespace
+from pathlib import Path
 
 from footfall.cli.arguments import Commands, add_command, instant, session
 from footfall.operators.parsing import format_logs
 from footfall.plans.ingest.merging import merge_server_logs
 from footfall.plans.lines.conversion import convert_logs
+from footfall.plans.lines.local_time import localize_log
+from footfall.plans.security.export import export_pseudonymized
 from footfall.plans.summary.analysis import analyze_log
 from footfall.plans.synthetic.timeline import DEFAULT_START, write_synthetic_log
-from footfall.sources.text import write_logs
+from footfall.sources.text import read_logs, write_logs
 
 _LOG_FILES = "a log file, a folder of them or a glob pattern"
 _LOG_FOLDER = "the folder for the log files; earlier output there is replaced"
+_ZONE = "the time zone of the clock, such as Europe/Paris"
 
 
 def add_commands(commands: Commands) -> None:
     parser = add_command(commands, "analyze", analyze)
     parser.add_argument("path", help=_LOG_FILES)
     parser.add_argument("-o", "--output", help="a new folder in which to save the reports")
+    parser.add_argument("--zone", default="UTC", help=_ZONE)
 
     parser = add_command(commands, "parse", parse)
     parser.add_argument("path", help=_LOG_FILES)
@@ -38,11 +43,24 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("-o", "--output", required=True, help=_LOG_FOLDER)
     parser.add_argument("--start", type=instant, default=DEFAULT_START, help="an ISO time")
     parser.add_argument("--seed", type=int, default=0, help="the same seed gives the same log")
+    parser.add_argument("--zone", default="UTC", help=_ZONE)
+
+    parser = add_command(commands, "localize", localize)
+    parser.add_argument("path", help=_LOG_FILES)
+    parser.add_argument("-o", "--output", required=True, help=_LOG_FOLDER)
+    parser.add_argument("--zone", default="UTC", help=_ZONE)
+
+    parser = add_command(commands, "pseudonymize", pseudonymize)
+    parser.add_argument("lines", help="a Parquet table of delivered lines")
+    parser.add_argument("-o", "--output", required=True, help="a new folder for the export")
+    parser.add_argument(
+        "--secret-file", type=Path, required=True, help="the same secret gives the same pseudonyms"
+    )
 
 
 def analyze(options: Namespace) -> None:
     """Print the standard reports on log files."""
-    reports = analyze_log(session(options), options.path, further=True)
+    reports = analyze_log(session(options), options.path, further=True, zone=options.zone)
     if options.output:
         reports.write.parquet(options.output)
 
@@ -67,5 +85,17 @@ def merge(options: Namespace) -> None:
 
 def generate(options: Namespace) -> None:
     """Write a made-up log for load tests."""
-    spark = session(options)
-    write_synthetic_log(spark, options.lines, options.output, options.start, options.seed)
+    write_synthetic_log(
+        session(options), options.lines, options.output, options.start, options.seed, options.zone
+    )
+
+
+def localize(options: Namespace) -> None:
+    """Rewrite log files on one local clock, split them by local day and analyze them."""
+    localize_log(read_logs(session(options), options.path), options.output, options.zone)
+
+
+def pseudonymize(options: Namespace) -> None:
+    """Export a log for outside analysts, with pseudonyms in place of hosts."""
+    lines = session(options).read.parquet(options.lines)
+    export_pseudonymized(lines, options.secret_file.read_bytes(), options.output)

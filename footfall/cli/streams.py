@@ -3,6 +3,7 @@
 from argparse import Namespace
 
 from footfall.cli.arguments import Commands, add_command, session
+from footfall.streaming.carts import AbandonedCarts
 from footfall.streaming.ingest import LogIngest
 from footfall.streaming.logins import LoginAlerts
 from footfall.streaming.report import RunningReport
@@ -24,6 +25,7 @@ JOBS = TEXT_JOBS | {
     "window-traffic": WindowTraffic,
     "error-alerts": ErrorAlerts,
     "login-alerts": LoginAlerts,
+    "abandoned-carts": AbandonedCarts,
     "new-not-found": NewNotFound,
 }
 

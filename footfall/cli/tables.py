@@ -4,14 +4,23 @@ from argparse import Namespace
 from datetime import date
 
 from footfall.cli.arguments import Commands, add_command, instant, session
+from footfall.plans.health.history import PathStatusHistory
 from footfall.plans.ingest.file_reload import UploadedRequests
 from footfall.plans.ingest.loading import IncrementalLoader
 from footfall.plans.ingest.retention import apply_retention
 from footfall.plans.ingest.rollups import DailyUrlRollup, HostProfiles
+from footfall.plans.ingest.warehouse import RequestWarehouse
+from footfall.plans.lines.recovery import RecoveredLines
+from footfall.sources.tables import read_table
 
-ROLLUPS = {"daily-urls": DailyUrlRollup, "host-profiles": HostProfiles}
+ROLLUPS = {
+    "daily-urls": DailyUrlRollup,
+    "host-profiles": HostProfiles,
+    "path-history": PathStatusHistory,
+}
 
 _FOLDER = "where the job keeps its tables"
+_BATCH = "the number of this batch, counted from 0"
 
 
 def add_commands(commands: Commands) -> None:
@@ -30,7 +39,19 @@ def add_commands(commands: Commands) -> None:
     parser.add_argument("rollup", choices=ROLLUPS)
     parser.add_argument("requests", help="a Parquet table with the new requests")
     parser.add_argument("--folder", required=True, help=_FOLDER)
-    parser.add_argument("--batch", type=int, required=True, help="their number, counted from 0")
+    parser.add_argument("--batch", type=int, required=True, help=_BATCH)
+
+    parser = add_command(commands, "warehouse", warehouse)
+    parser.add_argument("requests", help="a Parquet table with the new requests")
+    parser.add_argument("--source", required=True, help="a name for where they come from")
+    parser.add_argument("--data", required=True, help="the folder with the lookup tables")
+    parser.add_argument("--folder", required=True, help=_FOLDER)
+    parser.add_argument("--batch", type=int, required=True, help=_BATCH)
+
+    parser = add_command(commands, "recover", recover)
+    parser.add_argument("lines", help="a Parquet table with `line_id` and `raw_log`")
+    parser.add_argument("--folder", required=True, help=_FOLDER)
+    parser.add_argument("--batch", type=int, required=True, help=_BATCH)
 
     parser = add_command(commands, "retain", retain)
     parser.add_argument("table", help="a catalog table of requests, partitioned by day")
@@ -61,6 +82,20 @@ def roll_up(options: Namespace) -> None:
     rollup.merge(spark.read.parquet(options.requests), options.batch)
 
 
+def warehouse(options: Namespace) -> None:
+    """Load a batch of requests into a fact table with host, page and agent dimensions."""
+    spark, names = session(options), ("ip_ranges", "site_pages", "agent_rules")
+    lookups = {name: read_table(spark, options.data, name) for name in names}
+    requests = spark.read.parquet(options.requests)
+    RequestWarehouse(spark, options.folder).load(requests, options.source, options.batch, **lookups)
+
+
+def recover(options: Namespace) -> None:
+    """Repair rejected lines where possible, and store their requests."""
+    spark = session(options)
+    RecoveredLines(spark, options.folder).recover(spark.read.parquet(options.lines), options.batch)
+
+
 def retain(options: Namespace) -> None:
     """Drop the oldest days of a request table and mask the hosts in the next oldest."""
     apply_retention(session(options), options.table, options.keep_from, options.unmasked_from)

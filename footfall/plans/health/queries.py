@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.health import incidents, pages
+from footfall.plans.health.history import PathStatusHistory
 from footfall.sources.tables import SITE_HOST, archived_requests, logged_not_found, logged_requests
+from footfall.storage.workspace import work_folder
 
 
 def endpoint_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +41,11 @@ def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_request_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether and when each server error was followed by a successful retry."""
     return incidents.failed_request_recovery(archived_requests(spark, data_dir))
+
+
+def path_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each path was live, moved or missing, stored from the archive and then updated."""
+    history = PathStatusHistory(spark, work_folder(spark, "path-history"))
+    history.merge(archived_requests(spark, data_dir), batch=0)
+    history.merge(logged_requests(spark, data_dir), batch=1)
+    return history.read()

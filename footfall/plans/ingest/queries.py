@@ -4,13 +4,13 @@ import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from footfall.operators.deliveries import arrival_cutoffs
+from footfall.operators.deliveries import arrival_cutoffs, arrival_periods
 from footfall.plans.ingest import audit, merging, retention
 from footfall.plans.ingest.file_reload import UploadedRequests
 from footfall.plans.ingest.loading import IncrementalLoader
 from footfall.plans.ingest.rollups import DailyUrlRollup, HostProfiles
+from footfall.plans.ingest.warehouse import RequestWarehouse
 from footfall.sources.tables import (
     access_log,
     archived_requests,
@@ -18,7 +18,7 @@ from footfall.sources.tables import (
     logged_with_time,
     read_table,
 )
-from footfall.storage.workspace import work_folder
+from footfall.storage.workspace import materialize, work_folder
 
 # The retention rule for the archive.
 KEEP_FROM = date(2026, 2, 23)
@@ -38,8 +38,8 @@ def log_file_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of every uploaded file, after loading the uploads in two runs."""
     uploads = read_table(spark, data_dir, "log_files")
     stored = UploadedRequests(spark, work_folder(spark, "uploaded-requests"))
-    for cutoff in arrival_cutoffs(uploads, "uploaded_at", parts=2):
-        stored.load(uploads.where(F.col("uploaded_at") <= cutoff))
+    for period in arrival_periods(uploads, "uploaded_at", parts=2):
+        stored.load(period)
     return stored.files()
 
 
@@ -59,6 +59,16 @@ def host_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.read()
 
 
+def request_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every request with its host, page and agent, from a star schema that was loaded twice."""
+    names = ("ip_ranges", "site_pages", "agent_rules")
+    lookups = {name: read_table(spark, data_dir, name) for name in names}
+    warehouse = RequestWarehouse(spark, work_folder(spark, "warehouse"))
+    warehouse.load(archived_requests(spark, data_dir), "archive", batch=0, **lookups)
+    warehouse.load(logged_requests(spark, data_dir), "log", batch=1, **lookups)
+    return warehouse.read()
+
+
 def merge_server_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all servers in time order, also written to text files."""
     return merging.merge_server_logs(access_log(spark, data_dir), work_folder(spark, "merged-log"))
@@ -69,9 +79,12 @@ def archive_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     database = f"footfall_{uuid.uuid4().hex}"
     spark.sql(f"CREATE DATABASE {database} LOCATION {{path}}", path=work_folder(spark, "archive"))
     table = f"{database}.request_archive"
-    retention.save_by_day(archived_requests(spark, data_dir), table)
-    retention.apply_retention(spark, table, KEEP_FROM, UNMASKED_FROM)
-    return spark.table(table).drop("day")
+    try:
+        retention.save_by_day(archived_requests(spark, data_dir), table)
+        retention.apply_retention(spark, table, KEEP_FROM, UNMASKED_FROM)
+        return materialize(spark.table(table).drop("day"), "retained")
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
 
 
 def log_quality_by_server(spark: SparkSession, data_dir: str) -> DataFrame:

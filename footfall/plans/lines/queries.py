@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from footfall.functions import log_line
 from footfall.operators import parsing
+from footfall.plans.lines.local_time import localize_log
+from footfall.plans.lines.recovery import RecoveredLines
 from footfall.sources import tables, text
 from footfall.sources.uploads import read_uploads_as_files
 from footfall.storage.workspace import materialize, work_folder
@@ -66,5 +68,18 @@ def write_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.read_logs(spark, path)
 
 
+def local_time_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid lines on the site's own clock, also written by local day and analysed."""
+    lines = tables.access_log(spark, data_dir).select("line_id", "raw_log")
+    return localize_log(lines, work_folder(spark, "local-log"), tables.SITE_ZONE)
+
+
+def rejected_line_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected lines after the first repair that makes each valid, as stored."""
+    recovered = RecoveredLines(spark, work_folder(spark, "recovered"))
+    recovered.recover(tables.access_log(spark, data_dir), batch=0)
+    return recovered.outcomes()
+
+
 def _valid_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_fields(spark, data_dir).where(F.col("ip") != "")

@@ -3,9 +3,7 @@ SELECT * EXCLUDE (fields), unnest(fields)
 FROM (
     SELECT *, regexp_extract(
         coalesce(raw_log, ''),
-        '^([^[:space:]]+) [^[:space:]]+ [^[:space:]]+ \[([\w:/]+[ \t\v\f][+-]\d{4})\]'
-            || ' "([^[:space:]]+) ([^[:space:]]*)[ \t\v\f]*([^[:space:]]*)"'
-            || ' (\d{3}) ([^[:space:]]+) "([^"\r\n]*)" "([^"\r\n]+)"[\x{85}\x{2028}\x{2029}]?\z',
+        ${line_pattern},
         ['ip', 'timestamp_str', 'method', 'url', 'protocol', 'status_str', 'size_str',
          'referrer', 'user_agent']
     ) AS fields

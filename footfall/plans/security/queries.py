@@ -1,9 +1,23 @@
 """Security reports on the input tables."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.plans.security import abuse, logins, scanners
-from footfall.sources.tables import SITE_HOST, archived_requests, logged_requests, logged_with_time
+from footfall.plans.security.export import export_pseudonymized
+from footfall.sources.tables import (
+    SITE_HOST,
+    access_log,
+    archived_requests,
+    logged_requests,
+    logged_with_time,
+)
+from footfall.storage.workspace import work_folder
+
+# The session setting with the secret for pseudonyms. Without it, they hold for this process only.
+SECRET_SETTING = "spark.footfall.export.secret"
+_PROCESS_SECRET = secrets.token_hex()
 
 
 def scanner_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +48,10 @@ def suspicious_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotlinked_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Other sites that embed this site's images."""
     return abuse.hotlinked_images(archived_requests(spark, data_dir), SITE_HOST)
+
+
+def pseudonymized_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log as exported for outside analysts, with pseudonyms in place of hosts."""
+    secret = spark.conf.get(SECRET_SETTING, _PROCESS_SECRET).encode()
+    path = f"{work_folder(spark, 'export')}/requests"
+    return export_pseudonymized(access_log(spark, data_dir), secret, path)

@@ -21,18 +21,23 @@ _LINES_PER_FILE = 2_000_000
 
 
 def assign_event_times(
-    rows: DataFrame, key: str, start: datetime = DEFAULT_START, seed: int = 0
+    rows: DataFrame, key: str, start: datetime = DEFAULT_START, seed: int = 0, zone: str = "UTC"
 ) -> DataFrame:
     """Add `gap_ms`, `timestamp` and `timestamp_str` to rows with distinct values of `key`.
 
-    A row's time is `start` plus the gaps of all rows up to it in key order, cut to the second.
+    A row's time is `start` plus the gaps of all rows up to it in key order, cut to the second. It
+    is written with the offset that `zone` has then.
     """
     elapsed = with_running_totals(_with_gap(rows, key, seed), [key], {"elapsed": F.col("gap_ms")})
-    return _with_time(elapsed, start)
+    return _with_time(elapsed, start, zone)
 
 
 def synthetic_log(
-    spark: SparkSession, n: int = 1000, start: datetime = DEFAULT_START, seed: int = 0
+    spark: SparkSession,
+    n: int = 1000,
+    start: datetime = DEFAULT_START,
+    seed: int = 0,
+    zone: str = "UTC",
 ) -> DataFrame:
     """`n` log lines as `id` and `raw_log`, in time order within and across partitions.
 
@@ -46,14 +51,20 @@ def synthetic_log(
     clocked = gaps.join(starts, "block").withColumn(
         "elapsed", F.col("elapsed_before") + F.sum("gap_ms").over(so_far)
     )
-    return format_logs(with_random_request(_with_time(clocked, start), "id", seed), keep=["id"])
+    requests = with_random_request(_with_time(clocked, start, zone), "id", seed)
+    return format_logs(requests, keep=["id"])
 
 
 def write_synthetic_log(
-    spark: SparkSession, n: int, path: str, start: datetime = DEFAULT_START, seed: int = 0
+    spark: SparkSession,
+    n: int,
+    path: str,
+    start: datetime = DEFAULT_START,
+    seed: int = 0,
+    zone: str = "UTC",
 ) -> DataFrame:
     """Write a synthetic log of `n` lines in place of earlier output at `path`, and return it."""
-    lines = synthetic_log(spark, n, start, seed)
+    lines = synthetic_log(spark, n, start, seed, zone)
     write_logs(lines, path)
     return lines
 
@@ -73,9 +84,9 @@ def _with_gap(rows: DataFrame, key: str, seed: int) -> DataFrame:
     return rows.withColumn("gap_ms", Draws(key, seed).integer("gap", *GAP_MS).cast("int"))
 
 
-def _with_time(rows: DataFrame, start: datetime) -> DataFrame:
+def _with_time(rows: DataFrame, start: datetime, zone: str) -> DataFrame:
     second = F.expr(f"({round(start.timestamp() * 1000)}L + elapsed) / 1000")
     timed = rows.withColumn("timestamp", F.timestamp_seconds(F.floor(second)))
-    return timed.withColumn("timestamp_str", format_time("timestamp")).drop(
+    return timed.withColumn("timestamp_str", format_time("timestamp", zone)).drop(
         "elapsed", "elapsed_end"
     )

@@ -57,19 +57,24 @@ def referrer_sources(requests: DataFrame, site_host: str) -> DataFrame:
     )
 
 
-def network_traffic(requests: DataFrame, ip_ranges: DataFrame) -> DataFrame:
-    """Traffic per provider of the narrowest range that holds a host's IPv4 address.
+def with_provider(hosts: DataFrame, ip_ranges: DataFrame) -> DataFrame:
+    """Add to distinct rows the `provider` of the narrowest range that holds their IPv4 address.
 
     Hosts that are no such address or lie in no range have a null provider.
     """
-    traffic = measures.requests(), measures.errors(), measures.bytes_sent()
-    hosts = materialize(requests.groupBy("ip").agg(*traffic), "host-traffic")
     ranges = ip_ranges.selectExpr(
         "range_id AS id", "first_address AS first", "last_address AS last", "provider AS value"
     )
     number = address_number(F.col("ip"))
+    return with_narrowest_range(hosts, number, ranges, ADDRESS_BITS, into="provider")
+
+
+def network_traffic(requests: DataFrame, ip_ranges: DataFrame) -> DataFrame:
+    """Traffic per provider, as `with_provider` finds it."""
+    traffic = measures.requests(), measures.errors(), measures.bytes_sent()
+    hosts = materialize(requests.groupBy("ip").agg(*traffic), "host-traffic")
     return (
-        with_narrowest_range(hosts, number, ranges, ADDRESS_BITS, into="provider")
+        with_provider(hosts, ip_ranges)
         .groupBy("provider")
         .agg(F.count("*").alias("hosts"), *measures.totals("requests", "errors", "bytes"))
         .select("provider", "requests", "hosts", "errors", "bytes")

@@ -2,17 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.plans.traffic import agents, audience, load, popularity, query_strings, responses
+from footfall.plans.traffic import (
+    agents,
+    audience,
+    load,
+    popularity,
+    query_strings,
+    responses,
+    shared_cache,
+)
 from footfall.sources.tables import (
     SITE_HOST,
+    SITE_ZONE,
     archived_requests,
     logged_requests,
     logged_with_time,
     read_table,
 )
 
-SITE_ZONE = "Europe/Paris"
-
 
 def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures per day, with seven-day active hosts and the change over a week."""
@@ -59,6 +66,11 @@ def cache_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.cache_savings(archived_requests(spark, data_dir))
 
 
+def cache_lifetime_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a shared cache would have served each day, keeping copies a minute, an hour or a day."""
+    return shared_cache.cache_lifetime_hits(archived_requests(spark, data_dir))
+
+
 def query_parameter_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The query-string parameters in use and their values."""
     return query_strings.query_parameter_usage(archived_requests(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.tables import access_log, archived_requests
 from footfall.storage.workspace import work_folder
+from footfall.streaming.carts import AbandonedCarts
 from footfall.streaming.ingest import LogIngest
 from footfall.streaming.logins import LoginAlerts
 from footfall.streaming.report import RunningReport
@@ -66,3 +67,9 @@ def stream_login_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful logins that follow a run of failed ones."""
     job = LoginAlerts(spark, work_folder(spark, "login-alerts"))
     return replay(job, access_log(spark, data_dir))
+
+
+def stream_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Additions to a cart that no checkout followed within an hour."""
+    job = AbandonedCarts(spark, work_folder(spark, "abandoned-carts"))
+    return replay(job, access_log(spark, data_dir))

@@ -1,6 +1,7 @@
 from footfall.functions.times import DAY, HOUR
 from footfall.plans.health import incidents, pages
-from tests.support import at, request, requests_table, rows_of
+from footfall.plans.health.history import PathStatusHistory
+from tests.support import at, plan_of, request, requests_table, rows_of
 
 
 def test_an_outage_goes_on_past_midnight_and_ends_at_an_idle_slot(spark):
@@ -38,3 +39,34 @@ def test_only_404s_after_the_last_success_break_a_path(spark):
     rows = [request(second, url, status) for url in histories for second, status in histories[url]]
     broken = pages.newly_broken_paths(requests_table(spark, rows))
     assert rows_of(broken) == [("/broken", 1, at(0), at(1), 3)]
+
+
+def test_successes_are_matched_to_failures_before_any_is_shuffled(spark):
+    requests = requests_table(spark, [request(0, status=500), request(1)])
+    plan = plan_of(incidents.failed_request_recovery(requests))
+    assert "LeftSemi" in plan and "- Exchange" not in plan.split("LeftSemi")[1]
+
+
+def test_late_lines_split_extend_and_join_the_periods_of_a_path(spark, tmp_path):
+    stored = {
+        "/split": [(0, 200), (5, 304), (DAY, 200)],
+        "/joined": [(0, 200), (5, 404), (DAY, 200)],
+        "/extended": [(5, 301), (6, 301)],
+    }
+    late = {
+        "/split": [(7, 301), (7, 404)],
+        "/joined": [(5, 200)],
+        "/extended": [(0, 301), (9, 404)],
+    }
+    history = PathStatusHistory(spark, str(tmp_path))
+    for batch, paths in ((0, stored), (1, late), (1, late)):
+        rows = [request(second, url, status) for url in paths for second, status in paths[url]]
+        history.merge(requests_table(spark, rows), batch)
+    assert rows_of(history.read()) == [
+        ("/extended", at(0), at(9), "moved", at(6)),
+        ("/extended", at(9), None, "missing", at(9)),
+        ("/joined", at(0), None, "live", at(DAY)),
+        ("/split", at(0), at(7), "live", at(5)),
+        ("/split", at(7), at(DAY), "missing", at(7)),
+        ("/split", at(DAY), None, "live", at(DAY)),
+    ]

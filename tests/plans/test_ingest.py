@@ -1,27 +1,36 @@
 import gzip
+import shutil
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
+from footfall.definitions import sql_definition
 from footfall.functions.times import DAY
 from footfall.operators.parsing import parse_logs
-from footfall.plans.ingest import queries, retention
+from footfall.plans.ingest import file_reload, merging, queries, retention
 from footfall.plans.ingest.file_reload import UploadedRequests
 from footfall.plans.ingest.loading import IncrementalLoader
 from footfall.plans.ingest.merging import merge_server_logs
 from footfall.plans.ingest.rollups import DailyUrlRollup, HostProfiles
+from footfall.plans.ingest.warehouse import RequestWarehouse
+from footfall.session import settings
 from footfall.sources.tables import access_log
+from footfall.storage.store import AppendTable
 from tests.support import (
     Stop,
     at,
     data_files,
+    fetch,
     finished_uploads_of,
     frame,
     line,
     lines_in,
+    plan_of,
     request,
     requests_table,
     rows_of,
+    run_sql,
     stopping_before_commit,
     table,
     written_lines,
@@ -89,16 +98,45 @@ def test_a_new_upload_replaces_every_row_of_its_file(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
-def test_replacing_a_file_rewrites_its_own_shard_only(spark, tmp_path):
-    uploads = [(n, f"{n}.log", at(n % 2 * DAY), line(n).encode()) for n in range(30)]
-    stored = UploadedRequests(spark, str(tmp_path), files_per_shard=12)
-    stored.load(table(spark, "log_files", uploads))
-    before = data_files(tmp_path / "lines")
-    stored.load(table(spark, "log_files", [(30, "0.log", at(9 * DAY), b"")]))
+def test_a_run_reads_no_old_content_and_rewrites_nothing(spark, tmp_path, monkeypatch):
+    rows = [(n, f"{n}.log", at(n), line(n).encode()) for n in range(30)]
+    table(spark, "log_files", rows).write.parquet(f"{tmp_path}/uploads")
+    stored = UploadedRequests(spark, f"{tmp_path}/job")
+    stored.load(spark.read.parquet(f"{tmp_path}/uploads"))
+    before, plans, unpack = data_files(tmp_path), [], file_reload.unpack_uploads
 
-    assert len({file.parent for file in before}) == 2 * 3
-    assert len({file.parent for file in before ^ data_files(tmp_path / "lines")}) == 1
-    assert stored.requests().count() == 29
+    def watched(uploads, **options):
+        plans.append(plan_of(uploads))
+        return unpack(uploads, **options)
+
+    monkeypatch.setattr(file_reload, "unpack_uploads", watched)
+    later = table(spark, "log_files", [(30, "0.log", at(9 * DAY), b"")])
+    later.write.mode("append").parquet(f"{tmp_path}/uploads")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        stored.load(spark.read.parquet(f"{tmp_path}/uploads"))
+    assert "GreaterThanOrEqual(uploaded_at,2026-03-1" in plans[0] and "hashpart" not in plans[0]
+    assert before < data_files(tmp_path) and stored.requests().count() == 29
+
+
+def test_a_damaged_upload_is_quarantined_and_replaces_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(AppendTable, "FAN_IN", 2)
+    # Made up for the test: a gzip stream that stops after some megabytes of lines.
+    cut_short = gzip.compress("\n".join(line(n, "/cut") for n in range(40_000)).encode())[:-50]
+    stored = UploadedRequests(spark, str(tmp_path))
+    stored.load(table(spark, "log_files", [(1, "a", at(0), line(0, "/old").encode())]))
+    later = [(2, "a", at(1), line(0, "/new").encode()), (3, "a", at(2), cut_short)]
+    for _ in range(2):
+        stored.load(table(spark, "log_files", [*later, (4, "b", at(2), None)]))
+
+    assert rows_of(stored.files()) == [("a", 2, 1, 1, 10)]
+    assert rows_of(stored.requests(), "url") == [("/new",)]
+    reasons = [(upload, reason.split(":")[0]) for _, upload, reason in rows_of(stored.quarantine())]
+    assert reasons == [(3, "damaged gzip"), (4, "no content")]
+
+    for upload in (5, 6):
+        stored.load(table(spark, "log_files", [(upload, "c", at(upload), b"")]))
+    folded = spark.read.parquet(f"{tmp_path}/lines/batch=3/rows")
+    assert rows_of(folded, "url") == [("/new",)]
 
 
 def test_the_record_of_loaded_files_equals_a_count_in_python(spark, awkward_dir):
@@ -156,6 +194,59 @@ def test_merged_files_in_name_order_give_the_lines_in_position_order(spark, awkw
     assert written_lines(tmp_path) == [text for *_, text in rows_of(merged)]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_more_files_than_can_be_named_in_order_go_into_subfolders(
+    spark, awkward_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(merging, "MAX_ORDERED_FILES", 2)
+    for _ in range(2):
+        merged = merge_server_logs(access_log(spark, awkward_dir), str(tmp_path))
+    first, second = sorted(tmp_path.glob("series=*"))
+    assert written_lines(first) + written_lines(second) == [text for *_, text in rows_of(merged)]
+
+
+def test_a_warehouse_keeps_its_keys_and_takes_a_load_once(spark, tmp_path):
+    lookups = {
+        "ip_ranges": [(1, 0xC0000200, 0xC00002FF, "net")],
+        "site_pages": [("/a", "shop"), ("/a", "help"), ("/a", None)],
+        "agent_rules": [(1, 0, "BOT", "Robot", True)],
+    }
+    lookups = {name: table(spark, name, rows) for name, rows in lookups.items()}
+    old = requests_table(spark, [request(0, "/a?x")] * 2)
+    new = [request(None, "/A", ip="1.example", user_agent="a bot", size=None), request(DAY, "/a")]
+    warehouse = RequestWarehouse(spark, str(tmp_path))
+    warehouse.load(old, "archive", 0, **lookups)
+    for _ in range(2):
+        warehouse.load(requests_table(spark, new), "log", 1, **lookups)
+
+    first = (1, "192.0.2.1", "net", 1, "/a", "help", 1, "agent", "Unknown", False)
+    second = (2, "1.example", None, 2, "/A", None, 2, "a bot", "Robot", True)
+    assert rows_of(warehouse.read()) == [
+        *[("archive", at(0), "GET", 200, 10, *first)] * 2,
+        ("log", None, "GET", 200, None, *second),
+        ("log", at(DAY), "GET", 200, 10, *first),
+    ]
+    assert "ip" not in warehouse.facts().columns and list(tmp_path.rglob("day=2026-03-03"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_warehouse_holds_every_request_under_keys_that_match_its_texts(spark, awkward_dir):
+    loaded = queries.request_warehouse_load(spark, awkward_dir)
+    texts = "ip, split_part(url, '?', 1), user_agent"
+    statement = f"SELECT {texts} FROM ({sql_definition('all_requests')})"
+    rows = rows_of(loaded, "ip", "path", "user_agent", "host_key", "page_key", "agent_key")
+    assert [row[:3] for row in rows] == sorted(fetch(run_sql(statement, awkward_dir)))
+    columns = list(zip(*rows))
+    for members, keys in zip(columns[:3], columns[3:]):
+        assert len(set(members)) == len(set(keys)) == len(set(zip(members, keys)))
+
+
+def test_retention_leaves_no_database_behind(spark, awkward_dir):
+    databases = spark.catalog.listDatabases()
+    assert queries.archive_retention(spark, awkward_dir).count()
+    assert spark.catalog.listDatabases() == databases
+
+
 def test_retention_finishes_after_a_stop_and_leaves_newer_days_alone(spark, tmp_path, monkeypatch):
     rows = [
         request(-1, ip="192.0.2.1"),
@@ -174,11 +265,22 @@ def test_retention_finishes_after_a_stop_and_leaves_newer_days_alone(spark, tmp_
     with monkeypatch.context() as stopped:
         stopped.setattr(retention, "_mask_days", lambda *_: None)
         apply()
+    with stopping_before_commit(), pytest.raises(Stop):
+        apply()
+
+    def stop_with_the_old_files_gone(*_) -> None:
+        shutil.rmtree(tmp_path / "requests" / "day=2026-03-02")
+        raise Stop
+
+    with monkeypatch.context() as stopped, pytest.raises(Stop):
+        stopped.setattr(retention._MaskedDays, "_swap_in", stop_with_the_old_files_gone)
+        apply()
     apply()
-    files = data_files(tmp_path)
+    files = set(tmp_path.glob("requests/day=*/*.parquet"))
     apply()
 
     hosts = [ip for (ip,) in rows_of(spark.table("retained.requests"), "ip")]
     assert hosts == ["-", "192.0.2.0", "192.0.2.4", "198.51.100.0"]
     assert not (tmp_path / "requests" / "day=2026-03-01").exists()
-    assert newest and newest <= files == data_files(tmp_path)
+    assert newest and newest <= files == set(tmp_path.glob("requests/day=*/*.parquet"))
+    assert not any(pq.read_metadata(file).num_rows for file in data_files(tmp_path) - files)

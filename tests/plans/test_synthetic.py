@@ -123,3 +123,14 @@ def test_load_test_data_has_one_row_per_line_of_the_log(spark, sample_dir):
     [(n,)] = fetch(run_sql("SELECT count(*) FROM access_log", sample_dir))
     for query in (queries.synthesize_requests, queries.synthetic_log):
         assert rows_of(query(spark, sample_dir), "id") == list(zip(range(n)))
+
+
+def test_a_log_for_a_zone_has_the_same_instants_across_summer_time(spark):
+    start = DEFAULT_START.replace(month=3, day=29, minute=58)
+    in_paris, in_utc = (
+        parse_logs(synthetic_log(spark, 400, start, zone=zone), keep=["id"])
+        for zone in ("Europe/Paris", "UTC")
+    )
+    assert rows_of(in_paris.drop("timestamp_str")) == rows_of(in_utc.drop("timestamp_str"))
+    written = {(text[12:14], text[-5:]) for (text,) in rows_of(in_paris, "timestamp_str")}
+    assert written == {("01", "+0100"), ("03", "+0200")}

@@ -8,8 +8,8 @@ import pytest
 from footfall.functions.times import DAY, HOUR
 from footfall.operators.parsing import parse_logs
 from footfall.plans.summary import reports
-from footfall.session import CLUSTER_DEFAULTS
 from footfall.session import settings
+from footfall.streaming.carts import AbandonedCarts
 from footfall.streaming.ingest import LogIngest
 from footfall.streaming.logins import LoginAlerts
 from footfall.streaming.periods import Periods
@@ -42,12 +42,17 @@ def test_any_aggregate_report_can_be_kept_current(spark, feed, report):
     assert rows_of(job.read()) == rows_of(report(parse_logs(text_table(spark, chain(*batches)))))
 
 
-def test_state_survives_a_restart_in_the_store_that_a_cluster_uses(spark, feed):
-    with settings(spark, CLUSTER_DEFAULTS):
+@pytest.mark.parametrize(("chosen", "files"), [(None, "*.changelog"), ("HDFSBacked", "*.delta")])
+def test_state_is_kept_in_rocksdb_unless_a_store_was_chosen(spark, feed, chosen, files):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    package = "org.apache.spark.sql.execution.streaming.state"
+    provider = chosen and f"{package}.{chosen}StateStoreProvider"
+    with settings(spark, {setting: provider} if chosen else {}):
         for second in (50, 5):
             feed.run(HostCounts(spark, feed.folder), [line(second)])
+        assert spark.conf.get(setting, None) == provider
     assert rows_of(HostCounts(spark, feed.folder).read()) == [("192.0.2.1", 2, 20, at(50))]
-    assert list(Path(feed.folder).rglob("*.changelog"))
+    assert list(Path(feed.folder).rglob(files))
 
 
 def test_a_resent_line_is_stored_or_quarantined_once(spark, feed):
@@ -65,16 +70,32 @@ def test_windows_close_without_losing_a_request_that_is_on_time(spark, feed):
     job = WindowTraffic(spark, feed.folder)
     feed.run(job, [line(299), line(300, "/fast-clock"), line(None, "/undated")], received=-1)
     feed.run(job, [line(-HOUR - 1), line(-HOUR - 2, "/late")], received=-1)
-    feed.drop([line(DAY)], received=DAY)
-    counting, setting_aside = job.start(feed.lines, availableNow=True)
-    counting.awaitTermination()
-    setting_aside.awaitTermination()
+    assert rows_of(job.closed()) == []
+    feed.run(job, [line(DAY)], received=DAY)
 
-    assert counting.lastProgress.stateOperators[0].numRowsTotal == 1
     windows = rows_of(job.read(), "window_start", "requests")
     assert windows == [(at(-HOUR - 300), 1), (at(0), 1), (at(DAY), 1)]
-    set_aside = spark.read.parquet(job.set_aside_path)
-    assert rows_of(set_aside, "url") == [("/fast-clock",), ("/late",), ("/undated",)]
+    assert rows_of(job.closed(), "window_start", "requests") == windows[:2]
+    assert rows_of(job.set_aside(), "url") == [("/fast-clock",), ("/late",), ("/undated",)]
+
+    # A file that comes out of turn still counts.
+    feed.run(job, [line(1)], received=2)
+    assert rows_of(job.closed(), "requests") == [(1,), (2,)]
+
+
+def test_a_cart_is_reported_after_its_hour_and_withdrawn_by_a_late_checkout(spark, feed):
+    def post(second: int, url: str, ip: str) -> str:
+        return line(second, url, 302, method="POST", ip=ip)
+
+    job = AbandonedCarts(spark, feed.folder)
+    additions = [post(0, "/cart?item=1", ip) for ip in ("left", "paid", "slow", "went-on")]
+    feed.run(job, [*additions, post(0, "/checkout", "paid")], received=HOUR - 1)
+    assert rows_of(job.read()) == []
+    feed.run(job, [None], received=HOUR)
+    assert rows_of(job.read(), "ip") == [("left",), ("slow",), ("went-on",)]
+    late = [post(HOUR, "/checkout", "slow"), post(HOUR + 1, "/checkout", "left")]
+    feed.run(job, [*late, post(1, "/cart", "went-on")], received=DAY)
+    assert rows_of(job.read(), "ip", "added_at") == [("left", at(0)), ("went-on", at(1))]
 
 
 def test_late_lines_withdraw_an_alert_and_raise_it_again(spark, feed):

@@ -6,6 +6,8 @@ from footfall.plans.ingest.file_reload import UploadedRequests
 from footfall.plans.ingest.loading import IncrementalLoader
 from footfall.plans.ingest.retention import save_by_day
 from footfall.plans.ingest.rollups import HostProfiles
+from footfall.plans.ingest.warehouse import RequestWarehouse
+from footfall.plans.lines.recovery import RecoveredLines
 from tests.support import (
     assert_matches_definition,
     line,
@@ -87,3 +89,28 @@ def test_every_query_is_listed_and_can_be_run_by_name(awkward_dir, capsys):
     assert all(purpose.endswith(".") for _, purpose in listed)
     run("query", "top_hosts", "--data", awkward_dir)
     assert "192.0.2.10" in capsys.readouterr().out
+
+
+def test_logs_can_be_generated_rewritten_and_analyzed_in_a_zone(tmp_path, capsys):
+    run("generate", "-n", 5, "-o", tmp_path / "log", "--zone", "Asia/Kolkata")
+    assert all(":05:30:0" in text and "+0530]" in text for text in written_lines(tmp_path / "log"))
+    run("analyze", tmp_path / "log", "--zone", "Asia/Tokyo")
+    assert "requests_by_hour 5 9 top_" in " ".join(capsys.readouterr().out.split())
+    run("localize", tmp_path / "log", "-o", tmp_path / "local", "--zone", "America/Lima")
+    assert len(written_lines(tmp_path / "local" / "local_day=2025-12-31")) == 5
+
+
+def test_lines_can_be_recovered_and_exported(spark, awkward_dir, tmp_path):
+    lines, secret = f"{awkward_dir}/access_log.parquet", tmp_path / "secret"
+    run("recover", lines, "--folder", tmp_path / "recovered", "--batch", 0)
+    assert RecoveredLines(spark, f"{tmp_path}/recovered").requests().count()
+    secret.write_text("made up for the test")
+    run("pseudonymize", lines, "-o", tmp_path / "export", "--secret-file", secret)
+    assert "pseudonym" in spark.read.parquet(f"{tmp_path}/export").columns
+
+
+def test_requests_can_be_loaded_into_a_warehouse(spark, awkward_dir, tmp_path):
+    requests, job = f"{awkward_dir}/request_archive.parquet", ("--folder", tmp_path, "--batch", 0)
+    run("warehouse", requests, "--source", "archive", "--data", awkward_dir, *job)
+    facts = RequestWarehouse(spark, str(tmp_path)).facts()
+    assert facts.count() == spark.read.parquet(requests).count()
