@@ -6,7 +6,7 @@ boundary, after which every chunk is traced back on its own. A document that fit
 boundary to settle, so it is traced where it is read and never shuffled.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,14 +29,17 @@ _UNKNOWN_TEXT = " ⁇ "
 
 _CHUNK_SCHEMA = "doc_id bigint, checksum bigint, number bigint, text string, start int, end int"
 
+Decoder = Callable[[pa.ListArray], pa.Array]
+
 
 def encode_documents(
-    documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 1 << 15
+    documents: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 1 << 15, decode: bool = False
 ) -> DataFrame:
     """Per document: `doc_id`, `n_tokens`, `token_ids` and the `xxhash64` of its text as `checksum`.
 
     The ids are those that SentencePiece gives the whole text, whatever `chunk_chars` is. Where
-    paths of a unigram model tie, one of them is taken. No start or end symbol is added.
+    paths of a unigram model tie, one of them is taken. No start or end symbol is added. With
+    `decode`, the ids are also turned back into the text `decoded`, to be held against the checksum.
 
     A null text is empty and has no tokens. Ids are settled by `identified`. Other columns are
     ignored, and an empty table gives no rows.
@@ -44,7 +47,7 @@ def encode_documents(
     longest = max(map(len, vocabulary.pieces))
     if chunk_chars < 2 * longest:
         raise ValueError(f"A chunk must have room for two pieces of {longest} characters")
-    shared = documents.sparkSession.sparkContext.broadcast(vars(vocabulary))
+    shared = documents.sparkSession.sparkContext.broadcast({"vocabulary": vars(vocabulary)})
     spaced = F.concat(F.lit(" "), F.replace("text", F.lit(SPACE_MARK), F.lit(" ")))
     prepared = (
         "doc_id",
@@ -52,7 +55,8 @@ def encode_documents(
         F.when(F.col("text") == "", "").otherwise(spaced).alias("text"),
     )
     texts, is_giant = texts_by_id(documents), F.octet_length("text") >= chunk_chars
-    whole = _trace(texts.where(~is_giant).select(*prepared), shared)
+    decoder = _decoder(vocabulary) if decode else None
+    whole = _trace(texts.where(~is_giant).select(*prepared), shared, decoder)
 
     chunks = _chunks(texts.where(is_giant).select(*prepared), chunk_chars, longest)
     chunks = materialize(chunks, "chunks").repartition("doc_id", "number")
@@ -62,9 +66,11 @@ def encode_documents(
     traced = _trace(parts.select("doc_id", "checksum", "number", own_text.alias("text")), shared)
     in_order = F.sort_array(F.collect_list(F.struct("number", "token_ids")))["token_ids"]
     joined = traced.groupBy("doc_id", "checksum").agg(F.flatten(in_order).alias("token_ids"))
+    restored = {"decoded": decoded("token_ids", vocabulary)} if decode else {}
 
+    encoded = whole.unionByName(joined.withColumns(restored))
     n_tokens = F.size("token_ids").cast("bigint").alias("n_tokens")
-    return whole.unionByName(joined).select("doc_id", n_tokens, "token_ids", "checksum")
+    return encoded.select("doc_id", n_tokens, "token_ids", "checksum", *restored)
 
 
 def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -73,25 +79,41 @@ def decoded(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
     That is the encoded text, except that SentencePiece cannot tell U+2581 from a space. Control
     symbols give nothing, null and unknown ids give `⁇`, and bytes that are not UTF-8 give U+FFFD.
     """
+    decode = _decoder(vocabulary)
+
+    @F.arrow_udf("string")
+    def decode_pieces(lists: pa.Array) -> pa.Array:
+        return decode(lists)
+
+    return decode_pieces(token_ids)
+
+
+def _decoder(vocabulary: Vocabulary) -> Decoder:
     spellings = [piece.encode() for piece in vocabulary.pieces]
     spellings[vocabulary.unknown_id] = _UNKNOWN_TEXT.encode()
     for byte, number in enumerate(vocabulary.byte_ids):
         spellings[number] = bytes([byte])
     table, unknown = pa.array(spellings, pa.binary()), vocabulary.unknown_id
 
-    def decode(lists: pa.ListArray) -> pa.Array:
+    def decode_part(lists: pa.ListArray) -> pa.Array:
         ids = lists.flatten().fill_null(unknown).to_numpy()
         data, bounds = flatten(table.take(np.where((ids >= 0) & (ids < len(table)), ids, unknown)))
         spelled = unflatten(data, bounds[bounds_of(_list_lengths(lists))]).to_pylist()
         texts = [text.removeprefix(b" ").decode(errors="replace") for text in spelled]
         return pa.array(texts, pa.string(), mask=lists.is_null())
 
-    @F.arrow_udf("string")
-    def decode_pieces(lists: pa.Array) -> pa.Array:
+    def decode(lists: pa.ListArray) -> pa.Array:
         parts = portions(_list_lengths(lists), _LATTICE_BYTES)
-        return pa.concat_arrays([decode(lists[start:end]) for start, end in parts])
+        return pa.concat_arrays([decode_part(lists[start:end]) for start, end in parts])
 
-    return decode_pieces(token_ids)
+    return decode
+
+
+def _lattice(model: Broadcast) -> Lattice:
+    """The model's lattice. It stays with the worker, and so does what it has learnt about pairs."""
+    if "lattice" not in model.value:
+        model.value["lattice"] = Lattice(Vocabulary(**model.value["vocabulary"]))
+    return model.value["lattice"]
 
 
 def _chunks(texts: DataFrame, size: int, margin: int) -> DataFrame:
@@ -117,15 +139,13 @@ def _chunks(texts: DataFrame, size: int, margin: int) -> DataFrame:
     return texts.mapInArrow(cut, _CHUNK_SCHEMA)
 
 
-def _crossings(chunks: DataFrame, vocabulary: Broadcast) -> DataFrame:
+def _crossings(chunks: DataFrame, model: Broadcast) -> DataFrame:
     """How far before each chunk's start (`lead`) and end (`next_lead`) the piece begins."""
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = None
         for batch in slices(batches, _LATTICE_BYTES):
-            lattice = lattice or Lattice(Vocabulary(**vocabulary.value))
             found = [Chunk(**row) for row in batch.select(Chunk._fields).to_pylist()]
-            leads, matrices = zip(*transfer_matrices(lattice, found))
+            leads, matrices = zip(*transfer_matrices(_lattice(model), found))
             columns = {"leads": list(leads), "scores": [matrix.ravel() for matrix in matrices]}
             yield pa.record_batch({"doc_id": batch["doc_id"], "number": batch["number"], **columns})
 
@@ -142,18 +162,17 @@ def _crossings(chunks: DataFrame, vocabulary: Broadcast) -> DataFrame:
     return matrices.groupBy("doc_id").applyInArrow(combine, f"{name}, lead int, next_lead int")
 
 
-def _trace(texts: DataFrame, vocabulary: Broadcast) -> DataFrame:
-    """Replace each `text` by the `token_ids` of the best path through it."""
+def _trace(texts: DataFrame, model: Broadcast, decode: Decoder | None = None) -> DataFrame:
+    """Replace each `text` by the `token_ids` of the best path through it, and perhaps `decoded`."""
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = None
         for batch in slices(batches, _TRACED_BYTES):
-            lattice = lattice or Lattice(Vocabulary(**vocabulary.value))
-            paths = _best_paths(lattice, batch["text"])
-            yield batch.drop_columns("text").append_column("token_ids", paths)
+            paths = _best_paths(_lattice(model), batch["text"])
+            traced = batch.drop_columns("text").append_column("token_ids", paths)
+            yield traced.append_column("decoded", decode(paths)) if decode else traced
 
-    kept = ", ".join(f"{name} {kind}" for name, kind in texts.drop("text").dtypes)
-    return texts.mapInArrow(trace, f"{kept}, token_ids array<int>")
+    schema = texts.drop("text").schema.toDDL() + ", token_ids array<int>"
+    return texts.mapInArrow(trace, f"{schema}, decoded string" if decode else schema)
 
 
 def _best_paths(lattice: Lattice, texts: pa.Array) -> pa.ListArray:

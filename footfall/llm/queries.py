@@ -9,7 +9,7 @@ from footfall.llm.importance import resample
 from footfall.llm.near_duplicates import near_duplicate_groups
 from footfall.llm.personal_data.patterns import PATTERN_KINDS
 from footfall.llm.personal_data.spans import find_personal_data
-from footfall.llm.pieces.codec import decoded, encode_documents
+from footfall.llm.pieces.codec import encode_documents
 from footfall.llm.pieces.vocabulary import Vocabulary
 from footfall.llm.quality_rules import judge_quality, language_references
 from footfall.llm.repeats.lempel_ziv import remove_repeated_passages
@@ -103,7 +103,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
-    vocabulary = Vocabulary.read()
-    encoded = encode_documents(read_table(spark, data_dir, "documents"), vocabulary)
-    restored = F.xxhash64(decoded("token_ids", vocabulary)) == F.col("checksum")
+    documents = read_table(spark, data_dir, "documents")
+    encoded = encode_documents(documents, Vocabulary.read(), decode=True)
+    restored = F.xxhash64("decoded") == F.col("checksum")
     return encoded.select("doc_id", "n_tokens", "token_ids", restored.alias("round_trip"))
