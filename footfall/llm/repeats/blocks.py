@@ -5,8 +5,9 @@ would be quadratic. So the text is dealt into blocks by its content:
 
 1. Documents are cut into stretches, whose keys are equal wherever two windows are.
 2. A stretch whose key occurs only once repeats nothing. Only the others are copied out.
-3. They are dealt by key into blocks of a few megabytes. Stretches of a key that would overfill a
-   block are cut again with longer seeds, until they are told apart or are single windows.
+3. They are dealt by key into blocks of a few megabytes. Where a key would overfill a block, its
+   equal stretches are combined and the rest are cut again with longer seeds, until they are told
+   apart or are single windows.
 4. Each block is indexed and searched on its own. Text is compared, so hashes decide no result.
 """
 
@@ -118,11 +119,12 @@ def _spread(excerpts: DataFrame, search: Search, steps: Steps) -> tuple[DataFram
         weighed = join_lookup(excerpts, heavy, ["key"], "left")
         overfills = F.col("load").isNotNull() & (F.col("size") > 0)
         settled.append(weighed.where(~overfills).drop("load"))
-        crowded = weighed.where(overfills).drop("load")
+        crowded = steps.store(_combine_equal(weighed.where(overfills).drop("load")), "crowded")
         if longer_seed:
-            excerpts = _cut_again(crowded, search, longer_seed)
+            settled.append(crowded.where("size = 0"))
+            excerpts = _cut_again(crowded.where("size > 0"), search, longer_seed)
         else:
-            settled.append(_combine_equal(crowded))
+            settled.append(crowded)
     return reduce(DataFrame.unionByName, settled), total
 
 
