@@ -96,10 +96,9 @@ def _with_sections_spelled_out(paths: DataFrame) -> DataFrame:
         .where(F.col("served") >= _SECTION_REQUESTS)
     )
     spelled_out = F.concat("section", F.regexp_replace("template", r"\A/[^/]*", ""))
-    in_sections = paths.withColumn("section", section)
-    return join_lookup(in_sections, established, ["section"], "left").select(
-        "path", "requests", F.coalesce(spelled_out, "template").alias("template")
-    )
+    template = F.when(F.col("served").isNotNull(), spelled_out).otherwise(F.col("template"))
+    judged = join_lookup(paths.withColumn("section", section), established, ["section"], "left")
+    return judged.select("path", "requests", template.alias("template"))
 
 
 def _refined(paths: DataFrame, min_names: int) -> DataFrame:
