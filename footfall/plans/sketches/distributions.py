@@ -45,18 +45,22 @@ def approx_heavy_hitters(
 
 
 def approx_size_quantiles(requests: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The estimated median and tail of the known sizes, per UTC day and status class."""
-    quantiles = F.percentile_approx("size", list(_QUANTILES.values()), math.ceil(1 / rank_error))
-
-    def within_sizes(estimate: Column) -> Column:
-        # The summary holds sizes as floating-point numbers, which rounds those beyond 2^53.
-        return F.least(F.greatest(estimate, F.min("size")), F.max("size"))
+    """The estimated median and tail of the known sizes, per UTC day and status class.
 
+    Sizes are summed up in KLL sketches of whole numbers, so an estimate is a size that occurs.
+    """
+    # A sketch of size k is very rarely off by more than 3 / k. Spark allows 8 to 65,535.
+    k = min(max(math.ceil(3 / rank_error), 8), 65_535)
+    quantiles = (
+        F.kll_sketch_get_quantile_bigint("sizes", F.lit(share)).alias(name)
+        for name, share in _QUANTILES.items()
+    )
+    group = utc_day("timestamp").alias("day"), status_class().alias("status_class")
     return (
         requests.where("timestamp IS NOT NULL AND size IS NOT NULL")
-        .groupBy(utc_day("timestamp").alias("day"), status_class().alias("status_class"))
-        .agg(
-            measures.requests(),
-            *(within_sizes(quantiles[place]).alias(name) for place, name in enumerate(_QUANTILES)),
-        )
+        .groupBy(*group, merge_lane())
+        .agg(measures.requests(), F.kll_sketch_agg_bigint("size", k).alias("sizes"))
+        .groupBy("day", "status_class")
+        .agg(*measures.totals("requests"), F.kll_merge_agg_bigint("sizes", k).alias("sizes"))
+        .select("day", "status_class", "requests", *quantiles)
     )
