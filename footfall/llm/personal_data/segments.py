@@ -14,8 +14,9 @@ MAX_TOKENS = 12
 _TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Dear|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra"
 _NAME_CUE = rf"(?:{_TITLES})\.? |[Nn]ame is |[Nn]ame: "
 _AT_SIGN = r"@|[\[(] ?(?:at|AT) ?[\])]"
-# Every candidate holds or follows a match of this, which Java reads as Python does.
-EVIDENCE_PATTERN = rf"[0-9]|{_AT_SIGN}|{_NAME_CUE}"
+# Every candidate holds or follows a match of this, which Java reads as Python does. Looking at the
+# first character spares most places from trying every alternative.
+EVIDENCE_PATTERN = rf"(?=[0-9@(\[A-Zn])(?:[0-9]|{_AT_SIGN}|{_NAME_CUE})"
 
 _EVIDENCE = re.compile(EVIDENCE_PATTERN)
 _AFTER_NAME_CUE = re.compile(rf"\b(?:{_NAME_CUE})\Z")
