@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.arrays import NOT_SPACE, Words, mix, slices
 from footfall.llm.corpus import identified, texts_by_id, without
+from footfall.llm.crowds import Crowds
 from footfall.operators.ordered import with_running_totals
 from footfall.storage.workspace import Steps
 
@@ -33,6 +34,8 @@ _SHAPE_OF_BYTE = np.frombuffer(
 # bucket which was hardly seen has a ratio near 1. In a small corpus, a document outside the target
 # then loses at most 1 / _PRIOR nats per n-gram for having been counted as raw text itself.
 _PRIOR = 20
+# An n-gram is counted in so many whole parts, whose sum does not depend on the order of the tasks.
+_PARTS = 1 << 16
 
 
 def resample(
@@ -50,7 +53,8 @@ def resample(
 
     Without `k`, as many are drawn as there are documents that the target model explains about as
     well as the raw one: no worse than by `tolerance` nats per n-gram. That makes a quality filter,
-    which takes little from a corpus that is like its target throughout.
+    which takes little from a corpus that is like its target throughout. It is no filter of copies:
+    a text of five words or more is not rejected for having many.
 
     A null text or one without tokens is never kept. A text of any length is weighed whole. With an
     empty target all weights are equal. Ids are settled by `identified`. Other columns are ignored,
@@ -74,20 +78,28 @@ def keep_resampled(documents: DataFrame, target: DataFrame, **options: float) ->
 
 
 def ngram_counts(documents: DataFrame) -> np.ndarray:
-    """How many n-grams of all texts fall into each bucket. Every task sends one set of counts."""
+    """How many n-grams of all texts fall into each bucket. Every task sends one set of counts.
+
+    A text counts with its weight among the `Crowds`. Otherwise the raw model would learn a text with
+    very many copies by heart, and every copy would be rejected however good the text is.
+    """
+    texts = documents.select(F.col("text").cast("string"))
+    crowds = Crowds.of(texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(BUCKETS, np.int64)
+        parts = np.zeros(BUCKETS, np.int64)
         for batch in slices(batches):
-            counts += np.bincount(hashed_ngrams(batch["text"])[1], minlength=BUCKETS)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"bucket": seen, "ngrams": counts[seen]})
-
-    texts = documents.select(F.col("text").cast("string"))
-    subtotals = texts.mapInArrow(count, "bucket bigint, ngrams bigint")
-    counts = np.zeros(BUCKETS, np.int64)
-    for bucket, ngrams in subtotals.groupBy("bucket").sum("ngrams").collect():
-        counts[bucket] = ngrams
+            rows, buckets = hashed_ngrams(batch["text"])
+            weights = np.ceil(crowds.weights(batch["text"]) * _PARTS).astype(np.int64)
+            np.add.at(parts, buckets, weights[rows])
+        seen = np.flatnonzero(parts)
+        yield pa.record_batch({"bucket": seen, "parts": parts[seen]})
+
+    subtotals = texts.mapInArrow(count, "bucket bigint, parts bigint")
+    totals = subtotals.groupBy("bucket").agg(F.sum(F.col("parts").cast("decimal(20)")))
+    counts = np.zeros(BUCKETS)
+    for bucket, parts in totals.collect():
+        counts[bucket] = int(parts) / _PARTS
     return counts
 
 

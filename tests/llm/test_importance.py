@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from math import exp
 
@@ -7,7 +8,7 @@ import pytest
 
 from footfall.llm.corpus import exemplary, read_table
 from footfall.llm.importance import BUCKETS, hashed_ngrams, keep_resampled, log_ratios, resample
-from tests.llm.corpora import ODD_TEXTS, documents, prose, untidy
+from tests.llm.corpora import ODD_TEXTS, documents, prose, reworded, untidy
 from tests.support import rows_of
 
 GOOD = [prose(200, seed) for seed in range(40)]
@@ -51,6 +52,22 @@ def test_without_k_junk_and_texts_without_tokens_go(spark):
     assert rows_of(kept, "doc_id", "text") == list(enumerate(GOOD))
 
 
+@pytest.mark.parametrize("edits", [0, 3])
+@pytest.mark.parametrize("copied", [GOOD[-1], JUNK[1]], ids=["good", "junk"])
+def test_copies_that_are_a_third_of_the_corpus_change_no_verdict(spark, copied, edits):
+    draws, good = random.Random(0), [*GOOD, *(prose(200, seed) for seed in range(100, 660))]
+    copies = [reworded(copied, edits, draws) for _ in range(300)]
+    drawn = resample(documents(spark, [*good, *JUNK, *copies]), documents(spark, good[::2]))
+    expected = [True] * len(good) + [False] * len(JUNK) + [copied in GOOD] * len(copies)
+    assert rows_of(drawn, "doc_id", "kept") == list(enumerate(expected))
+
+
+def test_copies_in_the_target_do_not_push_other_good_texts_out(spark):
+    target = documents(spark, [*GOOD[:20], *[GOOD[0]] * 1000])
+    kept = keep_resampled(documents(spark, [*GOOD, *JUNK]), target)
+    assert rows_of(kept, "doc_id", "text") == list(enumerate(GOOD))
+
+
 def test_empty_tables(spark):
     some, none = documents(spark, [*GOOD[:2], None]), documents(spark, [])
     assert rows_of(resample(none, some)) == []
