@@ -4,6 +4,7 @@
 or anti. Equal rows always go to the same task, so aggregate `rows` first if it has many copies.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -20,11 +21,13 @@ from footfall.storage.workspace import cached, materialize_and_measure
 # A lookup is sent to every executor only if it takes no more than this, written out as JSON.
 BROADCAST_BYTES = 32 << 20
 
-# Keys with HOT_ROWS rows are spread over LANES tasks, starting with the most frequent. Any key
-# beyond the first MOST_HOT_KEYS has under 0.01% of the rows, and is joined like the rest.
-HOT_ROWS = 10_000
+# Keys with HOT_ROWS rows are spread over lanes, starting with the most frequent. Any key beyond the
+# first MOST_HOT_KEYS has under 0.01% of the rows, and is joined like the rest.
+HOT_ROWS = 1024
 MOST_HOT_KEYS = 10_000
-LANES = 512
+# Four times the rows get four times the lanes, so copies of lookup rows stay few beside the rows.
+FEWEST_LANES = 16
+MOST_LANES = 4096
 
 
 def join_lookup(
@@ -61,14 +64,16 @@ class HotKeys:
     """
 
     types: dict[str, DataType]
-    hashes: list[int]
+    hashes_by_lanes: dict[int, list[int]]
 
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
         counts = rows.groupBy(F.xxhash64(*columns).alias("hash")).count()
         hot = counts.where(F.col("count") >= HOT_ROWS).orderBy(F.desc("count")).limit(MOST_HOT_KEYS)
-        types = {name: rows.schema[name].dataType for name in columns}
-        return cls(types, [row.hash for row in hot.collect()])
+        hashes_by_lanes = defaultdict(list)
+        for key_hash, count in hot.collect():
+            hashes_by_lanes[_lanes_for(count)].append(key_hash)
+        return cls({name: rows.schema[name].dataType for name in columns}, dict(hashes_by_lanes))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Deal the rows of each hot key into lanes, and give every lane the key's lookup rows."""
@@ -83,18 +88,26 @@ class HotKeys:
 
     @property
     def _join_keys(self) -> list[str]:
-        return [*self.types, "_lane"] if self.hashes else list(self.types)
+        return [*self.types, "_lane"] if self.hashes_by_lanes else list(self.types)
 
     def _lanes(self) -> Column:
         # Equal numbers of different types would have different hashes.
-        key = (F.col(name).try_cast(kind) for name, kind in self.types.items())
-        return F.when(F.xxhash64(*key).isin(self.hashes), LANES).otherwise(1)
+        key_hash = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in self.types.items()))
+        tiers = (F.when(key_hash.isin(hot), lanes) for lanes, hot in self.hashes_by_lanes.items())
+        return F.coalesce(*tiers, F.lit(1))
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
+        if not self.hashes_by_lanes:
+            return rows
         # A hash of the row, unlike a random number, is the same when a lost task is run again.
-        return rows.withColumn("_lane", F.pmod(F.hash("*"), self._lanes())) if self.hashes else rows
+        return rows.withColumn("_lane", F.pmod(F.hash("*"), self._lanes()))
 
     def _join_dealt(self, dealt: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-        if self.hashes:
+        if self.hashes_by_lanes:
             lookup = lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), self._lanes() - 1)))
         return dealt.join(lookup, self._join_keys, how).drop("_lane")
+
+
+def _lanes_for(rows: int) -> int:
+    quadruplings = ((rows // HOT_ROWS).bit_length() - 1) // 2
+    return min(FEWEST_LANES * 4**quadruplings, MOST_LANES)

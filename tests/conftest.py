@@ -42,7 +42,7 @@ def as_if_large(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(skew, "HOT_ROWS", 3)
     monkeypatch.setattr(skew, "MOST_HOT_KEYS", 5)
-    monkeypatch.setattr(skew, "LANES", 4)
+    monkeypatch.setattr(skew, "MOST_LANES", 4)
     monkeypatch.setattr(walks, "REQUESTS_PER_TASK", 40)
     values = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

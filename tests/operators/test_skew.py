@@ -26,6 +26,15 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
     assert sum(sizes) == 90_000 and max(sizes) < 1.2 * 90_000 / 8
 
 
+def test_a_key_gets_lanes_in_step_with_its_rows_and_every_row_meets_its_lookup(spark):
+    sizes = frame(spark, "key int", [(size,) for size in (1023, 1024, 4095, 4096, 1_100_000)])
+    rows = sizes.withColumn("n", F.explode(F.sequence(F.lit(1), "key")))
+    hot = skew.HotKeys.of(rows, ["key"])
+    keys_by_lanes = {lanes: len(hashes) for lanes, hashes in hot.hashes_by_lanes.items()}
+    assert keys_by_lanes == {16: 2, 64: 1, skew.MOST_LANES: 1}
+    assert rows_of(hot.join(rows, sizes).groupBy("key").count()) == rows_of(sizes, "key", "key")
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_rows_that_are_joined_many_times_are_shuffled_once(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 7)
