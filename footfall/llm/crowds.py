@@ -1,8 +1,8 @@
 """Weights that keep one much-copied text from bending a statistic of the whole corpus.
 
 A crowd is the texts that share a fingerprint, if they are over a thousandth of the corpus. Each of
-them still counts, but together they weigh only that thousandth. A fingerprint is made from the
-least of a text's shingles under two hashes, so near copies are all but sure to share one of several.
+them still counts, but together they weigh only that thousandth. A text has several fingerprints,
+each made from its least shingles under two hashes, so near copies are all but sure to share one.
 """
 
 from collections.abc import Iterator

@@ -80,8 +80,8 @@ def keep_resampled(documents: DataFrame, target: DataFrame, **options: float) ->
 def ngram_counts(documents: DataFrame) -> np.ndarray:
     """How many n-grams of all texts fall into each bucket. Every task sends one set of counts.
 
-    A text counts with its weight among the `Crowds`. Otherwise the raw model would learn a text with
-    very many copies by heart, and every copy would be rejected however good the text is.
+    A text counts with its weight among the `Crowds`. Otherwise the raw model would learn a text
+    with very many copies by heart, and every copy would be rejected however good the text is.
     """
     texts = documents.select(F.col("text").cast("string"))
     crowds = Crowds.of(texts)

@@ -79,3 +79,16 @@ def test_verdicts_agree_with_held_out_labels(spark, large_sample_dir):
     drawn = resample(corpus, exemplary(corpus, labels.where("doc_id % 2 = 0")))
     held_out = drawn.join(labels.where("doc_id % 2 = 1"), "doc_id")
     assert held_out.selectExpr("avg(int(int(kept) = quality))").first()[0] > 0.9
+
+
+def test_good_documents_stay_when_an_unlabelled_one_is_a_third_of_all_rows(spark, large_sample_dir):
+    corpus, labels = (read_table(spark, large_sample_dir, name) for name in ("documents", "labels"))
+    corpus, held_out = corpus.select("doc_id", "text"), labels.where("doc_id % 2 = 1")
+    original = exemplary(corpus, held_out).where("length(text) > 1000").orderBy("doc_id").limit(1)
+    copy_ids = f"explode(sequence(-1L, -{corpus.count() // 2}L)) AS doc_id"
+    crowded = corpus.union(original.selectExpr(copy_ids, "text"))
+    drawn = resample(crowded, exemplary(corpus, labels.where("doc_id % 2 = 0")))
+    assert rows_of(drawn.where("doc_id < 0").select("kept").distinct()) == [(True,)]
+    verdicts = drawn.join(held_out, "doc_id").selectExpr("quality", "int(kept) AS kept")
+    (_, junk_kept), (_, good_kept) = rows_of(verdicts.groupBy("quality").avg("kept"))
+    assert junk_kept < 0.05 and good_kept > 0.99
