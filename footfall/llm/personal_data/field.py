@@ -6,14 +6,16 @@ labels that follow each other. Boundaries and kinds are chosen together by dynam
 """
 
 import random
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple, Self
 
 import numpy as np
 
 from footfall.llm.personal_data.patterns import Span
-from footfall.llm.personal_data.segments import Segment, candidate_runs
+from footfall.llm.personal_data.segments import Segment, candidate_runs, candidates
 
 _PLAIN = 0
 _LEARNING_RATE = 0.5
@@ -28,6 +30,14 @@ class _Edge(NamedTuple):
     features: list[int]
 
 
+class _Paths(NamedTuple):
+    """The best paths to a boundary, by their last label."""
+
+    scores: np.ndarray
+    # A path's last entity with the trail before that, or None if it has no entity.
+    trails: list[tuple | None]
+
+
 @dataclass(frozen=True)
 class SpanField:
     """A trained field. Label 0 is plain text, and label n is the kind `kinds[n - 1]`."""
@@ -68,26 +78,50 @@ class SpanField:
         return field
 
     def spans(self, text: str) -> list[Span]:
-        """The entities of the best segmentation of a text."""
-        return [span for run in candidate_runs(text) for span in reversed([*self._decode(run)])]
-
-    def _decode(self, run: list[Segment]) -> Iterator[Span]:
-        """The entities on the best path through a run, last first."""
-        edges = self._edges(run)
-        best = self._start(edges)
-        came_by = np.zeros(best.shape, int)
-        for number, edge in enumerate(edges):
-            reached = (best[edge.source, :, None] + self.transitions).max(0) + self._scores(edge)
-            came_by[edge.target, reached > best[edge.target]] = number
-            np.maximum(best[edge.target], reached, out=best[edge.target])
-
-        boundary, label = len(best) - 1, _PLAIN
-        while boundary:
-            edge = edges[came_by[boundary, label]]
-            if edge.segment:
-                yield Span(self.kinds[label - 1], edge.segment.start, edge.segment.end)
-            boundary = edge.source
-            label = np.argmax(best[boundary] + self.transitions[:, label])
+        """The entities of the best segmentation of a text.
+
+        An entity has a bounded length, so only the few boundaries `ahead` of the current one are
+        held. Even a line of nothing but numbers, where all candidates overlap, may have any length.
+        """
+        here, ahead = self._no_paths(), defaultdict(self._no_paths)
+        here.scores[_PLAIN] = 0
+        for start, leaving in groupby(candidates(text), lambda segment: segment.start):
+            for place in [*sorted(place for place in ahead if place < start), start]:
+                here = self._over_plain_text(here, ahead[place])
+                del ahead[place]
+            entering = here.scores[:, None] + self.transitions
+            entered, labels_before = entering.max(0), entering.argmax(0)
+            entered[_PLAIN] = -np.inf
+            for segment in leaving:
+                reached = entered + self.weights[self._rows(segment)].sum(0)
+                there = ahead[segment.reach]
+                for label in np.flatnonzero(reached > there.scores):
+                    entity = Span(self.kinds[label - 1], segment.start, segment.end)
+                    there.scores[label] = reached[label]
+                    there.trails[label] = entity, here.trails[labels_before[label]]
+
+        for place in [*sorted(ahead), len(text) + 1]:
+            here = self._over_plain_text(here, ahead[place])
+        entities, trail = [], here.trails[_PLAIN]
+        while trail:
+            entity, trail = trail
+            entities.append(entity)
+        return entities[::-1]
+
+    def _no_paths(self) -> _Paths:
+        labels = len(self.transitions)
+        return _Paths(np.full(labels, -np.inf), [None] * labels)
+
+    def _over_plain_text(self, source: _Paths, target: _Paths) -> _Paths:
+        """Complete the paths to a boundary with the best plain step from the one before it."""
+        reached = source.scores + self.transitions[:, _PLAIN]
+        before = reached.argmax()
+        target.scores[_PLAIN], target.trails[_PLAIN] = reached[before], source.trails[before]
+        return target
+
+    def _rows(self, segment: Segment) -> list[int]:
+        """The rows of the weights for those of a segment's features that were seen in training."""
+        return sorted(self.features[name] for name in segment.features if name in self.features)
 
     def _edges(self, run: list[Segment]) -> list[_Edge]:
         """All steps through a run by their source. The last is over the plain text after it."""
@@ -95,8 +129,8 @@ class SpanField:
         boundaries = {place: number for number, place in enumerate(places)}
         edges = [_Edge(number, number + 1, None, []) for number in range(len(places))]
         for segment in run:
-            rows = sorted(self.features[name] for name in segment.features if name in self.features)
-            edges.append(_Edge(boundaries[segment.start], boundaries[segment.reach], segment, rows))
+            source, target = boundaries[segment.start], boundaries[segment.reach]
+            edges.append(_Edge(source, target, segment, self._rows(segment)))
         return sorted(edges, key=lambda edge: edge.source)
 
     def _start(self, edges: list[_Edge]) -> np.ndarray:

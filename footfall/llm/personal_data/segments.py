@@ -3,12 +3,15 @@
 import re
 import string
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 from footfall.llm.personal_data.patterns import digits_of, is_card_number, is_ipv4
 
 # An entity has at most so many tokens, and lies within a line.
 MAX_TOKENS = 12
+# Features look at so many tokens before a segment, and at one after it.
+_CONTEXT_TOKENS = 4
 
 # Words after which a person's name may follow.
 _TITLES = "Mr|Mrs|Ms|Miss|Dr|Prof|Dear|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Sr|Sra"
@@ -35,33 +38,45 @@ class Segment(NamedTuple):
     features: list[str]
 
 
-def candidate_runs(text: str) -> Iterator[list[Segment]]:
-    """The candidate segments of a text, in runs that plain text separates from each other.
+def candidates(text: str) -> Iterator[Segment]:
+    """The candidate segments of a text, by start and then by end.
 
     A candidate is a number of four digits or more, words around an at sign, or capitalised words
-    after a title. The rest of the text is plain on every path, so runs can be decoded one by one.
+    after a title. The rest of the text is plain on every path.
     """
     offset = 0
     for line in text.split("\n"):
         if _EVIDENCE.search(line):
-            run, reach = [], 0
-            for segment in _segments(list(_TOKEN.finditer(text, offset, offset + len(line)))):
-                if run and segment.start > reach:
-                    yield run
-                    run = []
-                run.append(segment)
-                reach = max(reach, segment.reach)
-            if run:
-                yield run
+            yield from _segments(_TOKEN.finditer(text, offset, offset + len(line)))
         offset += len(line) + 1
 
 
-def _segments(tokens: list[re.Match]) -> Iterator[Segment]:
-    for first, token in enumerate(tokens):
+def candidate_runs(text: str) -> Iterator[list[Segment]]:
+    """The `candidates` in runs that plain text separates, so that each can be learnt by itself."""
+    run, reach = [], 0
+    for segment in candidates(text):
+        if run and segment.start > reach:
+            yield run
+            run = []
+        run.append(segment)
+        reach = max(reach, segment.reach)
+    if run:
+        yield run
+
+
+def _segments(line: Iterator[re.Match]) -> Iterator[Segment]:
+    """Slide over a line's tokens, holding only those that the features of a segment can see."""
+    tokens, first = list(islice(line, MAX_TOKENS + 1)), 0
+    while first < len(tokens):
         for last in sorted(set(_candidate_ends(tokens, first))):
             end = tokens[last].end()
             reach = tokens[last + 1].start() if last + 1 < len(tokens) else end
-            yield Segment(token.start(), end, reach, _features(tokens, first, last))
+            yield Segment(tokens[first].start(), end, reach, _features(tokens, first, last))
+        tokens.extend(islice(line, 1))
+        if first < _CONTEXT_TOKENS:
+            first += 1
+        else:
+            del tokens[0]
 
 
 def _candidate_ends(tokens: list[re.Match], first: int) -> Iterator[int]:
@@ -92,7 +107,7 @@ def _features(tokens: list[re.Match], first: int, last: int) -> list[str]:
     text, start, end = tokens[first].string, tokens[first].start(), tokens[last].end()
     span = text[start:end]
     outline, digits = _outline(span), len(digits_of(span))
-    before = [token[0] for token in tokens[max(first - 4, 0) : first]]
+    before = [token[0] for token in tokens[max(first - _CONTEXT_TOKENS, 0) : first]]
     after = tokens[last + 1][0] if last + 1 < len(tokens) else ""
     cues = [word.lower() for word in before if word[0].isalpha()][-2:]
     marks = "".join(sorted(set(outline)))

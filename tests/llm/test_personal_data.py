@@ -1,6 +1,7 @@
 """All names, addresses, numbers and keys here are made up for the tests."""
 
 import re
+import tracemalloc
 from hashlib import sha256
 
 import pytest
@@ -58,6 +59,19 @@ def test_long_runs_take_linear_time():
         assert len(pattern_spans(text)) + len(standard_field().spans(text)) < len(text)
 
 
+def test_a_line_of_overlapping_candidates_is_decoded_in_little_memory():
+    field, numbers = standard_field(), " ".join(map(str, range(100, 500)))
+    line = f"{numbers} 202-555-0143"
+    tracemalloc.start()
+    try:
+        last = field.spans(line)[-1]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert last == ("phone", len(numbers) + 1, len(line))
+    assert peak < 200 * len(line)
+
+
 @pytest.mark.parametrize(
     ("text", "entities"),
     [
