@@ -8,11 +8,13 @@
 4. A set that is unlike its home, or shares a bucket with the residents of another, is a guest
    there. Guests meet the residents in tiles of bounded size, which return only connecting links.
 
-So every like pair ends up connected, though the pairs of a group are never listed.
+So every like pair ends up connected, though the pairs of a group are never listed. To count links,
+every resident is a guest at its own home too, and a tile returns one count for each of its sets.
 """
 
 from collections.abc import Iterator
 from hashlib import blake2b
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,13 @@ from pyspark.sql import functions as F
 from footfall.functions.measures import sum_or_zero
 from footfall.llm.arrays import slices
 from footfall.llm.corpus import identified, texts_by_id, without
-from footfall.llm.parity_sketches import Similarity, block_keys, shingle_sets, spanning_links
+from footfall.llm.parity_sketches import (
+    Similarity,
+    all_links,
+    block_keys,
+    shingle_sets,
+    spanning_links,
+)
 from footfall.llm.recurrences import recurring_entries
 from footfall.operators.graphs import connected_components
 from footfall.operators.skew import HotKeys, join_lookup, salted_join
@@ -35,7 +43,17 @@ _LEAST_LOAD = 256
 _BLOCK = np.dtype([("key", "i8"), ("doc_id", "i8"), ("band", "i1"), ("spare", "i4")])
 
 
-def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+class _Meetings(NamedTuple):
+    """Sets with their shingles, by `home`. Any two like sets meet at one home, where one lives."""
+
+    residents: DataFrame
+    visitors: DataFrame
+    hot_homes: HotKeys
+
+
+def near_duplicate_groups(
+    documents: DataFrame, similarity: Similarity = Similarity(), count_links: bool = False
+) -> DataFrame:
     """Per document: `doc_id`, `n_shingles` and `component_id`, the least id linked to it.
 
     Words are separated by ASCII white space, with A to Z lower-cased. A document's set holds its
@@ -43,6 +61,10 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
     Two documents are linked if their sets reach the similarity, even exactly, and links are
     followed any number of steps.
 
+    `count_links` adds `n_links`, the exact number of other documents that one is linked with. Equal
+    sets are counted without being compared. Different ones in a group are compared pair by pair,
+    which is spread over tasks but is quadratic in the group.
+
     A null text or one without words has an empty set and is linked with nothing. A text of any
     length is taken whole. Ids are settled by `identified`. Other columns are ignored, and an empty
     table gives no rows.
@@ -56,10 +78,15 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
         originals = without(texts, members.where("doc_id <> node OR n_shingles = 0"))
 
         shared = steps.store(_shared_blocks(originals, similarity, shingles), "blocks")
-        links = _links(texts, shared, similarity, steps)
+        meetings = _meetings(texts, shared, similarity, steps)
+        links = _links(meetings, similarity, steps)
         groups = salted_join(members, connected_components(links), ["node"], "left")
-        component = F.coalesce("component", "node").alias("component_id")
-        return materialize(groups.select("doc_id", "n_shingles", component), "groups")
+        columns = ["doc_id", "n_shingles", F.coalesce("component", "node").alias("component_id")]
+        if count_links:
+            counts = _link_counts(members, meetings, similarity, steps)
+            groups = HotKeys.of(members, ["node"]).join(groups, counts)
+            columns.append("n_links")
+        return materialize(groups.select(*columns), "groups")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -102,8 +129,10 @@ def _shared_blocks(texts: DataFrame, similarity: Similarity, shingles: int) -> D
     return recurring_entries(texts, draw, _BLOCK, shingles)
 
 
-def _links(texts: DataFrame, shared: DataFrame, similarity: Similarity, steps: Steps) -> DataFrame:
-    """Verified links, as `source` and `target`, that connect every two like sets."""
+def _meetings(
+    texts: DataFrame, shared: DataFrame, similarity: Similarity, steps: Steps
+) -> _Meetings:
+    """Give each set a home and its visits. It is `joined_to` its home if the two are alike."""
     hot_blocks = HotKeys.of(shared, ["key"])
     entries = steps.store(_rarest_blocks(shared, hot_blocks), "entries")
     homes = steps.store(_homes(entries, hot_blocks), "homes")
@@ -119,14 +148,33 @@ def _links(texts: DataFrame, shared: DataFrame, similarity: Similarity, steps: S
     steps.release(shared, sets)
 
     visits = _visits(entries.join(homes, "doc_id"), hot_blocks)
-    guests = residents.where("joined_to <> home").unionByName(
-        visits.join(residents.drop("home"), "doc_id")
-    )
+    return _Meetings(residents, visits.join(residents.drop("home"), "doc_id"), hot_homes)
+
+
+def _links(meetings: _Meetings, similarity: Similarity, steps: Steps) -> DataFrame:
+    """Verified links, as `source` and `target`, that connect every two like sets."""
+    residents, visitors, hot_homes = meetings
+    guests = residents.where("joined_to <> home").unionByName(visitors)
     tiles = _tiles(residents, steps.store(guests, "guests"), hot_homes)
     to_home = residents.selectExpr("doc_id AS source", "joined_to AS target")
     return to_home.unionByName(_links_in_tiles(tiles, similarity))
 
 
+def _link_counts(
+    members: DataFrame, meetings: _Meetings, similarity: Similarity, steps: Steps
+) -> DataFrame:
+    """For each `node`, the `n_links` of every document that has its set."""
+    residents, visitors, hot_homes = meetings
+    copies = members.groupBy(F.col("node").alias("doc_id")).agg(F.count("*").alias("copies"))
+    everyone = residents.withColumn("at_home", F.lit(True)).unionByName(
+        visitors.withColumn("at_home", F.lit(False))
+    )
+    guests = steps.store(everyone.join(copies, "doc_id"), "guests")
+    to_others = _counts_in_tiles(_tiles(guests.where("at_home"), guests, hot_homes), similarity)
+    counts = to_others.unionByName(copies.selectExpr("doc_id AS node", "copies - 1 AS n_links"))
+    return steps.store(counts.groupBy("node").agg(F.sum("n_links").alias("n_links")), "counts")
+
+
 def _rarest_blocks(shared: DataFrame, hot_blocks: HotKeys) -> DataFrame:
     """The buckets that each set enters, and its `centrality`: how full they are together."""
     counted = hot_blocks.join(shared, shared.groupBy("key").count()).repartition("doc_id")
@@ -178,15 +226,35 @@ def _tiles(residents: DataFrame, guests: DataFrame, hot_homes: HotKeys) -> DataF
         F.sequence(column, height * width - 1, width)
     )
     placed = hot_homes.join(sides, grids.where(height > 0)).withColumn("tile", F.explode(cells))
-    return placed.select("home", "tile", "is_guest", "doc_id", "joined_to", "shingles")
+    return placed.select("tile", *sides.columns)
 
 
 def _links_in_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     def link(tile: pa.Table) -> pa.Table:
-        sets = [shingles.values.to_numpy().view(np.uint64) for shingles in tile["shingles"]]
         classes, is_guest = tile["joined_to"].to_numpy(), tile["is_guest"].to_numpy()
-        pairs = np.array(list(spanning_links(sets, classes, is_guest, similarity)), int)
+        pairs = np.array(list(spanning_links(_sets_of(tile), classes, is_guest, similarity)), int)
         sources, targets = tile["doc_id"].to_numpy()[pairs.reshape(-1, 2).T]
         return pa.table({"source": sources, "target": targets})
 
     return tiles.groupBy("home", "tile").applyInArrow(link, "source bigint, target bigint")
+
+
+def _counts_in_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
+    """Two residents of one home meet twice, each as the guest once. A visitor counts for both."""
+
+    def count(tile: pa.Table) -> pa.Table:
+        nodes, copies, at_home, is_guest = (
+            tile[name].to_numpy() for name in ("doc_id", "copies", "at_home", "is_guest")
+        )
+        counts = np.zeros(len(nodes), np.int64)
+        for guest, hosts in all_links(_sets_of(tile), is_guest, similarity):
+            counts[guest] = copies[hosts[nodes[hosts] != nodes[guest]]].sum()
+            if not at_home[guest]:
+                counts[hosts] += copies[guest]
+        return pa.table({"node": nodes, "n_links": counts})
+
+    return tiles.groupBy("home", "tile").applyInArrow(count, "node bigint, n_links bigint")
+
+
+def _sets_of(tile: pa.Table) -> list[np.ndarray]:
+    return [shingles.values.to_numpy().view(np.uint64) for shingles in tile["shingles"]]

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from footfall.llm.arrays import Words, mix, ngram_hashes, run_heads
+from footfall.llm.arrays import Words, bounds_of, mix, ngram_hashes, ranges, run_heads
 
 _FOLDED_BITS_PER_SHINGLE = 8
 
@@ -102,7 +102,7 @@ def spanning_links(
     hosts, classes = np.flatnonzero(~is_guest), classes.copy()
     for guest in np.flatnonzero(is_guest):
         others = hosts[classes[hosts] != classes[guest]]
-        distances = np.bitwise_count(sketches[others] ^ sketches[guest]).sum(1, dtype=np.int64)
+        distances = _hamming_distances(sketches[others], sketches[guest])
         close = similarity.allows(distances, sizes[others] + sizes[guest])
         others = others[close][np.argsort(distances[close])]
         while len(others):
@@ -112,3 +112,28 @@ def spanning_links(
                 yield guest, host
                 classes[classes == classes[host]] = classes[guest]
                 others = others[classes[others] != classes[guest]]
+
+
+def all_links(
+    sets: Sequence[np.ndarray], is_guest: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each guest with every like set that is none.
+
+    The sets whose sketches are close enough are verified together, by marking the guest's shingles.
+    """
+    sizes, sketches = np.array([len(shingles) for shingles in sets]), folded_sketches(sets)
+    distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    hosts, bounds = np.flatnonzero(~is_guest), bounds_of(sizes)
+    marked_by = np.full(len(distinct), -1)
+    for guest in np.flatnonzero(is_guest):
+        distances = _hamming_distances(sketches[hosts], sketches[guest])
+        close = hosts[similarity.allows(distances, sizes[hosts] + sizes[guest])]
+        marked_by[numbers[bounds[guest] : bounds[guest + 1]]] = guest
+        is_common = marked_by[numbers[ranges(bounds[close], sizes[close])]] == guest
+        common = np.add.reduceat(is_common, bounds_of(sizes[close])[:-1], dtype=np.int64)
+        totals = sizes[close] + sizes[guest]
+        yield guest, close[similarity.allows(totals - 2 * common, totals)]
+
+
+def _hamming_distances(sketches: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(sketches ^ other).sum(1, dtype=np.int64)

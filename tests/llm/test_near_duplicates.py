@@ -11,18 +11,23 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, reworded, untidy, wor
 from tests.support import rows_of
 
 
-def brute_force(texts: list, similarity: Similarity = Similarity()) -> list[tuple]:
+def brute_force(
+    texts: list, similarity: Similarity = Similarity(), count_links: bool = False
+) -> list[tuple]:
     sets, width = [], similarity.words
     for text in texts:
         words = tuple(word.encode().lower() for word in words_of(text))
         starts = range(max(len(words) - width + 1, 1)) if words else ()
         sets.append({words[start : start + width] for start in starts})
-    groups = list(range(len(sets)))
+    groups, links = list(range(len(sets))), [0] * len(sets)
     for (one, mine), (other, theirs) in combinations(enumerate(sets), 2):
         if mine and 100 * len(mine & theirs) >= similarity.percent * len(mine | theirs):
             low, high = sorted([groups[one], groups[other]])
             groups = [low if group == high else group for group in groups]
-    return [(number, len(found), group) for number, (found, group) in enumerate(zip(sets, groups))]
+            links[one] += 1
+            links[other] += 1
+    rows = zip(range(len(sets)), map(len, sets), groups, links)
+    return [row if count_links else row[:-1] for row in rows]
 
 
 def numbered(first: int, count: int) -> str:
@@ -64,9 +69,10 @@ def test_thresholds_chains_and_odd_texts_match_brute_force(spark):
         long,
         reworded(long, 500, draws),
     ]
-    expected = brute_force(texts)
-    assert rows_of(near_duplicate_groups(untidy(documents(spark, texts)))) == expected
-    assert [group for _, _, group in expected[16:26]] == [16, 16, 18, 18, 20, 21, 22, 22, 24, 24]
+    expected = brute_force(texts, count_links=True)
+    groups = near_duplicate_groups(untidy(documents(spark, texts)), count_links=True)
+    assert rows_of(groups) == expected
+    assert [group for _, _, group, _ in expected[16:26]] == [16, 16, 18, 18, 20, 21, 22, 22, 24, 24]
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -79,8 +85,9 @@ def test_crowds_near_the_threshold_match_brute_force(spark, monkeypatch, similar
     for _ in range(400):
         texts.append(reworded(draws.choice(texts[:5] * 30 + texts), draws.randint(1, 4), draws))
     draws.shuffle(texts)
-    groups = near_duplicate_groups(documents(spark, texts), similarity)
-    assert rows_of(groups) == brute_force(texts, similarity)
+    texts += draws.choices(texts, k=100)
+    groups = near_duplicate_groups(documents(spark, texts), similarity, count_links=True)
+    assert rows_of(groups) == brute_force(texts, similarity, count_links=True)
 
 
 def test_a_large_group_is_connected_with_about_one_link_per_member(spark, monkeypatch):
@@ -97,5 +104,6 @@ def test_a_large_group_is_connected_with_about_one_link_per_member(spark, monkey
     assert counts[0] < 2 * len(texts)
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert rows_of(near_duplicate_groups(documents(spark, []))) == []
+@pytest.mark.parametrize("count_links", [False, True])
+def test_an_empty_table_gives_no_rows(spark, count_links):
+    assert rows_of(near_duplicate_groups(documents(spark, []), count_links=count_links)) == []
