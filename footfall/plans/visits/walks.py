@@ -5,10 +5,12 @@ images and API calls keep one alive between two pages. Views in the same second
 """
 
 from collections.abc import Callable, Mapping
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.measures import sum_or_zero
 from footfall.functions.statuses import is_delivered
 from footfall.functions.times import seconds_between
 from footfall.functions.urls import url_path
@@ -19,6 +21,9 @@ from footfall.storage.workspace import materialize_and_measure
 
 # The most requests of one visitor that are put in order by one task.
 REQUESTS_PER_TASK = 500_000
+# Spark sizes partitions by their compressed bytes. The rows of a visit compress so well that such a
+# partition takes gigabytes once it is sorted and paired, so these are sized by their rows.
+REQUESTS_PER_PARTITION = 150_000
 
 Neighbours = Mapping[str, tuple[str, int]]
 
@@ -42,15 +47,23 @@ def walks(
             views = look(views, {"previous": ("path", -1)}).where("previous IS DISTINCT FROM path")
         return look(views, neighbours).select(*VISIT, *_ORDER, "views", *neighbours)
 
+    def partitions_for(count: int) -> int:
+        cores = requests.sparkSession.sparkContext.defaultParallelism
+        return max(ceil(count / REQUESTS_PER_PARTITION), cores)
+
     timed = requests.where(F.col("timestamp").isNotNull())
-    busy = timed.groupBy(*VISITOR).count().where(F.col("count") > REQUESTS_PER_TASK)
-    busy, count = materialize_and_measure(busy, "busy-visitors", F.count("*"))
+    everyone, total = Observation(), sum_or_zero("count")
+    visitors = timed.groupBy(*VISITOR).count().observe(everyone, total.alias("requests"))
+    busy = visitors.where(F.col("count") > REQUESTS_PER_TASK)
+    busy, busy_requests = materialize_and_measure(busy, "busy-visitors", total)
+    partitions = partitions_for(everyone.get["requests"] - busy_requests)
     events = _with_pages(timed, site_pages)
-    if not count:
-        return walk(_views_by_visitor(events), _look_in_visit)
+    if not busy_requests:
+        return walk(_views_by_visitor(events, partitions), _look_in_visit)
     usual, heavy = (join_lookup(events, busy, VISITOR, how) for how in ("anti", "semi"))
-    return walk(_views_by_visitor(usual), _look_in_visit).unionByName(
-        walk(_views_in_blocks(heavy), _look_across_blocks)
+    long_walks = walk(_views_in_blocks(heavy), _look_across_blocks)
+    return walk(_views_by_visitor(usual, partitions), _look_in_visit).unionByName(
+        long_walks.repartition(partitions_for(busy_requests), *VISITOR, *_ORDER)
     )
 
 
@@ -66,12 +79,12 @@ def _counted(events: DataFrame) -> DataFrame:
     return events.groupBy(*VISITOR, *_ORDER).agg(F.count("*").alias("views"))
 
 
-def _views_by_visitor(events: DataFrame) -> DataFrame:
+def _views_by_visitor(events: DataFrame, partitions: int) -> DataFrame:
     in_time = Window.partitionBy(*VISITOR).orderBy(*_ORDER)
     continues = seconds_between(F.lag("timestamp").over(in_time), "timestamp") <= VISIT_GAP
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
     return (
-        _counted(events.repartition(*VISITOR))
+        _counted(events.repartition(partitions, *VISITOR))
         .withColumn("visit_start", F.when(continues, None).otherwise(F.col("timestamp")))
         .withColumn("visit_start", F.max("visit_start").over(so_far))
         .where("path IS NOT NULL")

@@ -2,6 +2,7 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.functions.times import DAY
 from footfall.plans.visits import navigation, sessions, walks
@@ -96,3 +97,16 @@ def test_usual_visitors_are_put_in_order_with_one_shuffle(spark, site_pages):
     requests = requests_table(spark, [request(0, "/a")])
     steps = walks.walks(requests, site_pages, {"next": ("path", 1)}, merge_reloads=True)
     assert len(re.findall(r"- Exchange ", plan_of(steps))) == 1
+
+
+@pytest.mark.parametrize("hosts", [100_000, 1])
+def test_a_longer_log_gives_more_tasks_and_not_larger_ones(spark, site_pages, monkeypatch, hosts):
+    count = 400 * max(spark.sparkContext.defaultParallelism, 8)
+    rows = [request(n, f"/{'abc'[n % 3]}", ip=f"host {n % hosts}") for n in range(count)]
+    monkeypatch.setattr(walks, "REQUESTS_PER_TASK", 100)
+    monkeypatch.setattr(walks, "REQUESTS_PER_PARTITION", 100, raising=False)
+    steps = walks.walks(requests_table(spark, rows), site_pages, {"next": ("path", 1)})
+    tasks = rows_of(steps.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("next")))
+    _, views, followed = zip(*tasks)
+    assert (sum(views), sum(followed)) == (count, count - min(hosts, count))
+    assert max(views) < 200
