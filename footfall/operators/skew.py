@@ -9,14 +9,15 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from footfall.functions.measures import sum_or_zero
-from footfall.storage.workspace import cached, materialize_and_measure
+from footfall.storage.workspace import cached, materialize, materialize_and_measure
 
 # A lookup is sent to every executor only if it takes no more than this, written out as JSON.
 BROADCAST_BYTES = 32 << 20
@@ -29,6 +30,9 @@ MOST_HOT_KEYS = 10_000
 FEWEST_LANES = 16
 MOST_LANES = 4096
 
+# Keys are graded by their rows per byte of lookup. At any size there are under a thousand grades.
+_GRADES_PER_DOUBLING = 8
+
 
 def join_lookup(
     rows: DataFrame,
@@ -49,6 +53,32 @@ def join_lookup(
     return HotKeys.of(rows if hot_in is None else hot_in, keys).join(rows, lookup, how)
 
 
+def split_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], keys_in: DataFrame
+) -> DataFrame:
+    """An inner join that broadcasts the most used part of `lookup` and shuffles only other rows.
+
+    Use is counted in `keys_in`, which has the same keys as `rows` and is cheaper to read. All three
+    are read more than once. No hot key is left to shuffle: a key's share of the rows is then at
+    most about the share of the broadcast that it would have taken.
+    """
+    keys, size = list(keys), F.octet_length(F.to_json(F.struct(*lookup.columns)))
+    if lookup.agg(sum_or_zero(size)).first()[0] <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), keys)
+
+    used = lookup.join(keys_in.groupBy(*keys).agg(F.count("*").alias("_rows")), keys)
+    rows_per_byte = F.col("_rows") / F.sum(size).over(Window.partitionBy(*keys))
+    grade = F.floor(F.log2(rows_per_byte) * _GRADES_PER_DOUBLING)
+    graded = materialize(used.select(*lookup.columns, grade.alias("_grade")), "lookup")
+    sizes = dict(sorted(graded.groupBy("_grade").agg(F.sum(size)).collect(), reverse=True))
+    # The frequent part is sent twice: to join its rows, and to tell the others.
+    totals = zip(sizes, accumulate(sizes.values()))
+    fits = F.col("_grade").isin([grade for grade, total in totals if 2 * total <= BROADCAST_BYTES])
+    frequent = F.broadcast(graded.where(fits).drop("_grade"))
+    rare = graded.where(~fits).drop("_grade")
+    return rows.join(frequent, keys).unionByName(rows.join(frequent, keys, "anti").join(rare, keys))
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import utc_day
 from footfall.functions.urls import url_path
 from footfall.operators.ordered import with_running_totals
-from footfall.operators.skew import join_lookup
+from footfall.operators.skew import split_join
 from footfall.plans.traffic.agents import with_agent_family
 from footfall.plans.traffic.audience import with_provider
 from footfall.storage.store import AppendTable, Store
@@ -82,10 +82,11 @@ class RequestWarehouse:
         The batch counts only once every request is a fact with exactly one row in each dimension.
         """
         sections = site_pages.groupBy("path").agg(F.min("site_section").alias("site_section"))
+        # The longest texts give way to their keys first, so that later shuffles do not carry them.
         describers = {
-            self.hosts: partial(with_provider, ip_ranges=ip_ranges),
-            self.pages: lambda pages: pages.join(sections, "path", "left"),
             self.agents: partial(with_agent_family, rules=agent_rules),
+            self.pages: lambda pages: pages.join(sections, "path", "left"),
+            self.hosts: partial(with_provider, ip_ranges=ip_ranges),
         }
         labelled = requests.withColumns({"source": F.lit(source), "path": url_path()})
 
@@ -96,7 +97,7 @@ class RequestWarehouse:
                 facts = narrow.withColumn("day", utc_day("timestamp"))
                 for dimension, describe in describers.items():
                     members = dimension.admit(narrow, describe, steps)
-                    facts = join_lookup(facts, members, [dimension.text], hot_in=narrow)
+                    facts = split_join(facts, members, [dimension.text], keys_in=narrow)
                 written = self._facts.append(facts.withColumn("load", F.lit(batch).cast("bigint")))
             if (stored := written.where(F.col("load") == batch).count()) != expected:
                 raise ValueError(f"{expected} requests gave {stored} facts")
@@ -109,8 +110,9 @@ class RequestWarehouse:
 
     def read(self) -> DataFrame:
         """The facts joined to their dimensions."""
-        joined, columns = self.facts(), list(_MEASURED)
+        facts = self.facts()
+        joined, columns = facts, list(_MEASURED)
         for dimension in (self.hosts, self.pages, self.agents):
-            joined = join_lookup(joined, dimension.read(), [dimension.key], hot_in=self.facts())
+            joined = split_join(joined, dimension.read(), [dimension.key], keys_in=facts)
             columns += dimension.read().columns
         return joined.select(*columns)

@@ -18,6 +18,17 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
     assert rows_of(skew.salted_join(rows, lookup, ["key"], how)) == expected
 
 
+@pytest.mark.parametrize("room", [0, 100, 250, 10_000])
+def test_a_split_join_gives_the_rows_of_a_plain_one(spark, monkeypatch, room):
+    keys = [*[0] * 50, *[1] * 20, *[None] * 10, *range(2, 12), *range(2, 20)]
+    rows = frame(spark, "key int, n int", ((key, n // 2) for n, key in enumerate(keys)))
+    members = [(0, "a"), (0, "b" * 60), (None, "c"), *((key, None) for key in range(2, 40))]
+    lookup = frame(spark, "key bigint, value string", members)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", room)
+    joined = skew.split_join(rows, lookup, ["key"], keys_in=rows)
+    assert rows_of(joined) == rows_of(rows.join(lookup, "key"))
+
+
 def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark):
     rows = spark.range(90_000).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
     with settings(spark, UNAIDED):

@@ -7,6 +7,7 @@ import pytest
 
 from footfall.definitions import sql_definition
 from footfall.functions.times import DAY
+from footfall.operators import skew
 from footfall.operators.parsing import parse_logs
 from footfall.plans.ingest import file_reload, merging, queries, retention
 from footfall.plans.ingest.file_reload import UploadedRequests
@@ -31,6 +32,7 @@ from tests.support import (
     requests_table,
     rows_of,
     run_sql,
+    shuffled_rows,
     stopping_before_commit,
     table,
     written_lines,
@@ -241,6 +243,31 @@ def test_the_warehouse_holds_every_request_under_keys_that_match_its_texts(spark
         assert len(set(members)) == len(set(keys)) == len(set(zip(members, keys)))
 
 
+def test_facts_of_frequent_members_are_not_shuffled_to_meet_large_dimensions(
+    spark, tmp_path, monkeypatch
+):
+    lookups = {name: table(spark, name, []) for name in ("ip_ranges", "site_pages", "agent_rules")}
+    members = [*[(n % 3, n % 4) for n in range(1800)], *((n, n // 2) for n in range(200))]
+    rows = [request(n, f"/{page}", ip=f"host {host}") for n, (host, page) in enumerate(members)]
+    warehouse = RequestWarehouse(spark, str(tmp_path))
+    shuffled, append = [], warehouse._facts.append
+
+    def watched(facts):
+        shuffled.append(shuffled_rows(facts))
+        return append(facts)
+
+    monkeypatch.setattr(warehouse._facts, "append", watched)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 1000)
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unaided):
+        warehouse.load(requests_table(spark, rows), "log", 0, **lookups)
+        loaded = warehouse.read()
+        shuffled.append(shuffled_rows(loaded))
+    expected = [(row["timestamp"], row["ip"], row["url"]) for row in rows]
+    assert rows_of(loaded, "timestamp", "ip", "path") == expected
+    assert all(0 < count < len(rows) for count in shuffled), shuffled
+
+
 def test_retention_leaves_no_database_behind(spark, awkward_dir):
     databases = spark.catalog.listDatabases()
     assert queries.archive_retention(spark, awkward_dir).count()
