@@ -54,19 +54,26 @@ def join_lookup(
 
 
 def split_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], keys_in: DataFrame
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    keys_in: DataFrame,
+    counted: str | None = None,
 ) -> DataFrame:
     """An inner join that broadcasts the most used part of `lookup` and shuffles only other rows.
 
     Use is counted in `keys_in`, which has the same keys as `rows` and is cheaper to read. All three
     are read more than once. No hot key is left to shuffle: a key's share of the rows is then at
     most about the share of the broadcast that it would have taken.
+
+    If `keys_in` is already aggregated, `counted` names its column with the number of rows.
     """
     keys, size = list(keys), F.octet_length(F.to_json(F.struct(*lookup.columns)))
     if lookup.agg(sum_or_zero(size)).first()[0] <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys)
 
-    used = lookup.join(keys_in.groupBy(*keys).agg(F.count("*").alias("_rows")), keys)
+    uses = F.sum(counted) if counted else F.count("*")
+    used = lookup.join(keys_in.groupBy(*keys).agg(uses.alias("_rows")), keys)
     rows_per_byte = F.col("_rows") / F.sum(size).over(Window.partitionBy(*keys))
     grade = F.floor(F.log2(rows_per_byte) * _GRADES_PER_DOUBLING)
     graded = materialize(used.select(*lookup.columns, grade.alias("_grade")), "lookup")

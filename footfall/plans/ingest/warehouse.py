@@ -1,9 +1,9 @@
 """Requests as a star schema: facts by day, with dimensions for hosts, pages and agents."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import utc_day
@@ -13,7 +13,7 @@ from footfall.operators.skew import split_join
 from footfall.plans.traffic.agents import with_agent_family
 from footfall.plans.traffic.audience import with_provider
 from footfall.storage.store import AppendTable, Store
-from footfall.storage.workspace import Steps
+from footfall.storage.workspace import Steps, scratch_folder
 
 _MEASURED = ("source", "timestamp", "method", "status", "size")
 
@@ -32,21 +32,35 @@ class Dimension:
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def keys(self) -> DataFrame:
+        """Each member's `text` and `key`, under the name of the request's `field` that holds it."""
+        members = self.read().withColumnsRenamed({self.text: "text", self.key: "key"})
+        return members.select(F.lit(self.text).alias("field"), "text", "key")
+
+    def part_of(self, usage: DataFrame) -> DataFrame:
+        """This dimension's rows in a table laid out like `keys`, under its own column names."""
+        own = usage.where(F.col("field") == self.text).drop("field")
+        return own.withColumnsRenamed({"text": self.text, "key": self.key})
+
     def admit(
-        self, requests: DataFrame, describe: Callable[[DataFrame], DataFrame], steps: Steps
+        self, used: DataFrame, describe: Callable[[DataFrame], DataFrame], steps: Steps
     ) -> DataFrame:
-        """In the running batch, add the members that are new. Returns all texts with their keys."""
-        known = self.read().select(self.key, self.text)
-        new = requests.select(self.text).distinct().join(known, self.text, "anti")
+        """In the running batch, add those of the distinct texts in `used` that have no key yet.
+
+        Returns all its texts with their keys.
+        """
+        key, known = F.col(self.key), self.read().select(self.key, self.text)
+        last_key = known.count()
+        new = used.where(key.isNull()).select(self.text)
         numbered = with_running_totals(new, [self.text], {"number": F.lit(1)})
-        keyed = numbered.select((F.col("number") + known.count()).alias(self.key), self.text)
-        added = steps.store(describe(steps.store(keyed, "keys")), "members")
-        self._table.append(added)
+        keyed = numbered.select((F.col("number") + last_key).alias(self.key), self.text)
+        written = self._table.append(describe(steps.store(keyed, "keys")))
+        # Earlier members may have been folded into the same folder.
+        added = written.where(key > last_key).select(*known.columns)
 
-        members = known.unionByName(added.select(self.key, self.text))
-        if not members.groupBy(self.key).count().where("count > 1").isEmpty():
+        if not known.unionByName(added).groupBy(self.key).count().where("count > 1").isEmpty():
             raise ValueError(f"Some {self.key} has more than one row")
-        return members
+        return used.where(key.isNotNull()).select(*known.columns).unionByName(added)
 
 
 class RequestWarehouse:
@@ -91,16 +105,18 @@ class RequestWarehouse:
         labelled = requests.withColumns({"source": F.lit(source), "path": url_path()})
 
         def write() -> None:
-            with Steps() as steps:
+            with Steps() as steps, scratch_folder(self.store.spark, "usage") as scratch:
                 narrow = labelled.select(*_MEASURED, "ip", "path", "user_agent")
                 narrow, expected = steps.store_and_measure(narrow, "requests", F.count("*"))
+                usage = self._store_usage(narrow, f"{scratch}/rows")
                 facts = narrow.withColumn("day", utc_day("timestamp"))
                 for dimension, describe in describers.items():
-                    members = dimension.admit(narrow, describe, steps)
-                    facts = split_join(facts, members, [dimension.text], keys_in=narrow)
-                written = self._facts.append(facts.withColumn("load", F.lit(batch).cast("bigint")))
-            if (stored := written.where(F.col("load") == batch).count()) != expected:
-                raise ValueError(f"{expected} requests gave {stored} facts")
+                    used = dimension.part_of(usage)
+                    members = dimension.admit(used, describe, steps)
+                    facts = split_join(
+                        facts, members, [dimension.text], keys_in=used, counted="count"
+                    ).drop(dimension.text)
+                self._add_facts(facts, batch, expected)
 
         self.store.run_batch(batch, write)
 
@@ -116,3 +132,23 @@ class RequestWarehouse:
             joined = split_join(joined, dimension.read(), [dimension.key], keys_in=facts)
             columns += dimension.read().columns
         return joined.select(*columns)
+
+    def _store_usage(self, requests: DataFrame, folder: str) -> DataFrame:
+        """In one pass, find each dimension's texts with their `count` and, if known, `key`."""
+        dimensions = (self.hosts, self.pages, self.agents)
+        known = reduce(DataFrame.unionByName, (dimension.keys() for dimension in dimensions))
+        texts = requests.unpivot([], [dimension.text for dimension in dimensions], "field", "text")
+        usage = texts.groupBy("field", "text").count().join(known, ["field", "text"], "left")
+        usage.write.partitionBy("field").parquet(folder)
+        return self.store.spark.read.schema(usage.schema).parquet(folder)
+
+    def _add_facts(self, facts: DataFrame, batch: int, expected: int) -> None:
+        """Write the facts of the running batch, and refuse it unless there are `expected` many."""
+        seen = Observation()
+        loaded = facts.withColumn("load", F.lit(batch).cast("bigint"))
+        written = self._facts.append(loaded.observe(seen, F.count("*").alias("facts")))
+        if written.inputFiles() and seen.get["facts"] == expected:
+            return
+        # An empty write reports no count and a task that is run again reports twice: ask the files.
+        if (stored := written.where(F.col("load") == batch).count()) != expected:
+            raise ValueError(f"{expected} requests gave {stored} facts")

@@ -1,9 +1,11 @@
 import gzip
 import shutil
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Observation
 
 from footfall.definitions import sql_definition
 from footfall.functions.times import DAY
@@ -31,6 +33,7 @@ from tests.support import (
     request,
     requests_table,
     rows_of,
+    rows_read,
     run_sql,
     shuffled_rows,
     stopping_before_commit,
@@ -268,6 +271,57 @@ def test_facts_of_frequent_members_are_not_shuffled_to_meet_large_dimensions(
     assert all(0 < count < len(rows) for count in shuffled), shuffled
 
 
+@pytest.fixture
+def no_lookups(spark) -> dict:
+    return {name: table(spark, name, []) for name in ("ip_ranges", "site_pages", "agent_rules")}
+
+
+def test_a_load_reads_its_requests_once_for_members_and_once_for_facts(spark, tmp_path, no_lookups):
+    rows = [request(n, f"/{n % 5}", ip=f"host {n % 3}") for n in range(2000)]
+    warehouse = RequestWarehouse(spark, str(tmp_path))
+    load = partial(warehouse.load, requests_table(spark, rows), "log", 0, **no_lookups)
+    assert rows_read(spark, load) // len(rows) == 2
+    assert warehouse.facts().count() == len(rows)
+
+
+@pytest.mark.parametrize("whole", [0, 1])
+def test_a_load_with_null_texts_is_refused(spark, tmp_path, no_lookups, whole):
+    rows = [request(ip=None), request(url=None), request(user_agent=None), *[request()] * whole]
+    warehouse = RequestWarehouse(spark, str(tmp_path))
+    with pytest.raises(ValueError, match=f"{len(rows)} requests gave {whole} facts"):
+        warehouse.load(requests_table(spark, rows), "log", 0, **no_lookups)
+    assert warehouse.facts().isEmpty() and warehouse.hosts.read().isEmpty()
+
+
+def test_dimensions_keep_equal_texts_apart_through_folded_and_empty_loads(
+    spark, tmp_path, no_lookups, monkeypatch
+):
+    monkeypatch.setattr(AppendTable, "FAN_IN", 2)
+    first, second = request(0, "x", ip="x", user_agent=""), request(1, "?x", ip="", user_agent="x")
+    warehouse = RequestWarehouse(spark, str(tmp_path))
+    for batch, rows in enumerate(([first], [first, second, second], [])):
+        warehouse.load(requests_table(spark, rows), "log", batch, **no_lookups)
+    columns = ("host_key", "ip", "page_key", "path", "agent_key", "user_agent")
+    assert rows_of(warehouse.read(), *columns) == [
+        *[(1, "x", 1, "x", 1, "")] * 2,
+        *[(2, "", 2, "", 2, "x")] * 2,
+    ]
+
+
+def test_a_load_is_not_refused_because_a_rerun_task_counted_twice(
+    spark, tmp_path, no_lookups, monkeypatch
+):
+    class CountedTwice(Observation):
+        @property
+        def get(self) -> dict:
+            return {name: 2 * count for name, count in super().get.items()}
+
+    monkeypatch.setattr("footfall.plans.ingest.warehouse.Observation", CountedTwice)
+    warehouse = RequestWarehouse(spark, str(tmp_path))
+    warehouse.load(requests_table(spark, [request()]), "log", 0, **no_lookups)
+    assert warehouse.facts().count() == 1
+
+
 def test_retention_leaves_no_database_behind(spark, awkward_dir):
     databases = spark.catalog.listDatabases()
     assert queries.archive_retention(spark, awkward_dir).count()

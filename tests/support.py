@@ -1,12 +1,14 @@
 """Builders for small inputs, and comparison of results."""
 
 import gzip
+import json
 from codecs import BOM_UTF8
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from math import isclose
 from pathlib import Path
+from tempfile import TemporaryDirectory
 from unittest.mock import patch
 
 import duckdb
@@ -188,6 +190,30 @@ def shuffled_rows(result: DataFrame) -> int:
     return below(result._jdf.queryExecution().executedPlan())
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Call `work` and count the rows that its tasks read from files, by Spark's event log."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    one_plain_file = context.getConf()
+    for option in ("compress", "rolling.enabled"):
+        one_plain_file.set(f"spark.eventLog.{option}", "false")
+    with TemporaryDirectory() as folder:
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), jvm.java.io.File(folder).toURI(), one_plain_file
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            work()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 class Stop(Exception):
     """Stands for a job that is killed."""
 
