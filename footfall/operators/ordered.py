path_status_history: stop copying and rereading seconds

Symptom: Observed seconds were stored twice, each search for neighbours was written whole and read twice, and a late line sent its path's whole period through the windows again.
Evidence: On 0.10 GB (3.4 million input rows) it read 20,803,469 rows, shuffled 302 MB, used 0.23 GB of disk and took 757 CPU seconds a GB; the largest task held 67 MB.
Fix: Seconds are written once and thinned out before they move on: with_neighbours filters inside each day and stores nothing, settled seconds shrink to their last, and one shuffle by path and day both merges and orders them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1279 -> 1191 s, shuffle 3.40 -> 2.24 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 1.56 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5056 -> 3421 s, shuffle 19.83 -> 13.15 GB, spill 0.00 -> 0.00 GB, read 21.81 -> 9.05 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 671 -> 470 MB; with hot keys, at 1 GB of input CPU 1393 -> 796 s, shuffle 3.31 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 3.83 -> 1.54 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -84,12 +84,16 @@ def with_neighbours(
     block: str,
     order: Order,
     neighbours: Mapping[str, tuple[str, int]],
+    keep: Column | None = None,
 ) -> DataFrame:
     """Add values from nearby rows of the same group, as `lead` and `lag` would.
 
     `neighbours` maps each new column to a source column and a distance, negative for an earlier
     row. Most neighbours lie in the row's own block. The others are found in a second pass, which
     shuffles only the first and last few rows of a group's blocks.
+
+    `keep` filters the result and may use the new columns. It thins out each block before the second
+    pass, and the rows that it leaves are shuffled along with the edges instead of being stored.
     """
     reach = max(abs(distance) for _, distance in neighbours.values())
     in_block = Window.partitionBy(*group, block)
@@ -103,14 +107,22 @@ def with_neighbours(
         }
     )
 
-    first_pass = materialize(first_pass, "neighbours")
+    def mended(part: DataFrame, *apart: Column) -> DataFrame:
+        across = Window.partitionBy(*group, *apart).orderBy(*order)
+        values = {
+            name: F.when((place + distance).between(1, size), F.col(name)).otherwise(
+                F.lead(column, distance).over(across)
+            )
+            for name, (column, distance) in neighbours.items()
+        }
+        return part.withColumns(values)
+
     is_inner = (place > reach) & (place <= size - reach)
-    across = Window.partitionBy(*group).orderBy(*order)
-    mended = {
-        name: F.when((place + distance).between(1, size), F.col(name)).otherwise(
-            F.lead(column, distance).over(across)
-        )
-        for name, (column, distance) in neighbours.items()
-    }
-    at_seams = first_pass.where(~is_inner).withColumns(mended)
-    return first_pass.where(is_inner).unionByName(at_seams).drop("_place", "_size")
+    if keep is None:
+        stored = materialize(first_pass, "neighbours")
+        found = stored.where(is_inner).unionByName(mended(stored.where(~is_inner)))
+    else:
+        # Inner rows stay with their block, so that a hot group still gathers only its edges.
+        own_block = F.when(is_inner, F.col(block))
+        found = mended(first_pass.where(~is_inner | keep), own_block).where(keep)
+    return found.drop("_place", "_size")

@@ -1,6 +1,6 @@
 """A stored history of when each path was live, moved or missing."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.statuses import MOVED_PERMANENTLY, is_delivered, is_not_found
@@ -27,7 +27,7 @@ class PathStatusHistory:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.store = Store(spark, folder)
-        schema = "path string, timestamp timestamp, state string"
+        schema = "path string, timestamp timestamp, state string, load bigint"
         self._seconds = AppendTable(self.store, "seconds", schema)
         schema = (
             "path string, valid_from timestamp, valid_to timestamp, state string, "
@@ -37,16 +37,19 @@ class PathStatusHistory:
 
     def merge(self, requests: DataFrame, batch: int) -> None:
         with Steps() as steps:
-            self.store.run_batch(batch, lambda: self._take_in(requests, steps))
+            self.store.run_batch(batch, lambda: self._take_in(requests, batch, steps))
 
     def read(self) -> DataFrame:
         return self._periods.read()
 
-    def _take_in(self, requests: DataFrame, steps: Steps) -> None:
-        fresh = steps.store(_one_per_second(_observations(requests)), "seconds")
-        self._seconds.append(fresh)
+    def _take_in(self, requests: DataFrame, batch: int, steps: Steps) -> None:
+        load = F.lit(batch).cast("bigint")
+        seconds = _one_per_second(_observations(requests)).withColumn("load", load)
+        # The seconds of earlier batches may have been folded into the same folder.
+        written = self._seconds.append(seconds, balanced=True)
+        fresh = written.where(F.col("load") == load).drop("load")
         if not self.store.finished_batches():
-            self._periods.upsert(_periods_of(fresh))
+            self._periods.upsert(_periods_of(_by_day(fresh)))
             return
 
         touched = fresh.groupBy("path").agg(F.min("timestamp").alias("first_new"))
@@ -54,11 +57,11 @@ class PathStatusHistory:
         reopened = steps.store(reached.where("valid_to IS NULL OR valid_to >= first_new"), "open")
         both_ends = F.explode(F.array("valid_from", "last_seen")).alias("timestamp")
         ends = reopened.select("path", both_ends, "state")
-        late = reopened.where("last_seen >= first_new").groupBy("path")
+        late = reopened.where("last_seen >= first_new").groupBy("path", "first_new")
         since = late.agg(F.min("valid_from").alias("since"))
         inside = join_lookup(self._seconds.read(), since, ["path"]).where("timestamp >= since")
 
-        known = fresh.unionByName(ends).unionByName(inside.drop("since"))
+        known = _by_day(fresh.unionByName(ends).unionByName(_near_late_lines(inside)))
         periods = _periods_of(_one_per_second(known)).join(reopened.select(*_KEY), _KEY, "full")
         self._periods.upsert(periods, delete_if=F.col("state").isNull())
 
@@ -75,30 +78,47 @@ def _observations(requests: DataFrame) -> DataFrame:
 
 def _one_per_second(observations: DataFrame) -> DataFrame:
     # The states take precedence in the order of the alphabet.
-    return observations.groupBy("path", "timestamp").agg(F.min("state").alias("state"))
+    second = observations.drop("state").columns
+    return observations.groupBy(*second).agg(F.min("state").alias("state"))
+
+
+def _near_late_lines(stored: DataFrame) -> DataFrame:
+    """The stored seconds from `first_new` on, and the last one before it.
+
+    The earlier seconds all lie in one period, whose state won in each of them. Only the last can
+    become the end of a period.
+    """
+    unsettled = F.when(F.expr("timestamp >= first_new"), F.col("timestamp")).alias("unsettled")
+    return (
+        stored.groupBy("path", unsettled)
+        .agg(F.max("timestamp").alias("timestamp"), F.min("state").alias("state"))
+        .drop("unsettled")
+    )
+
+
+def _by_day(seconds: DataFrame) -> DataFrame:
+    """Deal out by path and `day`. One shuffle then serves to settle seconds and to order them."""
+    day = slot_number("timestamp", DAY).alias("day")
+    return seconds.select("path", day, "timestamp", "state").repartition("path", "day")
 
 
 def _periods_of(seconds: DataFrame) -> DataFrame:
     """Keep the seconds that open a period or end the history, and let each look at the next."""
 
-    def look(rows: DataFrame, **neighbours: tuple[str, int]) -> DataFrame:
-        return with_neighbours(rows, ["path"], "day", ["timestamp"], neighbours)
+    def look(rows: DataFrame, keep: Column, **neighbours: tuple[str, int]) -> DataFrame:
+        return with_neighbours(rows, ["path"], "day", ["timestamp"], neighbours, keep)
 
-    by_day = seconds.withColumn("day", slot_number("timestamp", DAY))
+    opens = F.expr("state IS DISTINCT FROM old_state")
+    around = {"old_state": ("state", -1), "before": ("timestamp", -1), "after": ("timestamp", 1)}
     turns = (
-        look(by_day, old_state=("state", -1), before=("timestamp", -1), after=("timestamp", 1))
-        .withColumn("opens", F.expr("state IS DISTINCT FROM old_state"))
-        .where("opens OR after IS NULL")
+        look(seconds, opens | F.isnull("after"), **around)
+        .withColumn("opens", opens)
         .withColumn("turn", F.struct("opens", "timestamp", "before"))
     )
-    return (
-        look(turns, next=("turn", 1))
-        .where("opens")
-        .selectExpr(
-            "path",
-            "timestamp AS valid_from",
-            "if(next.opens, next.timestamp, NULL) AS valid_to",
-            "state",
-            "coalesce(if(next.opens, next.before, next.timestamp), timestamp) AS last_seen",
-        )
+    return look(turns, F.col("opens"), next=("turn", 1)).selectExpr(
+        "path",
+        "timestamp AS valid_from",
+        "if(next.opens, next.timestamp, NULL) AS valid_to",
+        "state",
+        "coalesce(if(next.opens, next.before, next.timestamp), timestamp) AS last_seen",
     )

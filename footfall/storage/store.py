@@ -135,16 +135,20 @@ class AppendTable(_FoldedTable):
         self._partition_by, self._index = partition_by, index
 
     def append(
-        self, rows: DataFrame, still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self,
+        rows: DataFrame,
+        still_needed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        balanced: bool = False,
     ) -> DataFrame:
         """Write the rows of the running batch, and return the folder that they are now in.
 
-        Of earlier rows that are folded into that folder, only those `still_needed` stay.
+        Of earlier rows that are folded into that folder, only those `still_needed` stay. Rows whose
+        partitions are already `balanced`, as after an aggregate, are shuffled again only to fold.
         """
         batch, rows = self._store.finished_batches(), rows.select(*self._columns)
         if folded := self._covering(self._first_folded_into(batch), batch):
             rows = rows.unionByName(still_needed(self._read(folded, "rows")))
-        sized = rows.hint("rebalance", *self._partition_by)
+        sized = rows if balanced and not folded else rows.hint("rebalance", *self._partition_by)
         writer = sized.write.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.partitionBy(*self._partition_by).parquet(f"{self._folder(batch)}/rows")
         written = self._read([batch], "rows")

@@ -1,7 +1,10 @@
+from functools import partial
+
 from footfall.functions.times import DAY, HOUR
 from footfall.plans.health import incidents, pages
 from footfall.plans.health.history import PathStatusHistory
-from tests.support import at, plan_of, request, requests_table, rows_of
+from footfall.storage.store import AppendTable
+from tests.support import at, plan_of, request, requests_table, rows_of, rows_read
 
 
 def test_an_outage_goes_on_past_midnight_and_ends_at_an_idle_slot(spark):
@@ -70,3 +73,31 @@ def test_late_lines_split_extend_and_join_the_periods_of_a_path(spark, tmp_path)
         ("/split", at(7), at(DAY), "missing", at(7)),
         ("/split", at(DAY), None, "live", at(DAY)),
     ]
+
+
+def test_a_new_history_reads_its_seconds_once(spark, tmp_path):
+    rows = [request(second, f"/{second % 3}") for second in range(2000)]
+    history = PathStatusHistory(spark, str(tmp_path))
+    assert rows_read(spark, partial(history.merge, requests_table(spark, rows), 0)) == len(rows)
+    assert history.read().count() == 3
+
+
+def test_an_overruled_second_stays_so_through_odd_empty_and_folded_batches(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(AppendTable, "FAN_IN", 2)
+    ignored = [request(None), request(1, None), request(1, "?q"), request(1, status=None)]
+    batches = (
+        [],
+        [request(0), request(5, status=404), request(7), request(7), request(DAY), *ignored],
+        [request(5), request(7, status=301)],
+        [request(9, status=404)],
+    )
+    history = PathStatusHistory(spark, str(tmp_path))
+    for batch, rows in enumerate(batches):
+        history.merge(requests_table(spark, rows), batch)
+    assert rows_of(history.read()) == [
+        ("/", at(0), at(9), "live", at(7)),
+        ("/", at(9), at(DAY), "missing", at(9)),
+        ("/", at(DAY), None, "live", at(DAY)),
+    ]
