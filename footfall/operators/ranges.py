@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 # Numbers are summed up in cells that widen with their distance from the median, by about 1% each.
 # All 64-bit numbers then fall into some 8,000 cells.
 _CELLS_PER_DOUBLING = 64
+# Before that they shrink to one span per 1,024 numbers, far finer than the pages Parquet can skip.
+_SPAN_BITS = 10
 
 
 def covering_ranges(spans: Iterable[tuple[int, int]], most: int) -> tuple[tuple[int, int], ...]:
@@ -24,9 +26,14 @@ def covering_ranges(spans: Iterable[tuple[int, int]], most: int) -> tuple[tuple[
 
 def is_near_values_of(rows: DataFrame, column: str, most: int = 32) -> Column:
     """A test that holds for each whole number in a column, and not on the way to a stray one."""
-    median = rows.agg(F.percentile_approx(column, 0.5, 100)).first()[0]
-    distance = F.col(column).cast("decimal(20)") - F.lit(median or 0)
-    cell = F.signum(distance) * F.floor(F.log2(F.abs(distance) + 1) * _CELLS_PER_DOUBLING)
-    cells = rows.groupBy(cell).agg(F.min(column), F.max(column)).dropna().collect()
+    spans = rows.groupBy(F.shiftright(column, _SPAN_BITS)).agg(
+        F.min(column).alias("first"), F.max(column).alias("last")
+    )
+    # The median and the cells need the same columns of the spans, so they share one scan of `rows`.
+    middle = (F.col("first").cast("decimal(20)") + F.col("last")) / 2
+    median = spans.agg(F.percentile_approx(middle, 0.5, 100)).scalar()
+    placed = spans.withColumn("distance", middle - median)
+    cell = F.signum("distance") * F.floor(F.log2(F.abs("distance") + 1) * _CELLS_PER_DOUBLING)
+    cells = placed.groupBy(cell).agg(F.min("first"), F.max("last")).dropna().collect()
     ranges = covering_ranges(((first, last) for _, first, last in cells), most)
     return reduce(or_, (F.col(column).between(*ends) for ends in ranges), F.lit(False))

@@ -120,7 +120,7 @@ class _FoldedTable(_Table):
 class AppendTable(_FoldedTable):
     """A table that only grows. Its folders are split by the `partition_by` columns.
 
-    The `index` columns are also kept by themselves and in order, for cheap lookups by range.
+    The `index` columns are also kept by themselves, in sorted files, for cheap lookups by range.
     """
 
     def __init__(
@@ -153,7 +153,7 @@ class AppendTable(_FoldedTable):
         writer.partitionBy(*self._partition_by).parquet(f"{self._folder(batch)}/rows")
         written = self._read([batch], "rows")
         if self._index:
-            index = written.select(*self._index).orderBy(*self._index)
+            index = written.select(*self._index).sortWithinPartitions(*self._index)
             index.write.mode("overwrite").parquet(f"{self._folder(batch)}/index")
         return written
 

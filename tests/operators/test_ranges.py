@@ -1,5 +1,5 @@
 from footfall.operators.ranges import covering_ranges, is_near_values_of
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, rows_read
 
 
 def test_the_widest_holes_are_left_out():
@@ -12,3 +12,12 @@ def test_stray_ids_do_not_bring_in_the_history_between_them(spark):
     is_near = is_near_values_of(frame(spark, "id bigint", zip(ids)), "id")
     assert rows_of(spark.range(200_000).where(is_near)) == list(zip(ids[1:-1]))
     assert spark.range(9).where(is_near_values_of(spark.range(0), "id")).isEmpty()
+
+
+def test_ranges_come_from_one_scan_and_cover_repeated_and_extreme_ids(spark, tmp_path):
+    ids = [-(2**63), -1025, -1, 0, 0, 1023, 1024, 2**62 + 1, 2**63 - 1]
+    frame(spark, "id bigint", zip([None, *ids])).write.parquet(f"{tmp_path}/ids")
+    rows = spark.read.parquet(f"{tmp_path}/ids")
+    assert rows_of(rows.where(is_near_values_of(rows, "id", most=3))) == list(zip(ids))
+    assert rows.where(is_near_values_of(rows.where("id IS NULL"), "id")).isEmpty()
+    assert rows_read(spark, lambda: is_near_values_of(rows, "id")) == rows.count()

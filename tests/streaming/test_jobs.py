@@ -17,7 +17,7 @@ from footfall.streaming.report import RunningAggregate, RunningReport
 from footfall.streaming.totals import HostCounts, NewNotFound
 from footfall.streaming.visits import Visits
 from footfall.streaming.windows import ErrorAlerts, HourlyTopUrls, WindowTraffic
-from tests.support import at, frame, line, request, requests_table, rows_of, text_table
+from tests.support import at, frame, line, request, requests_table, rows_of, rows_read, text_table
 
 
 def test_the_report_is_current_after_every_batch(spark, feed):
@@ -66,6 +66,13 @@ def test_a_resent_line_is_stored_or_quarantined_once(spark, feed):
     assert reasons == [(3, "blank"), (3, "missing"), (4, "blank")]
 
 
+def test_ingest_reads_a_batch_for_its_id_ranges_its_rows_and_its_index_only(spark, feed):
+    job, texts = LogIngest(spark, feed.folder), [line(second) for second in range(1000)]
+    feed.run(job, [line(), None])
+    assert rows_read(spark, lambda: feed.run(job, texts)) // len(texts) == 3
+    assert (job.read().count(), job.quarantine().count()) == (len(texts) + 1, 1)
+
+
 def test_windows_close_without_losing_a_request_that_is_on_time(spark, feed):
     job = WindowTraffic(spark, feed.folder)
     feed.run(job, [line(299), line(300, "/fast-clock"), line(None, "/undated")], received=-1)
