@@ -54,7 +54,7 @@ class Dimension:
         new = used.where(key.isNull()).select(self.text)
         numbered = with_running_totals(new, [self.text], {"number": F.lit(1)})
         keyed = numbered.select((F.col("number") + last_key).alias(self.key), self.text)
-        written = self._table.append(describe(steps.store(keyed, "keys")))
+        written = self._table.append(describe(steps.store(keyed, "keys")), balanced=True)
         # Earlier members may have been folded into the same folder.
         added = written.where(key > last_key).select(*known.columns)
 

@@ -20,6 +20,7 @@ from footfall.plans.ingest.warehouse import RequestWarehouse
 from footfall.session import settings
 from footfall.sources.tables import access_log
 from footfall.storage.store import AppendTable
+from footfall.storage.workspace import Steps
 from tests.support import (
     Stop,
     at,
@@ -284,6 +285,16 @@ def test_a_load_reads_its_requests_once_for_members_and_once_for_facts(spark, tm
     assert warehouse.facts().count() == len(rows)
 
 
+def test_new_members_are_written_as_they_are_partitioned(spark, tmp_path):
+    def describe(hosts):
+        return hosts.repartition(3).selectExpr("*", "'net' AS provider")
+
+    used = frame(spark, "ip string, host_key bigint", [(f"host {n}", None) for n in range(30)])
+    with Steps() as steps:
+        RequestWarehouse(spark, str(tmp_path)).hosts.admit(used, describe, steps)
+    assert [pq.read_metadata(file).num_rows for file in data_files(tmp_path)] == [10, 10, 10]
+
+
 @pytest.mark.parametrize("whole", [0, 1])
 def test_a_load_with_null_texts_is_refused(spark, tmp_path, no_lookups, whole):
     rows = [request(ip=None), request(url=None), request(user_agent=None), *[request()] * whole]
